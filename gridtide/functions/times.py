@@ -5,7 +5,7 @@ zone, which moves the readings of the hour that a clock change skips. These func
 """
 
 import string
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -84,21 +84,15 @@ def day_of(time: Column) -> Column:
     return time.cast("date")
 
 
-def _slot_of_day(time: Column, minutes: int) -> Column:
-    if minutes <= 0 or DAY % minutes:
-        raise ValueError(f"{minutes} minutes do not divide a day")
-    return F.floor((F.hour(time) * HOUR + F.minute(time)) / minutes).cast("int")
+def slot_number(time: Column, minutes: int) -> Column:
+    """Which slot of ``minutes`` holds ``time``. Slots that divide a day start anew at each midnight."""
+    seconds = (time - wall_clock(datetime.min)).cast("long")
+    return F.floor(seconds / (minutes * 60))
 
 
 def floor_time(time: Column, minutes: int) -> Column:
-    """The start of the slot that holds ``time``, with days cut into slots of ``minutes``."""
-    midnight = day_of(time).cast("timestamp_ntz")
-    return midnight + F.make_dt_interval(mins=_slot_of_day(time, minutes) * minutes)
-
-
-def slot_number(time: Column, minutes: int) -> Column:
-    """The number of that slot, counted from 1970."""
-    return F.unix_date(day_of(time)).cast("long") * (DAY // minutes) + _slot_of_day(time, minutes)
+    """The start of that slot."""
+    return wall_clock(datetime.min) + F.lit(timedelta(minutes=minutes)) * slot_number(time, minutes)
 
 
 def on_quarter_hour(time: Column) -> Column:

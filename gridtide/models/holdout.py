@@ -1,26 +1,18 @@
-"""Looking back in time, and judging a model on the readings that it has not seen."""
+"""Judging a model on the readings that it has not seen."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtide.functions.times import wall_clock
 
-SERIES_KEY = ["region", "time"]
-
 
 def is_training(test_from: datetime) -> Column:
     """Whether a row lies before the held-out period."""
     return F.col("time") < wall_clock(test_from)
 
 
-def seen_later(rows: DataFrame, delay: timedelta, **values: Column) -> DataFrame:
-    """The ``values`` of each row, keyed to the time that lies ``delay`` after it, ready for an equi-join."""
-    later = (F.col("time") + F.lit(delay)).alias("time")
-    return rows.select("region", later, *(value.alias(name) for name, value in values.items()))
-
-
 def error_report(tested: DataFrame, metric: str, model_loss: Column, baseline_loss: Column) -> DataFrame:
     """One row with the model's mean loss over ``tested`` beside that of its baseline."""
     return tested.agg(

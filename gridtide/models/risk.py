@@ -8,13 +8,15 @@ be at risk. Both measures are free of a grid's size, so the model also serves re
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridtide import defaults
 from gridtide.functions import measures
 from gridtide.functions.numbers import or_zero
-from gridtide.models.holdout import SERIES_KEY, error_report, is_training, seen_later
+from gridtide.models.holdout import error_report, is_training
+from gridtide.operators.calendar import with_day_margins
+from gridtide.operators.cleaning import REGION_DAY
 from gridtide.sources.inputs import read_table
 from gridtide.sources.warehouse import Warehouse
 from gridtide.workspace import checkpointed
@@ -38,19 +40,28 @@ def risk_examples(series: DataFrame) -> DataFrame:
     """The complete rows that have a complete row two hours earlier, with ``is_risk`` and their features."""
     status = measures.sustainability_status(measures.renewable_ratio(), F.col("interconnection"))
     rows = series.where(measures.is_complete()).select(
-        *SERIES_KEY,
+        "region",
+        "time",
         (status == measures.HIGH_CARBON_RISK).alias("is_risk"),
-        F.array(measures.renewable_ratio(), measures.import_dependency()).alias("state"),
+        measures.renewable_ratio().alias("ratio"),
+        measures.import_dependency().alias("dependency"),
     )
-    last = seen_later(rows, LEAD_TIME, was_risk=F.col("is_risk"), last=F.col("state"))
-    before = seen_later(rows, LEAD_TIME + TREND_SPAN, before=F.col("state"))
+    since_midnight = (F.col("time") - F.col("date").cast("timestamp_ntz")) * 1_000_000
+    days = with_day_margins(rows, LEAD_TIME + TREND_SPAN).withColumn("micros", since_midnight.cast("long"))
 
-    def projected(index: int) -> Column:
-        return F.col("last")[index] + or_zero(F.col("last")[index] - F.col("before")[index])
+    def earlier(name: str, age: timedelta) -> Column:
+        offset = -(age // timedelta(microseconds=1))
+        return F.max(name).over(Window.partitionBy(*REGION_DAY).orderBy("micros").rangeBetween(offset, offset))
 
-    cell = _band(projected(0), RATIO_EDGES) * (len(DEPENDENCY_EDGES) + 1) + _band(projected(1), DEPENDENCY_EDGES)
-    examples = rows.join(last, SERIES_KEY).join(before, SERIES_KEY, "left")
-    return examples.select(*SERIES_KEY, "is_risk", "was_risk", cell.alias("cell"))
+    def projected(name: str) -> Column:
+        last = earlier(name, LEAD_TIME)
+        return (last + or_zero(last - earlier(name, LEAD_TIME + TREND_SPAN))).alias(name)
+
+    known = [earlier("is_risk", LEAD_TIME).alias("was_risk"), projected("ratio"), projected("dependency")]
+    examples = days.select("region", "time", "is_risk", "is_own", *known).where("is_own").dropna(subset="was_risk")
+    row, column = _band(F.col("ratio"), RATIO_EDGES), _band(F.col("dependency"), DEPENDENCY_EDGES)
+    cell = row * (len(DEPENDENCY_EDGES) + 1) + column
+    return examples.select("region", "time", "is_risk", "was_risk", cell.alias("cell"))
 
 
 def learn_shares(examples: DataFrame) -> DataFrame:
@@ -78,7 +89,7 @@ def predict_risk(examples: DataFrame, shares: DataFrame) -> DataFrame:
     base_rate = F.coalesce(overall["n_risk"] / overall["n"], F.lit(0.5))
     probability = refine(refine(base_rate, "was_risk"), "was_risk", "cell")
     return examples.withColumn("shares", lookup).select(
-        *SERIES_KEY, "is_risk", probability.alias("probability"), base_rate.alias("base_rate")
+        "region", "time", "is_risk", probability.alias("probability"), base_rate.alias("base_rate")
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gridtide.functions.times import day_of, parse_day_label, parse_iso_day
 from gridtide.operators.cleaning import REGION
-from gridtide.operators.distribution import join_summary
+from gridtide.operators.distribution import evaluate_once, join_summary
 
 
 def days_before(run_date: date, n: int) -> list[date]:
@@ -33,7 +33,7 @@ def filter_day(rows: DataFrame, day: str | None) -> DataFrame:
 
 def with_labelled_date(rows: DataFrame) -> DataFrame:
     """Add ``date`` from ``day_label``, which does not sort by calendar. Other labels are ignored."""
-    return rows.withColumn("date", parse_day_label(F.col("day_label"))).where(F.col("date").isNotNull())
+    return evaluate_once(rows, "date", parse_day_label(F.col("day_label"))).dropna(subset="date")
 
 
 def select_day_or_latest(rows: DataFrame, label: str | None = None, keys: Sequence[str] = REGION) -> DataFrame:
@@ -61,7 +61,20 @@ def rows_per_day(rows: DataFrame, keys: Sequence[str] = REGION) -> DataFrame:
 
 def date_spine(rows: DataFrame, start: Column, end: Column) -> DataFrame:
     """Repeat each row for every ``date`` from ``start`` to ``end``; not at all if ``start`` is later."""
-    return rows.withColumn("date", F.explode(F.when(start <= end, F.sequence(start, end))))
+    # A sequence of dates would go through the session's zone, and one of day numbers does not.
+    numbers = F.when(start <= end, F.sequence(F.unix_date(start), F.unix_date(end)))
+    return rows.withColumn("date", F.explode(numbers)).withColumn("date", F.date_from_unix_date("date"))
+
+
+def with_day_margins(rows: DataFrame, before: timedelta, after: timedelta = timedelta(0)) -> DataFrame:
+    """Add ``date``, repeating a row for each other day that has it in the margin ``before`` or ``after``.
+
+    A window over one ``date`` can then look across midnight, so no task needs a whole series. The rows
+    in their own day have ``is_own`` set.
+    """
+    time = F.col("time")
+    days = date_spine(rows, day_of(time - F.lit(after)), day_of(time + F.lit(before)))
+    return days.withColumn("is_own", F.col("date") == day_of(time))
 
 
 def fill_calendar(days: DataFrame, keys: Sequence[str] = REGION) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from gridtide.functions.measures import renewable_percentage
 from gridtide.functions.numbers import or_zero
-from gridtide.functions.times import QUARTER_HOUR, day_of, quarter_hours_between, seconds_between
-from gridtide.operators.calendar import date_spine
+from gridtide.functions.times import QUARTER_HOUR, quarter_hours_between, seconds_between
+from gridtide.operators.calendar import with_day_margins
 from gridtide.operators.cleaning import REGION, default_absent_metrics, with_date
 
 READING_STEP = timedelta(minutes=QUARTER_HOUR)
@@ -69,23 +69,22 @@ def interpolate_gaps(
     that lie within ``max_span`` of it.
     """
     time, span = F.col("time"), F.lit(max_span)
-    days = date_spine(wide.select(*keys, "time", *metrics), day_of(time - span), day_of(time + span))
+    days = with_day_margins(wide.select(*keys, "time", *metrics), max_span, max_span)
 
     # Looking back in both directions is linear, where a frame that looks ahead is quadratic.
     day = Window.partitionBy(*keys, "date")
+    points = {metric: _if_given(metric, F.struct(time, F.col(metric).alias("value"))) for metric in metrics}
     for side, window in (("before", day.orderBy(time)), ("after", day.orderBy(time.desc()))):
-        values = {f"{metric}_{side}": _nearest(F.col(metric), window) for metric in metrics}
-        times = {f"{metric}_{side}_at": _nearest(_if_given(metric, time), window) for metric in metrics}
-        days = days.withColumns(values | times)
+        days = days.withColumns({f"{metric}_{side}": _nearest(points[metric], window) for metric in metrics})
 
     def repair(metric: str) -> Column:
-        start, end = F.col(f"{metric}_before_at"), F.col(f"{metric}_after_at")
-        before, after = F.col(f"{metric}_before"), F.col(f"{metric}_after")
+        start, end = F.col(f"{metric}_before.time"), F.col(f"{metric}_after.time")
+        before, after = F.col(f"{metric}_before.value"), F.col(f"{metric}_after.value")
         line = before + (after - before) * F.try_divide(seconds_between(start, time), seconds_between(start, end))
         return F.when(F.col(metric).isNull() & (end - start <= span), line)
 
     repairs = {metric: repair(metric) for metric in metrics}
-    return days.where(F.col("date") == day_of(time)).select(
+    return days.where("is_own").select(
         *keys,
         "time",
         *(F.coalesce(metric, line).alias(metric) for metric, line in repairs.items()),

@@ -22,22 +22,18 @@ _SKETCH_BITS = 14
 
 
 def day_readiness(readings: DataFrame) -> DataFrame:
-    """Per region and request date: which feeds sent no row at all, and which tables can be loaded.
-
-    ``readings`` are free of repeats. ``n_readings`` counts those of the four known feeds.
-    """
-    counts = [F.count_if(F.col("feed") == feed).alias(feed) for feed in EMISSIONS_FEEDS]
+    """Per region and request date: which feeds sent no row at all, and which tables can be loaded."""
 
     def missing(feeds: Sequence[str]) -> Column:
-        return feeds_where(feeds, lambda feed: F.col(feed) == 0)
+        return feeds_where(feeds, lambda feed: ~F.col(feed))
 
-    days = readings.groupBy(*REGION_DAY).agg(*counts)
+    present = [F.bool_or(F.col("feed") == feed).alias(feed) for feed in EMISSIONS_FEEDS]
+    days = readings.groupBy(*REGION_DAY).agg(*present)
     return days.select(
         *REGION_DAY,
         missing(EMISSIONS_FEEDS).alias("missing_feeds"),
         (missing(EMISSIONS_FEEDS) == "").alias("emissions_ready"),
         (missing(RATIO_FEEDS) == "").alias("ratio_ready"),
-        sum(map(F.col, EMISSIONS_FEEDS)).alias("n_readings"),
     )
 
 

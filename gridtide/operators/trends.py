@@ -8,19 +8,18 @@ from pyspark.sql import functions as F
 from gridtide.functions.numbers import or_zero
 from gridtide.functions.times import day_label
 from gridtide.operators.calendar import fill_calendar, select_day_or_latest
-from gridtide.operators.cleaning import REGION
+from gridtide.operators.cleaning import REGION, REGION_DAY
 
 
-def daily_trend(hourly: DataFrame, keys: Sequence[str] = REGION) -> DataFrame:
+def daily_trend(hourly: DataFrame, keys: Sequence[str] = REGION_DAY) -> DataFrame:
     """``n_rows`` and ``avg_ratio`` per day: the plain mean of the hourly ratios, not weighted by demand."""
-    days = hourly.groupBy(*keys, "date")
-    return days.agg(F.count("*").alias("n_rows"), F.avg("renewable_ratio").alias("avg_ratio"))
+    return hourly.groupBy(*keys).agg(F.count("*").alias("n_rows"), F.avg("renewable_ratio").alias("avg_ratio"))
 
 
-def month_calendar(hourly: DataFrame, keys: Sequence[str] = REGION) -> DataFrame:
-    """The daily trend over each key's whole span, marking missing days and the last, which a report opens on."""
+def month_calendar(trend: DataFrame, keys: Sequence[str] = REGION) -> DataFrame:
+    """A :func:`daily_trend` over each key's whole span, marking missing days and the last, the default."""
     next_date = F.lead("date").over(Window.partitionBy(*keys).orderBy("date"))
-    return fill_calendar(daily_trend(hourly, keys), keys).select(
+    return fill_calendar(trend, keys).select(
         *keys,
         "date",
         day_label(F.col("date")).alias("day_label"),
@@ -47,12 +46,12 @@ def day_detail(hourly: DataFrame, label: str | None = None, keys: Sequence[str]
     )
 
 
-def rolling_trend(hourly: DataFrame, spans: Sequence[int] = (7, 30), keys: Sequence[str] = REGION) -> DataFrame:
-    """The daily trend beside its mean over each span of trailing calendar days.
+def rolling_trend(trend: DataFrame, spans: Sequence[int] = (7, 30), keys: Sequence[str] = REGION) -> DataFrame:
+    """A :func:`daily_trend` beside its mean over each span of trailing calendar days.
 
     A day without a ratio shortens the count. It neither counts as 0 nor stretches the span.
     """
-    calendar = fill_calendar(daily_trend(hourly, keys), keys).withColumn("_day", F.unix_date("date"))
+    calendar = fill_calendar(trend, keys).withColumn("_day", F.unix_date("date"))
     smoothed = []
     for span in spans:
         trailing = Window.partitionBy(*keys).orderBy("_day").rangeBetween(1 - span, 0)

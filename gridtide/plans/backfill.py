@@ -22,7 +22,7 @@ from gridtide.sources.exports import write_csv_snapshot
 from gridtide.sources.inputs import read_responses, read_table
 from gridtide.sources.tables import StoredTable
 from gridtide.sources.warehouse import Warehouse
-from gridtide.workspace import cached, run_together
+from gridtide.workspace import materialized, run_together
 
 log = logging.getLogger(__name__)
 
@@ -106,7 +106,7 @@ class Backfill:
 
     def _stage(self, dates: Sequence[date], step: int) -> None:
         spark, save = self.warehouse.spark, self.warehouse.save
-        with cached(decode_responses(read_responses(spark, self.data_dir, dates))) as decoded:
+        with materialized(decode_responses(read_responses(spark, self.data_dir, dates))) as decoded:
             run_together(
                 spark,
                 partial(quarantine, decoded, self.warehouse),

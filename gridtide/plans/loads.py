@@ -27,7 +27,7 @@ from gridtide.sources.exports import daily_csv
 from gridtide.sources.inputs import read_responses, read_table
 from gridtide.sources.tables import StoredTable
 from gridtide.sources.warehouse import Warehouse
-from gridtide.workspace import cached, run_together
+from gridtide.workspace import materialized, run_together
 
 NIGHTLY_REPORT = "job string, region string, date date, outcome string, missing_feeds string, n_rows bigint"
 
@@ -76,19 +76,19 @@ def rejects_table(warehouse: Warehouse) -> StoredTable:
 def quarantine(decoded: DataFrame, warehouse: Warehouse) -> None:
     """Add the unusable responses to the rejects table, each once however often it is seen."""
     rejects = decoded.where(~is_ok()).drop("records")
-    rejects_table(warehouse).append_absent(rejects, ["region", "feed", "response_id"])
+    rejects_table(warehouse).append_absent(rejects, "response_id", source=["region", "feed"])
 
 
 def run_loads(
     decoded: DataFrame, warehouse: Warehouse, loads: Sequence[DailyLoad], with_csv: bool = True
 ) -> None:
-    """Quarantine and load cached ``decoded`` responses."""
+    """Quarantine and load materialized ``decoded`` responses."""
     stores = [partial(load.store, decoded, warehouse, with_csv) for load in loads]
     run_together(warehouse.spark, partial(quarantine, decoded, warehouse), *stores)
 
 
 def _load(load: DailyLoad, responses: DataFrame, warehouse: Warehouse, with_csv: bool = True) -> DataFrame:
-    with cached(decode_responses(responses)) as decoded:
+    with materialized(decode_responses(responses)) as decoded:
         run_loads(decoded, warehouse, [load], with_csv)
     return load.table(warehouse).read()
 
@@ -132,7 +132,7 @@ def nightly_run(
     day = run_date - timedelta(days=1)
     due = read_table(spark, data_dir, "feed_responses").select("region", F.lit(day).alias("date")).distinct()
     reports = warehouse.table("nightly_reports", NIGHTLY_REPORT, order=("job", "region"))
-    with cached(decode_responses(read_responses(spark, data_dir, [day]))) as decoded:
+    with materialized(decode_responses(read_responses(spark, data_dir, [day]))) as decoded:
         run_loads(decoded, warehouse, loads)
         regions = due.join(feed_arrivals(decoded, EMISSIONS_FEEDS), list(REGION_DAY), "left")
         for load in loads:

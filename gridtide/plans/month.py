@@ -10,9 +10,15 @@ def _hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return calendar.with_labelled_date(read_table(spark, data_dir, "hourly_history"))
 
 
+def _trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grouping comes first, so that each label is parsed once per day and not once per hour."""
+    hourly = read_table(spark, data_dir, "hourly_history")
+    return calendar.with_labelled_date(trends.daily_trend(hourly, ["region", "day_label"]))
+
+
 def month_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each region's available days, missing days, default day and daily renewable trend."""
-    return trends.month_calendar(_hourly(spark, data_dir))
+    return trends.month_calendar(_trend(spark, data_dir))
 
 
 def month_report_day(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
@@ -22,4 +28,4 @@ def month_report_day(spark: SparkSession, data_dir: str, day: str | None = None)
 
 def rolling_renewable_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smooth each region's daily renewable trend over the trailing week and the trailing 30 days."""
-    return trends.rolling_trend(_hourly(spark, data_dir))
+    return trends.rolling_trend(_trend(spark, data_dir))

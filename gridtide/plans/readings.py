@@ -10,8 +10,7 @@ from gridtide import defaults
 from gridtide.feeds import EMISSIONS_FEEDS
 from gridtide.functions.times import wall_clock
 from gridtide.operators import readings
-from gridtide.operators.calendar import rows_per_day
-from gridtide.operators.cleaning import REGION_DAY, with_date
+from gridtide.operators.cleaning import REGION_DAY, union_batches, with_date
 from gridtide.operators.distribution import join_summary
 from gridtide.operators.pivots import WIDE_KEY, pivot_first, pivot_mean
 from gridtide.schemas import INPUT_TABLES
@@ -46,20 +45,23 @@ def day_completeness(spark: SparkSession, data_dir: str, output_dir: str | None
     They go to ``complete_readings``, where ``n_passed`` is counted, and the others to ``skipped_days``.
     """
     warehouse = Warehouse.at(spark, output_dir)
-    rows = spread(_readings(spark, data_dir), *REGION_DAY)
-    days = checkpointed(readings.day_readiness(rows.select(*REGION_DAY, "feed", "reading_id").distinct()))
+    rows = _readings(spark, data_dir)
+    days = checkpointed(readings.day_readiness(rows))
     ready, skipped = days.where("emissions_ready"), days.where(~F.col("emissions_ready"))
+    known = spread(rows.where(F.col("feed").isin(*EMISSIONS_FEEDS)), *REGION_DAY)
+
+    def readings_of(chosen: DataFrame) -> DataFrame:
+        return join_summary(known, chosen.select(*REGION_DAY), REGION_DAY, "left_semi", "reading_id").distinct()
 
-    known = rows.where(F.col("feed").isin(*EMISSIONS_FEEDS))
-    passed = join_summary(known, ready.select(*REGION_DAY), REGION_DAY, "left_semi", spread_by="reading_id")
     table = warehouse.table("complete_readings", INPUT_TABLES["feed_readings"], order=("reading_id",))
     run_together(
         spark,
-        partial(table.rebuild, passed.distinct()),
+        partial(table.rebuild, readings_of(ready)),
         partial(warehouse.save, "skipped_days", skipped.select(*REGION_DAY, "missing_feeds")),
     )
-    written = rows_per_day(table.read()).withColumnRenamed("n_rows", "n_passed")
-    return days.join(written, list(REGION_DAY), "left").fillna(0, ["n_passed"])
+    fates = union_batches(table.read().withColumn("passed", F.lit(True)), readings_of(skipped))
+    counts = fates.groupBy(*REGION_DAY).agg(F.count("*").alias("n_readings"), F.count("passed").alias("n_passed"))
+    return days.join(counts, list(REGION_DAY), "left").fillna(0, ["n_readings", "n_passed"])
 
 
 def field_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:

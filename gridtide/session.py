@@ -10,6 +10,12 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Readings compress about twentyfold, so a shuffle partition of modest size is still worth a task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Listing a few months of partitions is quicker than starting a job to list them.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+    # One micro-batch compiles more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line of every expression doubles the calls needed to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Let Spark drop the checkpoints that no DataFrame refers to any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

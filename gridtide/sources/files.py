@@ -28,6 +28,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a new path, whose parent is made if needed."""
+    system, location = _locate(spark, source)
+    destination = _locate(spark, target)[1]
+    system.mkdirs(destination.getParent())
+    if system.exists(destination) or not system.rename(location, destination):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def write_note(spark: SparkSession, path: str, note: dict) -> None:
     """Save a small JSON object, such as a job's progress."""
     system, location = _locate(spark, path)

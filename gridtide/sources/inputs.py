@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gridtide.feeds import Feed
 from gridtide.operators.cleaning import coerce_numeric, null_non_finite
@@ -31,8 +32,9 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, table: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Read the files of an input table as a stream, each one once, as they appear in its folder."""
-    reader = spark.readStream.schema(INPUT_TABLES[table]).option("maxBytesPerTrigger", batch_bytes)
-    return null_non_finite(reader.parquet(table_path(data_dir, table)))
+    schema = StructType.fromDDL(INPUT_TABLES[table])
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
+    return null_non_finite(reader.parquet(table_path(data_dir, table)).select(*schema.fieldNames()))
 
 
 def spread(scan: DataFrame, *keys: str) -> DataFrame:

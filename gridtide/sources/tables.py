@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gridtide.operators.distribution import join_summary
 from gridtide.sources import files
-from gridtide.workspace import cached
+from gridtide.workspace import materialized
 
 # Partition values are collected, so their number is checked. This is over 270 years of dates.
 MAX_PARTITIONS = 100_000
@@ -82,18 +83,21 @@ class StoredTable:
         writer = self._writer(ranges.sortWithinPartitions(self.partition, *self.order))
         writer.save(self.path, mode="append", maxRecordsPerFile=0)
 
-    def append_absent(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add the rows whose ``keys`` are not in their partition yet. ``rows`` has one row per key.
+    def append_absent(self, rows: DataFrame, key: str, source: Sequence[str]) -> None:
+        """Add the rows whose ``key`` is not stored yet. ``rows`` has one row per key.
 
-        Nothing stored is rewritten, and a repeat after a stop adds just what is missing.
+        Nothing stored is rewritten, and a repeat after a stop adds just what is missing. Rows with the
+        same key also agree in their partition and their ``source`` columns, such as the fetch that
+        brought them, so only stored rows of the same sources are compared.
         """
-        self._finish_stopped_updates()
         if not self.stored_partitions():
             self.append(rows)
             return
-        with cached(rows):
-            stored = self.read(self.partitions_of(rows))
-            self.append(rows.join(stored, [self.partition, *keys], "left_anti"))
+        with materialized(rows) as incoming:
+            origin = [self.partition, *source]
+            stored = self.read(self.partitions_of(incoming))
+            rivals = join_summary(stored, incoming.select(*origin).distinct(), origin, "left_semi", key)
+            self.append(incoming.join(rivals, [*origin, key], "left_anti"))
 
     def overwrite(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
         """Make ``rows`` the content of the given partitions, or of the whole table.
@@ -129,9 +133,9 @@ class StoredTable:
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> list[str]:
         """Update the partitions of ``rows`` to ``combine(stored, rows)``, and return their names."""
-        with cached(rows):
-            touched = self.partitions_of(rows)
-            self.update(touched, lambda stored: combine(stored, rows))
+        with materialized(rows) as incoming:
+            touched = self.partitions_of(incoming)
+            self.update(touched, lambda stored: combine(stored, incoming))
         return touched
 
     def replace_groups(self, groups: DataFrame, rows: DataFrame) -> list[str]:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtide.functions.times import slot_number
+from gridtide.sources import files
 from gridtide.sources.inputs import BATCH_BYTES, read_table, stream_table, table_path
 from gridtide.sources.warehouse import Warehouse
 
@@ -45,19 +46,28 @@ class StreamJob(ABC):
         writer.start(checkpointLocation=self.warehouse.path(f"progress/{self.name}")).awaitTermination()
 
     def replay(self, data_dir: str, deliveries: int = 3) -> DataFrame:
-        """Feed a whole table to the job in equal shares by time of arrival, with one run after each."""
-        rows = read_table(self.warehouse.spark, data_dir, self.source)
-        minutes = rows.withColumn("_minute", slot_number(F.col(_ARRIVED_AT[self.source]), 1))
-        cuts = minutes.approxQuantile("_minute", [share / deliveries for share in range(1, deliveries)], 0.01)
-        delivery = sum(((F.col("_minute") > cut).cast("int") for cut in cuts), F.lit(0))
-        inbox = self.warehouse.path(f"inbox/{self.name}")
-        for number in range(deliveries):
-            share = minutes.where(delivery == number).drop("_minute")
-            share.write.parquet(table_path(inbox, self.source), mode="append" if number else "error")
-            self.run(inbox)
+        """Feed a whole table to the job in order of arrival, as several deliveries with a run after each."""
+        spark, folder = self.warehouse.spark, self.warehouse.path(f"replay/{self.name}")
+        waiting, inbox = f"{folder}/waiting", table_path(folder, self.source)
+        if not files.exists(spark, inbox):
+            rows = read_table(spark, data_dir, self.source)
+            numbered = rows.withColumn("delivery", _share_of_span(rows, _ARRIVED_AT[self.source], deliveries))
+            numbered.write.parquet(waiting, mode="overwrite", partitionBy="delivery")
+        else:
+            self.run(folder)
+        for name in files.list_names(spark, waiting):
+            if name.startswith("delivery="):
+                files.move(spark, f"{waiting}/{name}", f"{inbox}/{name}")
+                self.run(folder)
         return self.result()
 
 
+def _share_of_span(rows: DataFrame, time: str, shares: int) -> Column:
+    """Which of ``shares`` equal stretches of the rows' whole span holds a row's ``time``, from 0."""
+    first, last = rows.agg(slot_number(F.min(time), 1), slot_number(F.max(time), 1)).first()
+    return F.width_bucket(slot_number(F.col(time), 1), F.lit(first or 0), F.lit((last or 0) + 1), shares) - 1
+
+
 def region_bucket() -> Column:
     """The partition of a region's row in a table without dates."""
     return F.pmod(F.hash("region"), F.lit(REGION_BUCKETS))

@@ -22,6 +22,8 @@ from gridtide.workspace import run_together
 
 LATE_AFTER = timedelta(hours=48)
 
+_FETCH = ("region", "fetched_at")
+
 # Of two readings of a metric the later time wins, and at the same time the later arrival.
 _RECENCY = ("time", *ARRIVAL)
 _SOURCE = "struct<time: timestamp_ntz, fetched_at: timestamp_ntz, reading_id: bigint, value: double>"
@@ -47,7 +49,7 @@ BOARD = """
 class IntakeStream(StreamJob):
     """Stores each usable reading once, and quarantines each other one once with its reason.
 
-    Copies of a reading share its request date, so a batch is checked against the ids of its own dates only.
+    Copies of a reading come from the same fetch, so a batch is checked against its own fetches only.
     """
 
     name = "intake"
@@ -66,8 +68,8 @@ class IntakeStream(StreamJob):
         unusable = batch.where(~is_usable()).distinct().withColumn("reason", reason)
         run_together(
             self.warehouse.spark,
-            partial(self.stored.append_absent, usable, ["reading_id"]),
-            partial(self.rejected.append_absent, unusable, ["reading_id"]),
+            partial(self.stored.append_absent, usable, "reading_id", _FETCH),
+            partial(self.rejected.append_absent, unusable, "reading_id", _FETCH),
         )
 
     def result(self) -> DataFrame:

@@ -25,7 +25,7 @@ from gridtide.plans.loads import EMISSIONS, RATIOS, DailyLoad, quarantine
 from gridtide.sources.inputs import spread
 from gridtide.sources.warehouse import Warehouse
 from gridtide.streaming.job import StreamJob, not_yet_counted
-from gridtide.workspace import cached, run_together
+from gridtide.workspace import materialized, run_together
 
 ACCEPTED_RESPONSES = f"""
     response_id bigint, region string, date date, feed string, fetched_at timestamp_ntz, outcome string,
@@ -51,7 +51,7 @@ class _LoadStream(StreamJob):
         self.accepted = warehouse.table(f"{self.name}_responses", ACCEPTED_RESPONSES, order=("region", "feed"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(decode_responses(spread(batch, "response_id"))) as decoded:
+        with materialized(decode_responses(spread(batch, "response_id"))) as decoded:
             usable = decoded.where(is_ok() & F.col("feed").isin(*self.load.feeds))
             stored = self.accepted.read(self.accepted.partitions_of(usable))
             earlier = join_summary(stored, available_dates(usable), REGION_DAY, "left_semi", "response_id")

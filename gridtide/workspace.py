@@ -9,6 +9,8 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from gridtide.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -38,14 +40,15 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute and cache ``rows`` for several actions. Their lineage stays, so lost blocks are redone."""
-    rows.persist()
-    try:
-        rows.count()
-        yield rows
-    finally:
-        rows.unpersist()
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute ``rows`` once for the actions of a block, as a table in the shared folder that goes with it.
+
+    Unlike a cache it is compressed, lets each action read only its columns, and survives lost executors.
+    """
+    spark = rows.sparkSession
+    with files.working_folder(spark, shared_folder(spark)) as folder:
+        rows.write.parquet(f"{folder}/rows")
+        yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
