@@ -7,7 +7,7 @@ scale, and the tests compare every query with its statement.
 import re
 from importlib.resources import files
 
-_PACKAGES = ("gridtide.plans", "gridtide.streaming")
+_PACKAGES = ("gridtide.plans", "gridtide.streaming", "gridtide.models")
 
 
 def sql_definition(name: str) -> str:

@@ -33,9 +33,14 @@ def renewable_ratio() -> Column:
     return safe_divide(renewable_contribution(), F.col("actual_demand"))
 
 
+def percent_of_demand(generation: Column) -> Column:
+    """How much of demand ``generation`` covers, in percent: at most 100, and with no lower limit."""
+    return clip_upper(safe_divide(generation, F.col("actual_demand")) * 100, 100.0)
+
+
 def renewable_percentage() -> Column:
-    """The renewable ratio in percent, at most 100 and with no lower limit."""
-    return clip_upper(renewable_ratio() * 100, 100.0)
+    """How much of demand wind and solar cover together."""
+    return percent_of_demand(renewable_contribution())
 
 
 def import_dependency() -> Column:

@@ -10,9 +10,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# How the service and the stores write a day and a time.
+# How the service and the stores write a day.
 DAY_LABEL_FORMAT = "dd-MMM-yyyy"
-TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 _MONTHS = "Jan,Feb,Mar,Apr,May,Jun,Jul,Aug,Sep,Oct,Nov,Dec"
 
 QUARTER_HOUR = 15

@@ -42,10 +42,9 @@ def _on_line() -> Column:
 
 def _least_squares(co2: Column) -> list[Column]:
     """A line through the rows where ``co2`` is not null; level if their thermal generation never varies."""
-    return [
-        or_zero(finite(F.regr_slope(co2, "thermal"))).alias("slope"),
-        F.coalesce(finite(F.regr_intercept(co2, "thermal")), F.avg(co2)).alias("intercept"),
-    ]
+    thermal = F.when(co2.isNotNull(), F.col("thermal"))
+    slope = or_zero(F.when(F.min(thermal) < F.max(thermal), finite(F.regr_slope(co2, thermal))))
+    return [slope.alias("slope"), (F.avg(co2) - slope * F.avg(thermal)).alias("intercept")]
 
 
 def learn_lines(training: DataFrame) -> DataFrame:

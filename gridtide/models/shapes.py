@@ -32,7 +32,9 @@ def assign_clusters(shapes: DataFrame, k: int = N_CLUSTERS, starts: int = 2) ->
     if shapes.isEmpty():
         return shapes.withColumn("cluster", F.lit(0))
     points = shapes.withColumn("features", array_to_vector("shape"))
-    fits = [KMeans(k=k, seed=seed, maxIter=200, predictionCol="cluster").fit(points) for seed in range(starts)]
+    # Unlike the default solver, this one copes with fewer than k different shapes.
+    k_means = KMeans(k=k, maxIter=200, solver="row", predictionCol="cluster")
+    fits = [k_means.setSeed(seed).fit(points) for seed in range(starts)]
     return min(fits, key=lambda fit: fit.summary.trainingCost).transform(points).drop("features")
 
 

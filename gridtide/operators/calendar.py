@@ -36,10 +36,10 @@ def with_labelled_date(rows: DataFrame) -> DataFrame:
     return evaluate_once(rows, "date", parse_day_label(F.col("day_label"))).dropna(subset="date")
 
 
-def select_day_or_latest(rows: DataFrame, label: str | None = None, keys: Sequence[str] = REGION) -> DataFrame:
-    """The rows of the day labelled like ``09-Apr-2025``, or else of each key's own latest ``date``."""
-    if label:
-        return rows.where(F.col("date") == parse_day_label(F.lit(label)))
+def select_day_or_latest(rows: DataFrame, day: Column | None = None, keys: Sequence[str] = REGION) -> DataFrame:
+    """The rows whose ``date`` is ``day``, or without one each key's own latest."""
+    if day is not None:
+        return rows.where(F.col("date") == day)
     latest = date_bounds(rows, keys).drop("first_date")
     return join_summary(rows, latest, keys).where(F.col("date") == F.col("last_date")).drop("last_date")
 

@@ -32,14 +32,10 @@ def coerce_numeric(rows: DataFrame, columns: Sequence[str] = EMISSIONS_METRICS)
     )
 
 
-def numeric_columns(rows: DataFrame) -> list[str]:
-    """The names of the columns that hold numbers."""
-    return [column.name for column in rows.schema if isinstance(column.dataType, NumericType)]
-
-
 def select_numeric(rows: DataFrame, keys: Sequence[str] = ("region", "time")) -> DataFrame:
-    """Keep ``keys`` and the numeric columns."""
-    return rows.select(*keys, *numeric_columns(rows.drop(*keys)))
+    """Keep ``keys`` and the columns that hold numbers."""
+    others = rows.drop(*keys).schema
+    return rows.select(*keys, *(column.name for column in others if isinstance(column.dataType, NumericType)))
 
 
 def rename_metrics(wide: DataFrame, field_metrics: FieldMetrics = FIELD_METRICS) -> DataFrame:

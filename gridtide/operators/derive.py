@@ -34,17 +34,22 @@ def with_ratio_measures(wide: DataFrame) -> DataFrame:
     )
 
 
-def emissions_rows(readings: DataFrame, fill: float | None = 0.0) -> DataFrame:
-    """Quarter-hour rows with renewable share and CO2, where the first value in a response wins.
+def as_emissions(wide: DataFrame, fill: float | None = 0.0) -> DataFrame:
+    """A dated wide series as rows of the emissions table.
 
     Gaps become ``fill`` last of all, so a gap in the flow reads 0 but is labelled unknown. Pass None to
     keep them as nulls.
     """
-    wide = drop_link_flows(pivot_first(readings, order=["seq"]))
-    rows = with_emission_measures(default_absent_metrics(wide, EMISSIONS_METRICS).drop("n_defaulted"))
+    defaulted = default_absent_metrics(drop_link_flows(wide), EMISSIONS_METRICS).drop("n_defaulted")
+    rows = with_emission_measures(defaulted)
     return rows if fill is None else fill_nulls(rows, fill)
 
 
+def emissions_rows(readings: DataFrame) -> DataFrame:
+    """Quarter-hour rows with renewable share and CO2, where the first value in a response wins."""
+    return as_emissions(pivot_first(readings, order=["seq"]))
+
+
 def ratio_rows(readings: DataFrame) -> DataFrame:
     """Quarter-hour rows with ratios and labels, where repeated values are averaged and gaps stay null."""
     return with_ratio_measures(_mean_series(readings))

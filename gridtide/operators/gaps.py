@@ -6,11 +6,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gridtide.functions.measures import renewable_percentage
+from gridtide.functions.measures import percent_of_demand, renewable_percentage
 from gridtide.functions.numbers import or_zero
 from gridtide.functions.times import QUARTER_HOUR, quarter_hours_between, seconds_between
 from gridtide.operators.calendar import with_day_margins
-from gridtide.operators.cleaning import REGION, default_absent_metrics, with_date
+from gridtide.operators.cleaning import REGION, with_date
 
 READING_STEP = timedelta(minutes=QUARTER_HOUR)
 
@@ -94,13 +94,19 @@ def interpolate_gaps(
 
 def compare_zero_fill(wide: DataFrame, keys: Sequence[str] = REGION) -> DataFrame:
     """Each day's mean renewable share and CO2 as observed, and as the emissions table would store them."""
-    observed = with_date(wide).withColumn("share", renewable_percentage())
-    stored = default_absent_metrics(observed, ["wind", "solar", "actual_demand"], [*keys, "date"])
-    return stored.groupBy(*keys, "date").agg(
+    share = renewable_percentage()
+    # Each case of the whole-day default is averaged and one is chosen afterwards, so no row is shuffled.
+    share_filled = (
+        F.when(F.count("wind") == 0, F.avg(or_zero(percent_of_demand(F.col("solar")))))
+        .when(F.count("solar") == 0, F.avg(or_zero(percent_of_demand(F.col("wind")))))
+        .otherwise(F.avg(or_zero(share)))
+    )
+    days = with_date(wide).groupBy(*keys, "date")
+    return days.agg(
         F.count("*").alias("n_rows"),
-        F.count_if(F.col("share").isNull()).alias("n_share_gaps"),
-        F.avg("share").alias("share_observed"),
-        F.avg(or_zero(renewable_percentage())).alias("share_filled"),
+        F.count_if(share.isNull()).alias("n_share_gaps"),
+        F.avg(share).alias("share_observed"),
+        share_filled.alias("share_filled"),
         F.count_if(F.col("co2emission").isNull()).alias("n_co2_gaps"),
         F.avg("co2emission").alias("co2_observed"),
         F.avg(or_zero("co2emission")).alias("co2_filled"),

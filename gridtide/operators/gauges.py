@@ -19,9 +19,9 @@ POINT_TYPE = "struct<time: timestamp_ntz, row_id: bigint, base: double, co2: dou
 def _reading(last_time: Column, last_raw: Column, scale: Column, rule: ScoreRule) -> Column:
     """``score`` and ``score_time``, given the last row's time and the last row with a raw score.
 
-    On a flat scale every row has a score, so the very last row counts.
+    On a flat scale every row has a score, so the very last row counts. Without rows there is none.
     """
-    score = rule.rescale(last_raw["raw"], scale["min_raw"], scale["max_raw"])
+    score = F.when(last_time.isNotNull(), rule.rescale(last_raw["raw"], scale["min_raw"], scale["max_raw"]))
     time = F.when(scale["min_raw"] == scale["max_raw"], last_time).when(score.isNotNull(), last_raw["time"])
     return F.struct(or_zero(score).alias("score"), time.alias("score_time"))
 

@@ -5,6 +5,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridtide.operators.cleaning import REGION
+
+
+def sort_by_time(rows: DataFrame, keys: Sequence[str] = REGION) -> DataFrame:
+    """Order a result by key and time. The sort is by ranges of both, so a hot key spans many tasks."""
+    return rows.orderBy(*keys, "time")
+
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
     """The whole first row of each key by ``order``, beside any ``totals`` over all its rows.

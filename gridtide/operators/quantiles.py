@@ -30,16 +30,22 @@ def summarise_with_median(
     )
     bracketed = join_summary(rows.select(*keys, column), summary.drop(*totals), keys, spread_by=column)
 
-    # Values below the bracket are counted as its lower end, which moves no value across the middle.
+    # Values below the bracket are counted together as null, which sorts first.
     counts = (
         bracketed.where(value <= F.col("_high"))
-        .groupBy(*keys, "_n", F.greatest(value, "_low").alias("_value"))
+        .groupBy(*keys, "_n", F.when(value >= F.col("_low"), value).alias("_value"))
         .agg(F.count("*").alias("_count"))
     )
     ranked = counts.withColumn("_rank", F.sum("_count").over(Window.partitionBy(*keys).orderBy("_value")))
-    lower = F.min(F.when(2 * F.col("_rank") >= F.col("_n"), F.col("_value")))
-    upper = F.min(F.when(2 * F.col("_rank") > F.col("_n"), F.col("_value")))
-    medians = ranked.groupBy(*keys).agg((lower / 2 + upper / 2).alias("median"))
+
+    def at_rank(rank: Column) -> Column:
+        holds_rank = (F.col("_rank") - F.col("_count") < rank) & (rank <= F.col("_rank"))
+        return F.max(F.when(holds_rank, F.col("_value")))
+
+    middle = (F.col("_n") + 1) / 2
+    median = at_rank(F.floor(middle)) / 2 + at_rank(F.ceil(middle)) / 2
+    checked = F.coalesce(median, F.raise_error("the quantile sketch broke its error bound"))
+    medians = ranked.groupBy(*keys).agg(checked.alias("median"))
     return summary.select(*keys, *totals).join(medians, list(keys), "left")
 
 

@@ -1,18 +1,17 @@
-"""What was asked of the feed service and how it went. These take judged responses, without bodies."""
+"""What was asked of the feed service and how it went."""
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtide.feeds import Feed
 from gridtide.functions.numbers import or_zero
 from gridtide.functions.times import HOUR, day_label, day_of, floor_time
 from gridtide.operators.calendar import date_bounds, date_spine
-from gridtide.operators.responses import ARRIVAL, is_ok
+from gridtide.operators.responses import ARRIVAL, is_ok, judge_responses
 from gridtide.operators.runs import Total, summarise_runs
-from gridtide.workspace import checkpointed
 
 REQUEST = ("region", "date", "feed")
 
@@ -25,48 +24,42 @@ def with_feeds(days: DataFrame, catalog: Sequence[Feed]) -> DataFrame:
 
 
 def mark_current(judged: DataFrame) -> DataFrame:
-    """Add ``is_current``, true for the newest usable response to each request."""
-    judged = checkpointed(judged)
+    """Add ``is_current``, true for the newest usable response to each request. ``judged`` is read twice."""
     newest = judged.where(is_ok()).groupBy(*REQUEST).agg(F.max(F.struct(*ARRIVAL)).alias("newest"))
     current = newest.select("newest.response_id", F.lit(True).alias("is_current"))
     # Joining on the unique id, not on the request, keeps a much repeated request from skewing the join.
     return judged.join(current, "response_id", "left").fillna(False, ["is_current"])
 
 
-def _attempts(judged: DataFrame) -> DataFrame:
-    """One row per request that was sent. Checkpointed, so that its two uses parse each body once."""
-    arrival = F.struct(*ARRIVAL)
-    return checkpointed(
-        judged.groupBy(*REQUEST).agg(
-            F.count("*").alias("n_attempts"),
-            F.count_if(~is_ok()).alias("n_failed"),
-            F.max_by("n_rows", F.when(is_ok(), arrival)).alias("n_rows"),
-            F.max_by("outcome", arrival).alias("last_outcome"),
-            F.max(F.when(is_ok(), F.col("fetched_at"))).alias("last_ok_at"),
-        )
+def _expected(days: DataFrame, catalog: Sequence[Feed], responses: DataFrame) -> DataFrame:
+    """Every request of the given region-days, beside a summary of its responses if there are any."""
+    arrival, requests = F.struct(*ARRIVAL), judge_responses(responses).groupBy(*REQUEST)
+    attempts = requests.agg(
+        F.count("*").alias("n_attempts"),
+        F.count_if(~is_ok()).alias("n_failed"),
+        F.max_by("n_rows", F.when(is_ok(), arrival)).alias("n_rows"),
+        F.max_by("outcome", arrival).alias("last_outcome"),
+        F.max(F.when(is_ok(), F.col("fetched_at"))).alias("last_ok_at"),
     )
-
-
-def _expected(attempts: DataFrame, catalog: Sequence[Feed], start: Column, end: Column) -> DataFrame:
-    """Every request of each region from ``start`` to ``end``, beside its attempts if there were any."""
-    days = date_spine(date_bounds(attempts), start, end)
     return with_feeds(days, catalog).join(attempts, list(REQUEST), "left")
 
 
-def rows_per_feed(judged: DataFrame, catalog: Sequence[Feed]) -> DataFrame:
+def rows_per_feed(responses: DataFrame, catalog: Sequence[Feed]) -> DataFrame:
     """Attempts, failures and current records per region, feed and day of the region's span, zeros included."""
-    expected = _expected(_attempts(judged), catalog, F.col("first_date"), F.col("last_date"))
+    days = date_spine(date_bounds(responses), F.col("first_date"), F.col("last_date"))
+    expected = _expected(days, catalog, responses)
     counts = [or_zero(name).alias(name) for name in ("n_attempts", "n_failed", "n_rows")]
     return expected.select(*REQUEST, *counts)
 
 
-def requests_to_repeat(judged: DataFrame, catalog: Sequence[Feed], start: date, end: date) -> DataFrame:
+def requests_to_repeat(responses: DataFrame, catalog: Sequence[Feed], start: date, end: date) -> DataFrame:
     """The requests from ``start`` to ``end`` that lack a usable answer given after their day was over.
 
     ``reason`` is ``never_requested``, ``failed`` or ``unfinished``. Days before a region's first request
     are left out. The result can be handed to a feed service as it is.
     """
-    expected = _expected(_attempts(judged), catalog, F.greatest("first_date", F.lit(start)), F.lit(end))
+    days = date_spine(date_bounds(responses), F.greatest("first_date", F.lit(start)), F.lit(end))
+    expected = _expected(days, catalog, responses.where(F.col("date").between(start, end)))
     reason = (
         F.when(F.col("n_attempts").isNull(), "never_requested")
         .when(F.col("last_ok_at").isNull(), "failed")

@@ -6,17 +6,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtide.functions.times import HOUR, floor_time, slot_number
-from gridtide.operators.cleaning import REGION, REGION_DAY, numeric_columns
+from gridtide.operators.cleaning import REGION, REGION_DAY, select_numeric
 
 
-def resample_hourly_last(
-    wide: DataFrame, metrics: Sequence[str] | None = None, keys: Sequence[str] = REGION_DAY
-) -> DataFrame:
+def resample_hourly_last(wide: DataFrame, keys: Sequence[str] = REGION_DAY) -> DataFrame:
     """One row per key and clock hour with rows; ``time`` is the hour's start and ``n_rows`` counts them.
 
-    Each metric, by default every numeric column, separately takes its last non-null value in the hour.
+    Each numeric column separately takes its last non-null value in the hour, so a row may mix quarters.
     """
-    metrics = numeric_columns(wide.drop(*keys)) if metrics is None else metrics
+    metrics = select_numeric(wide.drop(*keys), keys=()).columns
     last = [F.max_by(name, F.when(F.col(name).isNotNull(), F.col("time"))).alias(name) for name in metrics]
     hours = wide.groupBy(*keys, floor_time(F.col("time"), HOUR).alias("_hour"))
     return hours.agg(F.count("*").alias("n_rows"), *last).withColumnRenamed("_hour", "time")

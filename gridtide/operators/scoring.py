@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtide.functions.measures import import_pct
+from gridtide.functions.numbers import or_zero
 from gridtide.functions.scores import STANDARD_RULE, ScoreRule, co2_norm
 from gridtide.functions.times import day_of
 from gridtide.operators.calendar import filter_day
@@ -76,6 +77,13 @@ def score_day(history: DataFrame, day: str | None, rule: ScoreRule = STANDARD_RU
     return with_scores(numbered, history, rule=rule)
 
 
+def latest_scores(scored: DataFrame, keys: Sequence[str] = REGION) -> DataFrame:
+    """Each key's last non-null score as ``latest_sustainability``, or 0 without one."""
+    score = F.col("sustainability")
+    latest = F.max_by(score, F.when(score.isNotNull(), F.struct(*ROW_ORDER)))
+    return scored.groupBy(*keys).agg(or_zero(latest).alias("latest_sustainability"))
+
+
 def rank_regions(scored: DataFrame) -> DataFrame:
     """Rank each day's regions by their mean score to six decimals, best first. Ties share a rank."""
     days = with_date(scored).groupBy("date", "region")

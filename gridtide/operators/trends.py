@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtide.functions.numbers import or_zero
@@ -30,10 +30,10 @@ def month_calendar(trend: DataFrame, keys: Sequence[str] = REGION) -> DataFrame:
     )
 
 
-def day_detail(hourly: DataFrame, label: str | None = None, keys: Sequence[str] = REGION) -> DataFrame:
-    """The hours of the labelled day, or else of each key's latest, with their ``position`` by time."""
+def day_detail(hourly: DataFrame, day: Column | None = None, keys: Sequence[str] = REGION) -> DataFrame:
+    """The hours of ``day``, or else of each key's latest, with their ``position`` by time."""
     position = F.row_number().over(Window.partitionBy(*keys, "date").orderBy("time"))
-    return select_day_or_latest(hourly, label, keys).select(
+    return select_day_or_latest(hourly, day, keys).select(
         *keys,
         "time",
         "date",

@@ -128,7 +128,7 @@ class Backfill:
         run_together(
             self.warehouse.spark,
             partial(hourly_table(self.warehouse).overwrite, hours),
-            partial(write_csv_snapshot, hours, self.warehouse.path("hourly_csv"), ["date", "time", "region"]),
+            partial(write_csv_snapshot, hours, self.warehouse.path("hourly_csv")),
             partial(self.warehouse.save, "hourly_report", report),
         )
         return Outcome.REPLACED

@@ -7,6 +7,7 @@ from gridtide import defaults
 from gridtide.feeds import EMISSIONS_METRICS
 from gridtide.functions.numbers import or_zero, parse_number
 from gridtide.operators import gauges, scoring
+from gridtide.operators.calendar import filter_day
 from gridtide.operators.cleaning import REGION, REGION_DAY
 from gridtide.operators.ordering import earliest_rows
 from gridtide.operators.payloads import SCORE_SERIES, daily_series
@@ -57,6 +58,24 @@ def score_series_json(spark: SparkSession, data_dir: str, output_dir: str | None
     )
 
 
+def dashboard_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the whole dashboard of each region and day as a JSON document, and read them back."""
+    folder, documents = Warehouse.at(spark, output_dir).path("dashboards"), dashboard_series(spark, data_dir)
+    write_json_documents(documents, folder)
+    return read_json_documents(spark, folder, documents.schema.toDDL())
+
+
+def score_scales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the extremes that set each region's scale: its largest CO2, and its least and greatest raw score."""
+    return scoring.score_scale(read_history(spark, data_dir))
+
+
+def latest_score(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
+    """Give each region's last score, of a ``yyyy-MM-dd`` day or of all history; 0 if its rows have none."""
+    history = read_history(spark, data_dir)
+    return scoring.latest_scores(scoring.with_scores(filter_day(history, day), history))
+
+
 def daily_gauge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the gauge of every region and day: last score, colour band and label."""
     return gauges.daily_gauges(read_history(spark, data_dir))

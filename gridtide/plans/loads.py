@@ -23,7 +23,7 @@ from gridtide.operators.responses import (
     missing_feeds,
 )
 from gridtide.operators.scoring import SCORE_COLUMNS, with_scores
-from gridtide.sources.exports import daily_csv
+from gridtide.sources.exports import DailyCsv
 from gridtide.sources.inputs import read_responses, read_table
 from gridtide.sources.tables import StoredTable
 from gridtide.sources.warehouse import Warehouse
@@ -47,7 +47,7 @@ class DailyLoad:
 
     def csv_copy(self, warehouse: Warehouse) -> StoredTable:
         """Its CSV copy."""
-        return daily_csv(warehouse.spark, warehouse.path(f"{self.name}_csv"), self.schema)
+        return DailyCsv(warehouse.spark, warehouse.path(f"{self.name}_csv"), self.schema)
 
     def rows(self, decoded: DataFrame) -> DataFrame:
         """The rows of every region-date that is complete in the ``decoded`` responses."""

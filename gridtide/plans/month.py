@@ -1,7 +1,9 @@
 """The month report: available and missing days, trends and one day's hours, from the hourly history."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gridtide.functions.times import parse_day_label
 from gridtide.operators import calendar, trends
 from gridtide.sources.inputs import read_table
 
@@ -23,9 +25,34 @@ def month_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def month_report_day(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
     """Give the hours behind the report's charts, for a day like ``09-Apr-2025`` or each region's latest."""
-    return trends.day_detail(_hourly(spark, data_dir), day)
+    return trends.day_detail(_hourly(spark, data_dir), parse_day_label(F.lit(day)) if day else None)
 
 
 def rolling_renewable_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smooth each region's daily renewable trend over the trailing week and the trailing 30 days."""
     return trends.rolling_trend(_trend(spark, data_dir))
+
+
+def daily_renewable_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the mean hourly renewable ratio of each stored day."""
+    return _trend(spark, data_dir).select("region", "date", "avg_ratio")
+
+
+def available_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the days that a report can show, with their labels."""
+    return _trend(spark, data_dir).select("region", "date", "day_label")
+
+
+def rows_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the stored hours of each day, to show up the short ones."""
+    return _trend(spark, data_dir).select("region", "date", "n_rows")
+
+
+def date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each region's first and last stored day, by calendar and not by label."""
+    return calendar.date_bounds(_trend(spark, data_dir))
+
+
+def missing_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the days without any hour between each region's first day and its last."""
+    return calendar.missing_dates(_trend(spark, data_dir))

@@ -38,16 +38,22 @@ def response_decode(spark: SparkSession, data_dir: str, output_dir: str | None =
     return table.read()
 
 
+def outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the responses of each request date and feed by outcome, to show how the service tends to fail."""
+    judged = judge_responses(read_responses(spark, data_dir))
+    return judged.groupBy("date", "feed", "outcome").agg(F.count("*").alias("n_responses"))
+
+
 def feed_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count attempts, failures and usable records per region, day and feed, with zeros where nothing came."""
-    return requests.rows_per_feed(judge_responses(read_responses(spark, data_dir)), read_catalog(spark, data_dir))
+    return requests.rows_per_feed(read_responses(spark, data_dir), read_catalog(spark, data_dir))
 
 
 def refetch_requests(spark: SparkSession, data_dir: str, run_date: date = defaults.RUN_DATE) -> DataFrame:
     """List the requests to send again so that the 30 days before ``run_date`` become complete."""
     dates = days_before(run_date, BACKFILL_DAYS)
-    judged = judge_responses(read_responses(spark, data_dir))
-    return requests.requests_to_repeat(judged, read_catalog(spark, data_dir), dates[0], dates[-1])
+    responses = read_responses(spark, data_dir)
+    return requests.requests_to_repeat(responses, read_catalog(spark, data_dir), dates[0], dates[-1])
 
 
 def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +74,7 @@ def fetch_backfill(
     """
     dates = days_before(run_date, BACKFILL_DAYS)
     regions = read_table(spark, data_dir, "feed_responses")
-    planned = checkpointed(plan_requests(regions, dates[0], dates[-1], read_catalog(spark, data_dir)))
+    planned = plan_requests(regions, dates[0], dates[-1], read_catalog(spark, data_dir))
     landed = land(planned, service, landing_dir)
     receipts = landed.select(*REQUEST, "status", "error", F.sha2("body", 256).alias("body_sha256"))
     return planned.join(receipts, list(REQUEST))

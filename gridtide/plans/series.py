@@ -6,14 +6,16 @@ from pyspark.sql import functions as F
 from gridtide.feeds import POWER_METRICS
 from gridtide.functions import measures
 from gridtide.operators import energy, gaps
-from gridtide.operators.cleaning import REGION, with_date
+from gridtide.operators.cleaning import REGION, default_absent_metrics, with_date
 from gridtide.operators.clipping import clip_outliers
+from gridtide.operators.derive import as_emissions
 from gridtide.operators.ordering import latest_rows
 from gridtide.operators.quantiles import estimate_quantiles
 from gridtide.operators.resampling import densify_hours, downsample, resample_hourly_last
 from gridtide.sources.inputs import read_table
 
 CHECKED_METRICS = (*POWER_METRICS, "co2emission")
+LATEST_ROWS = 50
 DURATION_PERCENTS = (5, 25, 50, 75, 95, 99)
 
 
@@ -21,7 +23,7 @@ def _series(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "grid_series")
 
 
-def latest_readings(spark: SparkSession, data_dir: str, n: int = 50) -> DataFrame:
+def latest_readings(spark: SparkSession, data_dir: str, n: int = LATEST_ROWS) -> DataFrame:
     """Show each region's newest ``n`` readings, oldest first, with their renewable ratio."""
     latest = latest_rows(_series(spark, data_dir), n, REGION, ["time"])
     ratio = measures.renewable_ratio().alias("renewable_ratio")
@@ -50,6 +52,16 @@ def series_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def defaulted_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the series with 0 for each power metric that is absent all day, as the measures see it."""
+    return default_absent_metrics(with_date(_series(spark, data_dir)), POWER_METRICS)
+
+
+def zero_filled_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the series as the emissions table would store it: no links, with measures, and gaps as 0."""
+    return as_emissions(with_date(_series(spark, data_dir)))
+
+
 def interval_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the holes in each metric of each region, from a single quarter-hour to several days."""
     return gaps.find_gaps(_series(spark, data_dir), CHECKED_METRICS)

@@ -1,15 +1,16 @@
 """CSV and JSON copies for readers that do not use Spark."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
-from gridtide.functions.times import TIME_FORMAT
 from gridtide.sources.tables import StoredTable
 
-CSV_OPTIONS = {
+_CSV_OPTIONS = {
     "header": "true",
-    "timestampNTZFormat": TIME_FORMAT,
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
     "escape": '"',
     # Region codes are compared exactly, so their padding and line breaks have to survive.
     "ignoreLeadingWhiteSpace": "false",
@@ -18,19 +19,37 @@ CSV_OPTIONS = {
 }
 
 
-def daily_csv(spark: SparkSession, path: str, schema: str) -> StoredTable:
+def _csv_reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.format("csv").options(**_CSV_OPTIONS)
+
+
+def _csv_writer(rows: DataFrame) -> DataFrameWriter:
+    """Times are written like ``2025-04-09 13:45:00``. A cast adds a fraction only to those that have one."""
+    times = {name: F.col(name).cast("string") for name, kind in rows.dtypes if kind == "timestamp_ntz"}
+    return rows.withColumns(times).write.format("csv").options(**_CSV_OPTIONS)
+
+
+@dataclass(frozen=True)
+class DailyCsv(StoredTable):
     """One CSV folder per date. Each file has a header, is in time order and shows nulls as empty cells."""
-    return StoredTable(spark, path, schema, order=("time", "region"), format="csv", options=CSV_OPTIONS)
+
+    order: Sequence[str] = ("time", "region")
+
+    def _reader(self) -> DataFrameReader:
+        return _csv_reader(self.spark)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return _csv_writer(rows).partitionBy(self.partition)
 
 
-def write_csv_snapshot(rows: DataFrame, path: str, order: Sequence[str]) -> None:
-    """Replace the CSV copy of a whole table. Its files, taken in name order, are sorted by ``order``."""
-    rows.orderBy(*order).write.options(**CSV_OPTIONS).csv(path, mode="overwrite")
+def write_csv_snapshot(rows: DataFrame, path: str) -> None:
+    """Replace the CSV copy of a whole table. Its files, taken in name order, are sorted by date and time."""
+    _csv_writer(rows.orderBy("date", "time", "region")).save(path, mode="overwrite")
 
 
 def read_csv_snapshot(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read what :func:`write_csv_snapshot` wrote."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    return _csv_reader(spark).load(path, schema=schema)
 
 
 def write_json_documents(documents: DataFrame, path: str) -> None:

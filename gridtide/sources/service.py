@@ -111,5 +111,6 @@ def land(requests: DataFrame, service: FeedService, data_dir: str, now: datetime
     path, schema = table_path(data_dir, "feed_responses"), INPUT_TABLES["feed_responses"]
     table = StoredTable(requests.sparkSession, path, schema, order=("region", "feed"))
     stamps = {"fetched_at": fetched_at, "response_id": F.xxhash64(*REQUEST, fetched_at)}
+    requests = checkpointed(requests)
     table.append(service.fetch(requests).withColumns(stamps))
-    return table.read().where(F.col("fetched_at") == fetched_at)
+    return table.read(table.partitions_of(requests)).where(F.col("fetched_at") == fetched_at)

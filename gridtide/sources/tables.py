@@ -4,11 +4,11 @@ A table is an ordinary folder of ``column=value`` partitions that any Spark read
 goes through Spark's own append and overwrite modes. A table takes one writer at a time.
 """
 
-from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,16 +32,13 @@ class StoredTable:
     schema: str
     order: Sequence[str] = ("region", "time")
     partition: str = "date"
-    format: str = "parquet"
-    options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The stored rows, of all partitions or of the given ones. A table not yet written is empty."""
         folders = [self._folder(name) for name in self.stored_partitions(partitions)]
         if not folders:
             return self._no_rows()
-        reader = self.spark.read.schema(self.schema).options(basePath=self.path, **self.options)
-        return reader.load(folders, self.format).select(*self._columns)
+        return self._reader().load(folders, schema=self.schema, basePath=self.path).select(*self._columns)
 
     def stored_partitions(self, among: Collection[str] | None = None) -> list[str]:
         """The partitions that have a folder."""
@@ -177,5 +174,8 @@ class StoredTable:
         balanced = rows.select(*self._columns).hint("rebalance", self.partition)
         return balanced.sortWithinPartitions(self.partition, *self.order)
 
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.format("parquet")
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format(self.format).options(**self.options).partitionBy(self.partition)
+        return rows.write.format("parquet").partitionBy(self.partition)

@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -25,7 +27,8 @@ _SPARK_TYPES = {
 def _sort_key(row: tuple) -> tuple:
     """Exact columns decide first, so that float noise cannot reorder rows."""
     exact = [repr(value) for value in row if value is not None and not isinstance(value, float | list)]
-    return exact, [f"{value + 0.0:.6g}" if isinstance(value, float) else "" for value in row]
+    rough = [f"{value + 0.0:.6g}" if isinstance(value, float) else "" for value in row]
+    return exact, rough, [value for value in row if isinstance(value, float)]
 
 
 def _same(left, right) -> bool:
@@ -50,6 +53,13 @@ def assert_rows(frame: DataFrame, expected: DataFrame | Iterable[tuple]) -> None
     assert len(found) == len(wanted), f"found {len(found)} rows, wanted {len(wanted)}"
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory database with a view of each input table in ``data_dir``."""
     database = duckdb.connect()
@@ -61,10 +71,12 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
-    """The same column names, types and rows as ``sql`` gives over the tables in ``data_dir``."""
+def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> int:
+    """The same column names, types and rows as ``sql`` gives over ``data_dir``. Returns the number of rows."""
     with connect(data_dir) as database:
         result = database.sql(sql)
-        wanted = [(name, _SPARK_TYPES.get(str(kind))) for name, kind in zip(result.columns, result.types, strict=True)]
-        assert frame.dtypes == wanted, f"\nfound  {frame.dtypes}\nwanted {wanted}"
-        assert_rows(frame, result.fetchall())
+        kinds = [_SPARK_TYPES.get(str(kind)) for kind in result.types]
+        columns, rows = list(zip(result.columns, kinds, strict=True)), result.fetchall()
+    assert frame.dtypes == columns, f"\nfound  {frame.dtypes}\nwanted {columns}"
+    assert_rows(frame, rows)
+    return len(rows)
