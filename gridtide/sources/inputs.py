@@ -33,7 +33,8 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, table: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Read the files of an input table as a stream, each one once, as they appear in its folder."""
     schema = StructType.fromDDL(INPUT_TABLES[table])
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
+    # By default Spark passes over a file that is a week older than the newest one it has seen.
+    reader = spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
     return null_non_finite(reader.parquet(table_path(data_dir, table)).select(*schema.fieldNames()))
 
 
