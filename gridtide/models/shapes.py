@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridtide.functions.numbers import small_group_median
 from gridtide.operators.cleaning import REGION_DAY, with_date
 from gridtide.sources.inputs import read_table
 from gridtide.sources.warehouse import Warehouse
@@ -19,7 +20,7 @@ def daily_shapes(series: DataFrame) -> DataFrame:
     hours = (
         with_date(series.where(F.col("actual_demand") > 0))
         .groupBy(*REGION_DAY, F.hour("time").alias("hour"))
-        .agg(F.median("actual_demand").alias("demand"))
+        .agg(small_group_median(F.col("actual_demand")).alias("demand"))
     )
     demands = F.sort_array(F.collect_list(F.struct("hour", "demand")))["demand"]
     days = hours.groupBy(*REGION_DAY).agg(demands.alias("demands"), F.avg("demand").alias("mean"))

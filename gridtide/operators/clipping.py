@@ -7,12 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridtide.operators.distribution import join_summary
+from gridtide.operators.distribution import TASK_VALUES, join_summary, large_groups
 from gridtide.workspace import checkpointed
 
-# The most values of one group that a single task takes on: 2 MB of doubles.
-TASK_VALUES = 250_000
-
 # One value among ten can lie exactly three deviations out, and float error must not tip it over.
 _SLACK = 1 + 1e-10
 
@@ -39,12 +36,11 @@ def clip_outliers(
     if sigmas < 1:
         raise ValueError("clipping at less than one deviation could discard every value")
     values = values.select(*keys, "value").where(F.col("value").isNotNull())
-    sizes = values.groupBy(*keys).agg(F.count("*").alias("n_values"))
-    large = checkpointed(sizes.where(F.col("n_values") > task_values))
+    large = large_groups(values, keys, task_values).withColumnRenamed("group_size", "n_values")
     if large.isEmpty():
         return _clip_in_tasks(values, keys, sigmas)
-    small = join_summary(values, large, keys, "left_anti", spread_by="value")
-    rest = join_summary(values, large, keys, spread_by="value")
+    small = join_summary(values, large, keys, "left_anti", salt="value")
+    rest = join_summary(values, large, keys, salt="value")
     return _clip_in_tasks(small, keys, sigmas).unionByName(_clip_by_passes(rest, keys, sigmas))
 
 
@@ -94,4 +90,4 @@ def _clip_by_passes(values: DataFrame, keys: Sequence[str], sigmas: float) -> Da
             return settled
         ranges = unsettled.select(*keys, low.alias("low"), high.alias("high"))
         in_range = value.between(F.col("low"), F.col("high"))
-        remaining, passes = join_summary(values, ranges, keys, spread_by="value").where(in_range), passes + 1
+        remaining, passes = join_summary(values, ranges, keys, salt="value").where(in_range), passes + 1

@@ -11,6 +11,9 @@ BROADCAST_SETTING = "spark.gridtide.broadcastBytes"
 BROADCAST_BYTES = 64 << 20
 SALTS = 16
 
+# The most values of one group that a single task gathers: 2 MB of doubles.
+TASK_VALUES = 250_000
+
 _BYTES_PER_CELL = 16
 
 
@@ -23,14 +26,22 @@ def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def large_groups(rows: DataFrame, keys: Sequence[str], limit: int = TASK_VALUES) -> DataFrame:
+    """The keys with too many rows to gather in one task, and their ``group_size``. Computed at once."""
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("group_size"))
+    return checkpointed(sizes.where(F.col("group_size") > limit))
+
+
 def join_summary(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner", spread_by: str = "time"
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner", *, salt: str | None = "time"
 ) -> DataFrame:
     """Join ``rows`` to a ``summary`` that has one row of plain values per key, hot keys included.
 
     The summary is computed once and measured. Within ``spark.gridtide.broadcastBytes`` it is broadcast
-    and ``rows`` are not shuffled. Beyond that the join is salted by ``spread_by``, and adaptive execution
-    splits any part that is still too large. Without keys the summary is one row, which every row gets.
+    and ``rows`` are not shuffled. Beyond that, each key's rows are split by their ``salt`` column, and
+    adaptive execution splits any part that is still too large. Keys that are unique need no salt.
+
+    Without keys the summary is one row, which every row gets.
     """
     summary = checkpointed(summary)
     if not keys:
@@ -38,8 +49,10 @@ def join_summary(
         return rows.withColumn("_summary", whole).select(*rows.columns, "_summary.*")
     if _size_in_bytes(summary) <= int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES))):
         return rows.join(F.broadcast(summary), list(keys), how)
+    if salt is None:
+        return rows.join(summary.hint("merge"), list(keys), how)
     copies = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(salt), F.lit(SALTS)))
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 

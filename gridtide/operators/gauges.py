@@ -9,7 +9,7 @@ from gridtide.functions.numbers import or_zero
 from gridtide.functions.scores import STANDARD_RULE, ScoreRule, gauge_colour, gauge_label
 from gridtide.operators.calendar import fill_calendar
 from gridtide.operators.cleaning import REGION_DAY, with_date
-from gridtide.operators.distribution import evaluate_once
+from gridtide.operators.extremes import extremes_so_far, frontier, raw_extremes, score_points
 from gridtide.operators.scoring import with_raw_scores
 from gridtide.workspace import checkpointed
 
@@ -53,12 +53,6 @@ def daily_gauges(history: DataFrame, rule: ScoreRule = STANDARD_RULE) -> DataFra
     )
 
 
-def score_points(history: DataFrame, rule: ScoreRule = STANDARD_RULE) -> DataFrame:
-    """Reduce each row to ``base`` and ``co2``, which give its raw score under any largest CO2."""
-    parts = F.struct(rule.base().alias("base"), F.col("co2emission").alias("co2"))
-    return evaluate_once(with_date(history), "parts", parts).select(*REGION_DAY, "time", "row_id", "parts.*")
-
-
 def summarise_points(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     """What a gauge needs of each key's :func:`score_points`, apart from their :func:`frontier`."""
     point, has_base = F.struct("time", "row_id", "base", "co2"), F.col("base").isNotNull()
@@ -85,35 +79,8 @@ def merge_summaries(summaries: DataFrame, keys: Sequence[str], *totals: Column)
     )
 
 
-def frontier(points: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The few ``base`` and ``co2`` pairs of each key that can give its highest or lowest raw score.
-
-    Whatever the largest CO2 turns out to be, a point cannot be the highest if another has no less base
-    and less CO2, nor the lowest if another has no more base and more CO2. What is left are the two Pareto
-    fronts. A negative largest CO2 reverses the penalty, so negative values also keep the opposite fronts.
-    """
-    pairs = points.dropna(subset=["base", "co2"]).groupBy(*keys, "co2")
-    ranges = pairs.agg(F.min("base").alias("low"), F.max("base").alias("high"))
-
-    def on_front(value: Column, order: Column) -> Column:
-        earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(value > F.max(value).over(earlier), F.lit(True))
-
-    low, high, co2 = F.col("low"), F.col("high"), F.col("co2")
-    can_be_highest = on_front(high, co2.asc()) | ((co2 < 0) & on_front(high, co2.desc()))
-    can_be_lowest = on_front(-low, co2.desc()) | ((co2 < 0) & on_front(-low, co2.asc()))
-    kept = ranges.withColumn("bases", F.array(F.when(can_be_lowest, low), F.when(can_be_highest, high)))
-    return kept.select(*keys, F.explode(F.array_distinct("bases")).alias("base"), "co2").dropna(subset="base")
-
-
-def _raw_extremes(points: DataFrame, keys: Sequence[str], rule: ScoreRule = STANDARD_RULE) -> DataFrame:
-    """``min_raw`` and ``max_raw`` of each key's points, which carry the ``max_co2`` to score them by."""
-    raw = rule.raw(F.col("base"), F.col("co2"), F.col("max_co2"))
-    return points.groupBy(*keys).agg(F.min(raw).alias("min_raw"), F.max(raw).alias("max_raw"))
-
-
 def _summary_scale() -> Column:
-    """``max_co2``, ``min_raw`` and ``max_raw`` of a summary that is joined to its :func:`_raw_extremes`.
+    """``max_co2``, ``min_raw`` and ``max_raw`` of a summary that is joined to its :func:`raw_extremes`.
 
     When the largest CO2 is 0 there is no penalty, and rows without CO2 count too.
     """
@@ -135,7 +102,7 @@ def _summary_gauge(scale: Column, rule: ScoreRule = STANDARD_RULE) -> Column:
 def current_gauges(summaries: DataFrame, frontiers: DataFrame, rule: ScoreRule = STANDARD_RULE) -> DataFrame:
     """Add to each region's summary its raw extremes, ``latest_sustainability``, its time and its colour."""
     points = frontiers.join(summaries.select("region", "max_co2"), "region")
-    scaled = summaries.join(_raw_extremes(points, ["region"], rule), "region", "left")
+    scaled = summaries.join(raw_extremes(points, ["region"], rule), "region", "left")
     gauged = scaled.withColumn("scale", _summary_scale()).withColumn("gauge", _summary_gauge(F.col("scale"), rule))
     return gauged.select(
         *summaries.columns,
@@ -160,7 +127,7 @@ def restated_gauges(history: DataFrame, rule: ScoreRule = STANDARD_RULE) -> Data
         "max_base": F.max("max_base").over(in_order),
     }
     days = checkpointed(summarise_points(points, REGION_DAY).withColumns(so_far))
-    extremes = _extremes_so_far(frontier(points, REGION_DAY), days, rule)
+    extremes = extremes_so_far(frontier(points, REGION_DAY), days, rule)
     scores = (
         days.join(extremes, list(REGION_DAY), "left")
         .withColumn("then", _summary_scale())
@@ -169,23 +136,3 @@ def restated_gauges(history: DataFrame, rule: ScoreRule = STANDARD_RULE) -> Data
     )
     colours = [gauge_colour(F.col(f"score_{when}")).alias(f"colour_{when}") for when in ("then", "now")]
     return scores.select(*REGION_DAY, "score_then", "score_now", *colours)
-
-
-def _extremes_so_far(daily_points: DataFrame, days: DataFrame, rule: ScoreRule) -> DataFrame:
-    """For each day, the raw extremes of all points up to it, under that day's ``max_co2``.
-
-    Pairing each day with every earlier one would be quadratic. As in a Fenwick tree, days are instead
-    grouped into aligned blocks of 1, 2, 4, ... days, each with its own frontier, and the first ``day``
-    days are the union of one block per binary digit of ``day``.
-    """
-    levels = F.sequence(F.lit(0), F.length(F.bin("n_days")) - 1)
-    block_of_day, whole_blocks = F.expr("shiftright(day - 1, level)"), F.expr("shiftright(day, level)")
-    block = ["region", "level", "block"]
-
-    members = daily_points.join(days.select(*REGION_DAY, "day", "n_days"), list(REGION_DAY))
-    members = members.withColumn("level", F.explode(levels)).withColumn("block", block_of_day)
-    blocks = frontier(members.where(F.col("block") % 2 == 0), block)
-
-    needs = days.withColumn("level", F.explode(levels)).where(whole_blocks % 2 == 1)
-    needs = needs.select(*REGION_DAY, "max_co2", "level", (whole_blocks - 1).alias("block"))
-    return _raw_extremes(needs.join(blocks, block), REGION_DAY, rule)

@@ -5,30 +5,37 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridtide.operators.distribution import join_summary
-from gridtide.workspace import checkpointed
+from gridtide.functions.numbers import small_group_median
+from gridtide.operators.distribution import TASK_VALUES, join_summary, large_groups
 
 
 def summarise_with_median(
-    rows: DataFrame, keys: Sequence[str], column: str, accuracy: int = 10_000, **totals: Column
+    rows: DataFrame, keys: Sequence[str], column: str, task_values: int = TASK_VALUES, **totals: Column
 ) -> DataFrame:
     """Per key, the ``totals`` and the exact ``median`` of ``column``, null without values.
 
-    Spark's own ``median`` holds all values of a group in one task's memory. Here a quantile sketch first
-    brackets the middle. A second pass counts the values below the bracket and sorts only the distinct
-    ones inside it, which are about eight in every ``accuracy``.
+    A group of up to ``task_values`` rows is sorted in one task. Larger ones go to :func:`median_by_bracket`.
+    """
+    value, aggregates = F.col(column), [total.alias(name) for name, total in totals.items()]
+    large = large_groups(rows, keys, task_values)
+    if large.isEmpty():
+        return rows.groupBy(*keys).agg(*aggregates, small_group_median(value).alias("median"))
+    marked, is_large = join_summary(rows, large, keys, "left", salt=column), F.col("group_size").isNotNull()
+    summary = marked.groupBy(*keys).agg(*aggregates, small_group_median(F.when(~is_large, value)).alias("_small"))
+    both = summary.join(median_by_bracket(marked.where(is_large), keys, column), list(keys), "left")
+    return both.select(*keys, *totals, F.coalesce("_small", "median").alias("median"))
+
+
+def median_by_bracket(rows: DataFrame, keys: Sequence[str], column: str, accuracy: int = 10_000) -> DataFrame:
+    """The exact ``median`` of each key with values, without bringing them together.
+
+    A quantile sketch first brackets the middle. A second pass counts the values below the bracket and
+    sorts only the distinct ones inside it, which are about eight in every ``accuracy``.
     """
     value, margin = F.col(column), min(4 / accuracy, 0.5)
     bracket = F.percentile_approx(value, [0.5 - margin, 0.5 + margin], accuracy)
-    summary = checkpointed(
-        rows.groupBy(*keys).agg(
-            F.count(value).alias("_n"),
-            bracket[0].alias("_low"),
-            bracket[1].alias("_high"),
-            *(total.alias(name) for name, total in totals.items()),
-        )
-    )
-    bracketed = join_summary(rows.select(*keys, column), summary.drop(*totals), keys, spread_by=column)
+    brackets = rows.groupBy(*keys).agg(F.count(value).alias("_n"), bracket[0].alias("_low"), bracket[1].alias("_high"))
+    bracketed = join_summary(rows, brackets, keys, salt=column)
 
     # Values below the bracket are counted together as null, which sorts first.
     counts = (
@@ -45,8 +52,7 @@ def summarise_with_median(
     middle = (F.col("_n") + 1) / 2
     median = at_rank(F.floor(middle)) / 2 + at_rank(F.ceil(middle)) / 2
     checked = F.coalesce(median, F.raise_error("the quantile sketch broke its error bound"))
-    medians = ranked.groupBy(*keys).agg(checked.alias("median"))
-    return summary.select(*keys, *totals).join(medians, list(keys), "left")
+    return ranked.groupBy(*keys).agg(checked.alias("median"))
 
 
 def estimate_quantiles(

@@ -84,7 +84,7 @@ def revisions(readings: DataFrame) -> DataFrame:
     """
     usable = readings.where(is_usable()).select(*POINT, *ARRIVAL, "value")
     ranges = usable.groupBy(*POINT).agg((F.min("value") != F.max("value")).alias("revised"))
-    revised = join_summary(usable, ranges.where("revised"), POINT, "left_semi", spread_by="reading_id")
+    revised = join_summary(usable, ranges.where("revised"), POINT, "left_semi", salt="reading_id")
     runs = summarise_runs(
         revised.distinct(),
         POINT,

@@ -95,4 +95,4 @@ def rank_regions(scored: DataFrame) -> DataFrame:
     descending = -F.round("avg_score", 6)
     ranked = with_rank(means, "day_rank", ["date"], [F.floor(descending * 100), descending])
     n_regions = means.groupBy("date").agg(F.count("*").alias("n_regions"))
-    return join_summary(ranked, n_regions, ["date"], spread_by="region")
+    return join_summary(ranked, n_regions, ["date"], salt="region")

@@ -51,7 +51,7 @@ def day_completeness(spark: SparkSession, data_dir: str, output_dir: str | None
     known = spread(rows.where(F.col("feed").isin(*EMISSIONS_FEEDS)), *REGION_DAY)
 
     def readings_of(chosen: DataFrame) -> DataFrame:
-        return join_summary(known, chosen.select(*REGION_DAY), REGION_DAY, "left_semi", "reading_id").distinct()
+        return join_summary(known, chosen.select(*REGION_DAY), REGION_DAY, "left_semi", salt="reading_id").distinct()
 
     table = warehouse.table("complete_readings", INPUT_TABLES["feed_readings"], order=("reading_id",))
     run_together(

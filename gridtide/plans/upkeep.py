@@ -63,7 +63,7 @@ def append_missing_days(table: StoredTable, responses: DataFrame) -> DataFrame:
     The responses for days already stored are dropped before their bodies are parsed.
     """
     run_id = uuid.uuid4().hex
-    unseen = join_summary(responses, available_dates(table.read()), REGION_DAY, "left_anti", "response_id")
+    unseen = join_summary(responses, available_dates(table.read()), REGION_DAY, "left_anti", salt="response_id")
     rows = EMISSIONS.rows(decode_responses(unseen))
     table.append_groups(rows.withColumns({"row_id": F.lit(None).cast("long"), "run_id": F.lit(run_id)}), ["region"])
     return table.read().where(F.col("run_id") == run_id).drop("row_id", "run_id")

@@ -20,7 +20,8 @@ _CSV_OPTIONS = {
 
 
 def _csv_reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.format("csv").options(**_CSV_OPTIONS)
+    """Empty cells are null. A null marker that never occurs keeps quoted empty text from being null too."""
+    return spark.read.format("csv").options(**_CSV_OPTIONS, nullValue="\0")
 
 
 def _csv_writer(rows: DataFrame) -> DataFrameWriter:

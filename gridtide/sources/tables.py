@@ -85,16 +85,15 @@ class StoredTable:
 
         Nothing stored is rewritten, and a repeat after a stop adds just what is missing. Rows with the
         same key also agree in their partition and their ``source`` columns, such as the fetch that
-        brought them, so only stored rows of the same sources are compared.
+        brought them, so only stored rows of the same sources are compared. Those columns are read first.
         """
         if not self.stored_partitions():
             self.append(rows)
             return
-        with materialized(rows) as incoming:
-            origin = [self.partition, *source]
-            stored = self.read(self.partitions_of(incoming))
-            rivals = join_summary(stored, incoming.select(*origin).distinct(), origin, "left_semi", key)
-            self.append(incoming.join(rivals, [*origin, key], "left_anti"))
+        origin = [self.partition, *source]
+        sources = rows.select(*origin).distinct()
+        rivals = join_summary(self.read(self.partitions_of(sources)), sources, origin, "left_semi", salt=key)
+        self.append(join_summary(rows, rivals.select(*origin, key), [*origin, key], "left_anti", salt=None))
 
     def overwrite(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
         """Make ``rows`` the content of the given partitions, or of the whole table.
@@ -130,6 +129,10 @@ class StoredTable:
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> list[str]:
         """Update the partitions of ``rows`` to ``combine(stored, rows)``, and return their names."""
+        self._finish_stopped_updates()
+        if not self.stored_partitions():
+            self.overwrite(combine(self._no_rows(), rows))
+            return self.stored_partitions()
         with materialized(rows) as incoming:
             touched = self.partitions_of(incoming)
             self.update(touched, lambda stored: combine(stored, incoming))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gridtide.operators import gauges
 from gridtide.operators.cleaning import REGION, REGION_DAY, coerce_numeric, union_batches
+from gridtide.operators.extremes import frontier, score_points
 from gridtide.sources.warehouse import Warehouse
 from gridtide.streaming.job import StreamJob, not_yet_counted, region_bucket
 
@@ -41,10 +42,10 @@ class GaugeStream(StreamJob):
         self.table = warehouse.table(self.name, GAUGES, order=REGION, partition="bucket")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        points = gauges.score_points(coerce_numeric(batch))
+        points = score_points(coerce_numeric(batch))
         buckets = self.frontiers.merge(
-            _bucketed(gauges.frontier(points, REGION_DAY)),
-            lambda stored, daily: _bucketed(gauges.frontier(union_batches(stored, daily), REGION)),
+            _bucketed(frontier(points, REGION_DAY)),
+            lambda stored, daily: _bucketed(frontier(union_batches(stored, daily), REGION)),
         )
 
         def combine(stored: DataFrame, summaries: DataFrame) -> DataFrame:

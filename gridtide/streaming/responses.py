@@ -54,7 +54,7 @@ class _LoadStream(StreamJob):
         with materialized(decode_responses(spread(batch, "response_id"))) as decoded:
             usable = decoded.where(is_ok() & F.col("feed").isin(*self.load.feeds))
             stored = self.accepted.read(self.accepted.partitions_of(usable))
-            earlier = join_summary(stored, available_dates(usable), REGION_DAY, "left_semi", "response_id")
+            earlier = join_summary(stored, available_dates(usable), REGION_DAY, "left_semi", salt="response_id")
             run_together(
                 self.warehouse.spark,
                 partial(quarantine, decoded, self.warehouse),

@@ -9,7 +9,7 @@ from gridtide.feeds import ALL_METRICS, EMISSIONS_METRICS, FIELD_METRICS, POWER_
 from tests.samples import CATALOG
 
 # Codes that differ only in case, padding or Unicode form, and some that need escaping in a path or a CSV.
-REGIONS = ["NORTH", "north", " NORTH ", "Sé", "Sé", 'a/b=c,"d"%']
+REGIONS = ["NORTH", "north", " NORTH ", "S\u00e9", "Se\u0301", 'a/b=c,\n"d"%', ""]
 # These cross a month's end, a clock change and both edges of the default backfill.
 DAYS = [date(2025, 3, day) for day in (10, 11, 29, 30, 31)] + [date(2025, 4, day) for day in (3, 8, 9, 10)]
 NON_FINITE = [None, math.nan, math.inf, -math.inf]

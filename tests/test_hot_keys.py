@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from gridtide.functions.times import floor_time
 from gridtide.operators.clipping import clip_outliers
 from gridtide.operators.distribution import BROADCAST_SETTING, join_summary
-from gridtide.operators.gauges import frontier
+from gridtide.operators.extremes import frontier
 from gridtide.operators.ordering import earliest_rows, keep_first, keep_last, latest_rows, with_rank
-from gridtide.operators.quantiles import summarise_with_median
+from gridtide.operators.quantiles import median_by_bracket, summarise_with_median
 from gridtide.operators.runs import Total, summarise_runs
 from tests.compare import assert_rows, plan_of
 from tests.samples import at, frame
@@ -46,22 +46,28 @@ def values(spark, groups):
 def test_a_summary_is_broadcast_only_within_the_limit(spark, settings, values, how, limit, strategy):
     settings({BROADCAST_SETTING: limit})
     summary = frame(spark, "key string, weight int", [("hot", 1), ("single", 2), ("absent", 3)])
-    joined = join_summary(values, summary, ["key"], how, spread_by="value")
+    joined = join_summary(values, summary, ["key"], how, salt="value")
     assert strategy in plan_of(joined)
     assert_rows(joined, values.join(summary, "key", how))
 
 
 def test_a_salted_join_spreads_a_hot_key(spark, settings, values):
     settings({BROADCAST_SETTING: "0", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    joined = join_summary(values, frame(spark, "key string", [("hot",)]), ["key"], spread_by="value")
+    joined = join_summary(values, frame(spark, "key string", [("hot",)]), ["key"], salt="value")
     sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < sum(sizes) / 2
 
 
 @pytest.mark.parametrize("accuracy", [4, 50, 10_000])
 def test_the_median_is_exact_however_coarse_the_sketch(values, groups, accuracy):
+    expected = [(key, statistics.median(group)) for key, group in groups.items()]
+    assert_rows(median_by_bracket(values, ["key"], "value", accuracy), expected)
+
+
+@pytest.mark.parametrize("task_values", [0, 600, 10_000])
+def test_small_and_large_groups_get_the_same_median(values, groups, task_values):
     expected = [(key, len(group), statistics.median(group)) for key, group in groups.items()]
-    found = summarise_with_median(values, ["key"], "value", accuracy, n=F.count("value"))
+    found = summarise_with_median(values, ["key"], "value", task_values, n=F.count("value"))
     assert_rows(found, [*expected, ("blank", 0, None)])
 
 
