@@ -4,6 +4,7 @@ A table is an ordinary folder of ``column=value`` partitions that any Spark read
 goes through Spark's own append and overwrite modes. A table takes one writer at a time.
 """
 
+import secrets
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -67,18 +68,15 @@ class StoredTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``, creating the table if needed."""
-        self._finish_stopped_updates()
-        self._writer(self._clustered(rows)).save(self.path, mode="append")
+        self._append(self._clustered(rows))
 
     def append_groups(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add ``rows`` such that those with the same partition and ``keys`` share one file.
 
         A file appears whole or not at all, so a stop cannot leave half a group behind.
         """
-        self._finish_stopped_updates()
         ranges = rows.select(*self._columns).repartitionByRange(self.partition, *keys)
-        writer = self._writer(ranges.sortWithinPartitions(self.partition, *self.order))
-        writer.save(self.path, mode="append", maxRecordsPerFile=0)
+        self._append(ranges.sortWithinPartitions(self.partition, *self.order), maxRecordsPerFile=0)
 
     def append_absent(self, rows: DataFrame, key: str, source: Sequence[str]) -> None:
         """Add the rows whose ``key`` is not stored yet. ``rows`` has one row per key.
@@ -150,6 +148,13 @@ class StoredTable:
 
         return self.merge(groups, swap)
 
+    def _append(self, rows: DataFrame, **options) -> None:
+        self._finish_stopped_updates()
+        # Hadoop commits every finished task of an attempt, and all jobs are attempt 0 by default. Under
+        # that number, this job would also publish the files that a killed one left behind.
+        writer = self._writer(rows).option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer.save(self.path, mode="append", **options)
+
     def _finish_stopped_updates(self) -> None:
         for name in files.list_names(self.spark, f"{self.path}/_staged"):
             stage = f"{self.path}/_staged/{name}"

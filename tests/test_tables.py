@@ -1,5 +1,6 @@
 """Writing stored tables, and the shared folder."""
 
+import shutil
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -45,6 +46,19 @@ def test_appending_repeats_rows_unless_they_must_be_absent(spark, table):
     assert_rows(table.read(), [*ROWS, ("A", MONDAY, 4), ROWS[1]])
 
 
+@pytest.mark.parametrize("whole_groups", [True, False])
+def test_an_append_does_not_commit_what_a_killed_one_left_behind(spark, table, whole_groups):
+    # This is where a task that has finished keeps its files until its job commits.
+    pending = Path(table.path, "_temporary/0/task_202504100100000000_0007_m_000000")
+    shutil.copytree(Path(table.path, f"date={MONDAY}"), pending / "date=2025-04-01")
+    rows = frame(spark, SCHEMA, [("C", MONDAY, 4)])
+    if whole_groups:
+        table.append_groups(rows, ["region"])
+    else:
+        table.append(rows)
+    assert_rows(table.read(), [*ROWS, ("C", MONDAY, 4)])
+
+
 def test_an_appended_group_lies_in_one_file(spark, warehouse, settings):
     settings({"spark.sql.files.maxRecordsPerFile": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     table = warehouse.table("numbers", SCHEMA, order=["region"])
