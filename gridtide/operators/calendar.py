@@ -62,8 +62,10 @@ def rows_per_day(rows: DataFrame, keys: Sequence[str] = REGION) -> DataFrame:
 def date_spine(rows: DataFrame, start: Column, end: Column) -> DataFrame:
     """Repeat each row for every ``date`` from ``start`` to ``end``; not at all if ``start`` is later."""
     # A sequence of dates would go through the session's zone, and one of day numbers does not.
-    numbers = F.when(start <= end, F.sequence(F.unix_date(start), F.unix_date(end)))
-    return rows.withColumn("date", F.explode(numbers)).withColumn("date", F.date_from_unix_date("date"))
+    spans = rows.withColumns({"_first": F.unix_date(start), "_last": F.unix_date(end)})
+    numbers = F.when(F.col("_first") <= F.col("_last"), F.sequence("_first", "_last"))
+    days = spans.withColumn("date", F.explode(numbers)).drop("_first", "_last")
+    return days.withColumn("date", F.date_from_unix_date("date"))
 
 
 def with_day_margins(rows: DataFrame, before: timedelta, after: timedelta = timedelta(0)) -> DataFrame:

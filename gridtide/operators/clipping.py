@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridtide.operators.distribution import TASK_VALUES, join_summary, large_groups
+from gridtide.operators.distribution import join_summary, large_groups
 from gridtide.workspace import checkpointed
 
 # One value among ten can lie exactly three deviations out, and float error must not tip it over.
@@ -24,19 +24,16 @@ _LIMITS = {
 }
 
 
-def clip_outliers(
-    values: DataFrame, keys: Sequence[str], sigmas: float = 3.0, task_values: int = TASK_VALUES
-) -> DataFrame:
+def clip_outliers(values: DataFrame, keys: Sequence[str], sigmas: float = 3.0) -> DataFrame:
     """Per key, describe what remains of ``value`` once nothing lies over ``sigmas`` deviations from the mean.
 
-    ``n_rounds`` counts the passes that discarded something; there is no limit on them. A group of up to
-    ``task_values`` values is finished inside one task. Larger groups stay spread over the cluster and
-    take one aggregation per pass.
+    ``n_rounds`` counts the passes that discarded something; there is no limit on them. A small group is
+    finished inside one task. Large ones stay spread over the cluster and take one aggregation per pass.
     """
     if sigmas < 1:
         raise ValueError("clipping at less than one deviation could discard every value")
     values = values.select(*keys, "value").where(F.col("value").isNotNull())
-    large = large_groups(values, keys, task_values).withColumnRenamed("group_size", "n_values")
+    large = large_groups(values, keys).withColumnRenamed("group_size", "n_values")
     if large.isEmpty():
         return _clip_in_tasks(values, keys, sigmas)
     small = join_summary(values, large, keys, "left_anti", salt="value")

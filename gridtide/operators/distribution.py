@@ -7,16 +7,19 @@ from pyspark.sql import functions as F
 
 from gridtide.workspace import checkpointed
 
-BROADCAST_SETTING = "spark.gridtide.broadcastBytes"
-BROADCAST_BYTES = 64 << 20
-SALTS = 16
-
-# The most values of one group that a single task gathers: 2 MB of doubles.
-TASK_VALUES = 250_000
+BROADCAST_BYTES = "spark.gridtide.broadcastBytes"
+GROUP_ROWS = "spark.gridtide.groupRows"
+_DEFAULTS = {BROADCAST_BYTES: 64 << 20, GROUP_ROWS: 250_000}
 
+# The list of keys to salt is broadcast. A key that is not on it holds under one row in this many.
+_SALTED_KEYS = 10_000
 _BYTES_PER_CELL = 16
 
 
+def _setting(rows: DataFrame, name: str) -> int:
+    return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
+
+
 def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column such that later filters use its value.
 
@@ -26,10 +29,10 @@ def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def large_groups(rows: DataFrame, keys: Sequence[str], limit: int = TASK_VALUES) -> DataFrame:
-    """The keys with too many rows to gather in one task, and their ``group_size``. Computed at once."""
+def large_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys with more rows than one task should get, by ``spark.gridtide.groupRows``, and their ``group_size``."""
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("group_size"))
-    return checkpointed(sizes.where(F.col("group_size") > limit))
+    return checkpointed(sizes.where(F.col("group_size") > _setting(rows, GROUP_ROWS)))
 
 
 def join_summary(
@@ -38,21 +41,32 @@ def join_summary(
     """Join ``rows`` to a ``summary`` that has one row of plain values per key, hot keys included.
 
     The summary is computed once and measured. Within ``spark.gridtide.broadcastBytes`` it is broadcast
-    and ``rows`` are not shuffled. Beyond that, each key's rows are split by their ``salt`` column, and
-    adaptive execution splits any part that is still too large. Keys that are unique need no salt.
-
-    Without keys the summary is one row, which every row gets.
+    and ``rows`` are not shuffled. Beyond that, the rows of each large group are split by their ``salt``
+    column; pass None if keys are unique. Without keys the summary is one row, which every row gets.
     """
     summary = checkpointed(summary)
     if not keys:
         whole = summary.select(F.struct(*summary.columns)).scalar()
         return rows.withColumn("_summary", whole).select(*rows.columns, "_summary.*")
-    if _size_in_bytes(summary) <= int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES))):
+    if _size_in_bytes(summary) <= _setting(rows, BROADCAST_BYTES):
         return rows.join(F.broadcast(summary), list(keys), how)
     if salt is None:
         return rows.join(summary.hint("merge"), list(keys), how)
-    copies = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    salted = rows.withColumn("_salt", F.pmod(F.hash(salt), F.lit(SALTS)))
+    return _salted_join(rows, summary, keys, how, salt)
+
+
+def _salted_join(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str, salt: str) -> DataFrame:
+    """Split each large group into as many parts as its size needs, and repeat only its summary row."""
+    n_parts = F.ceil(F.col("group_size") / _setting(rows, GROUP_ROWS)).alias("_parts")
+    largest = large_groups(rows, keys).orderBy(F.desc("group_size")).limit(_SALTED_KEYS)
+    hot = F.broadcast(checkpointed(largest.select(*keys, n_parts)))
+
+    def with_salt(side: DataFrame, value: Column) -> DataFrame:
+        return side.join(hot, list(keys), "left").withColumn("_salt", value).drop("_parts")
+
+    parts = F.coalesce("_parts", F.lit(1))
+    salted = with_salt(rows, F.pmod(F.xxhash64(salt), parts))
+    copies = with_salt(summary, F.explode(F.sequence(F.lit(0), parts - 1)))
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 

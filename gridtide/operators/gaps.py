@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtide.functions.measures import percent_of_demand, renewable_percentage
@@ -19,11 +19,6 @@ def _if_given(metric: str, value: Column) -> Column:
     return F.when(F.col(metric).isNotNull(), value)
 
 
-def _nearest(value: Column, window: WindowSpec) -> Column:
-    """The last non-null ``value`` before the current row."""
-    return F.last(value, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
-
-
 def find_gaps(wide: DataFrame, metrics: Sequence[str], keys: Sequence[str] = REGION) -> DataFrame:
     """Each pair of neighbouring values of a metric that lie over a quarter-hour apart, across days.
 
@@ -31,12 +26,13 @@ def find_gaps(wide: DataFrame, metrics: Sequence[str], keys: Sequence[str] = REG
     so among one row per day.
     """
     day = Window.partitionBy(*keys, "date").orderBy("time")
+    earlier_that_day = day.rowsBetween(Window.unboundedPreceding, -1)
     whole_day = day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     time = F.col("time")
     steps = [
         F.struct(
             _if_given(metric, F.lit(metric)).alias("metric"),
-            _nearest(_if_given(metric, time), day).alias("last_seen"),
+            F.max(_if_given(metric, time)).over(earlier_that_day).alias("last_seen"),
             F.max(_if_given(metric, time)).over(whole_day).alias("day_end"),
         )
         for metric in metrics
@@ -70,25 +66,23 @@ def interpolate_gaps(
     """
     time, span = F.col("time"), F.lit(max_span)
     days = with_day_margins(wide.select(*keys, "time", *metrics), max_span, max_span)
+    days = days.withColumns({f"{metric}_at": _if_given(metric, time) for metric in metrics})
+    day = Window.partitionBy(*keys, "date").orderBy("time")
 
-    # Looking back in both directions is linear, where a frame that looks ahead is quadratic.
-    day = Window.partitionBy(*keys, "date")
-    points = {metric: _if_given(metric, F.struct(time, F.col(metric).alias("value"))) for metric in metrics}
-    for side, window in (("before", day.orderBy(time)), ("after", day.orderBy(time.desc()))):
-        days = days.withColumns({f"{metric}_{side}": _nearest(points[metric], window) for metric in metrics})
+    def neighbours(name: str) -> list[Column]:
+        return [F.expr(f"{shift}(`{name}`) IGNORE NULLS").over(day) for shift in ("lag", "lead")]
 
     def repair(metric: str) -> Column:
-        start, end = F.col(f"{metric}_before.time"), F.col(f"{metric}_after.time")
-        before, after = F.col(f"{metric}_before.value"), F.col(f"{metric}_after.value")
+        (start, end), (before, after) = neighbours(f"{metric}_at"), neighbours(metric)
         line = before + (after - before) * F.try_divide(seconds_between(start, time), seconds_between(start, end))
         return F.when(F.col(metric).isNull() & (end - start <= span), line)
 
-    repairs = {metric: repair(metric) for metric in metrics}
-    return days.where("is_own").select(
+    repairs = days.withColumns({f"{metric}_repair": repair(metric) for metric in metrics})
+    return repairs.where("is_own").select(
         *keys,
         "time",
-        *(F.coalesce(metric, line).alias(metric) for metric, line in repairs.items()),
-        sum(line.isNotNull().cast("int") for line in repairs.values()).alias("n_filled"),
+        *(F.coalesce(metric, f"{metric}_repair").alias(metric) for metric in metrics),
+        sum(F.isnotnull(f"{metric}_repair").cast("int") for metric in metrics).alias("n_filled"),
     )
 
 

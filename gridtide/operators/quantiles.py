@@ -6,18 +6,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtide.functions.numbers import small_group_median
-from gridtide.operators.distribution import TASK_VALUES, join_summary, large_groups
+from gridtide.operators.distribution import join_summary, large_groups
 
 
-def summarise_with_median(
-    rows: DataFrame, keys: Sequence[str], column: str, task_values: int = TASK_VALUES, **totals: Column
-) -> DataFrame:
+def summarise_with_median(rows: DataFrame, keys: Sequence[str], column: str, **totals: Column) -> DataFrame:
     """Per key, the ``totals`` and the exact ``median`` of ``column``, null without values.
 
-    A group of up to ``task_values`` rows is sorted in one task. Larger ones go to :func:`median_by_bracket`.
+    A small group is sorted in one task. Large ones go to :func:`median_by_bracket`.
     """
     value, aggregates = F.col(column), [total.alias(name) for name, total in totals.items()]
-    large = large_groups(rows, keys, task_values)
+    large = large_groups(rows, keys)
     if large.isEmpty():
         return rows.groupBy(*keys).agg(*aggregates, small_group_median(value).alias("median"))
     marked, is_large = join_summary(rows, large, keys, "left", salt=column), F.col("group_size").isNotNull()

@@ -84,9 +84,10 @@ def revisions(readings: DataFrame) -> DataFrame:
     """
     usable = readings.where(is_usable()).select(*POINT, *ARRIVAL, "value")
     ranges = usable.groupBy(*POINT).agg((F.min("value") != F.max("value")).alias("revised"))
-    revised = join_summary(usable, ranges.where("revised"), POINT, "left_semi", salt="reading_id")
+    # Copies share their salt, so they go before the join. Catalyst moves a broadcast join below that step.
+    revised = join_summary(usable.distinct(), ranges.where("revised"), POINT, "left_semi", salt="reading_id")
     runs = summarise_runs(
-        revised.distinct(),
+        revised,
         POINT,
         order=ARRIVAL,
         label="value",

@@ -48,10 +48,10 @@ def day_completeness(spark: SparkSession, data_dir: str, output_dir: str | None
     rows = _readings(spark, data_dir)
     days = checkpointed(readings.day_readiness(rows))
     ready, skipped = days.where("emissions_ready"), days.where(~F.col("emissions_ready"))
-    known = spread(rows.where(F.col("feed").isin(*EMISSIONS_FEEDS)), *REGION_DAY)
+    known = spread(rows.where(F.col("feed").isin(*EMISSIONS_FEEDS)), *REGION_DAY).distinct()
 
     def readings_of(chosen: DataFrame) -> DataFrame:
-        return join_summary(known, chosen.select(*REGION_DAY), REGION_DAY, "left_semi", salt="reading_id").distinct()
+        return join_summary(known, chosen.select(*REGION_DAY), REGION_DAY, "left_semi", salt="reading_id")
 
     table = warehouse.table("complete_readings", INPUT_TABLES["feed_readings"], order=("reading_id",))
     run_together(

@@ -14,10 +14,10 @@ def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at ``path``."""
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at ``path``."""
     system, location = _locate(spark, path)
-    return system.exists(location)
+    return system.exists(location) and system.getFileStatus(location).isDirectory()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from gridtide.feeds import Feed
 from gridtide.operators.cleaning import coerce_numeric, null_non_finite
 from gridtide.schemas import INPUT_TABLES
+from gridtide.sources import files
 
 # The catalog becomes a literal in query plans, so it has to stay small.
 MAX_CATALOG_FEEDS = 1000
@@ -32,10 +33,12 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, table: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Read the files of an input table as a stream, each one once, as they appear in its folder."""
-    schema = StructType.fromDDL(INPUT_TABLES[table])
+    folder, schema = table_path(data_dir, table), StructType.fromDDL(INPUT_TABLES[table])
+    if not files.is_folder(spark, folder):
+        raise ValueError(f"{folder} has to be a folder to be read as a stream")
     # By default Spark passes over a file that is a week older than the newest one it has seen.
     reader = spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
-    return null_non_finite(reader.parquet(table_path(data_dir, table)).select(*schema.fieldNames()))
+    return null_non_finite(reader.parquet(folder).select(*schema.fieldNames()))
 
 
 def spread(scan: DataFrame, *keys: str) -> DataFrame:

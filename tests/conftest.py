@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from gridtide.operators.distribution import BROADCAST_SETTING
+from gridtide.operators.distribution import BROADCAST_BYTES, GROUP_ROWS
 from gridtide.schemas import INPUT_TABLES
 from gridtide.session import get_session
 from gridtide.sources.warehouse import Warehouse
@@ -72,5 +72,5 @@ def settings(spark):
 
 @pytest.fixture
 def no_broadcasts(settings) -> None:
-    """Plan joins as if every summary were too large to broadcast."""
-    settings({BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    """Plan joins as if every summary were too large to broadcast, and many keys hot."""
+    settings({BROADCAST_BYTES: "-1", GROUP_ROWS: "20", "spark.sql.autoBroadcastJoinThreshold": "-1"})

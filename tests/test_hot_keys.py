@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gridtide.functions.times import floor_time
 from gridtide.operators.clipping import clip_outliers
-from gridtide.operators.distribution import BROADCAST_SETTING, join_summary
+from gridtide.operators.distribution import BROADCAST_BYTES, GROUP_ROWS, join_summary
 from gridtide.operators.extremes import frontier
 from gridtide.operators.ordering import earliest_rows, keep_first, keep_last, latest_rows, with_rank
 from gridtide.operators.quantiles import median_by_bracket, summarise_with_median
@@ -44,7 +44,7 @@ def values(spark, groups):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize(("limit", "strategy"), [("1000", "BroadcastHashJoin"), ("10", "SortMergeJoin")])
 def test_a_summary_is_broadcast_only_within_the_limit(spark, settings, values, how, limit, strategy):
-    settings({BROADCAST_SETTING: limit})
+    settings({BROADCAST_BYTES: limit, GROUP_ROWS: "450"})
     summary = frame(spark, "key string, weight int", [("hot", 1), ("single", 2), ("absent", 3)])
     joined = join_summary(values, summary, ["key"], how, salt="value")
     assert strategy in plan_of(joined)
@@ -52,7 +52,7 @@ def test_a_summary_is_broadcast_only_within_the_limit(spark, settings, values, h
 
 
 def test_a_salted_join_spreads_a_hot_key(spark, settings, values):
-    settings({BROADCAST_SETTING: "0", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    settings({BROADCAST_BYTES: "0", GROUP_ROWS: "100", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     joined = join_summary(values, frame(spark, "key string", [("hot",)]), ["key"], salt="value")
     sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < sum(sizes) / 2
@@ -64,10 +64,11 @@ def test_the_median_is_exact_however_coarse_the_sketch(values, groups, accuracy)
     assert_rows(median_by_bracket(values, ["key"], "value", accuracy), expected)
 
 
-@pytest.mark.parametrize("task_values", [0, 600, 10_000])
-def test_small_and_large_groups_get_the_same_median(values, groups, task_values):
+@pytest.mark.parametrize("group_rows", ["1", "600", "10000"])
+def test_small_and_large_groups_get_the_same_median(settings, values, groups, group_rows):
+    settings({GROUP_ROWS: group_rows})
     expected = [(key, len(group), statistics.median(group)) for key, group in groups.items()]
-    found = summarise_with_median(values, ["key"], "value", task_values, n=F.count("value"))
+    found = summarise_with_median(values, ["key"], "value", n=F.count("value"))
     assert_rows(found, [*expected, ("blank", 0, None)])
 
 
@@ -81,11 +82,12 @@ def clip_exactly(group: list[float]) -> tuple:
         kept, passes = near, passes + 1
 
 
-@pytest.mark.parametrize("task_values", [0, 1000, 10_000])
-def test_clipping_is_the_same_inside_a_task_and_across_the_cluster(values, groups, task_values):
+@pytest.mark.parametrize("group_rows", ["1", "1000", "10000"])
+def test_clipping_is_the_same_inside_a_task_and_across_the_cluster(settings, values, groups, group_rows):
+    settings({GROUP_ROWS: group_rows})
     expected = [(key, *clip_exactly(group)) for key, group in groups.items()]
     assert max(row[2] for row in expected) > 2
-    assert_rows(clip_outliers(values, ["key"], task_values=task_values), expected)
+    assert_rows(clip_outliers(values, ["key"]), expected)
 
 
 @pytest.mark.parametrize("sort_inside_blocks", [True, False])

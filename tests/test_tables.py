@@ -113,10 +113,10 @@ def test_intermediate_tables_lie_in_the_shared_folder_and_go_with_their_block(sp
     shared = spark.conf.get("spark.checkpoint.dir")
     assert new_folder(spark, "output").startswith(shared)
     with materialized(spark.range(3)) as rows:
-        file = rows.inputFiles()[0]
-        assert shared in file
+        folder = rows.inputFiles()[0].rpartition("/")[0]
+        assert shared in folder
         assert rows.count() == 3
-    assert not files.exists(spark, file)
+    assert not files.is_folder(spark, folder)
 
 
 def test_a_cluster_must_name_its_shared_folder():
