@@ -4,10 +4,10 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridtide.operators.distribution import join_summary, large_groups
+from gridtide.operators.distribution import join_summary, split_hot_keys
 from gridtide.workspace import checkpointed
 
 # One value among ten can lie exactly three deviations out, and float error must not tip it over.
@@ -32,13 +32,9 @@ def clip_outliers(values: DataFrame, keys: Sequence[str], sigmas: float = 3.0) -
     """
     if sigmas < 1:
         raise ValueError("clipping at less than one deviation could discard every value")
-    values = values.select(*keys, "value").where(F.col("value").isNotNull())
-    large = large_groups(values, keys).withColumnRenamed("group_size", "n_values")
-    if large.isEmpty():
-        return _clip_in_tasks(values, keys, sigmas)
-    small = join_summary(values, large, keys, "left_anti", salt="value")
-    rest = join_summary(values, large, keys, salt="value")
-    return _clip_in_tasks(small, keys, sigmas).unionByName(_clip_by_passes(rest, keys, sigmas))
+    quiet, hot = split_hot_keys(values.select(*keys, "value").dropna(subset="value"), keys, salt="value")
+    limits = _clip_in_tasks(quiet, keys, sigmas)
+    return limits if hot is None else limits.unionByName(_clip_by_passes(hot, keys, sigmas))
 
 
 def _clip_in_tasks(values: DataFrame, keys: Sequence[str], sigmas: float) -> DataFrame:
@@ -70,21 +66,24 @@ def _clip_by_passes(values: DataFrame, keys: Sequence[str], sigmas: float) -> Da
     low, high = F.greatest("min_kept", F.col("mean") - reach), F.least("max_kept", F.col("mean") + reach)
     is_settled = F.isnan(reach) | ((low == F.col("min_kept")) & (high == F.col("max_kept")))
 
-    values = checkpointed(values)
-    remaining, settled, passes = values, None, 0
-    while True:
-        limits = remaining.groupBy(*keys, "n_values").agg(
+    def describe(remaining: DataFrame, n_values: Column, passes: int) -> DataFrame:
+        is_constant = F.min(value) == F.max(value)
+        return remaining.groupBy(*keys).agg(
+            n_values.alias("n_values"),
             F.lit(passes).alias("n_rounds"),
-            (F.col("n_values") - F.count("*")).alias("n_discarded"),
-            F.when(F.min(value) == F.max(value), F.min(value)).otherwise(F.avg(value)).alias("mean"),
-            F.when(F.min(value) == F.max(value), 0.0).otherwise(F.stddev_pop(value)).alias("stddev"),
+            (n_values - F.count("*")).alias("n_discarded"),
+            F.when(is_constant, F.min(value)).otherwise(F.avg(value)).alias("mean"),
+            F.when(is_constant, 0.0).otherwise(F.stddev_pop(value)).alias("stddev"),
             F.min(value).alias("min_kept"),
             F.max(value).alias("max_kept"),
         )
-        limits = checkpointed(limits if settled is None else limits.unionByName(settled).hint("rebalance"))
-        settled, unsettled = limits.where(is_settled), limits.where(~is_settled)
-        if unsettled.isEmpty():
-            return settled
-        ranges = unsettled.select(*keys, low.alias("low"), high.alias("high"))
-        in_range = value.between(F.col("low"), F.col("high"))
-        remaining, passes = join_summary(values, ranges, keys, salt="value").where(in_range), passes + 1
+
+    values, passes = checkpointed(values), 0
+    limits = checkpointed(describe(values, F.count("*"), passes))
+    while not limits.where(~is_settled).isEmpty():
+        passes += 1
+        ranges = limits.where(~is_settled).select(*keys, "n_values", low.alias("low"), high.alias("high"))
+        remaining = join_summary(values, ranges, keys, salt="value").where("value BETWEEN low AND high")
+        narrowed = describe(remaining, F.max("n_values"), passes)
+        limits = checkpointed(narrowed.unionByName(limits.where(is_settled)).hint("rebalance"))
+    return limits

@@ -29,10 +29,13 @@ def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def large_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys with more rows than one task should get, by ``spark.gridtide.groupRows``, and their ``group_size``."""
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("group_size"))
-    return checkpointed(sizes.where(F.col("group_size") > _setting(rows, GROUP_ROWS)))
+def split_hot_keys(rows: DataFrame, keys: Sequence[str], *, salt: str) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the keys that one task can take, by ``spark.gridtide.groupRows``, and the rest if any."""
+    hot = _hot_keys(rows, keys)
+    if hot.isEmpty():
+        return rows, None
+    marked, is_hot = join_summary(rows, hot, keys, "left", salt=salt), F.col("_size").isNotNull()
+    return marked.where(~is_hot).select(*rows.columns), marked.where(is_hot).select(*rows.columns)
 
 
 def join_summary(
@@ -41,7 +44,7 @@ def join_summary(
     """Join ``rows`` to a ``summary`` that has one row of plain values per key, hot keys included.
 
     The summary is computed once and measured. Within ``spark.gridtide.broadcastBytes`` it is broadcast
-    and ``rows`` are not shuffled. Beyond that, the rows of each large group are split by their ``salt``
+    and ``rows`` are not shuffled. Beyond that, the rows of each hot key are split by their ``salt``
     column; pass None if keys are unique. Without keys the summary is one row, which every row gets.
     """
     summary = checkpointed(summary)
@@ -56,9 +59,9 @@ def join_summary(
 
 
 def _salted_join(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str, salt: str) -> DataFrame:
-    """Split each large group into as many parts as its size needs, and repeat only its summary row."""
-    n_parts = F.ceil(F.col("group_size") / _setting(rows, GROUP_ROWS)).alias("_parts")
-    largest = large_groups(rows, keys).orderBy(F.desc("group_size")).limit(_SALTED_KEYS)
+    """Split each hot key into as many parts as its size needs, and repeat only its summary row."""
+    n_parts = F.ceil(F.col("_size") / _setting(rows, GROUP_ROWS)).alias("_parts")
+    largest = _hot_keys(rows, keys).orderBy(F.desc("_size")).limit(_SALTED_KEYS)
     hot = F.broadcast(checkpointed(largest.select(*keys, n_parts)))
 
     def with_salt(side: DataFrame, value: Column) -> DataFrame:
@@ -70,6 +73,11 @@ def _salted_join(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
+    return checkpointed(sizes.where(F.col("_size") > _setting(rows, GROUP_ROWS)))
+
+
 def _size_in_bytes(rows: DataFrame) -> int:
     texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind == "string"]
     row_size = sum(texts, F.lit(_BYTES_PER_CELL * len(rows.columns)))

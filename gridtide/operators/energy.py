@@ -65,7 +65,7 @@ def hourly_profile(measured: DataFrame, keys: Sequence[str] = REGION) -> DataFra
     """Ratios and status counts of a :func:`measured_series` by hour of the day, over all its days."""
     status = F.col("sustainability_status")
     return summarise_with_median(
-        measured,
+        measured.select(*keys, "hour", "renewable_ratio", "import_dependency", "sustainability_status"),
         [*keys, "hour"],
         "renewable_ratio",
         n_rows=F.count("*"),

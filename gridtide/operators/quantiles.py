@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtide.functions.numbers import small_group_median
-from gridtide.operators.distribution import join_summary, large_groups
+from gridtide.operators.distribution import join_summary, split_hot_keys
+from gridtide.workspace import checkpointed
 
 
 def summarise_with_median(rows: DataFrame, keys: Sequence[str], column: str, **totals: Column) -> DataFrame:
@@ -14,14 +15,14 @@ def summarise_with_median(rows: DataFrame, keys: Sequence[str], column: str, **t
 
     A small group is sorted in one task. Large ones go to :func:`median_by_bracket`.
     """
-    value, aggregates = F.col(column), [total.alias(name) for name, total in totals.items()]
-    large = large_groups(rows, keys)
-    if large.isEmpty():
-        return rows.groupBy(*keys).agg(*aggregates, small_group_median(value).alias("median"))
-    marked, is_large = join_summary(rows, large, keys, "left", salt=column), F.col("group_size").isNotNull()
-    summary = marked.groupBy(*keys).agg(*aggregates, small_group_median(F.when(~is_large, value)).alias("_small"))
-    both = summary.join(median_by_bracket(marked.where(is_large), keys, column), list(keys), "left")
-    return both.select(*keys, *totals, F.coalesce("_small", "median").alias("median"))
+    aggregates = [total.alias(name) for name, total in totals.items()]
+    quiet, hot = split_hot_keys(rows, keys, salt=column)
+    summary = quiet.groupBy(*keys).agg(*aggregates, small_group_median(F.col(column)).alias("median"))
+    if hot is None:
+        return summary
+    hot = checkpointed(hot)
+    medians = median_by_bracket(hot, keys, column)
+    return summary.unionByName(hot.groupBy(*keys).agg(*aggregates).join(medians, list(keys), "left"))
 
 
 def median_by_bracket(rows: DataFrame, keys: Sequence[str], column: str, accuracy: int = 10_000) -> DataFrame:

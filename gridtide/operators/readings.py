@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from gridtide.feeds import EMISSIONS_FEEDS, RATIO_FEEDS, Feed
 from gridtide.functions.fields import feeds_where, is_usable
-from gridtide.functions.times import HOUR, floor_time
-from gridtide.operators.cleaning import REGION_DAY
-from gridtide.operators.distribution import join_summary
+from gridtide.functions.times import HOUR, slot_number
+from gridtide.operators.cleaning import REGION_DAY, with_date
+from gridtide.operators.distribution import split_hot_keys
 from gridtide.operators.ordering import keep_last
-from gridtide.operators.runs import Total, summarise_runs
 
 # What a reading is about, whatever feed or request brought it, and the order in which readings arrived.
 POINT = ("region", "time", "field")
@@ -80,27 +79,47 @@ def alignment_gaps(readings: DataFrame, feeds: Sequence[str] = EMISSIONS_FEEDS)
 def revisions(readings: DataFrame) -> DataFrame:
     """The points whose value changed from one arrival to the next, with how often and when last.
 
-    One aggregation finds the few points with two different values, and only their readings are sorted.
+    Changes are counted within each of a point's :func:`_arrival_blocks`, and then between them.
     """
-    usable = readings.where(is_usable()).select(*POINT, *ARRIVAL, "value")
-    ranges = usable.groupBy(*POINT).agg((F.min("value") != F.max("value")).alias("revised"))
-    # Copies share their salt, so they go before the join. Catalyst moves a broadcast join below that step.
-    revised = join_summary(usable.distinct(), ranges.where("revised"), POINT, "left_semi", salt="reading_id")
-    runs = summarise_runs(
-        revised,
-        POINT,
-        order=ARRIVAL,
-        label="value",
-        block=floor_time(F.col("fetched_at"), HOUR),
-        totals={"n_readings": Total(F.count("*"))},
+    value, block = F.col("value"), Window.partitionBy(*POINT, "block")
+    arrivals = _arrival_blocks(readings.where(is_usable()).select(*POINT, *ARRIVAL, "value"))
+    # Nearly all points are one block of equal values, and drop out here after a single shuffle.
+    may_change = (F.min(value).over(block) < F.max(value).over(block)) | F.col("block").isNotNull()
+    candidates = arrivals.withColumn("may_change", may_change).where("may_change")
+
+    # Copies of a reading share a place, and cannot differ from each other.
+    marks = {
+        "place": F.dense_rank().over(block.orderBy(*ARRIVAL)),
+        "changed_at": F.when(value != F.lag(value).over(block.orderBy(*ARRIVAL)), F.col("fetched_at")),
+    }
+    marked = candidates.withColumns(marks)
+    blocks = marked.groupBy(*POINT, "block").agg(
+        F.min_by(value, "place").alias("first_value"),
+        F.max_by(value, "place").alias("last_value"),
+        F.max("place").alias("n_readings"),
+        F.count("changed_at").alias("n_changes"),
+        F.max("changed_at").alias("changed_at"),
+        F.min("fetched_at").alias("opened_at"),
     )
-    return runs.groupBy(*POINT).agg(
-        F.min_by("value", "first").alias("first_value"),
-        F.max_by("value", "first").alias("last_value"),
+
+    differs = F.col("first_value") != F.lag("last_value").over(Window.partitionBy(*POINT).orderBy("block"))
+    points = blocks.withColumn("edge_changed_at", F.when(differs, F.col("opened_at"))).groupBy(*POINT)
+    return points.agg(
+        F.min_by("first_value", "opened_at").alias("first_value"),
+        F.max_by("last_value", "opened_at").alias("last_value"),
         F.sum("n_readings").alias("n_readings"),
-        (F.count("*") - 1).alias("n_changes"),
-        F.max("first.fetched_at").alias("last_changed_at"),
-    )
+        (F.sum("n_changes") + F.count("edge_changed_at")).alias("n_changes"),
+        F.max(F.greatest("changed_at", "edge_changed_at")).alias("last_changed_at"),
+    ).where(F.col("n_changes") > 0)
+
+
+def _arrival_blocks(readings: DataFrame) -> DataFrame:
+    """Add ``block``, which is null except on hot region-days. Those lose their copies and are cut by the hour."""
+    quiet, hot = split_hot_keys(with_date(readings), REGION_DAY, salt="reading_id")
+    quiet = quiet.withColumn("block", F.lit(None).cast("long"))
+    if hot is None:
+        return quiet
+    return quiet.unionByName(hot.distinct().withColumn("block", slot_number(F.col("fetched_at"), HOUR)))
 
 
 def newest_readings(readings: DataFrame) -> DataFrame:

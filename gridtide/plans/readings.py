@@ -47,19 +47,16 @@ def day_completeness(spark: SparkSession, data_dir: str, output_dir: str | None
     warehouse = Warehouse.at(spark, output_dir)
     rows = _readings(spark, data_dir)
     days = checkpointed(readings.day_readiness(rows))
-    ready, skipped = days.where("emissions_ready"), days.where(~F.col("emissions_ready"))
-    known = spread(rows.where(F.col("feed").isin(*EMISSIONS_FEEDS)), *REGION_DAY).distinct()
-
-    def readings_of(chosen: DataFrame) -> DataFrame:
-        return join_summary(known, chosen.select(*REGION_DAY), REGION_DAY, "left_semi", salt="reading_id")
+    skipped = days.where(~F.col("emissions_ready")).select(*REGION_DAY, "missing_feeds")
+    # Copies of a reading agree in every column, so only the split that holds them can spread them.
+    known = spread(rows.where(F.col("feed").isin(*EMISSIONS_FEEDS)), *REGION_DAY)
+    marked = join_summary(known.withColumn("split", F.spark_partition_id()), skipped, REGION_DAY, "left", salt="split")
+    passed = marked.where(F.col("missing_feeds").isNull()).select(*rows.columns).distinct()
+    held = marked.where(F.col("missing_feeds").isNotNull()).select(*REGION_DAY, "reading_id").distinct()
 
     table = warehouse.table("complete_readings", INPUT_TABLES["feed_readings"], order=("reading_id",))
-    run_together(
-        spark,
-        partial(table.rebuild, readings_of(ready)),
-        partial(warehouse.save, "skipped_days", skipped.select(*REGION_DAY, "missing_feeds")),
-    )
-    fates = union_batches(table.read().withColumn("passed", F.lit(True)), readings_of(skipped))
+    run_together(spark, partial(table.rebuild, passed), partial(warehouse.save, "skipped_days", skipped))
+    fates = union_batches(table.read().withColumn("passed", F.lit(True)), held)
     counts = fates.groupBy(*REGION_DAY).agg(F.count("*").alias("n_readings"), F.count("passed").alias("n_passed"))
     return days.join(counts, list(REGION_DAY), "left").fillna(0, ["n_readings", "n_passed"])
 

@@ -35,6 +35,7 @@ def test_query_matches_its_definition(spark, request, name, tables):
 @pytest.mark.parametrize(
     "name",
     [
+        "clipped_metric_limits",
         "day_completeness",
         "emissions_day_upsert",
         "hour_of_day_profile",
@@ -43,7 +44,7 @@ def test_query_matches_its_definition(spark, request, name, tables):
         "scored_day",
     ],
 )
-def test_query_gives_the_same_without_broadcasts(spark, awkward_dir, no_broadcasts, name):
+def test_query_gives_the_same_with_hot_keys_and_no_broadcasts(spark, awkward_dir, no_broadcasts, name):
     assert_matches_sql(QUERIES[name](spark, awkward_dir), sql_definition(name), awkward_dir)
 
 
