@@ -48,9 +48,9 @@ def decode_responses(responses: DataFrame) -> DataFrame:
 
 
 def _judge(responses: DataFrame, record_type: str, time_texts: Column) -> DataFrame:
-    parsed = _parse_bodies(responses, record_type)
-    timed = evaluate_once(parsed, "_times", F.transform(time_texts, parse_feed_time))
-    n_given, n_read = F.size(F.array_compact(time_texts)), F.size(F.array_compact("_times"))
+    parsed = _parse_bodies(responses, record_type).withColumn("_texts", time_texts)
+    timed = evaluate_once(parsed, "_times", F.transform("_texts", parse_feed_time))
+    n_given, n_read = F.size(F.array_compact("_texts")), F.size(F.array_compact("_times"))
     outcome = (
         F.when(F.col("status").isNull(), "no_response")
         .when(F.col("status") != 200, "bad_status")
@@ -62,7 +62,7 @@ def _judge(responses: DataFrame, record_type: str, time_texts: Column) -> DataFr
         .otherwise(OK)
     )
     n_rows = F.when(is_ok(), F.size("_rows")).otherwise(0).cast("long")
-    judged = evaluate_once(timed, "outcome", outcome).drop("_is_object")
+    judged = evaluate_once(timed, "outcome", outcome).drop("_is_object", "_texts")
     return judged.withColumns({"n_rows": n_rows, "body": F.when(~is_ok(), F.col("body"))})
 
 

@@ -22,7 +22,7 @@ def awkward_tables(seed: int) -> dict[str, list]:
     """Rows for every input table."""
     chance = random.Random(seed)
     return {
-        "feed_catalog": CATALOG,
+        "feed_catalog": [*CATALOG, ("prices", "prices", "day ahead", [None]), ("tide", "tide", "", ["T", "T"])],
         "feed_responses": _responses(chance),
         "feed_readings": _readings(chance),
         "grid_series": _series(chance),

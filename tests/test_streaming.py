@@ -1,7 +1,9 @@
 """Streaming jobs end at the same tables whatever the order, the batches and the stops."""
 
+import os
 import random
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -102,6 +104,21 @@ def test_a_run_takes_only_new_files_in_batches_of_bounded_size(tmp_path, warehou
     assert sizes == [1, 1, 3]
 
 
+def test_a_file_is_never_too_old(tmp_path, warehouse):
+    job = ReadinessStream(warehouse)
+    deliver(job, tmp_path, [response("co2", "")])
+    (old,) = Path(write_tables(tmp_path / "archive", feed_responses=[response("co2", "")])).glob("*/*.parquet")
+    os.utime(old, (1e9, 1e9))
+    old.rename(tmp_path / "feed_responses.parquet" / old.name)
+    job.run(str(tmp_path))
+    assert_rows(job.result().select("n_attempts"), [(2,)])
+
+
+def test_only_a_folder_can_be_followed(tmp_path, warehouse):
+    with pytest.raises(ValueError, match="has to be a folder"):
+        ReadinessStream(warehouse).run(str(tmp_path))
+
+
 def test_a_stopped_replay_is_taken_up_without_counting_twice(tmp_path, warehouse):
     rows = [response("co2", "", fetched_at=datetime(2025, 4, day)) for day in (10, 20)]
     data_dir, job = write_tables(tmp_path, feed_responses=rows), ReadinessStream(warehouse)
