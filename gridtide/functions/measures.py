@@ -15,9 +15,15 @@ MEDIUM_RATIO = 0.3
 
 # The labels that the stored tables and dashboards show.
 UNKNOWN = "Unknown"
-HIGH_RENEWABLE, MEDIUM_RENEWABLE, LOW_RENEWABLE = "High Renewable", "Medium Renewable", "Low Renewable"
-IMPORT, EXPORT, NEUTRAL = "Import", "Export", "Neutral"
-HIGH_CARBON_RISK, GREEN_EXPORT, BALANCED = "High Carbon Risk", "Green Export", "Balanced"
+HIGH_RENEWABLE = "High Renewable"
+MEDIUM_RENEWABLE = "Medium Renewable"
+LOW_RENEWABLE = "Low Renewable"
+IMPORT = "Import"
+EXPORT = "Export"
+NEUTRAL = "Neutral"
+HIGH_CARBON_RISK = "High Carbon Risk"
+GREEN_EXPORT = "Green Export"
+BALANCED = "Balanced"
 
 # A reading in MW stands for this many hours.
 HOURS_PER_READING = 0.25

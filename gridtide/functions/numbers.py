@@ -38,5 +38,6 @@ def or_zero(value: Column | str) -> Column:
 
 def small_group_median(value: Column) -> Column:
     """The exact median of a group that is known to fit in one task. Spark's ``median`` is slow on many."""
-    ordered, last = F.sort_array(F.collect_list(value)), F.count(value) - 1
+    ordered = F.sort_array(F.collect_list(value))
+    last = F.count(value) - 1
     return F.get(ordered, F.floor(last / 2).cast("int")) / 2 + F.get(ordered, F.ceil(last / 2).cast("int")) / 2

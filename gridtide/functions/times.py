@@ -29,10 +29,14 @@ def _matches(text: Column, pattern: str) -> Column:
 
 def _label_as_iso(text: Column, any_case: bool) -> Column:
     """Rewrite text that starts with a day label. An unknown month becomes 0, which no cast accepts."""
-    month, months = F.substring(text, 4, 3), _MONTHS
+    month = F.substring(text, 4, 3)
+    months = _MONTHS
     if any_case:
-        month, months = F.translate(month, string.ascii_lowercase, string.ascii_uppercase), months.upper()
-    day, year, rest = F.substring(text, 1, 2), F.substring(text, 8, 4), F.substring(text, 12, 9)
+        month = F.translate(month, string.ascii_lowercase, string.ascii_uppercase)
+        months = months.upper()
+    day = F.substring(text, 1, 2)
+    year = F.substring(text, 8, 4)
+    rest = F.substring(text, 12, 9)
     return F.concat(year, F.lit("-"), F.find_in_set(month, F.lit(months)), F.lit("-"), day, rest)
 
 

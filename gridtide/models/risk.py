@@ -59,7 +59,8 @@ def risk_examples(series: DataFrame) -> DataFrame:
 
     known = [earlier("is_risk", LEAD_TIME).alias("was_risk"), projected("ratio"), projected("dependency")]
     examples = days.select("region", "time", "is_risk", "is_own", *known).where("is_own").dropna(subset="was_risk")
-    row, column = _band(F.col("ratio"), RATIO_EDGES), _band(F.col("dependency"), DEPENDENCY_EDGES)
+    row = _band(F.col("ratio"), RATIO_EDGES)
+    column = _band(F.col("dependency"), DEPENDENCY_EDGES)
     cell = row * (len(DEPENDENCY_EDGES) + 1) + column
     return examples.select("region", "time", "is_risk", "was_risk", cell.alias("cell"))
 

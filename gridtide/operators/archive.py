@@ -82,7 +82,8 @@ def reconcile(exported: DataFrame, stored: DataFrame, tolerance: float = 0.005)
         both_null = file[metric].isNull() & store[metric].isNull()
         return F.coalesce(F.abs(file[metric] - store[metric]) < tolerance, both_null)
 
-    on_both, equal = file.isNotNull() & store.isNotNull(), reduce(and_, map(agrees, EMISSIONS_METRICS))
+    on_both = file.isNotNull() & store.isNotNull()
+    equal = reduce(and_, map(agrees, EMISSIONS_METRICS))
     days = with_date(pairs).groupBy(*REGION_DAY)
     return days.agg(
         F.count_if(on_both & equal).alias("n_equal"),

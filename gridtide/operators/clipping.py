@@ -1,9 +1,9 @@
 """Sigma clipping: discard the values far from the mean, again and again, until none is."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,15 +13,9 @@ from gridtide.workspace import checkpointed
 # One value among ten can lie exactly three deviations out, and float error must not tip it over.
 _SLACK = 1 + 1e-10
 
-_LIMITS = {
-    "n_values": "bigint",
-    "n_rounds": "int",
-    "n_discarded": "bigint",
-    "mean": "double",
-    "stddev": "double",
-    "min_kept": "double",
-    "max_kept": "double",
-}
+_LIMITS = """
+    n_values bigint, n_rounds int, n_discarded bigint, mean double, stddev double, min_kept double,
+    max_kept double"""
 
 
 def clip_outliers(values: DataFrame, keys: Sequence[str], sigmas: float = 3.0) -> DataFrame:
@@ -38,32 +32,37 @@ def clip_outliers(values: DataFrame, keys: Sequence[str], sigmas: float = 3.0) -
 
 
 def _clip_in_tasks(values: DataFrame, keys: Sequence[str], sigmas: float) -> DataFrame:
+    """The helpers are local so that they travel with the task, and executors do not need the package."""
+
     def clip(given: np.ndarray) -> tuple:
-        kept, passes = np.sort(given), 0
+        kept = np.sort(given)
+        passes = 0
         while True:
             # Measuring from a middle value keeps equal values at a deviation of exactly zero.
             middle = kept[len(kept) // 2]
             offsets = kept - middle
-            shift, stddev = offsets.mean(), offsets.std()
+            shift = offsets.mean()
+            stddev = offsets.std()
             far = np.abs(offsets - shift) > sigmas * stddev * _SLACK
             if not far.any():
                 return len(given), passes, len(given) - len(kept), middle + shift, stddev, kept[0], kept[-1]
-            kept, passes = kept[~far], passes + 1
+            kept = kept[~far]
+            passes = passes + 1
 
-    def clip_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            limits = [clip(group.values.to_numpy()) for group in batch["values"]]
-            yield batch.drop_columns("values").append_column("values", pa.array(limits, pa.list_(pa.float64())))
+    @F.pandas_udf(_LIMITS)
+    def clip_groups(groups: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([clip(group) for group in groups])
 
-    groups = values.groupBy(*keys).agg(F.collect_list("value").cast("array<double>").alias("values"))
-    limits = [F.col("values")[index].cast(kind).alias(name) for index, (name, kind) in enumerate(_LIMITS.items())]
-    return groups.mapInArrow(clip_groups, groups.schema).select(*keys, *limits)
+    groups = values.groupBy(*keys).agg(F.collect_list("value").alias("values"))
+    return groups.withColumn("limits", clip_groups("values")).select(*keys, "limits.*")
 
 
 def _clip_by_passes(values: DataFrame, keys: Sequence[str], sigmas: float) -> DataFrame:
     """What remains is always a range of values, so a pass needs only the range that the last one left."""
-    value, reach = F.col("value"), sigmas * _SLACK * F.col("stddev")
-    low, high = F.greatest("min_kept", F.col("mean") - reach), F.least("max_kept", F.col("mean") + reach)
+    value = F.col("value")
+    reach = sigmas * _SLACK * F.col("stddev")
+    low = F.greatest("min_kept", F.col("mean") - reach)
+    high = F.least("max_kept", F.col("mean") + reach)
     is_settled = F.isnan(reach) | ((low == F.col("min_kept")) & (high == F.col("max_kept")))
 
     def describe(remaining: DataFrame, n_values: Column, passes: int) -> DataFrame:
@@ -78,7 +77,8 @@ def _clip_by_passes(values: DataFrame, keys: Sequence[str], sigmas: float) -> Da
             F.max(value).alias("max_kept"),
         )
 
-    values, passes = checkpointed(values), 0
+    values = checkpointed(values)
+    passes = 0
     limits = checkpointed(describe(values, F.count("*"), passes))
     while not limits.where(~is_settled).isEmpty():
         passes += 1

@@ -34,7 +34,8 @@ def split_hot_keys(rows: DataFrame, keys: Sequence[str], *, salt: str) -> tuple[
     hot = _hot_keys(rows, keys)
     if hot.isEmpty():
         return rows, None
-    marked, is_hot = join_summary(rows, hot, keys, "left", salt=salt), F.col("_size").isNotNull()
+    marked = join_summary(rows, hot, keys, "left", salt=salt)
+    is_hot = F.col("_size").isNotNull()
     return marked.where(~is_hot).select(*rows.columns), marked.where(is_hot).select(*rows.columns)
 
 

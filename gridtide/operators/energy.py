@@ -136,7 +136,8 @@ def co2_relation(wide: DataFrame, keys: Sequence[str] = REGION) -> DataFrame:
         share.isNotNull() & (F.col("actual_demand") > 0) & (co2 > 0)
     )
     # Comparing extremes is exact, where the variance of equal values may come out just above zero.
-    shares_differ, co2_differs = F.min(share) < F.max(share), F.min(co2) < F.max(co2)
+    shares_differ = F.min(share) < F.max(share)
+    co2_differs = F.min(co2) < F.max(co2)
     pearson = safe_divide(F.covar_pop(share, co2), F.stddev_pop(share) * F.stddev_pop(co2))
     return points.groupBy(*keys).agg(
         F.count("*").alias("n_rows"),

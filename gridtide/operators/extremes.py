@@ -52,7 +52,8 @@ def extremes_so_far(daily_points: DataFrame, days: DataFrame, rule: ScoreRule) -
     13: one for each binary digit of 13.
     """
     levels = F.sequence(F.lit(0), F.length(F.bin("n_days")) - 1)
-    block_of_day, whole_blocks = F.expr("shiftright(day - 1, level)"), F.expr("shiftright(day, level)")
+    block_of_day = F.expr("shiftright(day - 1, level)")
+    whole_blocks = F.expr("shiftright(day, level)")
     block = ["region", "level", "block"]
 
     members = daily_points.join(days.select(*REGION_DAY, "day", "n_days"), list(REGION_DAY))

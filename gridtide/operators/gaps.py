@@ -64,7 +64,8 @@ def interpolate_gaps(
     ``n_filled`` counts a row's repaired metrics. Each day is repaired on its own, with a copy of the rows
     that lie within ``max_span`` of it.
     """
-    time, span = F.col("time"), F.lit(max_span)
+    time = F.col("time")
+    span = F.lit(max_span)
     days = with_day_margins(wide.select(*keys, "time", *metrics), max_span, max_span)
     days = days.withColumns({f"{metric}_at": _if_given(metric, time) for metric in metrics})
     day = Window.partitionBy(*keys, "date").orderBy("time")
@@ -73,7 +74,8 @@ def interpolate_gaps(
         return [F.expr(f"{shift}(`{name}`) IGNORE NULLS").over(day) for shift in ("lag", "lead")]
 
     def repair(metric: str) -> Column:
-        (start, end), (before, after) = neighbours(f"{metric}_at"), neighbours(metric)
+        (start, end) = neighbours(f"{metric}_at")
+        (before, after) = neighbours(metric)
         line = before + (after - before) * F.try_divide(seconds_between(start, time), seconds_between(start, end))
         return F.when(F.col(metric).isNull() & (end - start <= span), line)
 

@@ -38,7 +38,8 @@ def daily_gauges(history: DataFrame, rule: ScoreRule = STANDARD_RULE) -> DataFra
     )
     region = Window.partitionBy("region")
     scale = F.struct(F.min("min_raw").over(region).alias("min_raw"), F.max("max_raw").over(region).alias("max_raw"))
-    gauge, score = _reading(F.col("last_time"), F.col("last_raw"), F.col("scale"), rule), F.col("gauge.score")
+    gauge = _reading(F.col("last_time"), F.col("last_raw"), F.col("scale"), rule)
+    score = F.col("gauge.score")
     return (
         fill_calendar(extremes)
         .withColumn("scale", scale)
@@ -55,7 +56,8 @@ def daily_gauges(history: DataFrame, rule: ScoreRule = STANDARD_RULE) -> DataFra
 
 def summarise_points(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     """What a gauge needs of each key's :func:`score_points`, apart from their :func:`frontier`."""
-    point, has_base = F.struct("time", "row_id", "base", "co2"), F.col("base").isNotNull()
+    point = F.struct("time", "row_id", "base", "co2")
+    has_base = F.col("base").isNotNull()
     single = {
         "n_rows": F.lit(1),
         "max_co2": F.col("co2"),

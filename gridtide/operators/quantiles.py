@@ -31,7 +31,8 @@ def median_by_bracket(rows: DataFrame, keys: Sequence[str], column: str, accurac
     A quantile sketch first brackets the middle. A second pass counts the values below the bracket and
     sorts only the distinct ones inside it, which are about eight in every ``accuracy``.
     """
-    value, margin = F.col(column), min(4 / accuracy, 0.5)
+    value = F.col(column)
+    margin = min(4 / accuracy, 0.5)
     bracket = F.percentile_approx(value, [0.5 - margin, 0.5 + margin], accuracy)
     brackets = rows.groupBy(*keys).agg(F.count(value).alias("_n"), bracket[0].alias("_low"), bracket[1].alias("_high"))
     bracketed = join_summary(rows, brackets, keys, salt=column)

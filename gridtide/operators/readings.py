@@ -16,7 +16,7 @@ from gridtide.operators.ordering import keep_last
 POINT = ("region", "time", "field")
 ARRIVAL = ("fetched_at", "reading_id")
 
-# 2 ** 14 registers give a standard error of 0.8 percent in at most 8 KB.
+# 2 ** 14 registers give a standard error of 0.8 percent in at most 16 KB.
 _SKETCH_BITS = 14
 
 
@@ -81,7 +81,8 @@ def revisions(readings: DataFrame) -> DataFrame:
 
     Changes are counted within each of a point's :func:`_arrival_blocks`, and then between them.
     """
-    value, block = F.col("value"), Window.partitionBy(*POINT, "block")
+    value = F.col("value")
+    block = Window.partitionBy(*POINT, "block")
     arrivals = _arrival_blocks(readings.where(is_usable()).select(*POINT, *ARRIVAL, "value"))
     # Nearly all points are one block of equal values, and drop out here after a single shuffle.
     may_change = (F.min(value).over(block) < F.max(value).over(block)) | F.col("block").isNotNull()

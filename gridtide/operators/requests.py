@@ -33,7 +33,8 @@ def mark_current(judged: DataFrame) -> DataFrame:
 
 def _expected(days: DataFrame, catalog: Sequence[Feed], responses: DataFrame) -> DataFrame:
     """Every request of the given region-days, beside a summary of its responses if there are any."""
-    arrival, requests = F.struct(*ARRIVAL), judge_responses(responses).groupBy(*REQUEST)
+    arrival = F.struct(*ARRIVAL)
+    requests = judge_responses(responses).groupBy(*REQUEST)
     attempts = requests.agg(
         F.count("*").alias("n_attempts"),
         F.count_if(~is_ok()).alias("n_failed"),

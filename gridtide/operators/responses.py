@@ -50,7 +50,8 @@ def decode_responses(responses: DataFrame) -> DataFrame:
 def _judge(responses: DataFrame, record_type: str, time_texts: Column) -> DataFrame:
     parsed = _parse_bodies(responses, record_type).withColumn("_texts", time_texts)
     timed = evaluate_once(parsed, "_times", F.transform("_texts", parse_feed_time))
-    n_given, n_read = F.size(F.array_compact("_texts")), F.size(F.array_compact("_times"))
+    n_given = F.size(F.array_compact("_texts"))
+    n_read = F.size(F.array_compact("_times"))
     outcome = (
         F.when(F.col("status").isNull(), "no_response")
         .when(F.col("status") != 200, "bad_status")

@@ -34,7 +34,8 @@ def summarise_runs(
     ``block`` is a coarsening of ``order``, such as the day. Rows are sorted within their block only, and
     no more than two pieces per block, those at its edges, meet in the task that stitches a key.
     """
-    here, labelled = F.struct(*order), F.col(label)
+    here = F.struct(*order)
+    labelled = F.col(label)
 
     def starts_run(previous_label: Column, previous: Column, current: Column) -> Column:
         continues = previous_label == labelled

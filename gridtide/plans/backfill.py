@@ -105,7 +105,8 @@ class Backfill:
         files.write_note(self.warehouse.spark, self.warehouse.path("backfill/progress.json"), note)
 
     def _stage(self, dates: Sequence[date], step: int) -> None:
-        spark, save = self.warehouse.spark, self.warehouse.save
+        spark = self.warehouse.spark
+        save = self.warehouse.save
         with materialized(decode_responses(read_responses(spark, self.data_dir, dates))) as decoded:
             run_together(
                 spark,

@@ -60,7 +60,8 @@ def score_series_json(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def dashboard_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the whole dashboard of each region and day as a JSON document, and read them back."""
-    folder, documents = Warehouse.at(spark, output_dir).path("dashboards"), dashboard_series(spark, data_dir)
+    folder = Warehouse.at(spark, output_dir).path("dashboards")
+    documents = dashboard_series(spark, data_dir)
     write_json_documents(documents, folder)
     return read_json_documents(spark, folder, documents.schema.toDDL())
 

@@ -128,7 +128,8 @@ def nightly_run(
     A region with ``missing_feeds`` is skipped and keeps whatever was stored for it. The report is also
     kept, in the table ``nightly_reports``.
     """
-    warehouse, loads = Warehouse.at(spark, output_dir), (EMISSIONS, RATIOS)
+    warehouse = Warehouse.at(spark, output_dir)
+    loads = (EMISSIONS, RATIOS)
     day = run_date - timedelta(days=1)
     due = read_table(spark, data_dir, "feed_responses").select("region", F.lit(day).alias("date")).distinct()
     reports = warehouse.table("nightly_reports", NIGHTLY_REPORT, order=("job", "region"))

@@ -107,7 +107,8 @@ def export_archive_restore(spark: SparkSession, data_dir: str, output_dir: str |
     """Read the archive of daily CSV copies into one typed table. Bad lines go to ``rejected_lines``."""
     warehouse = Warehouse.at(spark, output_dir)
     table = warehouse.table("restored_exports", RESTORED_EXPORTS)
-    lines, is_good = archive.parse_exports(_exports(spark, data_dir)), F.col("reason").isNull()
+    lines = archive.parse_exports(_exports(spark, data_dir))
+    is_good = F.col("reason").isNull()
     rejected = lines.where(~is_good).select("export_id", "region", "file_name", "line_no", "reason", "line")
     run_together(
         spark, partial(table.rebuild, lines.where(is_good)), partial(warehouse.save, "rejected_lines", rejected)

@@ -33,7 +33,8 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, table: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Read the files of an input table as a stream, each one once, as they appear in its folder."""
-    folder, schema = table_path(data_dir, table), StructType.fromDDL(INPUT_TABLES[table])
+    folder = table_path(data_dir, table)
+    schema = StructType.fromDDL(INPUT_TABLES[table])
     if not files.is_folder(spark, folder):
         raise ValueError(f"{folder} has to be a folder to be read as a stream")
     # By default Spark passes over a file that is a week older than the newest one it has seen.
@@ -44,8 +45,9 @@ def stream_table(spark: SparkSession, data_dir: str, table: str, batch_bytes: in
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
     """Share out by ``keys`` a plain scan that Spark would run in three tasks or fewer.
 
-    Readings compress so well that one small file holds seconds of work. A larger table is already
-    spread by its splits and is returned as it is, without a shuffle.
+    Readings compress so well that one small file holds seconds of work, and a hot key gets no more of it
+    than one of those tasks would. A larger table is already spread by its splits and is returned as it
+    is, so that it is aggregated before any shuffle.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     if scan.rdd.getNumPartitions() >= min(_FEW_SPLITS, cores):

@@ -109,7 +109,8 @@ def land(requests: DataFrame, service: FeedService, data_dir: str, now: datetime
     task that is retried gives the same ids.
     """
     fetched_at = wall_clock(now or datetime.now(UTC).replace(tzinfo=None))
-    path, schema = table_path(data_dir, "feed_responses"), INPUT_TABLES["feed_responses"]
+    path = table_path(data_dir, "feed_responses")
+    schema = INPUT_TABLES["feed_responses"]
     table = StoredTable(requests.sparkSession, path, schema, order=("region", "feed"))
     stamps = {"fetched_at": fetched_at, "response_id": F.xxhash64(*REQUEST, fetched_at)}
     requests = checkpointed(requests)

@@ -47,8 +47,10 @@ class StreamJob(ABC):
 
     def replay(self, data_dir: str, deliveries: int = 3) -> DataFrame:
         """Feed a whole table to the job in order of arrival, as several deliveries with a run after each."""
-        spark, folder = self.warehouse.spark, self.warehouse.path(f"replay/{self.name}")
-        waiting, inbox = f"{folder}/waiting", table_path(folder, self.source)
+        spark = self.warehouse.spark
+        folder = self.warehouse.path(f"replay/{self.name}")
+        waiting = f"{folder}/waiting"
+        inbox = table_path(folder, self.source)
         if not files.is_folder(spark, inbox):
             rows = read_table(spark, data_dir, self.source)
             numbered = rows.withColumn("delivery", _share_of_span(rows, _ARRIVED_AT[self.source], deliveries))

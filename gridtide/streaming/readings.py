@@ -86,7 +86,8 @@ class IntakeStream(StreamJob):
 
 def _power_sources(readings: DataFrame) -> DataFrame:
     """The usable readings of wind, solar, demand and net flow, each in the source column of its metric."""
-    tests, reading = metric_tests(), F.struct(*_RECENCY, "value")
+    tests = metric_tests()
+    reading = F.struct(*_RECENCY, "value")
     sources = [F.when(tests[metric], reading).alias(source) for metric, source in _SOURCES.items()]
     usable = with_date(readings.where(is_usable() & metric_name().isin(*POWER_METRICS)))
     return spread(usable, "region", "date").select(*WIDE_KEY, *sources)

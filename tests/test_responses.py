@@ -1,5 +1,7 @@
 """Judging and decoding responses. The broken bodies are made up for the tests."""
 
+import json
+import random
 from datetime import date, datetime
 
 from gridtide.feeds import STANDARD_CATALOG
@@ -49,6 +51,49 @@ def test_each_kind_of_body_gets_its_outcome(spark):
         assert_rows(judge(responses).select("response_id", "outcome"), enumerate(OUTCOMES.values()))
 
 
+def is_readable(time) -> bool:
+    for spelling in ("%d-%b-%Y %H:%M:%S", "%Y-%m-%d %H:%M:%S", "%Y-%m-%dT%H:%M:%S"):
+        try:
+            parsed = datetime.strptime(time, spelling)
+        except (TypeError, ValueError):
+            continue
+        written = parsed.strftime(spelling.replace("%Y", f"{parsed.year:04}"))
+        return written == (time.title() if "%b" in spelling else time)
+    return False
+
+
+def plain_outcome(text: str) -> str:
+    try:
+        rows = {**json.loads(text)}.get("Rows")
+    except (TypeError, ValueError):
+        return "bad_json"
+    if not isinstance(rows, list):
+        return "no_rows"
+    times = [row["EffectiveTime"] for row in rows if isinstance(row, dict) and row.get("EffectiveTime") is not None]
+    if not times:
+        return "no_time" if rows else "empty_rows"
+    return "ok" if all(map(is_readable, times)) else "bad_time"
+
+
+def test_randomly_damaged_bodies_are_judged_as_by_a_plain_json_parser(spark):
+    chance = random.Random(4)
+    originals = [GOOD, body(("29-Feb-2024 23:59:59", None, -1.5)), f'{{"Rows": [7, {{{TIME}}}], "x": [{{}}]}}']
+
+    def damaged(text: str) -> str:
+        for _ in range(chance.randint(1, 3)):
+            start = chance.randrange(len(text) + 1)
+            insert = chance.choice([*'{}[],:"\\ \n0139eT-.', "", "", "null", "true"])
+            text = text[:start] + insert + text[start + chance.choice([0, 1, 1, 1, 40]) :]
+        return text
+
+    texts = [damaged(chance.choice(originals)) for _ in range(20_000)]
+    rows = [response("demand", text, response_id=number) for number, text in enumerate(texts)]
+    for judge in (judge_responses, decode_responses):
+        found = judge(frame(spark, "feed_responses", rows).repartition(8)).select("response_id", "outcome").collect()
+        assert [texts[number] for number, outcome in found if outcome != plain_outcome(texts[number])] == []
+        assert len(found) == len(texts)
+
+
 def test_the_status_decides_before_the_body(spark):
     rows = [response("demand", GOOD, status=status) for status in (None, 206, 200)]
     judged = judge_responses(frame(spark, "feed_responses", rows)).select("outcome", "n_rows", "body")
