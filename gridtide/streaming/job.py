@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridtide.functions.times import slot_number
 from gridtide.sources import files
-from gridtide.sources.inputs import BATCH_BYTES, read_table, stream_table, table_path
+from gridtide.sources.inputs import BATCH_BYTES, read_table, spread, stream_table, table_path
 from gridtide.sources.warehouse import Warehouse
 
 # Tables with a row per region have no date, and are partitioned by a hash of the region instead.
@@ -53,7 +53,8 @@ class StreamJob(ABC):
         inbox = table_path(folder, self.source)
         if not files.is_folder(spark, inbox):
             rows = read_table(spark, data_dir, self.source)
-            numbered = rows.withColumn("delivery", _share_of_span(rows, _ARRIVED_AT[self.source], deliveries))
+            arrived_at = _ARRIVED_AT[self.source]
+            numbered = spread(rows, arrived_at).withColumn("delivery", _share_of_span(rows, arrived_at, deliveries))
             numbered.write.parquet(waiting, mode="overwrite", partitionBy="delivery")
         else:
             self.run(folder)
