@@ -39,6 +39,14 @@ def split_hot_keys(rows: DataFrame, keys: Sequence[str], *, salt: str) -> tuple[
     return marked.where(~is_hot).select(*rows.columns), marked.where(is_hot).select(*rows.columns)
 
 
+def with_range_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``block``, which rises with ``order`` and cuts the rows into even shares however they bunch.
+
+    The ranges come from a sample of ``rows``, so the result is checkpointed to keep them fixed.
+    """
+    return checkpointed(rows.repartitionByRange(*order).withColumn("block", F.spark_partition_id()))
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner", *, salt: str | None = "time"
 ) -> DataFrame:

@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from gridtide.feeds import EMISSIONS_FEEDS, RATIO_FEEDS, Feed
 from gridtide.functions.fields import feeds_where, is_usable
-from gridtide.functions.times import HOUR, slot_number
 from gridtide.operators.cleaning import REGION_DAY, with_date
-from gridtide.operators.distribution import split_hot_keys
+from gridtide.operators.distribution import split_hot_keys, with_range_blocks
 from gridtide.operators.ordering import keep_last
 
 # What a reading is about, whatever feed or request brought it, and the order in which readings arrived.
 POINT = ("region", "time", "field")
 ARRIVAL = ("fetched_at", "reading_id")
 
+_ONLY_BLOCK = -1
+
 # 2 ** 14 registers give a standard error of 0.8 percent in at most 16 KB.
 _SKETCH_BITS = 14
 
@@ -85,7 +86,7 @@ def revisions(readings: DataFrame) -> DataFrame:
     block = Window.partitionBy(*POINT, "block")
     arrivals = _arrival_blocks(readings.where(is_usable()).select(*POINT, *ARRIVAL, "value"))
     # Nearly all points are one block of equal values, and drop out here after a single shuffle.
-    may_change = (F.min(value).over(block) < F.max(value).over(block)) | F.col("block").isNotNull()
+    may_change = (F.min(value).over(block) < F.max(value).over(block)) | (F.col("block") != _ONLY_BLOCK)
     candidates = arrivals.withColumn("may_change", may_change).where("may_change")
 
     # Copies of a reading share a place, and cannot differ from each other.
@@ -106,8 +107,8 @@ def revisions(readings: DataFrame) -> DataFrame:
     differs = F.col("first_value") != F.lag("last_value").over(Window.partitionBy(*POINT).orderBy("block"))
     points = blocks.withColumn("edge_changed_at", F.when(differs, F.col("opened_at"))).groupBy(*POINT)
     return points.agg(
-        F.min_by("first_value", "opened_at").alias("first_value"),
-        F.max_by("last_value", "opened_at").alias("last_value"),
+        F.min_by("first_value", "block").alias("first_value"),
+        F.max_by("last_value", "block").alias("last_value"),
         F.sum("n_readings").alias("n_readings"),
         (F.sum("n_changes") + F.count("edge_changed_at")).alias("n_changes"),
         F.max(F.greatest("changed_at", "edge_changed_at")).alias("last_changed_at"),
@@ -115,12 +116,12 @@ def revisions(readings: DataFrame) -> DataFrame:
 
 
 def _arrival_blocks(readings: DataFrame) -> DataFrame:
-    """Add ``block``, which is null except on hot region-days. Those lose their copies and are cut by the hour."""
+    """Add ``block``. Only hot region-days have more than one per point, and they lose their copies first."""
     quiet, hot = split_hot_keys(with_date(readings), REGION_DAY, salt="reading_id")
-    quiet = quiet.withColumn("block", F.lit(None).cast("long"))
+    quiet = quiet.withColumn("block", F.lit(_ONLY_BLOCK))
     if hot is None:
         return quiet
-    return quiet.unionByName(hot.distinct().withColumn("block", slot_number(F.col("fetched_at"), HOUR)))
+    return quiet.unionByName(with_range_blocks(hot.distinct(), [*POINT, *ARRIVAL]))
 
 
 def newest_readings(readings: DataFrame) -> DataFrame:

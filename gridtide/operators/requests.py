@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from gridtide.feeds import Feed
 from gridtide.functions.numbers import or_zero
-from gridtide.functions.times import HOUR, day_label, day_of, floor_time
+from gridtide.functions.times import day_label, day_of
 from gridtide.operators.calendar import date_bounds, date_spine
+from gridtide.operators.distribution import with_range_blocks
 from gridtide.operators.responses import ARRIVAL, is_ok, judge_responses
 from gridtide.operators.runs import Total, summarise_runs
+from gridtide.workspace import checkpointed
 
 REQUEST = ("region", "date", "feed")
 
@@ -80,12 +82,14 @@ def requests_to_repeat(responses: DataFrame, catalog: Sequence[Feed], start: dat
 def outages(judged: DataFrame) -> DataFrame:
     """Each run of consecutive failures of a region's feed, whatever dates they asked for."""
     dates = Total(F.collect_set("date"), lambda sets: F.array_distinct(F.flatten(F.collect_set(sets))))
+    # Ranges are sampled before they are filled, which must not parse the bodies twice.
+    verdicts = checkpointed(judged.select(*REQUEST, *ARRIVAL, "outcome", (~is_ok()).alias("failed")))
     runs = summarise_runs(
-        judged.withColumn("failed", ~is_ok()),
+        with_range_blocks(verdicts, ["region", "feed", *ARRIVAL]),
         ["region", "feed"],
         order=[*ARRIVAL, "outcome"],
         label="failed",
-        block=floor_time(F.col("fetched_at"), HOUR),
+        block=F.col("block"),
         totals={"n_failures": Total(F.count("*")), "dates": dates},
     )
     return runs.where("failed").select(

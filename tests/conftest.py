@@ -73,4 +73,5 @@ def settings(spark):
 @pytest.fixture
 def no_broadcasts(settings) -> None:
     """Plan joins as if every summary were too large to broadcast, and many keys hot."""
-    settings({BROADCAST_BYTES: "-1", GROUP_ROWS: "20", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    settings({BROADCAST_BYTES: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    settings({GROUP_ROWS: "20", "spark.sql.adaptive.coalescePartitions.enabled": "false"})

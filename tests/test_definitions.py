@@ -38,6 +38,7 @@ def test_query_matches_its_definition(spark, request, name, tables):
         "clipped_metric_limits",
         "day_completeness",
         "emissions_day_upsert",
+        "feed_outages",
         "hour_of_day_profile",
         "pooled_score_ranking",
         "reading_revisions",

@@ -10,15 +10,18 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from gridtide.definitions import sql_definition
 from gridtide.functions.times import floor_time
 from gridtide.operators.clipping import clip_outliers
-from gridtide.operators.distribution import BROADCAST_BYTES, GROUP_ROWS, join_summary
+from gridtide.operators.distribution import BROADCAST_BYTES, GROUP_ROWS, join_summary, with_range_blocks
 from gridtide.operators.extremes import frontier
 from gridtide.operators.ordering import earliest_rows, keep_first, keep_last, latest_rows, with_rank
 from gridtide.operators.quantiles import median_by_bracket, summarise_with_median
 from gridtide.operators.runs import Total, summarise_runs
-from tests.compare import assert_rows, plan_of
-from tests.samples import at, frame
+from gridtide.plans.readings import reading_revisions
+from gridtide.plans.responses import feed_outages
+from tests.compare import assert_matches_sql, assert_rows, plan_of
+from tests.samples import at, body, frame, reading, response, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -129,6 +132,23 @@ def test_runs_do_not_depend_on_the_blocks(spark, block_minutes, max_step):
     assert_rows(runs.select("label", "first.time", "last.time", "following.time", "n"), expected * 2)
 
 
+def test_range_blocks_are_even_when_all_rows_share_a_key_and_a_time(spark, no_broadcasts):
+    rows = spark.range(8000).withColumn("key", F.lit("hot"))
+    blocks = with_range_blocks(rows, ["key", "id"]).groupBy("block").agg(F.min("id"), F.max("id")).orderBy("block")
+    ranges = [range(first, last + 1) for _, first, last in blocks.collect()]
+    assert list(itertools.chain(*ranges)) == list(range(8000))
+    assert max(map(len, ranges)) < 2000
+
+
+@pytest.mark.parametrize("query", [feed_outages, reading_revisions])
+def test_one_key_fetched_many_times_in_the_same_instant(spark, tmp_path, no_broadcasts, query):
+    good = body((at("00:00"), "SYSTEM_DEMAND", 1))
+    responses = [response("demand", "" if step % 150 else good) for step in range(400)]
+    readings = [reading("SYSTEM_DEMAND", step * step // 900 % 3, at("00:00"), "demand") for step in range(400)]
+    data_dir = write_tables(tmp_path, feed_responses=responses, feed_readings=readings * 2)
+    assert assert_matches_sql(query(spark, data_dir), sql_definition(query.__name__), data_dir) > 0
+
+
 def test_the_frontier_is_small_and_holds_the_extremes_of_every_scale(spark):
     chance = random.Random(5)
     points = [(float(chance.randint(0, 300)), float(chance.randint(1, 300))) for _ in range(3000)]
