@@ -105,8 +105,7 @@ class StoredTable:
         writer.save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
         # A dynamic overwrite leaves alone the partitions for which it has no rows.
         for name in emptied:
-            writer = self._writer(self._no_rows())
-            writer.save(self._folder(name), mode="overwrite", partitionOverwriteMode="static")
+            self._overwrite_with_nothing(self._folder(name))
 
     def update(self, partitions: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows of ``partitions`` with ``change`` applied to them.
@@ -155,6 +154,11 @@ class StoredTable:
         writer = self._writer(rows).option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.save(self.path, mode="append", **options)
 
+    def _overwrite_with_nothing(self, folder: str) -> None:
+        has_rows = any(not name.startswith(("_", ".")) for name in files.list_names(self.spark, folder))
+        if has_rows:
+            self._writer(self._no_rows()).save(folder, mode="overwrite", partitionOverwriteMode="static")
+
     def _finish_stopped_updates(self) -> None:
         for name in files.list_names(self.spark, f"{self.path}/_staged"):
             stage = f"{self.path}/_staged/{name}"

@@ -85,6 +85,12 @@ def test_overwriting_the_table_drops_the_dates_that_are_no_longer_in_it(spark, t
     table.overwrite(frame(spark, SCHEMA, [("C", TUESDAY, 5)]))
     assert_rows(table.read(), [("C", TUESDAY, 5)])
 
+    # A date that has expired costs later runs no further write.
+    expired = Path(table.path, f"date={MONDAY}")
+    emptied_at = expired.stat().st_mtime_ns
+    table.overwrite(frame(spark, SCHEMA, [("C", TUESDAY, 6)]))
+    assert expired.stat().st_mtime_ns == emptied_at
+
 
 def test_a_stop_in_the_middle_of_a_commit_loses_no_kept_row(table):
     with stopped_at("numbers", losing_partitions=True):
