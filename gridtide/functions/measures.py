@@ -41,7 +41,7 @@ def renewable_ratio() -> Column:
 
 def percent_of_demand(generation: Column) -> Column:
     """How much of demand ``generation`` covers, in percent: at most 100, and with no lower limit."""
-    return clip_upper(safe_divide(generation, F.col("actual_demand")) * 100, 100.0)
+    return finite(clip_upper(safe_divide(generation, F.col("actual_demand")) * 100, 100.0))
 
 
 def renewable_percentage() -> Column:

@@ -104,6 +104,11 @@ def test_measures_are_exact_to_the_last_digit(spark):
     ]
 
 
+def test_a_percentage_that_overflows_is_capped_or_null(spark):
+    rows = frame(spark, WIDE, [(1e308, 0, 1, 0), (-1e308, 0, 1, 0)])
+    assert [row[0] for row in rows.select(measures.renewable_percentage()).collect()] == [100.0, None]
+
+
 def test_thresholds_are_strict(check):
     bands = {0.3: "Low Renewable", 0.31: "Medium Renewable", 0.6: "Medium Renewable", 0.61: "High Renewable"}
     check(measures.energy_status, "double", bands | {None: "Unknown"})
