@@ -43,7 +43,7 @@ class GaugeStream(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         points = score_points(coerce_numeric(batch))
-        buckets = self.frontiers.merge(
+        self.frontiers.merge(
             _bucketed(frontier(points, REGION_DAY)),
             lambda stored, daily: _bucketed(frontier(union_batches(stored, daily), REGION)),
         )
@@ -51,7 +51,9 @@ class GaugeStream(StreamJob):
         def combine(stored: DataFrame, summaries: DataFrame) -> DataFrame:
             both = union_batches(stored, not_yet_counted(summaries, stored, REGION, batch_id))
             merged = gauges.merge_summaries(both, REGION, F.max("batch_id").alias("batch_id"))
-            return _bucketed(gauges.current_gauges(merged, self.frontiers.read(buckets)))
+            # A row can change a region's gauge without adding a point to its frontier.
+            frontiers = self.frontiers.read(self.table.partitions_of(summaries))
+            return _bucketed(gauges.current_gauges(merged, frontiers))
 
         self.table.merge(_bucketed(gauges.summarise_points(points, REGION)), combine)
 

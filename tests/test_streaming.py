@@ -14,7 +14,7 @@ from gridtide.streaming.readings import AlertStream, BoardStream, HourlyStream,
 from gridtide.streaming.responses import EmissionsStream, RatioStream, ReadinessStream
 from tests.awkward import awkward_tables
 from tests.compare import assert_matches_sql, assert_rows
-from tests.samples import at, body, reading, response, whole_day, write_tables
+from tests.samples import at, body, reading, response, stored, whole_day, write_tables
 from tests.stops import stopped_at
 
 DEFINITIONS = {
@@ -80,6 +80,18 @@ def test_a_correction_withdraws_the_only_alert_of_a_day_despite_a_stop(tmp_path,
     assert_rows(job.result(), [])
 
 
+def test_a_batch_without_any_score_keeps_the_scale_and_a_new_largest_co2_moves_it(tmp_path, warehouse):
+    def gauge():
+        return job.result().select("n_rows", "min_raw", "max_raw", "score_time", "latest_sustainability")
+
+    job = GaugeStream(warehouse)
+    deliver(job, tmp_path, [stored(at("00:00"), 50, 0, 100, 100), stored(at("00:15"), 40, 0, 100, 50)])
+    deliver(job, tmp_path, [stored(at("00:30"), 90, 0, 100, None)])
+    assert_rows(gauge(), [(3, 10, 14, at("00:15"), 100)])
+    deliver(job, tmp_path, [stored(at("00:45"), None, 0, 100, 1000)])
+    assert_rows(gauge(), [(4, 23, 28, at("00:15"), 0)])
+
+
 def test_counts_survive_a_stop_in_the_middle_of_a_commit(tmp_path, warehouse):
     job = ReadinessStream(warehouse)
     deliver(job, tmp_path, whole_day(co2=None))
