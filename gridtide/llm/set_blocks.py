@@ -50,15 +50,15 @@ class Similarity:
         nodes, numbers = np.unique(block["node"].to_numpy(), return_inverse=True)
         copies = block["copies"].to_numpy()
         roots, n_links = nodes.copy(), np.zeros(len(nodes), np.int64)
-        for visitor, hosts in self._links(block, is_host.sum()):
+        for visitor, hosts in self._links(block, numbers, is_host.sum()):
             n_links[numbers[visitor]] += copies[hosts].sum()
             n_links[numbers[hosts]] += copies[visitor]
             joined = np.unique(roots[numbers[np.append(hosts, visitor)]])
             roots[np.isin(roots, joined[1:])] = joined[0]
         return pa.table({"node": nodes, "root": roots, "n_links": n_links}).filter(n_links > 0)
 
-    def _links(self, block: pa.Table, n_hosts: int) -> Iterator[tuple[int, np.ndarray]]:
-        """Each visitor with the hosts it links to. Only smaller hosts count, so every link is found once."""
+    def _links(self, block: pa.Table, numbers: np.ndarray, n_hosts: int) -> Iterator[tuple[int, np.ndarray]]:
+        """Each visitor with the hosts it links to. Only those before it by size and node count, so no link twice."""
         shingles = Shingles(block["text"].combine_chunks(), self.shingle_words)
         whole, deletions = self.bands.signatures(shingles.hashed().head(n_hosts))
         keys = np.append(whole.value, ~deletions.value)
@@ -69,7 +69,7 @@ class Similarity:
 
         sets, percent = shingles.numbered(), self.bands.percent
         sizes = sets.sizes
-        rank = np.argsort(np.lexsort([block["node"].to_numpy(), sizes]))
+        rank = sizes * len(block) + numbers
         present = np.zeros(len(sets.tokens), bool)
         for visitor in range(n_hosts, len(block)):
             own = slice(bounds[visitor], bounds[visitor + 1])
