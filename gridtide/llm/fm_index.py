@@ -13,11 +13,12 @@ class WaveletTree:
     """A sequence as a tree of bit vectors that answers how often a symbol occurs before a position.
 
     Each node halves its symbols by frequency, so frequent ones sit near the root and the tree holds about
-    the sequence's entropy in bits.
+    the sequence's entropy in bits. The symbol ``absent`` stands for all that are larger than any it holds.
     """
 
     def __init__(self, sequence: np.ndarray):
-        self.smaller = smaller = bounds_of(np.bincount(sequence, minlength=2))
+        self.absent = sequence.max() + 1
+        self.smaller = smaller = bounds_of(np.bincount(sequence, minlength=self.absent + 1))
         low, high = np.array([0]), np.array([len(smaller) - 1])
         levels, n_nodes = [], 1
         while len(low):
@@ -78,7 +79,7 @@ class FmIndex:
         searches = np.arange(len(ends))
         low, high = np.zeros(len(ends), np.int64), np.full(len(ends), self._size)
         for length in range(1, limit + 1):
-            before = np.tile(symbols[ends[searches] - length] + _FIRST_SYMBOL, 2)
+            before = np.tile(np.minimum(symbols[ends[searches] - length] + _FIRST_SYMBOL, self._tree.absent), 2)
             low, high = np.split(self._tree.smaller[before] + self._tree.rank(before, np.append(low, high)), 2)
             found = np.flatnonzero(high - low >= min_count)
             searches, low, high = searches[found], low[found], high[found]
