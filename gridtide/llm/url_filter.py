@@ -21,8 +21,8 @@ MAX_RULES = 10_000
 
 # A prior weighs as much as this many pages, at least and at most, and if the data say nothing about it.
 _WEAKEST, _STRONGEST, _UNKNOWN_STRENGTH = 2.0, 1000.0, 10.0
-# In estimating that weight, a node with this many pages counts half as much as the largest could.
-_HALF_WEIGHT_PAGES = 50
+# However many pages a node has, it tells its parent no more than this many would.
+_MOST_SAY = 20
 
 _URL = "://([^/?#]*)([^?#]*)"
 
@@ -87,7 +87,8 @@ def host_reputation(
 
     A suffix starts from the whole crawl, a registered domain from its suffix and a host from its domain.
     Each prior is centred on the parent's posterior without the child's own pages. Its strength is fitted
-    per level: the more siblings differ, the less they say about each other. Null outcomes count for nothing.
+    per level: the more siblings differ, the less they say about each other. A huge host cannot outvote its
+    siblings, and null outcomes count for nothing.
 
     Columns: host, domain, suffix, n_pages, n_bad, the posterior's ``alpha``, ``beta`` and mean ``bad_rate``,
     and ``bad_rate_bound``, which the share exceeds with the given ``confidence`` (normal in the log-odds).
@@ -96,14 +97,15 @@ def host_reputation(
     hosts = outcomes.groupBy(url_host("url").alias("host"))
     hosts = hosts.agg(F.count(is_bad).alias("n_pages"), F.count_if(is_bad).alias("n_bad"))
     hosts = checkpointed(_with_ancestors(hosts, suffixes))
-    sums = [F.sum(name).alias(name) for name in ("n_pages", "n_bad")]
+    sums = [F.sum(_say(name)).alias(name) for name in ("n_pages", "n_bad")]
+    domains = hosts.groupBy("crawl", "suffix", "domain").agg(*sums)
+    endings = domains.groupBy("crawl", "suffix").agg(*sums)
 
     # The crawl itself starts from Jeffreys' prior.
-    nodes = hosts.groupBy("crawl").agg(*sums)
+    nodes = endings.groupBy("crawl").agg(*sums)
     nodes = nodes.withColumns({"alpha": F.col("n_bad") + 0.5, "beta": F.col("n_pages") - F.col("n_bad") + 0.5})
-    nodes = _posteriors(hosts.groupBy("crawl", "suffix").agg(*sums), nodes, "crawl")
-    nodes = _posteriors(hosts.groupBy("suffix", "domain").agg(*sums), nodes, "suffix")
-    nodes = _posteriors(hosts, nodes, "domain")
+    for children, parent in ((endings, "crawl"), (domains, "suffix"), (hosts, "domain")):
+        nodes = _posteriors(children, nodes, parent)
 
     alpha, beta = F.col("alpha"), F.col("beta")
     log_odds = F.log(alpha / beta) - NormalDist().inv_cdf(confidence) * F.sqrt(1 / alpha + 1 / beta)
@@ -122,18 +124,23 @@ def _with_ancestors(hosts: DataFrame, suffixes: Collection[str]) -> DataFrame:
     return hosts.withColumns({"domain": domain, "suffix": suffix, "crawl": F.lit("")})
 
 
+def _say(count: str) -> Column:
+    """A node's count as its parent takes it. Pages of one node are alike, so each further one adds less."""
+    return F.col(count) / (1 + F.col("n_pages") / _MOST_SAY)
+
+
 def _posteriors(children: DataFrame, parents: DataFrame, parent: str) -> DataFrame:
     """Add ``alpha`` and ``beta`` to the nodes of one level."""
     n_pages, n_bad, prior = F.col("n_pages").cast("double"), F.col("n_bad"), F.col("prior")
     nodes = join_summary(children, parents.select(parent, "alpha", "beta"), [parent], salt=None)
-    mean = (F.col("alpha") - n_bad) / (F.col("alpha") + F.col("beta") - n_pages)
+    mean = (F.col("alpha") - _say("n_bad")) / (F.col("alpha") + F.col("beta") - _say("n_pages"))
     nodes = nodes.withColumn("prior", F.least(F.greatest(mean, F.lit(1e-9)), F.lit(1 - 1e-9)))
 
     # Method of moments: a beta-binomial varies 1 + (n - 1) / (strength + 1) times as much as a binomial.
     spread = F.try_divide((n_bad - n_pages * prior) ** 2, n_pages * prior * (1 - prior))
     correlation = F.least(F.try_divide(spread - 1, n_pages - 1), F.lit(1.0))
-    weight = n_pages / (n_pages + _HALF_WEIGHT_PAGES)
-    fitted = nodes.where(n_pages > 1).agg(F.sum(weight * correlation) / F.sum(weight)).first()[0]
+    weight = _say("n_pages")
+    fitted = nodes.where(n_pages >= 2).agg(F.sum(weight * correlation) / F.sum(weight)).first()[0]
     strength = _UNKNOWN_STRENGTH if fitted is None else max(1 / max(fitted, 1 / (_STRONGEST + 1)) - 1, _WEAKEST)
     return nodes.withColumns({"alpha": strength * prior + n_bad, "beta": strength * (1 - prior) + (n_pages - n_bad)})
 
