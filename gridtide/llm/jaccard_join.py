@@ -26,6 +26,7 @@ from gridtide.llm.segments import Bands
 from gridtide.llm.set_blocks import Similarity
 from gridtide.llm.shared_keys import shared_keys
 from gridtide.llm.texts import map_slices, sliced_udf, text_bytes
+from gridtide.operators.distribution import join_summary
 from gridtide.workspace import checkpointed
 
 # A set weighs this much on top of its text, which bounds the number of tiny sets in a block.
@@ -78,13 +79,14 @@ def _components(
     texts = docs.select(row_key(id_column, text_column).alias("key"), text_bytes(text_column).alias("text"))
     returns = "digest binary, n_shingles long, least long, needs array<struct<slot: long, equal: long>>"
     with scratch_space(docs.sparkSession) as scratch:
-        rows = scratch.save(with_fields(texts, sliced_udf(similarity.summarise, returns, F.col("text"))).drop("text"))
-        common = [F.first(name).alias(name) for name in ("n_shingles", "least", "needs")]
+        rows = with_fields(texts, sliced_udf(similarity.summarise, returns, F.col("text")))
+        rows = scratch.save(rows.withColumn("weight", F.length("text") + _BYTES_PER_SET).drop("text"))
+        common = [F.max(name).alias(name) for name in ("n_shingles", "least", "needs", "weight")]
         sets = rows.groupBy("digest").agg(smallest_key("key").alias("key"), F.count("*").alias("copies"), *common)
         sets = scratch.save(sets.where("n_shingles > 0").withColumn("node", F.monotonically_increasing_id()))
 
-        indexed = _in_blocks(_hopeful(texts, rows, sets, similarity, scratch), texts, block_bytes, scratch)
-        entries = scratch.save(_entries(indexed, similarity))
+        indexed = _in_blocks(scratch.save(_hopeful(texts, rows, sets, similarity)), texts, block_bytes, scratch)
+        entries = _shared_entries(indexed, similarity, scratch)
         visits = scratch.save(_visits(_allocate(entries), entries))
         verified = scratch.save(_verify_blocks(indexed, visits, similarity, block_bytes))
 
@@ -99,71 +101,64 @@ def _components(
         return checkpointed(found.select("key", "n_shingles", leader, F.zeroifnull("n_links").alias("n_links")))
 
 
-def _hopeful(texts: DataFrame, rows: DataFrame, sets: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+def _hopeful(texts: DataFrame, rows: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The sets that, in some band, share as many segments with other documents as a link needs."""
     n_shingles, n_rows = rows.agg(F.zeroifnull(F.sum("n_shingles")), F.count("*")).first()
     percent = similarity.bands.percent
     n_segments = 2 * n_shingles * (100 - percent) // percent + 4 * n_rows
     shared = shared_keys(texts.withColumn("owner", F.xxhash64("key")), similarity.segments, n_segments)
-    needs = sets.select("node", "key", "copies", "least", F.xxhash64("key").alias("owner"), F.inline("needs"))
+    needs = sets.select("*", F.xxhash64("key").alias("owner"), F.inline("needs"))
     hopeful = needs.join(shared.groupBy("owner", "slot").count(), ["owner", "slot"]).where("count >= equal")
-    return scratch.save(hopeful.select("node", "key", "copies", "least").distinct())
+    return hopeful.select("node", "key", "copies", "least", "weight").distinct()
 
 
 def _in_blocks(sets: DataFrame, texts: DataFrame, block_bytes: int, scratch: Scratch) -> DataFrame:
-    """Give each set its text, ``weight`` and ``block``. Sets with the same least token share few blocks."""
-    weight = (F.length("text") + _BYTES_PER_SET).alias("weight")
-    sets = scratch.save(sets.join(texts, "key").select("node", "copies", "least", "text", weight).distinct())
+    """Give each set its ``block`` and its text. Sets with the same least token share few blocks."""
     n_cells = 2 * sets.agg(F.zeroifnull(F.sum("weight"))).first()[0] // block_bytes + 1
     sets = sets.withColumn("cell", F.pmod("least", F.lit(n_cells)))
-    sets = sets.join(_parts(sets, "cell", block_bytes), "cell")
+    sets = sets.join(splittable(_parts(sets, "cell", block_bytes)), "cell")
     block = F.col("cell") + n_cells * F.pmod(F.xxhash64("node"), "parts")
-    return scratch.save(sets.select("node", "copies", "text", "weight", block.alias("block")))
+    placed = sets.select(F.to_json("key").alias("row"), "node", "copies", "weight", block.alias("block"))
+    chosen = join_summary(texts.select(F.to_json("key").alias("row"), "text"), placed, ["row"], salt=None)
+    return scratch.save(chosen.drop("row").distinct())
 
 
 def _parts(rows: DataFrame, group: str, block_bytes: int) -> DataFrame:
     """Into how many ``parts`` each group has to be cut for its weight."""
-    parts = F.least(F.ceil(F.sum("weight") / block_bytes), F.count("*"))
-    return splittable(rows.groupBy(group).agg(parts.alias("parts")))
+    return rows.groupBy(group).agg(F.least(F.ceil(F.sum("weight") / block_bytes), F.count("*")).alias("parts"))
 
 
-def _entries(indexed: DataFrame, similarity: Similarity) -> DataFrame:
-    """The index: a row for each segment, and for each deletion that equals a segment. No other could be matched."""
-    schema = "node long, block long, segment long, units long, signature long"
-    texts = indexed.select("node", "block", "text").repartition(shuffle_partitions(indexed), "block")
-    whole, deletions = (
-        map_slices(texts, partial(similarity.entries, deleted=deleted), schema).withColumn("deleted", F.lit(deleted))
-        for deleted in (False, True)
-    )
-    return whole.unionByName(deletions.join(splittable(whole.select("signature").distinct()), "signature", "left_semi"))
+def _shared_entries(indexed: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    """The index, less the entries that can match no other. Each has the lengths of its signature's two lists."""
 
+    def entries(deleted: bool) -> DataFrame:
+        schema = "node long, block long, segment long, spare long, signature long"
+        sign = partial(similarity.entries, deleted=deleted)
+        return map_slices(indexed.select("node", "block", "text"), sign, schema).withColumn("deleted", F.lit(deleted))
 
-def _verify_blocks(indexed: DataFrame, visits: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
-    """Rows (node, root, n_links) from each block. One with many visitors is repeated for each part of them."""
-    parts = _parts(visits.join(indexed.select("node", "weight"), "node"), "block", block_bytes)
-    visitors = visits.join(parts, "block").withColumn("part", F.pmod(F.xxhash64("node", "block"), "parts"))
-    visitors = visitors.join(indexed.drop("block"), "node")
-    hosts = indexed.join(parts, "block").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    both = hosts.unionByName(visitors, allowMissingColumns=True).drop("weight", "parts")
-    groups = both.repartition(shuffle_partitions(both), "block", "part").groupBy("block", "part")
-    return groups.applyInArrow(lambda block: similarity.verify(block), "node long, root long, n_links long")
+    whole = scratch.save(entries(deleted=False))
+    # A deletion is only ever matched with a whole segment.
+    signatures = splittable(whole.select("signature").distinct())
+    both = whole.unionByName(scratch.save(entries(deleted=True).join(signatures, "signature", "left_semi")))
+    counts = F.count_if(~F.col("deleted")).alias("n_whole"), F.count_if("deleted").alias("n_deleted")
+    lengths = both.groupBy("signature").agg(*counts).where("n_whole + n_deleted > 1")
+    return scratch.save(both.join(splittable(lengths), "signature"))
 
 
 def _allocate(entries: DataFrame) -> DataFrame:
-    """The lists (node, list) that each set looks up: those of its cheapest units, unless no other set is in them."""
+    """The lists (node, list) that each set looks up, having passed over the costliest units that it can ``spare``."""
     deleted = F.col("deleted")
-    lengths = entries.groupBy("signature").agg(F.count_if(~deleted).alias("whole"), F.count_if(deleted).alias("less"))
-    priced = entries.where("units > 0").join(splittable(lengths), "signature").repartition("node")
-    segments = priced.groupBy("node", "segment", "units").agg(
-        F.max(F.when(~deleted, F.col("whole") - 1)).alias("equal"),
-        F.sum(F.when(deleted, F.col("whole")).otherwise(F.col("less"))).alias("one_off"),
+    at_home = entries.where("spare IS NOT NULL").drop("block").repartition("node")
+    segments = at_home.groupBy("node", "segment", "spare").agg(
+        F.sum(F.when(~deleted, F.col("n_whole") - 1)).alias("equal"),
+        F.sum(F.when(deleted, F.col("n_whole")).otherwise(F.col("n_deleted"))).alias("one_off"),
     )
     # The second unit of a segment is of no use without the first, so it is never the cheaper.
     units = segments.selectExpr("*", "stack(2, 1, equal, 2, greatest(equal, one_off)) AS (unit, cost)")
-    turn = F.row_number().over(Window.partitionBy("node").orderBy("cost", "unit", "segment"))
-    spent = units.withColumn("turn", turn).where("turn <= units AND cost > 0").select("node", "segment", "unit")
+    turn = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("cost"), F.desc("unit"), "segment"))
+    spent = units.where("cost > 0").withColumn("turn", turn).where("turn > spare").select("node", "segment", "unit")
 
-    looked_up = priced.join(spent, ["node", "segment"]).where("unit = 2 OR NOT deleted")
+    looked_up = at_home.join(spent, ["node", "segment"]).where("IF(unit = 1, NOT deleted, n_deleted > 0)")
     return looked_up.selectExpr("node", "IF(unit = 2 AND NOT deleted, ~signature, signature) AS list")
 
 
@@ -173,3 +168,15 @@ def _visits(lookups: DataFrame, entries: DataFrame) -> DataFrame:
     lists = lists.agg(F.when(F.count("*") == 1, F.min("node")).alias("only"))
     reached = lookups.join(lists, "list").where("NOT node <=> only")
     return reached.groupBy("node", "block").agg(F.collect_list("list").alias("lists"))
+
+
+def _verify_blocks(indexed: DataFrame, visits: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
+    """Rows (node, root, n_links) from each block. One with many visitors is repeated for each part of them."""
+    parts = _parts(visits.join(indexed.select("node", "weight"), "node"), "block", 2 * block_bytes)
+    visitors = visits.join(indexed.drop("block"), "node")
+    both = join_summary(indexed.unionByName(visitors, allowMissingColumns=True), parts, ["block"], salt="node")
+    own_part = F.array(F.pmod(F.xxhash64("node", "block"), "parts"))
+    part = F.explode(F.when(F.isnull("lists"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(own_part))
+    both = both.select("block", part.alias("part"), "node", "copies", "text", "lists")
+    groups = both.repartition(shuffle_partitions(both), "block", "part").groupBy("block", "part")
+    return groups.applyInArrow(lambda block: similarity.verify(block), "node long, root long, n_links long")

@@ -34,14 +34,15 @@ class Similarity:
         return whole.owner, whole.band, whole.value.view(np.uint64)
 
     def entries(self, rows: pa.RecordBatch, deleted: bool) -> Iterator[pa.RecordBatch]:
-        """The index entries of the segments, or of their deletions. A set has ``units`` to spend only at home."""
+        """The index entries of the segments, or of their deletions. At home a set has units to ``spare``."""
         sets = Shingles(rows["text"], self.shingle_words).hashed()
         whole, deletions = self.bands.signatures(sets, deletions=deleted)
         owner, band, segment, signature = deletions if deleted else whole
-        units = self.bands.max_distance(sets.sizes, sets.sizes) + 1
-        units = np.where(band == self.bands.home(sets.sizes)[owner], units[owner], 0)
+        home = self.bands.home(sets.sizes)
+        spare = 2 * self.bands.n_segments[home] - (self.bands.max_distance(sets.sizes, sets.sizes) + 1)
+        spare = pa.array(spare[owner], mask=band != home[owner])
         own = {name: rows[name].take(owner) for name in ("node", "block")}
-        yield pa.record_batch(own | {"segment": segment, "units": units, "signature": signature})
+        yield pa.record_batch(own | {"segment": segment, "spare": spare, "signature": signature})
 
     def verify(self, block: pa.Table) -> pa.Table:
         """For each set with links in a block: how many documents they reach, and the least node they lead to."""
