@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-ODD_TEXTS = (None, "", " ", " \t\r\n\x0b\x0c", "x", "one two", "ÄÖ äö 語 😀", "a b c\x1cd\x00e", "12 34 !?")
+ODD_TEXTS = (None, "", " ", " \t\r\n\x0b\x0c", "x", "one two", "ÄÖ äö 語 😀", "a\u00a0b\u2003c\x1cd\x00e", "12 34 !?")
 
 # Names that the operators use for their own columns.
 CLASHING = (

@@ -15,7 +15,7 @@ from tests.llm.corpora import assert_clashes_kept, documents, repetitive_texts,
 @pytest.mark.parametrize(("keep", "choose", "fan_in"), [("smallest", min, 2), ("largest", max, 3)])
 def test_groups_are_those_of_equal_texts(spark, keep, choose, fan_in):
     long = "Long text. " * 200_000
-    texts = [*repetitive_texts(seed=1), *["Hot", "HOT"] * 40, "ÉA", "Éa", "éa", "İ", "i", "K", "k"]
+    texts = [*repetitive_texts(seed=1), *["Hot", "HOT"] * 40, "ÉA", "Éa", "éa", "İ", "i", "\u212a", "k"]
     texts += [long, long.upper(), long + "."]
     normal = [(text or "").encode().lower() for text in texts]
     expected = []

@@ -37,7 +37,9 @@ def by_all_pairs(texts: list[str | None], length: int, percent: int) -> list[tup
     return [(doc, len(own), labels[doc], sum(doc in link for link in links)) for doc, own in enumerate(sets)]
 
 
-@pytest.mark.parametrize(("length", "percent", "block_bytes"), [(5, 80, 1 << 19), (5, 80, 6000), (1, 50, 6000), (2, 100, 900)])
+@pytest.mark.parametrize(
+    ("length", "percent", "block_bytes"), [(5, 80, 1 << 19), (5, 80, 6000), (1, 50, 6000), (2, 100, 900)]
+)
 def test_every_link_is_found_and_no_other(spark, length, percent, block_bytes):
     rng = random.Random(block_bytes + percent)
     texts, crowd, drifting = repetitive_texts(seed=percent), prose(rng, 120), prose(rng, 200)
@@ -63,7 +65,8 @@ def test_links_survive_when_sets_must_spend_two_units_on_a_segment(spark):
     rng = random.Random(3)
     common = [f"c{number}" for number in range(14)]
     texts = [" ".join(common + [f"w{word}" for word in rng.sample(range(12), rng.randint(0, 9))]) for _ in range(250)]
-    assert_rows(find_near_duplicates(documents(spark, enumerate(texts)), 1, block_bytes=20_000), by_all_pairs(texts, 1, 80))
+    found = find_near_duplicates(documents(spark, enumerate(texts)), 1, block_bytes=20_000)
+    assert_rows(found, by_all_pairs(texts, 1, 80))
 
 
 def test_boilerplate_sends_no_set_to_the_blocks_of_strangers(spark, monkeypatch):

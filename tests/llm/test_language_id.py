@@ -16,8 +16,8 @@ SYLLABLES = {"aa": "ka lo mi ne su ra", "bb": "ak ol im en us ar", "cc": "жи 
 
 def samples(seed: int, counts: dict[str, int]) -> list[tuple]:
     rng = random.Random(seed)
-    languages = [language for language, count in counts.items() for _ in range(count)]
-    return [(doc, " ".join(prose(rng, rng.randint(6, 60), SYLLABLES[lang])), lang) for doc, lang in enumerate(languages)]
+    labels = [language for language, count in counts.items() for _ in range(count)]
+    return [(doc, " ".join(prose(rng, rng.randint(6, 60), SYLLABLES[lang])), lang) for doc, lang in enumerate(labels)]
 
 
 @pytest.fixture(scope="module")

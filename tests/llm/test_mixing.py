@@ -31,7 +31,8 @@ SUPPLY = {("en", "a"): 100, ("en", "b"): 500, ("en", "c"): 220, ("fr", "a"): 900
     ],
 )
 def test_shortages_go_to_siblings_before_ancestors(spark, total, epochs, expected):
-    leaves = spark.createDataFrame([(list(path), size) for path, size in SUPPLY.items()], "path array<string>, tokens long")
+    rows = [(list(path), size) for path, size in SUPPLY.items()]
+    leaves = spark.createDataFrame(rows, "path array<string>, tokens long")
     budgets = {tuple(row.path): row.budget for row in leaf_budgets(leaves, LEVELS, total, epochs).collect()}
     assert budgets == dict(zip(SUPPLY, expected, strict=False))
 
@@ -63,7 +64,8 @@ def test_nulls_repeated_rows_long_texts_and_clashing_columns(spark):
     rows = [(1, "a b", None, None), (1, "a b", None, None), (None, "c " * 500_000, "en", "a"), (2, None, "en", "a")]
     docs = with_clashes(spark.createDataFrame([*rows, (3, "", "fr", "a"), (4, "d", "xx", "a")], SCHEMA))
     mixed = mix_sources(docs.withColumn("epoch", F.lit("replaced")), LEVELS, share=5, max_epochs=2).collect()
-    assert Counter((row.doc_id, row.epoch) for row in mixed) == Counter((doc, epoch) for doc, *_ in rows for epoch in (0, 1))
+    twice = Counter((doc, epoch) for doc, *_ in rows for epoch in (0, 1))
+    assert Counter((row.doc_id, row.epoch) for row in mixed) == twice
     assert_clashes_kept(mixed)
 
 

@@ -69,7 +69,8 @@ def test_held_out_documents_get_their_language(spark, sample_dir):
 def test_the_mixture_meets_its_weights(spark, sample_dir):
     rows = queries.source_mixture(spark, sample_dir).collect()
     total = sum(row.n_tokens for row in rows)
-    assert total == pytest.approx(sum(len((doc["text"] or "").encode().split()) for doc in stored(sample_dir)), rel=0.15)
+    n_words = sum(len((doc["text"] or "").encode().split()) for doc in stored(sample_dir))
+    assert total == pytest.approx(n_words, rel=0.15)
     assert len({(row.doc_id, row.epoch) for row in rows}) == len(rows)
     assert {row.epoch for row in rows} == {0, 1, 2, 3}
     for level in recipe.MIXTURE:

@@ -73,7 +73,9 @@ def test_repeated_rows_and_null_ids(spark):
     rows = [(1, "a b c d"), (1, "a b c d"), (1, "z a b c"), (None, "p q r"), (0, "p q r"), (None, None)]
     docs = with_clashes(documents(spark, rows)).withColumn("n_removed", F.lit("replaced"))
     by_bytes, by_words = remove_repeated_bytes(docs, 5).collect(), remove_repeated_words(docs, 3).collect()
-    assert Counter((row.doc_id, row.kept_text) for row in by_bytes) == {(1, ""): 2, (1, "z "): 1, (None, ""): 2, (0, ""): 1}
+    assert Counter((row.doc_id, row.kept_text) for row in by_bytes) == Counter(
+        [(1, ""), (1, ""), (1, "z "), (None, ""), (0, ""), (None, "")]
+    )
     assert Counter((row.doc_id, row.kept_text, row.n_removed) for row in by_words) == Counter(
         [(1, "a b c d", 0), (1, "a b c d", 0), (1, "z", 3), (None, "p q r", 0), (0, "", 3), (None, "", 0)]
     )

@@ -13,7 +13,7 @@ from gridtide.llm.secret_scan import DEFAULT_RULES, SecretRule, SecretScanner, f
 from tests.llm.corpora import ODD_TEXTS, documents, utf8, with_clashes
 
 FRAGMENTS = (
-    "token", "PassWord", "passwd", "secret", "api_key", "APIKEY", "toKen", "=", ":", " ", " = ", '"', "'", "\n",
+    "token", "PassWord", "passwd", "secret", "api_key", "APIKEY", "to\u212aen", "=", ":", " ", " = ", '"', "'", "\n",
     "abc", "abcdef", "0123456789ab", "AKIA", "ABCDEFGH", "é", "😀", ".", "ghp_", "xoxb-", "eyJ", ".eyJ", "-----",
     "-----BEGIN ", "RSA ", "PRIVATE KEY-----",
 )
@@ -56,12 +56,13 @@ def test_spans_worked_out_by_hand(spark):
     assert documents(spark, []).select(find_secrets("text")).collect() == []
 
 
+repeats = st.sampled_from(["?", "*", "+", "{2}", "{1,3}", "{2,}"])
 patterns = st.recursive(
     st.sampled_from(["a", "b", "[ab]", "[^a]", ".", r"\w", "(?i:C)"]),
     lambda inner: st.one_of(
         st.tuples(inner, inner).map("".join),
         st.tuples(inner, inner).map(lambda pair: f"({pair[0]}|{pair[1]})"),
-        st.tuples(inner, st.sampled_from(["?", "*", "+", "{2}", "{1,3}", "{2,}"])).map(lambda pair: "({}){}".format(*pair)),
+        st.tuples(inner, repeats).map(lambda pair: "({}){}".format(*pair)),
     ),
     max_leaves=4,
 ).filter(lambda pattern: not re.fullmatch(pattern, "") and len(pattern) < 30)
@@ -73,7 +74,7 @@ def test_the_combined_automaton_accepts_wherever_a_match_ends(rules, text):
     automaton = compile_patterns(rules, anywhere=True)
     accepted = automaton.accepts[automaton.run(np.frombuffer(text.encode(), np.uint8))]
     for bit, rule in enumerate(rules):
-        ends = [any(re.fullmatch(rule, text[start : last + 1]) for start in range(last + 1)) for last in range(len(text))]
+        ends = [any(re.fullmatch(rule, text[start:end]) for start in range(end)) for end in range(1, len(text) + 1)]
         assert (accepted >> bit & 1).tolist() == ends
 
 
