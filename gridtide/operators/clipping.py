@@ -2,88 +2,56 @@
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridtide.operators.distribution import join_summary, split_hot_keys
-from gridtide.workspace import checkpointed
+from gridtide.operators.distribution import join_summary
+from gridtide.workspace import checkpointed, materialized
 
 # One value among ten can lie exactly three deviations out, and float error must not tip it over.
 _SLACK = 1 + 1e-10
 
-_LIMITS = """
-    n_values bigint, n_rounds int, n_discarded bigint, mean double, stddev double, min_kept double,
-    max_kept double"""
-
 
 def clip_outliers(values: DataFrame, keys: Sequence[str], sigmas: float = 3.0) -> DataFrame:
     """Per key, describe what remains of ``value`` once nothing lies over ``sigmas`` deviations from the mean.
 
-    ``n_rounds`` counts the passes that discarded something; there is no limit on them. A small group is
-    finished inside one task. Large ones stay spread over the cluster and take one aggregation per pass.
+    ``n_rounds`` counts the passes that discarded something; there is no limit on them. What remains is always
+    a range, so a pass is one aggregation within the range that the last one left, however large the key.
+    Values are measured from one near their middle, which keeps tiny differences exact and equal values at
+    a deviation of exactly zero.
     """
     if sigmas < 1:
         raise ValueError("clipping at less than one deviation could discard every value")
-    quiet, hot = split_hot_keys(values.select(*keys, "value").dropna(subset="value"), keys, salt="value")
-    limits = _clip_in_tasks(quiet, keys, sigmas)
-    return limits if hot is None else limits.unionByName(_clip_by_passes(hot, keys, sigmas))
-
-
-def _clip_in_tasks(values: DataFrame, keys: Sequence[str], sigmas: float) -> DataFrame:
-    """The helpers are local so that they travel with the task, and executors do not need the package."""
-
-    def clip(given: np.ndarray) -> tuple:
-        kept = np.sort(given)
-        passes = 0
-        while True:
-            # Measuring from a middle value keeps equal values at a deviation of exactly zero.
-            middle = kept[len(kept) // 2]
-            offsets = kept - middle
-            shift = offsets.mean()
-            stddev = offsets.std()
-            far = np.abs(offsets - shift) > sigmas * stddev * _SLACK
-            if not far.any():
-                return len(given), passes, len(given) - len(kept), middle + shift, stddev, kept[0], kept[-1]
-            kept = kept[~far]
-            passes = passes + 1
-
-    @F.pandas_udf(_LIMITS)
-    def clip_groups(groups: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([clip(group) for group in groups])
-
-    groups = values.groupBy(*keys).agg(F.collect_list("value").alias("values"))
-    return groups.withColumn("limits", clip_groups("values")).select(*keys, "limits.*")
-
-
-def _clip_by_passes(values: DataFrame, keys: Sequence[str], sigmas: float) -> DataFrame:
-    """What remains is always a range of values, so a pass needs only the range that the last one left."""
-    value = F.col("value")
+    values = values.select(*keys, "value").dropna(subset="value")
+    anchors = values.groupBy(*keys).agg(F.percentile_approx("value", 0.5, 100).alias("anchor"))
+    offset = F.col("value") - F.col("anchor")
     reach = sigmas * _SLACK * F.col("stddev")
-    low = F.greatest("min_kept", F.col("mean") - reach)
-    high = F.least("max_kept", F.col("mean") + reach)
-    is_settled = F.isnan(reach) | ((low == F.col("min_kept")) & (high == F.col("max_kept")))
+    low, high = F.greatest("least", F.col("shift") - reach), F.least("most", F.col("shift") + reach)
+    is_settled = F.isnan(reach) | ((low == F.col("least")) & (high == F.col("most")))
 
     def describe(remaining: DataFrame, n_values: Column, passes: int) -> DataFrame:
-        is_constant = F.min(value) == F.max(value)
+        is_constant = F.min(offset) == F.max(offset)
+        shift = F.when(is_constant, F.min(offset)).otherwise(F.avg(offset))
         return remaining.groupBy(*keys).agg(
             n_values.alias("n_values"),
             F.lit(passes).alias("n_rounds"),
             (n_values - F.count("*")).alias("n_discarded"),
-            F.when(is_constant, F.min(value)).otherwise(F.avg(value)).alias("mean"),
-            F.when(is_constant, 0.0).otherwise(F.stddev_pop(value)).alias("stddev"),
-            F.min(value).alias("min_kept"),
-            F.max(value).alias("max_kept"),
+            (F.max("anchor") + shift).alias("mean"),
+            F.when(is_constant, 0.0).otherwise(F.stddev_pop(offset)).alias("stddev"),
+            F.min("value").alias("min_kept"),
+            F.max("value").alias("max_kept"),
+            shift.alias("shift"),
+            F.min(offset).alias("least"),
+            F.max(offset).alias("most"),
         )
 
-    values = checkpointed(values)
-    passes = 0
-    limits = checkpointed(describe(values, F.count("*"), passes))
-    while not limits.where(~is_settled).isEmpty():
-        passes += 1
-        ranges = limits.where(~is_settled).select(*keys, "n_values", low.alias("low"), high.alias("high"))
-        remaining = join_summary(values, ranges, keys, salt="value").where("value BETWEEN low AND high")
-        narrowed = describe(remaining, F.max("n_values"), passes)
-        limits = checkpointed(narrowed.unionByName(limits.where(is_settled)).hint("rebalance"))
-    return limits
+    with materialized(join_summary(values, anchors, keys, salt="value")) as anchored:
+        passes = 0
+        limits = checkpointed(describe(anchored, F.count("*"), passes))
+        while not limits.where(~is_settled).isEmpty():
+            passes += 1
+            ranges = limits.where(~is_settled).select(*keys, "n_values", low.alias("low"), high.alias("high"))
+            remaining = join_summary(anchored, ranges, keys, salt="value")
+            narrowed = describe(remaining.where(offset.between(F.col("low"), F.col("high"))), F.max("n_values"), passes)
+            limits = checkpointed(narrowed.unionByName(limits.where(is_settled)).hint("rebalance"))
+    return limits.drop("shift", "least", "most")
