@@ -16,10 +16,14 @@ ARRIVAL = ("fetched_at", "response_id")
 RECORDS = "array<struct<time: timestamp_ntz, field: string, value: double>>"
 
 # The keys of a record in a response's Rows. Values are read as text, so a bad one spoils only itself.
-_WIRE_RECORD = "struct<EffectiveTime: string, FieldName: string, Value: string>"
-_WIRE_TIME = "struct<EffectiveTime: string>"
+_WIRE_RECORD = ("EffectiveTime", "FieldName", "Value")
+_WIRE_TIME = ("EffectiveTime",)
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "unparsed"}
 
+# A JSON string, or a number so long that the parser might refuse it. The groups hold their text.
+_STRING = r'"((?:[^"\\]++|\\.?)*+)"?'
+_LONG_NUMBER = r"(?<![\w.+-])(?=[\d.eE+-]{500})(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*+:)"
+
 
 def is_ok() -> Column:
     """Whether a judged response is usable."""
@@ -36,19 +40,20 @@ def judge_responses(responses: DataFrame) -> DataFrame:
     return _judge(responses, _WIRE_TIME, texts).drop("_rows", "_times")
 
 
-def decode_responses(responses: DataFrame) -> DataFrame:
-    """As :func:`judge_responses`, and with the typed ``records`` of each usable response."""
+def decode_responses(responses: DataFrame, feeds: Sequence[str] | None = None) -> DataFrame:
+    """As :func:`judge_responses`, and with the typed ``records`` of each usable response, or those of ``feeds``."""
     records = F.arrays_zip(
         F.col("_times").alias("time"),
         F.col("_rows.FieldName").alias("field"),
         F.transform("_rows.Value", parse_number).alias("value"),
     )
+    is_wanted = is_ok() if feeds is None else is_ok() & F.col("feed").isin(*feeds)
     judged = _judge(responses, _WIRE_RECORD, F.col("_rows.EffectiveTime"))
-    return judged.withColumn("records", F.when(is_ok(), records)).drop("_rows", "_times")
+    return judged.withColumn("records", F.when(is_wanted, records)).drop("_rows", "_times")
 
 
-def _judge(responses: DataFrame, record_type: str, time_texts: Column) -> DataFrame:
-    parsed = _parse_bodies(responses, record_type).withColumn("_texts", time_texts)
+def _judge(responses: DataFrame, keys: Sequence[str], time_texts: Column) -> DataFrame:
+    parsed = _parse_bodies(responses, keys).withColumn("_texts", time_texts)
     timed = evaluate_once(parsed, "_times", F.transform("_texts", parse_feed_time))
     n_given = F.size(F.array_compact("_texts"))
     n_read = F.size(F.array_compact("_times"))
@@ -67,38 +72,60 @@ def _judge(responses: DataFrame, record_type: str, time_texts: Column) -> DataFr
     return judged.withColumns({"n_rows": n_rows, "body": F.when(~is_ok(), F.col("body"))})
 
 
-def _parse_bodies(responses: DataFrame, record_type: str) -> DataFrame:
+def _parse_bodies(responses: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``_is_object`` and ``_rows``, which is null unless the body's Rows is an array.
 
-    One element that is not an object makes the typed parser give up a whole array. The few bodies that
-    it refuses are therefore parsed again with Rows as a variant, where such an element is just a null.
+    One element that is not an object, or one overlong number, makes the typed parser give up a whole body.
+    The few bodies that it refuses are parsed again, level by level and as text. Each string first gets an
+    underscore in front, to tell it from the JSON that it might spell, and each long number becomes a string.
     """
-    rows_type = f"array<{record_type}>"
+    body = F.when(F.col("status") == 200, F.col("body"))
+    marked = F.regexp_replace(body, f"(?s){_STRING}|{_LONG_NUMBER}", '"_$1$2"')
     typed, loose = F.col("_typed"), F.col("_loose")
-    parsed = evaluate_once(responses, "_typed", _parse_body(rows_type))
-    parsed = evaluate_once(parsed, "_loose", F.when(~_is_object(typed), _parse_body("variant")))
-    loose_rows = F.try_variant_get(_rows_of(loose), "$", rows_type)
-    return parsed.select(
-        *responses.columns,
-        (_is_object(typed) | _is_object(loose)).alias("_is_object"),
-        F.when(_is_object(typed), _rows_of(typed)).otherwise(loose_rows).alias("_rows"),
-    )
+    parsed = evaluate_once(responses, "_typed", _parse_framed(body, f"Rows: array<{_record_type(keys)}>"))
+    parsed = evaluate_once(parsed, "_loose", F.when(~_is_object(typed), _parse_framed(marked, "_Rows: string")))
+    rows = F.when(_is_object(typed), _content(typed)["Rows"]).otherwise(_marked_rows(_content(loose)["_Rows"], keys))
+    parsed = evaluate_once(parsed, "_rows", rows)
+    return parsed.select(*responses.columns, (_is_object(typed) | _is_object(loose)).alias("_is_object"), "_rows")
+
+
+def _record_type(keys: Sequence[str], mark: str = "") -> str:
+    return f"struct<{', '.join(f'{mark}{key}: string' for key in keys)}>"
+
+
+def _parse_framed(text: Column, fields: str) -> Column:
+    # Spark ignores whatever follows the first JSON value. Between two seals, such a tail is an error, and a
+    # body that closes the frame itself loses one of them, since it cannot spell its own hash.
+    seal = F.concat(F.lit('{"seal":"'), _seal(), F.lit('"}'))
+    framed = F.concat(F.lit('{"frame":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
+    return F.from_json(framed, f"frame array<struct<seal: string, {fields}>>, unparsed string", _JSON_OPTIONS)
+
+
+def _seal() -> Column:
+    return F.hex(F.xxhash64("body"))
+
+
+def _is_object(parsed: Column) -> Column:
+    seals = parsed["frame"]["seal"]
+    sealed = (F.size(seals) == 3) & (F.get(seals, 0) == F.get(seals, 2)) & (F.get(seals, 0) == _seal())
+    return F.coalesce(parsed["unparsed"].isNull() & sealed & _content(parsed).isNotNull(), F.lit(False))
+
 
+def _content(parsed: Column) -> Column:
+    return F.get(parsed["frame"], 1)
 
-def _parse_body(rows_type: str) -> Column:
-    # Spark ignores whatever follows the first JSON value. Inside a frame, such a tail is an error.
-    framed = F.concat(F.lit('{"body":['), F.when(F.col("status") == 200, F.col("body")), F.lit('],"end":true}'))
-    schema = f"body array<struct<Rows: {rows_type}>>, end boolean, unparsed string"
-    return F.from_json(framed, schema, _JSON_OPTIONS)
 
+def _marked_rows(text: Column, keys: Sequence[str]) -> Column:
+    """The records of an array whose strings are marked. An element that is not an object is null."""
 
-def _is_object(frame: Column) -> Column:
-    one_object = (F.size(frame["body"]) == 1) & F.get(frame["body"], 0).isNotNull()
-    return F.coalesce(frame["unparsed"].isNull() & frame["end"] & one_object, F.lit(False))
+    def unmarked(record: Column) -> Column:
+        return F.struct(*(F.regexp_replace(record[f"_{key}"], r"\A_", "").alias(key) for key in keys))
 
+    def parse(element: Column) -> Column:
+        return F.from_json(F.when(element.startswith("{"), element), _record_type(keys, "_"))
 
-def _rows_of(frame: Column) -> Column:
-    return F.get(frame["body"], 0)["Rows"]
+    elements = F.from_json(F.when(text.startswith("["), text), "array<string>")
+    return F.transform(F.transform(elements, parse), unmarked)
 
 
 def explode_records(decoded: DataFrame, *carried: str) -> DataFrame:
@@ -126,8 +153,8 @@ def complete_days(judged: DataFrame, feeds: Sequence[str]) -> DataFrame:
     return feed_arrivals(judged, feeds).dropna(subset=feeds).select(*REGION_DAY)
 
 
-def current_readings(decoded: DataFrame, feeds: Sequence[str]) -> DataFrame:
-    """The readings of each feed's newest usable response, on the region-dates that have all ``feeds``.
+def current_readings(decoded: DataFrame, feeds: Sequence[str], complete: bool = True) -> DataFrame:
+    """The readings of each feed's newest usable response; if ``complete``, only of region-dates with all ``feeds``.
 
     Superseded responses are dropped before the shuffle, so a region-date holds one response per feed
     however often it was fetched. The result is partitioned by region and date, and the pivot, the daily
@@ -138,5 +165,5 @@ def current_readings(decoded: DataFrame, feeds: Sequence[str]) -> DataFrame:
     ]
     days = decoded.where(is_ok() & F.col("feed").isin(*feeds)).groupBy(*REGION_DAY).agg(*newest)
     by_feed = F.array(*(F.struct(F.lit(feed).alias("feed"), F.col(feed).alias("records")) for feed in feeds))
-    responses = days.dropna(subset=feeds).select(*REGION_DAY, F.inline(by_feed))
+    responses = (days.dropna(subset=feeds) if complete else days).select(*REGION_DAY, F.inline(by_feed))
     return explode_records(responses, *REGION_DAY, "feed")

@@ -14,6 +14,7 @@ from tests.samples import DAY, at, body, frame, response, write_tables
 
 GOOD = body((at("00:00"), "SYSTEM_DEMAND", 1))
 TIME = '"EffectiveTime": "2025-04-09 00:00:00"'
+LONG = "9" * 1200
 
 OUTCOMES = {
     None: "bad_json",
@@ -24,6 +25,13 @@ OUTCOMES = {
     f"{GOOD}{GOOD}": "bad_json",
     f"{GOOD}]}}": "bad_json",
     f"[{GOOD}]": "bad_json",
+    f"{GOOD},{GOOD}": "bad_json",
+    GOOD + '],"x":[1': "bad_json",
+    GOOD + '],"end":true} <html>': "bad_json",
+    GOOD + ',{"seal":null}]} <html>': "bad_json",
+    f'{GOOD}],"frame":[{{}},{GOOD}': "bad_json",
+    f'{{{LONG}: 1, "Rows": [{{{TIME}}}]}}': "bad_json",
+    f'{{"Rows": [{{{TIME}, "Value": 0{LONG}}}]}}': "bad_json",
     GOOD.replace('"', "'"): "bad_json",
     "null": "bad_json",
     "[" * 100_000: "bad_json",
@@ -38,9 +46,13 @@ OUTCOMES = {
     GOOD.replace("EffectiveTime", "effectiveTime"): "no_time",
     body((at("00:00"), "A", 1), ("pending", "A", 1)): "bad_time",
     '{"Rows": [{"EffectiveTime": 1744156800}]}': "bad_time",
+    json.dumps({"Rows": [f"{{{TIME}}}"]}): "no_time",
     GOOD: "ok",
+    f'{{"Rows": [{{{TIME}, "x": 1, "x": 2}}]}}': "ok",
+    f'{{"Rows": [7, {{{TIME}, "x": 1, "x": 2}}]}}': "ok",
+    f'{{"Rows": [{{{TIME}, "Value": {LONG}}}]}}': "ok",
     f"\n {GOOD} \n": "ok",
-    f'{{"unparsed": 1, "end": false, "Rows": [{{{TIME}}}]}}': "ok",
+    f'{{"unparsed": 1, "seal": [], "frame": 0, "Rows": [{{{TIME}}}]}}': "ok",
 }
 
 
@@ -111,6 +123,13 @@ def test_a_bad_element_or_value_spoils_no_other_record(spark):
         assert_rows(explode_records(decoded), [(seq, *record) for seq, record in enumerate(expected)])
 
 
+def test_an_overlong_number_is_read_like_any_other(spark):
+    elements = [f'{{{TIME}, "FieldName": "_\\"{LONG}", "Value": {value}}}' for value in (LONG, f"-1.{LONG}", "3")]
+    decoded = decode_responses(frame(spark, "feed_responses", [response("a", f'{{"Rows": [{",".join(elements)}]}}')]))
+    expected = [(seq, at("00:00"), f'_"{LONG}', value) for seq, value in enumerate([None, -2.0, 3.0])]
+    assert_rows(explode_records(decoded), expected)
+
+
 def test_a_long_body_is_decoded_to_its_end(spark):
     text = body(*((at("00:00"), "SYSTEM_DEMAND", value) for value in range(30_000)))
     readings = explode_records(decode_responses(frame(spark, "feed_responses", [response("demand", text)])))
