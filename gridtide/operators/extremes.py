@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtide.functions.scores import STANDARD_RULE, ScoreRule
@@ -19,22 +19,33 @@ def score_points(history: DataFrame, rule: ScoreRule = STANDARD_RULE) -> DataFra
 def frontier(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The few ``base`` and ``co2`` pairs of each key that can give its highest or lowest raw score.
 
-    Whatever the largest CO2 turns out to be, a point cannot be the highest if another has no less base
-    and less CO2, nor the lowest if another has no more base and more CO2. What is left are the two Pareto
-    fronts. A negative largest CO2 reverses the penalty, so negative values also keep the opposite fronts.
+    Whatever the largest CO2 turns out to be, a raw score is linear in the two, so its extremes are at corners
+    of their convex hull. The hull of each split is found first, and then that of their corners, so no task
+    gathers more of a hot key than one split holds.
     """
-    pairs = points.dropna(subset=["base", "co2"]).groupBy(*keys, "co2")
-    ranges = pairs.agg(F.min("base").alias("low"), F.max("base").alias("high"))
-
-    def on_front(value: Column, order: Column) -> Column:
-        earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(value > F.max(value).over(earlier), F.lit(True))
-
-    low, high, co2 = F.col("low"), F.col("high"), F.col("co2")
-    can_be_highest = on_front(high, co2.asc()) | ((co2 < 0) & on_front(high, co2.desc()))
-    can_be_lowest = on_front(-low, co2.desc()) | ((co2 < 0) & on_front(-low, co2.asc()))
-    kept = ranges.withColumn("bases", F.array(F.when(can_be_lowest, low), F.when(can_be_highest, high)))
-    return kept.select(*keys, F.explode(F.array_distinct("bases")).alias("base"), "co2").dropna(subset="base")
+    point = F.struct("co2", "base")
+    pairs = points.dropna(subset=["base", "co2"]).withColumn("_split", F.spark_partition_id())
+    for group in ([*keys, "_split"], keys):
+        ordered = pairs.groupBy(*group).agg(F.sort_array(F.collect_set(point)).alias("points"))
+        corners = F.array_union(_half_hull(F.col("points")), _half_hull(F.reverse("points")))
+        pairs = ordered.select(*keys, F.inline_outer(corners))
+    return pairs.select(*keys, "base", "co2")
+
+
+def _half_hull(points: Column) -> Column:
+    """Andrew's monotone chain over sorted points: each drops the corners that would no longer turn left."""
+
+    def extend(chain: Column, new: Column) -> Column:
+        def turns_left(corner: Column, index: Column) -> Column:
+            before = F.get(chain, index - 1)
+            ahead = (corner["co2"] - before["co2"]) * (new["base"] - before["base"])
+            behind = (corner["base"] - before["base"]) * (new["co2"] - before["co2"])
+            # An overflow gives NaN, which counts as positive and so keeps the corner.
+            return (index == 0) | (ahead - behind > 0)
+
+        return F.array_append(F.filter(chain, turns_left), new)
+
+    return F.aggregate(points, F.array().cast("array<struct<co2: double, base: double>>"), extend)
 
 
 def raw_extremes(points: DataFrame, keys: Sequence[str], rule: ScoreRule = STANDARD_RULE) -> DataFrame:

@@ -97,8 +97,10 @@ def _summary_scale() -> Column:
 def _summary_gauge(scale: Column, rule: ScoreRule = STANDARD_RULE) -> Column:
     """``score`` and ``score_time`` of a summary on the given scale."""
     last = F.when(scale["max_co2"] == 0, F.col("last_with_base")).otherwise(F.col("last_with_co2"))
-    last_raw = last.withField("raw", rule.raw(last["base"], last["co2"], scale["max_co2"]))
-    return _reading(F.col("last_time"), last_raw, scale, rule)
+    raw = rule.raw(last["base"], last["co2"], scale["max_co2"])
+    # Rounding can put a point on an edge of the frontier just beyond both its corners.
+    within = F.when(raw.isNotNull(), F.least(F.greatest(raw, scale["min_raw"]), scale["max_raw"]))
+    return _reading(F.col("last_time"), last.withField("raw", within), scale, rule)
 
 
 def current_gauges(summaries: DataFrame, frontiers: DataFrame, rule: ScoreRule = STANDARD_RULE) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from gridtide.functions.times import HOUR, floor_time, slot_number
 from gridtide.operators.cleaning import REGION, REGION_DAY, select_numeric
 
+_STRETCH_HOURS = 365 * 24
+
 
 def resample_hourly_last(wide: DataFrame, keys: Sequence[str] = REGION_DAY) -> DataFrame:
     """One row per key and clock hour with rows; ``time`` is the hour's start and ``n_rows`` counts them.
@@ -25,9 +27,11 @@ def densify_hours(hourly: DataFrame, keys: Sequence[str] = REGION_DAY) -> DataFr
     metrics = [name for name in hourly.columns if name not in (*keys, "time", "n_rows")]
     hour = slot_number(F.col("time"), HOUR)
     n_empty = F.coalesce(F.lead(hour).over(Window.partitionBy(*keys).orderBy("time")) - hour - 1, F.lit(0))
-    steps = hourly.withColumn("_empty", n_empty.cast("int")).withColumn(
-        "_step", F.explode(F.sequence(F.lit(0), "_empty"))
-    )
+    # A mistyped year leaves a gap of millions of hours, so a gap is expanded by stretches and those by hours.
+    gaps = hourly.withColumn("_empty", n_empty.cast("int"))
+    stretches = gaps.withColumn("_from", F.explode(F.sequence(F.lit(0), "_empty", F.lit(_STRETCH_HOURS))))
+    last = F.least("_empty", F.col("_from") + _STRETCH_HOURS - 1)
+    steps = stretches.withColumn("_step", F.explode(F.sequence("_from", last)))
     given = F.col("_step") == 0
     return steps.select(
         *keys,

@@ -34,6 +34,8 @@ def groups() -> dict[str, list[float]]:
         "halves": [0.0] * 200 + [9.0] * 200,
         "constant": [0.1] * 70,
         "on_the_limit": [1000.1] * 9 + [1000.7],
+        "barely_apart": [5000.1] * 9 + [5000.1001],
+        "after_a_spike": [5000.1] * 18 + [5000.1001] * 2 + [1e12],
         "single": [5.0],
     }
 
@@ -85,9 +87,9 @@ def clip_exactly(group: list[float]) -> tuple:
         kept, passes = near, passes + 1
 
 
-@pytest.mark.parametrize("group_rows", ["1", "1000", "10000"])
-def test_clipping_is_the_same_inside_a_task_and_across_the_cluster(settings, values, groups, group_rows):
-    settings({GROUP_ROWS: group_rows})
+@pytest.mark.parametrize("joins", ["spark", "no_broadcasts"])
+def test_clipping_equals_exact_arithmetic_however_it_is_planned(request, values, groups, joins):
+    request.getfixturevalue(joins)
     expected = [(key, *clip_exactly(group)) for key, group in groups.items()]
     assert max(row[2] for row in expected) > 2
     assert_rows(clip_outliers(values, ["key"]), expected)
@@ -162,6 +164,12 @@ def test_the_frontier_is_small_and_holds_the_extremes_of_every_scale(spark):
             assert (min(of_kept), max(of_kept)) == (min(of_all), max(of_all))
 
 
+@pytest.mark.parametrize("noise", [0, 1e-3])
+def test_the_frontier_stays_small_when_co2_and_renewables_rise_together(spark, noise):
+    rising = spark.range(20_000).selectExpr("0 AS key", f"id / 7 + {noise} * rand(1) AS base", "id * 1D AS co2")
+    assert frontier(rising, ["key"]).count() < 60
+
+
 def test_firsts_and_lasts_are_whole_rows(spark):
     rows = frame(spark, "key string, step int, value double", [("a", 2, 5), ("a", 1, None), ("a", 3, 7), ("b", 1, 1)])
     assert_rows(keep_first(rows, ["key"], ["step"], n=F.count("*")), [("a", 1, None, 3), ("b", 1, 1.0, 1)])
