@@ -1,5 +1,7 @@
 """Grouping region-days by the shape of their demand, whatever the size of the grid."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +13,11 @@ from gridtide.sources.inputs import read_table
 from gridtide.sources.warehouse import Warehouse
 from gridtide.workspace import checkpointed
 
+log = logging.getLogger(__name__)
+
 HOURS = 24
 N_CLUSTERS = 4
+MAX_ITERATIONS = 200
 
 
 def daily_shapes(series: DataFrame) -> DataFrame:
@@ -34,9 +39,12 @@ def assign_clusters(shapes: DataFrame, k: int = N_CLUSTERS, starts: int = 2) ->
         return shapes.withColumn("cluster", F.lit(0))
     points = shapes.withColumn("features", array_to_vector("shape"))
     # Unlike the default solver, this one copes with fewer than k different shapes.
-    k_means = KMeans(k=k, maxIter=200, solver="row", predictionCol="cluster")
+    k_means = KMeans(k=k, maxIter=MAX_ITERATIONS, solver="row", predictionCol="cluster")
     fits = [k_means.setSeed(seed).fit(points) for seed in range(starts)]
-    return min(fits, key=lambda fit: fit.summary.trainingCost).transform(points).drop("features")
+    best = min(fits, key=lambda fit: fit.summary.trainingCost)
+    if best.summary.numIter >= MAX_ITERATIONS:
+        log.warning("k-means had not settled after %d iterations", MAX_ITERATIONS)
+    return best.transform(points).drop("features")
 
 
 def cluster_centres(clustered: DataFrame) -> DataFrame:
