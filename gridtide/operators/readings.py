@@ -132,18 +132,17 @@ def newest_readings(readings: DataFrame) -> DataFrame:
 def merge_readings(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The newer reading of each point, where both sides have at most one.
 
-    ``change`` says what an incoming winner did: ``inserted``, ``updated`` or, for the same value,
-    ``unchanged``. A stored row that is as new or newer stays as it is, so a replay alters nothing.
+    ``change`` compares it with the point's ``first_value``, from before any merge: ``inserted`` without one,
+    else ``updated`` or ``unchanged``. It depends on neither the order of batches nor their repeats.
     """
     both = stored.withColumn("_stored", F.lit(True)).unionByName(
         incoming.withColumn("_stored", F.lit(False)), allowMissingColumns=True
     )
-    stored_value = F.max(F.when(F.col("_stored"), F.col("value")))
-    winners = keep_last(both, POINT, [*ARRIVAL, "_stored"], stored_value=stored_value)
+    first = F.coalesce(F.max(F.when(F.col("_stored"), F.col("first_value"))), F.max("first_value"))
+    winners = keep_last(both, POINT, ARRIVAL, _first=first).withColumn("first_value", F.col("_first"))
     change = (
-        F.when(F.col("_stored"), F.col("change"))
-        .when(F.col("stored_value").isNull(), "inserted")
-        .when(F.col("stored_value") != F.col("value"), "updated")
+        F.when(F.col("first_value").isNull(), "inserted")
+        .when(F.col("first_value") != F.col("value"), "updated")
         .otherwise("unchanged")
     )
     return winners.withColumn("change", change).select(*stored.columns)

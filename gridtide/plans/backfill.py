@@ -107,7 +107,7 @@ class Backfill:
     def _stage(self, dates: Sequence[date], step: int) -> None:
         spark = self.warehouse.spark
         save = self.warehouse.save
-        with materialized(decode_responses(read_responses(spark, self.data_dir, dates))) as decoded:
+        with materialized(decode_responses(read_responses(spark, self.data_dir, dates), RATIO_FEEDS)) as decoded:
             run_together(
                 spark,
                 partial(quarantine, decoded, self.warehouse),

@@ -25,7 +25,7 @@ from gridtide.operators.responses import (
 from gridtide.operators.scoring import SCORE_COLUMNS, with_scores
 from gridtide.sources.exports import DailyCsv
 from gridtide.sources.inputs import read_responses, read_table
-from gridtide.sources.tables import StoredTable
+from gridtide.sources.tables import StoredTable, dates_of
 from gridtide.sources.warehouse import Warehouse
 from gridtide.workspace import materialized, run_together
 
@@ -42,8 +42,8 @@ class DailyLoad:
     derive: Callable[[DataFrame], DataFrame]
 
     def table(self, warehouse: Warehouse) -> StoredTable:
-        """The table, partitioned by data date."""
-        return warehouse.table(self.name, self.schema)
+        """The table, partitioned by data date and bucket of regions."""
+        return warehouse.table(self.name, self.schema, by_region=True)
 
     def csv_copy(self, warehouse: Warehouse) -> StoredTable:
         """Its CSV copy."""
@@ -59,7 +59,7 @@ class DailyLoad:
         The CSV copy of each touched date is made from the table, so a rerun brings the two into agreement.
         """
         table = self.table(warehouse)
-        dates = table.replace_groups(complete_days(decoded, self.feeds), self.rows(decoded))
+        dates = dates_of(table.replace_groups(complete_days(decoded, self.feeds), self.rows(decoded)))
         if with_csv:
             self.csv_copy(warehouse).overwrite(table.read(dates), dates)
 
@@ -88,7 +88,7 @@ def run_loads(
 
 
 def _load(load: DailyLoad, responses: DataFrame, warehouse: Warehouse, with_csv: bool = True) -> DataFrame:
-    with materialized(decode_responses(responses)) as decoded:
+    with materialized(decode_responses(responses, load.feeds)) as decoded:
         run_loads(decoded, warehouse, [load], with_csv)
     return load.table(warehouse).read()
 

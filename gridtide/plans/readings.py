@@ -21,7 +21,7 @@ from gridtide.workspace import checkpointed, run_together
 
 CURRENT_READINGS = """
     region string, time timestamp_ntz, field string, value double, reading_id bigint,
-    fetched_at timestamp_ntz, change string, date date"""
+    fetched_at timestamp_ntz, change string, first_value double, date date"""
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,11 +83,11 @@ def approx_reading_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_readings_table(warehouse: Warehouse) -> StoredTable:
     """The newest reading of each point, partitioned by the day of its time."""
-    return warehouse.table("current_readings", CURRENT_READINGS, order=readings.POINT)
+    return warehouse.table("current_readings", CURRENT_READINGS, order=readings.POINT, by_region=True)
 
 
 def upsert_readings(table: StoredTable, batch: DataFrame) -> None:
-    """Merge a batch into the table of current readings, rewriting only the days that it mentions."""
+    """Merge a batch into the table of current readings, rewriting only the partitions that it changes."""
     table.merge(with_date(readings.newest_readings(batch)), readings.merge_readings)
 
 
@@ -102,6 +102,8 @@ def readings_upsert(
     rows = spread(_readings(spark, data_dir), "region", "time")
     is_late = F.col("fetched_at") >= wall_clock(late_from)
     early = with_date(readings.newest_readings(rows.where(~is_late)))
-    table.create(early.withColumn("change", F.lit("unchanged")))
+    early = early.withColumns({"change": F.lit("unchanged"), "first_value": F.col("value")})
+    # On a rerun what is stored is merged into the early readings, so that it is judged against new ones too.
+    table.merge(early, lambda stored, first: readings.merge_readings(first, stored))
     upsert_readings(table, rows.where(is_late))
-    return table.read().drop("date")
+    return table.read().drop("first_value", "date")

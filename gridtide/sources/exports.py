@@ -32,10 +32,14 @@ def _csv_writer(rows: DataFrame) -> DataFrameWriter:
 
 @dataclass(frozen=True)
 class DailyCsv(StoredTable):
-    """One CSV folder per date. Each file has a header, is in time order and shows nulls as empty cells."""
+    """One CSV folder per date, with headers and nulls as empty cells. By name, its files are in time order."""
 
     order: Sequence[str] = ("time", "region")
 
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        order = [self.partition, *self.order]
+        return rows.select(*self.columns).repartitionByRange(*order).sortWithinPartitions(*order)
+
     def _reader(self) -> DataFrameReader:
         return _csv_reader(self.spark)
 

@@ -5,11 +5,12 @@ goes through Spark's own append and overwrite modes. A table takes one writer at
 """
 
 import secrets
+import threading
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,12 +21,19 @@ from gridtide.workspace import materialized
 # Partition values are collected, so their number is checked. This is over 270 years of dates.
 MAX_PARTITIONS = 100_000
 
+REGION_BUCKETS = "spark.gridtide.regionBuckets"
+# Without that setting a new table gets a bucket for every so many cores, up to a limit.
+_CORES_PER_BUCKET, _MOST_BUCKETS = 8, 64
+_LAYOUT_LOCK = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StoredTable:
     """A table at ``path``, partitioned by a date or integer column, its files sorted by ``order``.
 
-    Partitions are named by their value as text, such as ``2025-04-09``.
+    Partitions are named by their value as text, such as ``2025-04-09``. With ``by_region`` each is cut into
+    buckets of regions, named like ``2025-04-09/bucket=3``, so that changing one region rewrites only those
+    that share its bucket. The name of a date then stands for all its buckets.
     """
 
     spark: SparkSession
@@ -33,38 +41,73 @@ class StoredTable:
     schema: str
     order: Sequence[str] = ("region", "time")
     partition: str = "date"
+    by_region: bool = False
+
+    @cached_property
+    def columns(self) -> list[str]:
+        """The names in the schema."""
+        return StructType.fromDDL(self.schema).fieldNames()
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The stored rows, of all partitions or of the given ones. A table not yet written is empty."""
         folders = [self._folder(name) for name in self.stored_partitions(partitions)]
         if not folders:
             return self._no_rows()
-        return self._reader().load(folders, schema=self.schema, basePath=self.path).select(*self._columns)
+        return self._reader().load(folders, schema=self.schema, basePath=self.path).select(*self.columns)
 
     def stored_partitions(self, among: Collection[str] | None = None) -> list[str]:
         """The partitions that have a folder."""
         prefix = f"{self.partition}="
         folders = [name for name in files.list_names(self.spark, self.path) if name.startswith(prefix)]
         names = {name.removeprefix(prefix) for name in folders}
-        return sorted(names if among is None else names.intersection(among))
+        if among is None:
+            return sorted(names)
+        for outer in names & {name.partition("/")[0] for name in among if "/" in name}:
+            names.update(f"{outer}/{inner}" for inner in files.list_names(self.spark, self._folder(outer)))
+        return sorted(names.intersection(among))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` belong to."""
-        values = rows.select(self.partition).distinct().select(F.col(self.partition).cast("string"))
-        names = [name for (name,) in values.take(MAX_PARTITIONS + 1)]
-        if len(names) > MAX_PARTITIONS:
+        most = MAX_PARTITIONS * (self.n_buckets if self.by_region else 1)
+        values = self._placed(rows).select(*self._levels).distinct()
+        names = [name for (name,) in values.select(self._name()).take(most + 1)]
+        if len(names) > most:
             raise ValueError(f"the rows span more than {MAX_PARTITIONS} values of {self.partition}")
         return names
 
+    @cached_property
+    def n_buckets(self) -> int:
+        """The number of region buckets, which the tables of one folder share so that their partitions match.
+
+        It is settled by ``spark.gridtide.regionBuckets`` when the first of them is used, and noted beside them.
+        """
+        note = f"{self.path.rpartition('/')[0]}/_layout.json"
+        with _LAYOUT_LOCK:
+            layout = files.read_note(self.spark, note)
+            if layout is None:
+                if self.stored_partitions():
+                    raise ValueError(f"{note} is missing, so {self.path} can only be read")
+                by_cores = min(max(self.spark.sparkContext.defaultParallelism // _CORES_PER_BUCKET, 1), _MOST_BUCKETS)
+                layout = {"buckets": int(self.spark.conf.get(REGION_BUCKETS, str(by_cores)))}
+                files.write_note(self.spark, note, layout)
+        return layout["buckets"]
+
+    def with_bucket(self, rows: DataFrame) -> DataFrame:
+        """Add the ``bucket`` of each row's region."""
+        return rows.withColumn("bucket", F.pmod(F.xxhash64("region"), F.lit(self.n_buckets)).cast("int"))
+
     def rebuild(self, rows: DataFrame) -> None:
         """Write the whole table anew. For derived tables, which a rerun can always make again."""
         self._writer(self._clustered(rows)).save(self.path, mode="overwrite", partitionOverwriteMode="static")
 
-    def create(self, rows: DataFrame) -> None:
-        """Start the table with ``rows``, unless an earlier run has finished doing so."""
-        if not files.read_note(self.spark, f"{self.path}/_created"):
-            self.rebuild(rows)
-            files.write_note(self.spark, f"{self.path}/_created", {"complete": True})
+    def create(self, rows: DataFrame) -> bool:
+        """Start the table with ``rows``, unless an earlier run has finished doing so. Says whether it did."""
+        if files.read_note(self.spark, f"{self.path}/_created"):
+            self.finish_stopped_updates()
+            return False
+        self.rebuild(rows)
+        files.write_note(self.spark, f"{self.path}/_created", {"complete": True})
+        return True
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``, creating the table if needed."""
@@ -75,8 +118,8 @@ class StoredTable:
 
         A file appears whole or not at all, so a stop cannot leave half a group behind.
         """
-        ranges = rows.select(*self._columns).repartitionByRange(self.partition, *keys)
-        self._append(ranges.sortWithinPartitions(self.partition, *self.order), maxRecordsPerFile=0)
+        ranges = self._placed(rows.select(*self.columns)).repartitionByRange(*self._levels, *keys)
+        self._append(ranges.sortWithinPartitions(*self._levels, *self.order), maxRecordsPerFile=0)
 
     def append_absent(self, rows: DataFrame, key: str, source: Sequence[str]) -> None:
         """Add the rows whose ``key`` is not stored yet. ``rows`` has one row per key.
@@ -108,25 +151,28 @@ class StoredTable:
             self._overwrite_with_nothing(self._folder(name))
 
     def update(self, partitions: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the rows of ``partitions`` with ``change`` applied to them.
+        """Apply ``change`` to the rows of ``partitions``. Those that it leaves the same keep their files.
 
         Spark commits an overwrite one partition at a time, and a stop in the middle could lose stored
         rows that no rerun can compute again. The result is therefore staged first, and the next writer
         finishes an update that was staged but not applied.
         """
-        self._finish_stopped_updates()
-        rows = change(self.read(partitions))
+        self.finish_stopped_updates()
+        stored = self.read(partitions)
+        rows = change(stored)
         if not self.stored_partitions(partitions):
             self.overwrite(rows, partitions)
             return
         with files.working_folder(self.spark, f"{self.path}/_staged") as stage:
-            rows.select(*self._columns).write.parquet(f"{stage}/rows")
-            files.write_note(self.spark, f"{stage}/ready", {"partitions": list(partitions)})
-            self._apply(stage, partitions)
+            rows.select(*self.columns).write.parquet(f"{stage}/rows")
+            changed = self._differing(stored, self._staged(stage))
+            if changed:
+                files.write_note(self.spark, f"{stage}/ready", {"partitions": changed})
+                self._apply(stage, changed)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> list[str]:
         """Update the partitions of ``rows`` to ``combine(stored, rows)``, and return their names."""
-        self._finish_stopped_updates()
+        self.finish_stopped_updates()
         if not self.stored_partitions():
             self.overwrite(combine(self._no_rows(), rows))
             return self.stored_partitions()
@@ -143,36 +189,52 @@ class StoredTable:
 
         def swap(stored: DataFrame, replaced: DataFrame) -> DataFrame:
             kept = stored.join(replaced, replaced.columns, "left_anti")
-            return kept.unionByName(rows.select(*self._columns))
+            return kept.unionByName(rows.select(*self.columns))
 
         return self.merge(groups, swap)
 
+    def finish_stopped_updates(self) -> None:
+        """Apply what a stopped :meth:`update` had staged. Call this before reading what is to be written back."""
+        for name in files.list_names(self.spark, f"{self.path}/_staged"):
+            stage = f"{self.path}/_staged/{name}"
+            ready = files.read_note(self.spark, f"{stage}/ready")
+            if ready:
+                self._apply(stage, ready["partitions"])
+
     def _append(self, rows: DataFrame, **options) -> None:
-        self._finish_stopped_updates()
-        # Hadoop commits every finished task of an attempt, and all jobs are attempt 0 by default. Under
-        # that number, this job would also publish the files that a killed one left behind.
-        writer = self._writer(rows).option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-        writer.save(self.path, mode="append", **options)
+        self.finish_stopped_updates()
+        append_files(self._writer(rows).options(**options), self.path)
 
     def _overwrite_with_nothing(self, folder: str) -> None:
         has_rows = any(not name.startswith(("_", ".")) for name in files.list_names(self.spark, folder))
         if has_rows:
-            self._writer(self._no_rows()).save(folder, mode="overwrite", partitionOverwriteMode="static")
+            self._writer(self._placed(self._no_rows())).save(folder, mode="overwrite", partitionOverwriteMode="static")
 
-    def _finish_stopped_updates(self) -> None:
-        for name in files.list_names(self.spark, f"{self.path}/_staged"):
-            stage = f"{self.path}/_staged/{name}"
-            ready = files.read_note(self.spark, f"{stage}/ready")
-            if ready:
-                self._apply(stage, ready["partitions"])
+    def _differing(self, old: DataFrame, new: DataFrame) -> list[str]:
+        """The partitions in which the sums of the hashes of two sets of rows differ. No row is shuffled."""
+        # Spark's hash passes over nulls, so their places are spelt out.
+        cells = [F.col(name).cast("string") if "<" in kind else F.col(name) for name, kind in old.dtypes]
+        mark = F.xxhash64(*cells, *map(F.isnull, old.columns)).cast("decimal(20, 0)")
+        both = self._placed(new.withColumn("_mark", mark).unionByName(old.withColumn("_mark", -mark)))
+        sums = both.groupBy(*self._levels).agg(F.sum("_mark").alias("_mark"))
+        return [name for (name,) in sums.where("_mark <> 0").select(self._name()).collect()]
+
+    def _staged(self, stage: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{stage}/rows")
 
     def _apply(self, stage: str, partitions: Collection[str]) -> None:
-        self.overwrite(self.spark.read.schema(self.schema).parquet(f"{stage}/rows"), partitions)
+        self.overwrite(self._placed(self._staged(stage)).where(self._name().isin(list(partitions))), partitions)
         files.write_note(self.spark, f"{stage}/ready", {})
 
     @cached_property
-    def _columns(self) -> list[str]:
-        return StructType.fromDDL(self.schema).fieldNames()
+    def _levels(self) -> list[str]:
+        return [self.partition, "bucket"] if self.by_region and self.n_buckets > 1 else [self.partition]
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return self.with_bucket(rows) if len(self._levels) > 1 else rows
+
+    def _name(self) -> Column:
+        return F.concat_ws("/bucket=", *(F.col(level).cast("string") for level in self._levels))
 
     def _folder(self, name: str) -> str:
         return f"{self.path}/{self.partition}={name}"
@@ -183,11 +245,23 @@ class StoredTable:
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gives a small partition one file, and splits a large one among many tasks."""
-        balanced = rows.select(*self._columns).hint("rebalance", self.partition)
-        return balanced.sortWithinPartitions(self.partition, *self.order)
+        balanced = self._placed(rows.select(*self.columns)).hint("rebalance", *self._levels)
+        return balanced.sortWithinPartitions(*self._levels, *self.order)
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("parquet")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format("parquet").partitionBy(self.partition)
+        return rows.write.format("parquet").partitionBy(*self._levels)
+
+
+def append_files(writer: DataFrameWriter, path: str) -> None:
+    """Add to a folder the files of this write and no others."""
+    # Hadoop commits every finished task of an attempt, and all jobs are attempt 0 by default. Under
+    # that number, this job would also publish the files that a killed one left behind.
+    writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31)).save(path, mode="append")
+
+
+def dates_of(partitions: Collection[str]) -> list[str]:
+    """The whole dates to which some partitions belong."""
+    return sorted({name.partition("/")[0] for name in partitions})

@@ -7,7 +7,7 @@ from gridtide.operators import gauges
 from gridtide.operators.cleaning import REGION, REGION_DAY, coerce_numeric, union_batches
 from gridtide.operators.extremes import frontier, score_points
 from gridtide.sources.warehouse import Warehouse
-from gridtide.streaming.job import StreamJob, not_yet_counted, region_bucket
+from gridtide.streaming.job import StreamJob, not_yet_counted
 
 FRONTIER = "region string, base double, co2 double, bucket int"
 GAUGE_COLUMNS = (
@@ -42,10 +42,10 @@ class GaugeStream(StreamJob):
         self.table = warehouse.table(self.name, GAUGES, order=REGION, partition="bucket")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        points = score_points(coerce_numeric(batch))
+        points, bucketed = score_points(coerce_numeric(batch)), self.table.with_bucket
         self.frontiers.merge(
-            _bucketed(frontier(points, REGION_DAY)),
-            lambda stored, daily: _bucketed(frontier(union_batches(stored, daily), REGION)),
+            bucketed(frontier(points, REGION_DAY)),
+            lambda stored, daily: bucketed(frontier(union_batches(stored, daily), REGION)),
         )
 
         def combine(stored: DataFrame, summaries: DataFrame) -> DataFrame:
@@ -53,18 +53,14 @@ class GaugeStream(StreamJob):
             merged = gauges.merge_summaries(both, REGION, F.max("batch_id").alias("batch_id"))
             # A row can change a region's gauge without adding a point to its frontier.
             frontiers = self.frontiers.read(self.table.partitions_of(summaries))
-            return _bucketed(gauges.current_gauges(merged, frontiers))
+            return bucketed(gauges.current_gauges(merged, frontiers))
 
-        self.table.merge(_bucketed(gauges.summarise_points(points, REGION)), combine)
+        self.table.merge(bucketed(gauges.summarise_points(points, REGION)), combine)
 
     def result(self) -> DataFrame:
         return self.table.read().select(*GAUGE_COLUMNS)
 
 
-def _bucketed(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("bucket", region_bucket())
-
-
 def stream_gauge_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay the emissions history as a stream, keeping each region's score scale and gauge up to date."""
     return GaugeStream(Warehouse.at(spark, output_dir)).replay(data_dir)

@@ -7,15 +7,20 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridtide.functions.times import slot_number
+from gridtide.functions.times import wall_clock
+from gridtide.operators.distribution import join_summary
 from gridtide.sources import files
 from gridtide.sources.inputs import BATCH_BYTES, read_table, spread, stream_table, table_path
 from gridtide.sources.warehouse import Warehouse
+from gridtide.workspace import checkpointed
 
-# Tables with a row per region have no date, and are partitioned by a hash of the region instead.
-REGION_BUCKETS = 16
-
-_ARRIVED_AT = {"feed_responses": "fetched_at", "feed_readings": "fetched_at", "emissions_history": "loaded_at"}
+# When a row of each table arrived, and its id.
+_ARRIVAL = {
+    "feed_responses": ("fetched_at", "response_id"),
+    "feed_readings": ("fetched_at", "reading_id"),
+    "emissions_history": ("loaded_at", "row_id"),
+}
+_SAMPLE_ROWS = 300
 
 
 class StreamJob(ABC):
@@ -46,34 +51,41 @@ class StreamJob(ABC):
         writer.start(checkpointLocation=self.warehouse.path(f"progress/{self.name}")).awaitTermination()
 
     def replay(self, data_dir: str, deliveries: int = 3) -> DataFrame:
-        """Feed a whole table to the job in order of arrival, as several deliveries with a run after each."""
+        """Feed a table to the job in order of arrival, as several deliveries with a run after each.
+
+        A rerun finishes what was under way, and then delivers the rows whose ids it has not delivered yet.
+        """
         spark = self.warehouse.spark
         folder = self.warehouse.path(f"replay/{self.name}")
-        waiting = f"{folder}/waiting"
-        inbox = table_path(folder, self.source)
-        if not files.is_folder(spark, inbox):
-            rows = read_table(spark, data_dir, self.source)
-            arrived_at = _ARRIVED_AT[self.source]
-            numbered = spread(rows, arrived_at).withColumn("delivery", _share_of_span(rows, arrived_at, deliveries))
-            numbered.write.parquet(waiting, mode="overwrite", partitionBy="delivery")
-        else:
-            self.run(folder)
-        for name in files.list_names(spark, waiting):
-            if name.startswith("delivery="):
-                files.move(spark, f"{waiting}/{name}", f"{inbox}/{name}")
-                self.run(folder)
-        return self.result()
+        waiting, inbox = f"{folder}/waiting", table_path(folder, self.source)
+        arrived_at, identifier = _ARRIVAL[self.source]
 
+        def deliver() -> None:
+            for name in files.list_names(spark, waiting):
+                if name.startswith("delivery="):
+                    files.move(spark, f"{waiting}/{name}", f"{inbox}/delivery={len(files.list_names(spark, inbox))}")
+                    self.run(folder)
 
-def _share_of_span(rows: DataFrame, time: str, shares: int) -> Column:
-    """Which of ``shares`` equal stretches of the rows' whole span holds a row's ``time``, from 0."""
-    first, last = rows.agg(slot_number(F.min(time), 1), slot_number(F.max(time), 1)).first()
-    return F.width_bucket(slot_number(F.col(time), 1), F.lit(first or 0), F.lit((last or 0) + 1), shares) - 1
+        rows = read_table(spark, data_dir, self.source)
+        if files.list_names(spark, inbox):
+            self.run(folder)
+            deliver()
+            unseen = rows.select(identifier).subtract(read_table(spark, folder, self.source).select(identifier))
+            rows = checkpointed(join_summary(rows, unseen, [identifier], "left_semi", salt=None))
+        delivery = _share_of_rows(rows, arrived_at, identifier, deliveries)
+        numbered = spread(rows, arrived_at).withColumn("delivery", delivery)
+        numbered.write.option("partitionOverwriteMode", "static").parquet(waiting, "overwrite", "delivery")
+        deliver()
+        return self.result()
 
 
-def region_bucket() -> Column:
-    """The partition of a region's row in a table without dates."""
-    return F.pmod(F.hash("region"), F.lit(REGION_BUCKETS))
+def _share_of_rows(rows: DataFrame, time: str, identifier: str, shares: int) -> Column:
+    """Which of about ``shares`` even parts, by ``time`` and then id, holds a row. A sample sets their limits."""
+    sample = sorted(rows.select(time, identifier).orderBy(F.xxhash64(identifier)).take(_SAMPLE_ROWS))
+    limits = [sample[len(sample) * share // shares] for share in range(1, shares) if sample]
+    arrival = F.struct(time, identifier)
+    passed = [arrival >= F.struct(wall_clock(moment), F.lit(number).cast("long")) for moment, number in limits]
+    return sum((each.cast("int") for each in passed), F.lit(0))
 
 
 def not_yet_counted(totals: DataFrame, stored: DataFrame, keys: Sequence[str], batch_id: int) -> DataFrame:

@@ -17,7 +17,7 @@ from gridtide.operators.readings import ARRIVAL
 from gridtide.schemas import INPUT_TABLES
 from gridtide.sources.inputs import spread
 from gridtide.sources.warehouse import Warehouse
-from gridtide.streaming.job import StreamJob, region_bucket
+from gridtide.streaming.job import StreamJob
 from gridtide.workspace import run_together
 
 LATE_AFTER = timedelta(hours=48)
@@ -109,7 +109,7 @@ class HourlyStream(StreamJob):
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self.table = warehouse.table(self.name, POWER_VALUES)
+        self.table = warehouse.table(self.name, POWER_VALUES, by_region=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         by_hour = _power_sources(batch).withColumn("time", floor_time(F.col("time"), HOUR))
@@ -122,7 +122,7 @@ class HourlyStream(StreamJob):
 class AlertStream(StreamJob):
     """Keeps a table of the times at high carbon risk, by the newest reading of each metric.
 
-    The alerts of every touched day are derived anew, so one that a correction disproves is withdrawn.
+    The alerts of every touched partition are derived anew, so one that a correction disproves is withdrawn.
     """
 
     name = "carbon_risk_alerts"
@@ -130,18 +130,18 @@ class AlertStream(StreamJob):
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self.values = warehouse.table("current_power", POWER_VALUES)
-        self.alerts = warehouse.table(self.name, ALERTS)
+        self.values = warehouse.table("current_power", POWER_VALUES, by_region=True)
+        self.alerts = warehouse.table(self.name, ALERTS, by_region=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        dates = self.values.merge(_newest_values(_power_sources(batch)), _newest_values)
+        touched = self.values.merge(_newest_values(_power_sources(batch)), _newest_values)
         status = measures.sustainability_status(F.col("renewable_ratio"), F.col("interconnection"))
         details = {
             "import_dependency": measures.import_dependency(),
             "known_at": F.greatest(*(F.col(source)["fetched_at"] for source in _SOURCES.values())),
         }
-        at_risk = self.values.read(dates).where(status == measures.HIGH_CARBON_RISK)
-        self.alerts.overwrite(at_risk.withColumns(details), dates)
+        at_risk = self.values.read(touched).where(status == measures.HIGH_CARBON_RISK)
+        self.alerts.overwrite(at_risk.withColumns(details), touched)
 
     def result(self) -> DataFrame:
         return self.alerts.read().drop("date")
@@ -165,7 +165,7 @@ class BoardStream(StreamJob):
 
         usable = batch.where(is_usable()).select("region", "field", "value", *_RECENCY)
         newest = keep_last(usable, ["region", "field"], _RECENCY)
-        self.table.merge(newest.withColumn("bucket", region_bucket()), combine)
+        self.table.merge(self.table.with_bucket(newest), combine)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("reading_id", "bucket")

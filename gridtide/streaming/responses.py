@@ -39,8 +39,8 @@ READINESS = f"""
 class _LoadStream(StreamJob):
     """Keeps a daily load's table and CSV copy equal to a batch load of all responses seen.
 
-    Usable responses are kept in decoded form, so a late feed or a correction is put together with the
-    other feeds of its day without parsing them again.
+    The newest usable response to each request is kept in decoded form, so a late feed or a correction is
+    put together with the other feeds of its day without parsing them again.
     """
 
     source = "feed_responses"
@@ -48,18 +48,25 @@ class _LoadStream(StreamJob):
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self.accepted = warehouse.table(f"{self.name}_responses", ACCEPTED_RESPONSES, order=("region", "feed"))
+        name = f"{self.name}_responses"
+        self.accepted = warehouse.table(name, ACCEPTED_RESPONSES, order=("region", "feed"), by_region=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with materialized(decode_responses(spread(batch, "response_id"))) as decoded:
-            usable = decoded.where(is_ok() & F.col("feed").isin(*self.load.feeds))
-            stored = self.accepted.read(self.accepted.partitions_of(usable))
-            earlier = join_summary(stored, available_dates(usable), REGION_DAY, "left_semi", salt="response_id")
+        self.accepted.finish_stopped_updates()
+        with materialized(decode_responses(spread(batch, "response_id"), self.load.feeds)) as decoded:
+            usable = decoded.where(is_ok() & F.col("feed").isin(*self.load.feeds)).select(*self.accepted.columns)
+            reject = partial(quarantine, decoded, self.warehouse)
+            run_together(self.warehouse.spark, reject, partial(self._load, usable))
+
+    def _load(self, usable: DataFrame) -> None:
+        days = available_dates(usable)
+        stored = self.accepted.read(self.accepted.partitions_of(days))
+        earlier = join_summary(stored, days, REGION_DAY, "left_semi", salt=None)
+        with materialized(keep_last(union_batches(earlier, usable), REQUEST, ARRIVAL)) as current:
             run_together(
                 self.warehouse.spark,
-                partial(quarantine, decoded, self.warehouse),
-                partial(self.accepted.append, keep_last(usable, REQUEST, ARRIVAL)),
-                partial(self.load.store, union_batches(earlier, usable), self.warehouse),
+                partial(self.accepted.replace_groups, days, current),
+                partial(self.load.store, current, self.warehouse),
             )
 
     def result(self) -> DataFrame:
@@ -88,7 +95,7 @@ class ReadinessStream(StreamJob):
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self.table = warehouse.table(self.name, READINESS, order=("region",))
+        self.table = warehouse.table(self.name, READINESS, order=("region",), by_region=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         def combine(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
