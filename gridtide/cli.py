@@ -7,6 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridtide.clock import TIME_ZONE, grid_time
 from gridtide.feeds import STANDARD_CATALOG
 from gridtide.operators.calendar import days_before, rows_per_day
 from gridtide.operators.requests import requests_to_repeat
@@ -103,14 +104,15 @@ def _parser() -> argparse.ArgumentParser:
     shared = {
         "--input": {"required": True, "help": "folder of the input tables"},
         "--output": {"required": True, "help": "folder of the tables that jobs write"},
-        "--run-date": {"type": date.fromisoformat, "default": date.today(), "help": "default: today"},
+        "--run-date": {"type": date.fromisoformat, "help": "default: today, in the time zone"},
     }
 
     def command(action: Callable, *flags: str) -> argparse.ArgumentParser:
         sub = commands.add_parser(action.__name__.lstrip("_"), help=action.__doc__, description=action.__doc__)
-        sub.set_defaults(action=action)
+        sub.set_defaults(action=action, run_date=None)
         for flag in flags:
             sub.add_argument(flag, **shared[flag])
+        sub.add_argument("--time-zone", metavar="ZONE", help="zone of the grid's clocks; default: this machine's")
         sub.add_argument("--save", metavar="FOLDER", help="write the whole result to this new folder")
         sub.add_argument("--format", choices=["parquet", "json"], default="parquet", help="format for --save")
         sub.add_argument("--rows", type=_positive, default=50, help="rows to print without --save")
@@ -154,7 +156,9 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, and print or save its result."""
     options = _parser().parse_args(arguments)
-    result = options.action(get_session(), options)
+    spark = get_session({TIME_ZONE: options.time_zone} if options.time_zone else None)
+    options.run_date = options.run_date or grid_time(spark).date()
+    result = options.action(spark, options)
     if options.save:
         result.write.save(options.save, options.format)
     else:

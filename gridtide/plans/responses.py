@@ -13,8 +13,10 @@ from gridtide.operators.requests import REQUEST
 from gridtide.operators.responses import decode_responses, explode_records, judge_responses
 from gridtide.plans.backfill import BACKFILL_DAYS
 from gridtide.plans.loads import quarantine
-from gridtide.sources.inputs import read_catalog, read_responses, read_table, spread
-from gridtide.sources.service import FeedService, SavedService, land, plan_requests
+from gridtide.schemas import INPUT_TABLES
+from gridtide.sources.inputs import read_catalog, read_responses, read_table, spread, table_path
+from gridtide.sources.service import FeedService, HttpService, SavedService, land, plan_requests
+from gridtide.sources.tables import StoredTable
 from gridtide.sources.warehouse import Warehouse
 from gridtide.workspace import checkpointed
 
@@ -22,6 +24,9 @@ DECODED_READINGS = """
     response_id bigint, seq bigint, region string, date date, feed string, time timestamp_ntz,
     field string, metric string, value double"""
 
+# No such host can exist.
+_OFFLINE_URL = "https://feeds.invalid/chart"
+
 
 def response_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Judge every landed response, quarantine the unusable ones, and mark those that a load would use."""
@@ -88,3 +93,27 @@ def saved_feed_landing(
     service = SavedService(spark, warehouse.path("saved_responses"))
     service.save(spread(read_table(spark, data_dir, "feed_responses"), *REQUEST))
     return fetch_backfill(spark, data_dir, service, warehouse.root, run_date)
+
+
+def live_feed_fetch(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: date = defaults.RUN_DATE,
+    url: str | None = None,
+) -> DataFrame:
+    """Fetch a whole backfill over HTTP into a copy of the responses, and count those of each request afterwards.
+
+    Without ``url`` this is a rehearsal, in which each address is answered by the newest response to it.
+    """
+    responses = read_table(spark, data_dir, "feed_responses")
+    landing_dir = Warehouse.at(spark, output_dir).path("landing")
+    copy = table_path(landing_dir, "feed_responses")
+    StoredTable(spark, copy, INPUT_TABLES["feed_responses"], order=("region", "feed")).rebuild(responses)
+
+    service = HttpService(url or _OFFLINE_URL)
+    if not url:
+        service = service.offline(spread(responses, *REQUEST), read_catalog(spark, data_dir))
+    receipts = fetch_backfill(spark, data_dir, service, landing_dir, run_date)
+    counts = read_table(spark, landing_dir, "feed_responses").groupBy(*REQUEST).agg(F.count("*").alias("n_responses"))
+    return receipts.join(counts, list(REQUEST))

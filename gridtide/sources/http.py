@@ -3,8 +3,12 @@
 import sys
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from email.message import Message
 from http.client import HTTPException
+from io import BytesIO
+from itertools import repeat
 from urllib.error import HTTPError, URLError
+from urllib.response import addinfourl
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -33,15 +37,30 @@ def get(url: str, opener: Callable, timeout: float) -> dict:
         return {"error": f"connection: {cause}"}
 
 
+def playing(recording: dict | None) -> Callable:
+    """An opener that gives a recorded ``status`` and ``body``, or without them times out at once."""
+
+    def open_recorded(url: str, timeout: float) -> addinfourl:
+        if recording is None:
+            raise TimeoutError
+        body = BytesIO((recording["body"] or "").encode("utf-8-sig"))
+        return addinfourl(body, Message(), url, recording["status"])
+
+    return open_recorded
+
+
 def get_all(
     batches: Iterator[pa.RecordBatch], opener: Callable, timeout: float, threads: int
 ) -> Iterator[pa.RecordBatch]:
-    """Put ``status``, ``body`` and ``error`` in place of each row's ``url``."""
+    """Put ``status``, ``body`` and ``error`` in place of each row's ``url``, and its ``recording`` if any."""
     with ThreadPoolExecutor(threads) as pool:
         for batch in batches:
             for start in range(0, batch.num_rows, _ANSWERS_PER_LOT):
                 lot = batch.slice(start, _ANSWERS_PER_LOT)
-                answers = list(pool.map(lambda url: get(url, opener, timeout), lot["url"].to_pylist()))
+                openers = repeat(opener)
+                if "recording" in lot.column_names:
+                    openers, lot = map(playing, lot["recording"].to_pylist()), lot.drop_columns("recording")
+                answers = list(pool.map(get, lot["url"].to_pylist(), openers, repeat(timeout)))
                 for field in _ANSWER:
                     values = [answer.get(field.name) for answer in answers]
                     lot = lot.append_column(field, pa.array(values, field.type))

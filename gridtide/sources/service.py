@@ -1,16 +1,17 @@
 """Fetching feeds: a table of requests goes in, and a table of responses comes out."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from datetime import UTC, date, datetime
+from dataclasses import dataclass, replace
+from datetime import date, datetime
 from functools import partial
-from typing import Protocol
+from typing import Protocol, Self
 from urllib.parse import urlsplit
 from urllib.request import urlopen
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridtide.clock import grid_time
 from gridtide.feeds import STANDARD_CATALOG, Feed
 from gridtide.functions.times import wall_clock
 from gridtide.operators.calendar import date_spine
@@ -18,9 +19,10 @@ from gridtide.operators.ordering import keep_last
 from gridtide.operators.requests import REQUEST, with_feeds
 from gridtide.operators.responses import ARRIVAL
 from gridtide.schemas import INPUT_TABLES
+from gridtide.sources import files
 from gridtide.sources.http import get_all
-from gridtide.sources.inputs import table_path
-from gridtide.sources.tables import StoredTable
+from gridtide.sources.inputs import read_table, table_path
+from gridtide.sources.tables import StoredTable, append_files
 from gridtide.workspace import checkpointed
 
 TIMEOUT_SECONDS = 10
@@ -52,6 +54,7 @@ class HttpService:
     tasks: int | None = None
     threads: int = 4
     opener: Callable = urlopen
+    recordings: DataFrame | None = None
 
     def __post_init__(self) -> None:
         if urlsplit(self.url).scheme not in ("http", "https"):
@@ -60,9 +63,18 @@ class HttpService:
     def fetch(self, requests: DataFrame) -> DataFrame:
         """Send the requests from the executors, by default from one task per core."""
         tasks = self.tasks or requests.sparkSession.sparkContext.defaultParallelism
-        addressed = requests.repartition(tasks, *REQUEST).select(*REQUEST, self._address().alias("url"))
+        addressed = requests.select(*REQUEST, self._address().alias("url"))
+        if self.recordings is not None:
+            addressed = addressed.join(self.recordings, "url", "left")
         send = partial(get_all, opener=self.opener, timeout=self.timeout, threads=self.threads)
-        return addressed.mapInArrow(send, _ANSWERS)
+        return addressed.repartition(tasks, *REQUEST).mapInArrow(send, _ANSWERS)
+
+    def offline(self, responses: DataFrame, catalog: Sequence[Feed]) -> Self:
+        """This service without a network: an address gets the newest of ``responses`` to it, or times out."""
+        newest = keep_last(responses, REQUEST, ARRIVAL).withColumnRenamed("feed", "answered")
+        addressed = with_feeds(newest.where(F.col("status").isNotNull()), catalog).where("feed = answered")
+        recording = F.struct("status", "body").alias("recording")
+        return replace(self, recordings=addressed.select(self._address().alias("url"), recording))
 
     def _address(self) -> Column:
         # The query parameters that the service expects.
@@ -105,14 +117,33 @@ def land(requests: DataFrame, service: FeedService, data_dir: str, now: datetime
     """Fetch ``requests`` and append the answers to the ``feed_responses`` table in ``data_dir``.
 
     Returns this call's responses as stored, so using them fetches nothing again. ``now`` becomes their
-    ``fetched_at`` and defaults to the present in UTC. An id is a hash of the request and that time, so a
-    task that is retried gives the same ids.
+    ``fetched_at``, on the clock of :func:`gridtide.clock.grid_time`. An id is a hash of the request and that
+    time, so a task that is retried gives the same ids.
+
+    The answers are stored as the table is laid out, flat or by date. If it is a single file or is laid out in
+    any other way, appending would hide earlier responses, and nothing is fetched.
     """
-    fetched_at = wall_clock(now or datetime.now(UTC).replace(tzinfo=None))
+    spark = requests.sparkSession
     path = table_path(data_dir, "feed_responses")
-    schema = INPUT_TABLES["feed_responses"]
-    table = StoredTable(requests.sparkSession, path, schema, order=("region", "feed"))
+    is_flat = _is_flat(spark, path)
+    table = StoredTable(spark, path, INPUT_TABLES["feed_responses"], order=("region", "feed"))
+    fetched_at = wall_clock(grid_time(spark, now))
     stamps = {"fetched_at": fetched_at, "response_id": F.xxhash64(*REQUEST, fetched_at)}
     requests = checkpointed(requests)
-    table.append(service.fetch(requests).withColumns(stamps))
-    return table.read(table.partitions_of(requests)).where(F.col("fetched_at") == fetched_at)
+    answers = service.fetch(requests).withColumns(stamps)
+    if is_flat:
+        append_files(answers.select(*table.columns).write.format("parquet"), path)
+        stored = read_table(spark, data_dir, "feed_responses")
+    else:
+        table.append(answers)
+        stored = table.read(table.partitions_of(requests))
+    return stored.where((F.col("fetched_at") == fetched_at) & (F.col("response_id") == stamps["response_id"]))
+
+
+def _is_flat(spark: SparkSession, path: str) -> bool:
+    """Whether a table is a plain folder of files. If not it is by date or still empty, or else this raises."""
+    names = [name for name in files.list_names(spark, path) if not name.startswith(("_", "."))]
+    others = [name for name in names if not name.startswith("date=")]
+    if files.is_file(spark, path) or (others and any("=" in name for name in names)):
+        raise ValueError(f"{path} has to be a folder, of Parquet files or of date= partitions, to take responses")
+    return bool(others)
