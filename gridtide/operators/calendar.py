@@ -31,8 +31,13 @@ def filter_day(rows: DataFrame, day: str | None) -> DataFrame:
     return rows.where((F.col("time") >= midnight) & (F.col("time") < next_midnight))
 
 
-def with_labelled_date(rows: DataFrame) -> DataFrame:
-    """Add ``date`` from ``day_label``, which does not sort by calendar. Other labels are ignored."""
+def with_labelled_date(rows: DataFrame, labels: Sequence[Column] | None = None) -> DataFrame:
+    """Add ``date`` from ``day_label``, which does not sort by calendar. Other labels are ignored.
+
+    Choose days by their ``labels``: unlike a filter on the parsed date, that reaches the scan.
+    """
+    if labels is not None:
+        rows = rows.where(F.col("day_label").isin(*labels))
     return evaluate_once(rows, "date", parse_day_label(F.col("day_label"))).dropna(subset="date")
 
 

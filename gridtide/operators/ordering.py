@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtide.operators.cleaning import REGION
+from gridtide.operators.distribution import with_range_blocks
 
 
-def sort_by_time(rows: DataFrame, keys: Sequence[str] = REGION) -> DataFrame:
-    """Order a result by key and time. The sort is by ranges of both, so a hot key spans many tasks."""
-    return rows.orderBy(*keys, "time")
+def sort_by_time(rows: DataFrame, keys: Sequence[str] = REGION, ties: Sequence[str] = ()) -> DataFrame:
+    """Order a result by key, time and ``ties``. The sort is by ranges of all, so a hot key spans many tasks."""
+    return rows.orderBy(*keys, "time", *ties)
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
@@ -53,6 +54,15 @@ def latest_rows(rows: DataFrame, n: int, keys: Sequence[str], order: Sequence[st
     return latest.withColumn("position", F.row_number().over(per_key.orderBy(*order)))
 
 
+def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add each row's ``position`` from 1 by ``order``, within its key or without keys among all rows.
+
+    The rows are cut into as many even ranges as a shuffle has partitions, however they bunch.
+    """
+    blocked = with_range_blocks(rows.withColumn("_all", F.lit(0)), [*keys, *order])
+    return with_rank(blocked, "position", keys or ["_all"], [F.col("block")], order).drop("_all", "block")
+
+
 def with_rank(
     rows: DataFrame, name: str, keys: Sequence[str], blocks: Sequence[Column], order: Sequence[str] = ()
 ) -> DataFrame:

@@ -45,3 +45,9 @@ def daily_series(
         *(F.col("rows")[name].alias(name) for name in ("time", *series)),
         or_zero(latest).alias("latest_sustainability"),
     )
+
+
+def with_empty_series(series: DataFrame, days: DataFrame) -> DataFrame:
+    """The :func:`daily_series` of each row of ``days``. One that has none gets empty arrays and a score of 0."""
+    arrays = {name: F.coalesce(name, F.array()) for name, kind in series.dtypes if kind.startswith("array")}
+    return days.join(series, days.columns, "left").withColumns(arrays).fillna(0.0, ["latest_sustainability"])

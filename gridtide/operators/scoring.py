@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 from gridtide.functions.measures import import_pct
 from gridtide.functions.numbers import or_zero
 from gridtide.functions.scores import STANDARD_RULE, ScoreRule, co2_norm
-from gridtide.functions.times import day_of
 from gridtide.operators.calendar import filter_day
 from gridtide.operators.cleaning import REGION, with_date
 from gridtide.operators.distribution import join_summary
-from gridtide.operators.ordering import with_rank
+from gridtide.operators.ordering import sort_by_time, with_position, with_rank
 from gridtide.workspace import checkpointed
 
 SCORE_COLUMNS = ("import_pct", "co2_norm", "sustainability_raw", "sustainability")
@@ -56,7 +55,13 @@ def with_scores(
 
     To score part of a table, pass the part as ``rows`` and the table as ``history``.
     """
-    scale = score_scale(rows if history is None else history, keys, rule)
+    return scored_on(rows, score_scale(rows if history is None else history, keys, rule), keys, rule)
+
+
+def scored_on(
+    rows: DataFrame, scale: DataFrame, keys: Sequence[str] = REGION, rule: ScoreRule = STANDARD_RULE
+) -> DataFrame:
+    """As :func:`with_scores`, given the history's :func:`score_scale`."""
     parts = {
         "import_pct": import_pct(),
         "co2_norm": co2_norm(F.col("co2emission"), F.col("max_co2")),
@@ -68,13 +73,9 @@ def with_scores(
 
 
 def score_day(history: DataFrame, day: str | None, rule: ScoreRule = STANDARD_RULE) -> DataFrame:
-    """The rows of ``day``, or without one all rows, scored and numbered by ``position`` within the region."""
-    # However often one time was reloaded, a block of ids holds about a million rows at most.
-    blocks = [F.struct("time", F.shiftright("row_id", 20))]
-    if not day:
-        blocks.insert(0, day_of(F.col("time")))
-    numbered = with_rank(filter_day(history, day), "position", REGION, blocks, order=["row_id"])
-    return with_scores(numbered, history, rule=rule)
+    """The rows of ``day``, or without one all rows, scored and sorted by region and their ``position`` in it."""
+    scored = with_scores(filter_day(history, day), history, rule=rule)
+    return sort_by_time(with_position(scored, REGION, ROW_ORDER), ties=["row_id"])
 
 
 def latest_scores(scored: DataFrame, keys: Sequence[str] = REGION) -> DataFrame:

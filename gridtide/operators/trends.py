@@ -31,19 +31,9 @@ def month_calendar(trend: DataFrame, keys: Sequence[str] = REGION) -> DataFrame:
 
 
 def day_detail(hourly: DataFrame, day: Column | None = None, keys: Sequence[str] = REGION) -> DataFrame:
-    """The hours of ``day``, or else of each key's latest, with their ``position`` by time."""
+    """The whole rows of ``day``, or else of each key's latest, with their ``position`` by time."""
     position = F.row_number().over(Window.partitionBy(*keys, "date").orderBy("time"))
-    return select_day_or_latest(hourly, day, keys).select(
-        *keys,
-        "time",
-        "date",
-        position.cast("long").alias("position"),
-        "wind",
-        "solar",
-        "actual_demand",
-        "interconnection",
-        "renewable_ratio",
-    )
+    return select_day_or_latest(hourly, day, keys).withColumn("position", position.cast("long"))
 
 
 def rolling_trend(trend: DataFrame, spans: Sequence[int] = (7, 30), keys: Sequence[str] = REGION) -> DataFrame:

@@ -3,9 +3,11 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridtide import defaults
-from gridtide.operators.calendar import trailing_days, with_labelled_date
+from gridtide.functions.times import day_label
+from gridtide.operators.calendar import days_before, with_labelled_date
 from gridtide.operators.cleaning import with_date
 from gridtide.plans.backfill import BACKFILL_DAYS
 from gridtide.sources.exports import DailyCsv, read_csv_snapshot, write_csv_snapshot
@@ -25,8 +27,8 @@ def month_csv_snapshot(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = defaults.RUN_DATE
 ) -> DataFrame:
     """Export the hourly history of the 30 days before ``run_date`` as one CSV snapshot, and read it back."""
-    hours = with_labelled_date(read_table(spark, data_dir, "hourly_history")).drop("day_label")
-    month = trailing_days(hours, run_date, BACKFILL_DAYS)
+    labels = [day_label(F.lit(day)) for day in days_before(run_date, BACKFILL_DAYS)]
+    month = with_labelled_date(read_table(spark, data_dir, "hourly_history"), labels).drop("day_label")
     folder = Warehouse.at(spark, output_dir).path("month_csv")
     write_csv_snapshot(month, folder)
     return read_csv_snapshot(spark, folder, month.schema.toDDL())

@@ -35,18 +35,25 @@ def scored_day(spark: SparkSession, data_dir: str, day: str | None = defaults.DA
     )
 
 
-def dashboard_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build each region's dashboard for each day: aligned series of readings and scores, and the last score."""
-    return daily_series(scoring.with_scores(read_history(spark, data_dir)))
+def _scored(spark: SparkSession, data_dir: str, day: str | None) -> DataFrame:
+    history = read_history(spark, data_dir)
+    return scoring.with_scores(filter_day(history, day), history)
+
 
+def dashboard_series(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
+    """Build each region's dashboard for ``day`` or for each: series of readings and scores, and the last score."""
+    return daily_series(_scored(spark, data_dir, day))
 
-def score_series_json(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish one JSON document of scores per region and day, and return their elements as read back.
+
+def score_series_json(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, day: str | None = None
+) -> DataFrame:
+    """Publish a JSON document of scores per region for ``day`` or for each, and return their elements as read back.
 
     All documents are replaced each time, because a new extreme changes past scores.
     """
     folder = Warehouse.at(spark, output_dir).path("score_series")
-    documents = daily_series(scoring.with_scores(read_history(spark, data_dir)), SCORE_SERIES)
+    documents = daily_series(_scored(spark, data_dir, day), SCORE_SERIES)
     write_json_documents(documents.drop("latest_sustainability"), folder)
     elements = F.posexplode(F.arrays_zip("time", "sustainability")).alias("index", "element")
     published = read_json_documents(spark, folder, SCORE_DOCUMENT).select(*REGION_DAY, elements)
@@ -58,10 +65,12 @@ def score_series_json(spark: SparkSession, data_dir: str, output_dir: str | None
     )
 
 
-def dashboard_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the whole dashboard of each region and day as a JSON document, and read them back."""
+def dashboard_documents(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, day: str | None = None
+) -> DataFrame:
+    """Publish each region's whole dashboard for ``day``, or for each, as a JSON document, and read them back."""
     folder = Warehouse.at(spark, output_dir).path("dashboards")
-    documents = dashboard_series(spark, data_dir)
+    documents = dashboard_series(spark, data_dir, day)
     write_json_documents(documents, folder)
     return read_json_documents(spark, folder, documents.schema.toDDL())
 
@@ -73,8 +82,7 @@ def score_scales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_score(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
     """Give each region's last score, of a ``yyyy-MM-dd`` day or of all history; 0 if its rows have none."""
-    history = read_history(spark, data_dir)
-    return scoring.latest_scores(scoring.with_scores(filter_day(history, day), history))
+    return scoring.latest_scores(_scored(spark, data_dir, day))
 
 
 def daily_gauge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,18 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtide.feeds import FIELD_METRICS
-from gridtide.operators.pivots import align_feeds, pivot_mean
+from gridtide.operators.pivots import pivot_mean
 from gridtide.operators.responses import current_readings, decode_responses
 from gridtide.sources.inputs import read_responses
 
 
-def feed_table(responses: DataFrame, feed: str) -> DataFrame:
-    """The metrics of ``feed`` per region, request date and time, from each newest usable response.
+def feed_table(responses: DataFrame, *feeds: str) -> DataFrame:
+    """The metrics of ``feeds`` per region, request date and time, from each newest usable response.
 
     Repeated readings are averaged. The bodies of other feeds are not parsed.
     """
-    readings = current_readings(decode_responses(responses.where(F.col("feed") == feed)), [feed])
-    return pivot_mean(readings, field_metrics={feed: FIELD_METRICS[feed]}).drop("n_readings")
+    readings = current_readings(decode_responses(responses.where(F.col("feed").isin(*feeds))), feeds, complete=False)
+    return pivot_mean(readings, field_metrics={feed: FIELD_METRICS[feed] for feed in feeds}).drop("n_readings")
 
 
 def feed_generation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,5 +40,4 @@ def feed_co2(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def aligned_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the four feeds side by side, including the days that the loads skip for a missing feed."""
-    responses = read_responses(spark, data_dir)
-    return align_feeds([feed_table(responses, feed) for feed in FIELD_METRICS])
+    return feed_table(read_responses(spark, data_dir), *FIELD_METRICS)

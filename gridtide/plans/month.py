@@ -3,15 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridtide.feeds import POWER_METRICS
 from gridtide.functions.times import parse_day_label
 from gridtide.operators import calendar, trends
 from gridtide.sources.inputs import read_table
 
 
-def _hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return calendar.with_labelled_date(read_table(spark, data_dir, "hourly_history"))
-
-
 def _trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grouping comes first, so that each label is parsed once per day and not once per hour."""
     hourly = read_table(spark, data_dir, "hourly_history")
@@ -25,7 +22,9 @@ def month_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def month_report_day(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
     """Give the hours behind the report's charts, for a day like ``09-Apr-2025`` or each region's latest."""
-    return trends.day_detail(_hourly(spark, data_dir), parse_day_label(F.lit(day)) if day else None)
+    hourly = calendar.with_labelled_date(read_table(spark, data_dir, "hourly_history"), [F.lit(day)] if day else None)
+    hours = trends.day_detail(hourly, parse_day_label(F.lit(day)) if day else None)
+    return hours.select("region", "time", "date", "position", *POWER_METRICS, "renewable_ratio")
 
 
 def rolling_renewable_trend(spark: SparkSession, data_dir: str) -> DataFrame:

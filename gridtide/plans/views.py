@@ -1,5 +1,7 @@
 """The dashboards' data, from the tables that the loads and the backfill wrote to a warehouse."""
 
+import hashlib
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -10,10 +12,11 @@ from gridtide.operators import gauges, scoring, trends
 from gridtide.operators.calendar import filter_day
 from gridtide.operators.cleaning import REGION, REGION_DAY
 from gridtide.operators.ordering import latest_rows, sort_by_time
-from gridtide.operators.payloads import daily_series
+from gridtide.operators.payloads import SCORE_SERIES, daily_series
 from gridtide.plans.backfill import hourly_table
 from gridtide.plans.loads import EMISSIONS, RATIOS
 from gridtide.plans.series import LATEST_ROWS
+from gridtide.sources import files
 from gridtide.sources.warehouse import Warehouse
 
 
@@ -22,9 +25,29 @@ def _history(warehouse: Warehouse) -> DataFrame:
     return EMISSIONS.table(warehouse).read().withColumn("row_id", F.unix_date("date").cast("long"))
 
 
+def _kept(warehouse: Warehouse, name: str, rows: DataFrame, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """A summary of a table's ``rows``, saved under ``name`` and made again only when their files have changed."""
+    spark, note = warehouse.spark, warehouse.path(f"{name}/_source.json")
+    source = {"files": hashlib.sha256("\n".join(sorted(rows.inputFiles())).encode()).hexdigest()}
+    if files.read_note(spark, note) != source:
+        warehouse.save(name, summarise(rows))
+        files.write_note(spark, note, source)
+    return spark.read.parquet(warehouse.path(name))
+
+
+def _days_by_date(history: DataFrame) -> DataFrame:
+    """The calendar days that each request date has times of. A response may run past midnight, or be misdated."""
+    return history.select("date", day_of(F.col("time")).alias("day")).distinct()
+
+
 def _scored(warehouse: Warehouse, day: date | None) -> DataFrame:
+    """Only the first view after a load reads the whole table. Later ones open just the partitions of their day."""
     history = _history(warehouse)
-    return scoring.with_scores(filter_day(history, day and day.isoformat()), history)
+    scale = _kept(warehouse, "emissions_scales", history, scoring.score_scale)
+    if day:
+        holders = _kept(warehouse, "emissions_days", history, _days_by_date).where(F.col("day") == day)
+        history = filter_day(history.where(F.col("date").isin([row.date for row in holders.collect()])), str(day))
+    return scoring.scored_on(history, scale)
 
 
 def scores(warehouse: Warehouse, day: date | None = None) -> DataFrame:
@@ -37,6 +60,11 @@ def dashboard(warehouse: Warehouse, day: date | None = None) -> DataFrame:
     return daily_series(_scored(warehouse, day)).orderBy(*REGION_DAY)
 
 
+def score_series(warehouse: Warehouse, day: date | None = None) -> DataFrame:
+    """The series of scores alone, of ``day`` or of each day."""
+    return daily_series(_scored(warehouse, day), SCORE_SERIES).drop("latest_sustainability").orderBy(*REGION_DAY)
+
+
 def gauge(warehouse: Warehouse, day: date | None = None) -> DataFrame:
     """The gauge of ``day``, or of each day."""
     days = gauges.daily_gauges(_history(warehouse))
@@ -50,7 +78,7 @@ def month(warehouse: Warehouse, day: date | None = None) -> DataFrame:
 
 
 def hours(warehouse: Warehouse, day: date | None = None) -> DataFrame:
-    """The hours of ``day``, or of each region's last day."""
+    """The whole hourly rows of ``day``, or of each region's last day."""
     return sort_by_time(trends.day_detail(hourly_table(warehouse).read(), day and F.lit(day)))
 
 
@@ -62,4 +90,4 @@ def latest(warehouse: Warehouse, day: date | None = None) -> DataFrame:
     return sort_by_time(latest_rows(rows, LATEST_ROWS, REGION, ["time", "date"]))
 
 
-VIEWS = {view.__name__: view for view in (scores, dashboard, gauge, month, hours, latest)}
+VIEWS = {view.__name__: view for view in (scores, dashboard, score_series, gauge, month, hours, latest)}

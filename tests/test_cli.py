@@ -41,7 +41,7 @@ def run(spark, tmp_path_factory):
         (f"gauge --day {YESTERDAY}", "colour label", [("green", "100.0%")]),
         ("month", "n_rows is_missing is_selected", [(1, False, False), (0, True, False), (1, False, True)]),
         ("hours", "date renewable_ratio", [(YESTERDAY, 0.8)]),
-        (f"hours --day {EARLIER}", "date renewable_ratio", [(EARLIER, 0.3)]),
+        (f"hours --day {EARLIER}", "import_dependency sustainability_status", [(0.1, "High Carbon Risk")]),
         ("latest", "position energy_status", [(1, "High Renewable"), (2, "High Renewable")]),
     ],
     ids=["scores", "dashboard", "gauge", "month", "last hours", "chosen hours", "latest"],
