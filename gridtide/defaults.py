@@ -8,6 +8,7 @@ from datetime import date, datetime
 
 RUN_DATE = date(2025, 4, 10)
 DASHBOARD_DAY = "2025-04-03"
+PUBLISHED_DAY = "2025-04-09"
 
 # Readings fetched from this moment on are merged into a table that was built from the earlier ones.
 LATE_READINGS_FROM = datetime(2025, 4, 8)

@@ -7,14 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtide import schemas
+from gridtide.feeds import POWER_METRICS, RATIO_FEEDS, metrics_of
 from gridtide.functions import measures
 from gridtide.operators import archive
 from gridtide.operators.calendar import available_dates
-from gridtide.operators.cleaning import REGION_DAY, union_batches, with_date
+from gridtide.operators.cleaning import REGION_DAY, default_absent_metrics, union_batches, with_date
+from gridtide.operators.derive import with_ratio_measures
 from gridtide.operators.distribution import join_summary
-from gridtide.operators.ordering import keep_first
+from gridtide.operators.ordering import keep_first, keep_last, sort_by_time
+from gridtide.operators.pivots import WIDE_KEY
 from gridtide.operators.responses import decode_responses
 from gridtide.plans.loads import EMISSIONS
+from gridtide.sources.exports import DailyCsv
 from gridtide.sources.inputs import read_history, read_responses, read_table, spread
 from gridtide.sources.tables import StoredTable
 from gridtide.sources.warehouse import Warehouse
@@ -34,6 +38,11 @@ RESTORED_EXPORTS = """
     co2emission double"""
 
 
+def _not_copied(history: DataFrame, table: StoredTable) -> DataFrame:
+    unseen = history.select("row_id").subtract(table.read().select("row_id").dropna())
+    return join_summary(history, unseen, ["row_id"], "left_semi", salt=None)
+
+
 def upsert_days(table: StoredTable, responses: DataFrame) -> None:
     """Put the emissions rows of ``responses`` in place of the stored rows of their region-dates.
 
@@ -46,17 +55,51 @@ def upsert_days(table: StoredTable, responses: DataFrame) -> None:
         new = join_summary(loaded, stored_days, REGION_DAY, "left").fillna("inserted", ["origin"])
         return union_batches(kept, new)
 
-    table.merge(EMISSIONS.rows(decode_responses(responses)), combine)
+    table.merge(EMISSIONS.rows(decode_responses(responses, EMISSIONS.feeds)), combine)
 
 
 def emissions_day_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Copy the history to a table of its own, and merge freshly loaded region-days into it."""
-    table = Warehouse.at(spark, output_dir).table("emissions_merged", MERGED_EMISSIONS)
-    table.create(with_date(read_history(spark, data_dir)).withColumn("origin", F.lit("kept")))
+    """Copy the history to a table of its own, and merge freshly loaded region-days into it.
+
+    A rerun also copies the rows that the history has gained, unless a loaded day has taken their place.
+    """
+    table = Warehouse.at(spark, output_dir).table("emissions_merged", MERGED_EMISSIONS, by_region=True)
+    history = with_date(read_history(spark, data_dir)).withColumn("origin", F.lit("kept"))
+    if not table.create(history):
+        loaded = available_dates(table.read().where(F.isnull("row_id")))
+        table.append(join_summary(_not_copied(history, table), loaded, REGION_DAY, "left_anti"))
     upsert_days(table, read_responses(spark, data_dir))
     return table.read()
 
 
+def history_copy(spark: SparkSession, data_dir: str, warehouse: Warehouse, name: str) -> StoredTable:
+    """A table that holds the whole history, and to which loaded days can be added.
+
+    If it exists, it gets the rows that the history has gained. They displace loaded rows of their region-days.
+    """
+
+    def displace(stored: DataFrame, gained: DataFrame) -> DataFrame:
+        is_loaded = F.isnull("row_id")
+        loaded = join_summary(stored.where(is_loaded), available_dates(gained), REGION_DAY, "left_anti")
+        return union_batches(stored.where(~is_loaded), loaded, gained)
+
+    table = warehouse.table(name, APPENDED_EMISSIONS, by_region=True)
+    not_stored = {
+        "renewable_contribution": measures.renewable_contribution(),
+        "interconnection_status": measures.interconnection_status(F.col("interconnection")),
+        "run_id": F.lit(None).cast("string"),
+    }
+    history = with_date(read_history(spark, data_dir)).withColumns(not_stored)
+    if not table.create(history):
+        table.merge(_not_copied(history, table), displace)
+    return table
+
+
+def as_appended(loaded: DataFrame, run_id: str | None) -> DataFrame:
+    """Emissions rows as a :func:`history_copy` holds them."""
+    return loaded.withColumns({"row_id": F.lit(None).cast("long"), "run_id": F.lit(run_id).cast("string")})
+
+
 def append_missing_days(table: StoredTable, responses: DataFrame) -> DataFrame:
     """Append the complete region-dates that ``table`` lacks, and return their rows as stored.
 
@@ -64,20 +107,13 @@ def append_missing_days(table: StoredTable, responses: DataFrame) -> DataFrame:
     """
     run_id = uuid.uuid4().hex
     unseen = join_summary(responses, available_dates(table.read()), REGION_DAY, "left_anti", salt="response_id")
-    rows = EMISSIONS.rows(decode_responses(unseen))
-    table.append_groups(rows.withColumns({"row_id": F.lit(None).cast("long"), "run_id": F.lit(run_id)}), ["region"])
+    table.append_groups(as_appended(EMISSIONS.rows(decode_responses(unseen, EMISSIONS.feeds)), run_id), ["region"])
     return table.read().where(F.col("run_id") == run_id).drop("row_id", "run_id")
 
 
 def emissions_catch_up_append(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Copy the history to a table of its own, and append the region-days that missed nights left out."""
-    table = Warehouse.at(spark, output_dir).table("emissions_appended", APPENDED_EMISSIONS)
-    not_stored = {
-        "renewable_contribution": measures.renewable_contribution(),
-        "interconnection_status": measures.interconnection_status(F.col("interconnection")),
-        "run_id": F.lit(None).cast("string"),
-    }
-    table.create(with_date(read_history(spark, data_dir)).withColumns(not_stored))
+    table = history_copy(spark, data_dir, Warehouse.at(spark, output_dir), "emissions_appended")
     return append_missing_days(table, read_responses(spark, data_dir))
 
 
@@ -103,19 +139,39 @@ def _exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "daily_exports"), "export_id")
 
 
+def _archived_lines(exports: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The good lines of archived files, and the others with their reason."""
+    lines, is_good = archive.parse_exports(exports), F.isnull("reason")
+    rejected = lines.where(~is_good).select("export_id", "region", "file_name", "line_no", "reason", "line")
+    return lines.where(is_good), rejected
+
+
 def export_archive_restore(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read the archive of daily CSV copies into one typed table. Bad lines go to ``rejected_lines``."""
     warehouse = Warehouse.at(spark, output_dir)
     table = warehouse.table("restored_exports", RESTORED_EXPORTS)
-    lines = archive.parse_exports(_exports(spark, data_dir))
-    is_good = F.col("reason").isNull()
-    rejected = lines.where(~is_good).select("export_id", "region", "file_name", "line_no", "reason", "line")
-    run_together(
-        spark, partial(table.rebuild, lines.where(is_good)), partial(warehouse.save, "rejected_lines", rejected)
-    )
+    lines, rejected = _archived_lines(_exports(spark, data_dir))
+    run_together(spark, partial(table.rebuild, lines), partial(warehouse.save, "rejected_lines", rejected))
     return table.read()
 
 
+def ratio_history_repair(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rebuild the past ratio table and its CSV copy from the archived files, with the true net flow.
+
+    Those files hold a flow of 0 beside the true one, so all their labels were wrong. Each time takes the first
+    line of the newest file that has it. Bad lines go to ``rejected_ratio_lines``. Returns the table by time.
+    """
+    warehouse = Warehouse.at(spark, output_dir)
+    table = warehouse.table("repaired_ratios", schemas.RATIOS)
+    lines, rejected = _archived_lines(_exports(spark, data_dir).where(F.col("file_name").startswith("ratios_")))
+    precedence = F.struct("written_at", "export_id", -F.col("line_no")).alias("precedence")
+    newest = keep_last(lines.select(*WIDE_KEY, *metrics_of(RATIO_FEEDS), precedence), WIDE_KEY, ["precedence"])
+    repaired = with_ratio_measures(default_absent_metrics(newest, POWER_METRICS))
+    run_together(spark, partial(table.rebuild, repaired), partial(warehouse.save, "rejected_ratio_lines", rejected))
+    DailyCsv(spark, warehouse.path("repaired_ratios_csv"), schemas.RATIOS).rebuild(table.read())
+    return sort_by_time(table.read(), keys=(), ties=["region"])
+
+
 def export_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check day by day that the emissions CSV copies and the history, written independently, agree."""
     copies = _exports(spark, data_dir).where(F.col("file_name").startswith("emissions_"))
