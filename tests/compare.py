@@ -2,8 +2,6 @@
 
 import math
 from collections.abc import Iterable
-from contextlib import redirect_stdout
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -55,9 +53,7 @@ def assert_rows(frame: DataFrame, expected: DataFrame | Iterable[tuple]) -> None
 
 def plan_of(frame: DataFrame) -> str:
     """The physical plan as text."""
-    with redirect_stdout(StringIO()) as text:
-        frame.explain()
-    return text.getvalue()
+    return frame._jdf.queryExecution().simpleString()
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:

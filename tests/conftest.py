@@ -4,13 +4,14 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from gridtide.operators.distribution import BROADCAST_BYTES, GROUP_ROWS
 from gridtide.schemas import INPUT_TABLES
 from gridtide.session import get_session
 from gridtide.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
+from tests.compare import plan_of
 from tests.samples import CATALOG, write_tables
 
 
@@ -33,12 +34,18 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+    """Each table is in five files, so that it is read in several splits, as a large one would be."""
+    folder, tables = tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1)
+    for split in range(5):
+        write_tables(folder, **{name: rows[split::5] for name, rows in tables.items()})
+    return str(folder)
 
 
 @pytest.fixture(scope="session")
@@ -75,3 +82,24 @@ def no_broadcasts(settings) -> None:
     """Plan joins as if every summary were too large to broadcast, and many keys hot."""
     settings({BROADCAST_BYTES: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     settings({GROUP_ROWS: "20", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.fixture
+def plans(spark, monkeypatch, settings) -> list[str]:
+    """The plan of everything that the test writes or checkpoints, which a job's result no longer shows."""
+    settings({"spark.sql.maxMetadataStringLength": "2000"})
+    seen = []
+
+    def record(owner: type, method: str, rows_of) -> None:
+        original = getattr(owner, method)
+
+        def recorded(self, *arguments, **options):
+            seen.append(plan_of(rows_of(self)))
+            return original(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, method, recorded)
+
+    record(type(spark.range(0)), "checkpoint", lambda rows: rows)
+    for method in ("save", "parquet", "json"):
+        record(DataFrameWriter, method, lambda writer: writer._df)
+    return seen

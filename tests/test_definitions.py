@@ -17,18 +17,20 @@ INEXACT = {
     "demand_forecast",
     "demand_shape_clusters",
 }
-# Cross joins, shuffles into one task and row-at-a-time Python.
-UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|SinglePartition|BatchEvalPython")
+# Cross joins, row-at-a-time Python, and shuffles into one task of more than a row of totals from each other.
+UNSCALABLE = re.compile(
+    r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|Exchange SinglePartition.*\n(?!.*Aggregate\(keys?=\[\])"
+)
 QUERIES = all_queries()
 EXACT = sorted(QUERIES.keys() - INEXACT)
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 @pytest.mark.parametrize("name", EXACT)
-def test_query_matches_its_definition(spark, request, name, tables):
+def test_query_matches_its_definition(spark, request, plans, name, tables):
     data_dir = request.getfixturevalue(tables)
     result = QUERIES[name](spark, data_dir)
-    assert not UNSCALABLE.findall(plan_of(result))
+    assert not UNSCALABLE.findall("".join([*plans, plan_of(result)]))
     assert assert_matches_sql(result, sql_definition(name), data_dir) > 0
 
 

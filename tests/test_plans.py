@@ -8,7 +8,7 @@ import pytest
 from gridtide.feeds import RATIO_FEEDS
 from gridtide.operators.derive import hourly_rows
 from gridtide.operators.responses import current_readings, decode_responses
-from gridtide.plans import dashboard, series
+from gridtide.plans import copies, dashboard, feeds, month, series
 from gridtide.plans.loads import EMISSIONS, RATIOS
 from gridtide.sources.inputs import read_responses, read_table, table_path
 from tests.compare import plan_of
@@ -24,8 +24,8 @@ def test_a_load_takes_one_shuffle_and_parses_nothing_twice(spark, sample_dir, de
     plan = plan_of(derive(decode_responses(read_table(spark, sample_dir, "feed_responses"))))
     assert plan.count("Exchange") == 1
     assert "partial_max_by" in plan
-    # The typed parse, and the second chance for the bodies that it refuses.
-    assert plan.count("from_json") == 2
+    # The typed parse, and for the bodies that it refuses one each of the object, the array and its elements.
+    assert plan.count("from_json") == 1 + 3
 
 
 def test_scoring_shuffles_no_row_and_reads_only_its_columns(spark, sample_dir):
@@ -34,11 +34,31 @@ def test_scoring_shuffles_no_row_and_reads_only_its_columns(spark, sample_dir):
     assert "wind" not in plan
 
 
-def test_the_day_filter_reaches_every_scan(spark, sample_dir, settings):
-    settings({"spark.sql.maxMetadataStringLength": "1000"})
-    pushed = re.findall(r"PushedFilters: \[(.*?)\]", plan_of(dashboard.scored_day(spark, sample_dir)))
-    assert pushed
-    assert all("GreaterThanOrEqual(time" in filters and "LessThan(time" in filters for filters in pushed)
+@pytest.mark.parametrize(
+    "query",
+    [dashboard.scored_day, dashboard.dashboard_series, dashboard.dashboard_documents, dashboard.score_series_json],
+)
+def test_the_day_filter_reaches_every_scan_but_the_two_for_the_scale(spark, sample_dir, plans, query):
+    result = query(spark, sample_dir, day="2025-04-03")
+    pushed = re.findall(r"FileScan parquet.*PushedFilters: \[(.*?)\]", "".join([*plans, plan_of(result)]))
+    of_day = ["GreaterThanOrEqual(time" in filters and "LessThan(time" in filters for filters in pushed]
+    assert of_day == [False, False, True]
+
+
+def test_day_labels_reach_the_scan(spark, sample_dir, plans):
+    assert "EqualTo(day_label,09-Apr-2025)" in plan_of(month.month_report_day(spark, sample_dir, "09-Apr-2025"))
+    copies.month_csv_snapshot(spark, sample_dir)
+    assert "PushedFilters: [In(day_label" in plans[0]
+
+
+def test_feeds_are_aligned_in_one_scan_without_a_join(spark, sample_dir):
+    plan = plan_of(feeds.aligned_feeds(spark, sample_dir))
+    assert (plan.count("FileScan"), plan.count("Join")) == (1, 0)
+
+
+def test_only_the_feeds_of_a_load_are_given_records(spark):
+    decoded = decode_responses(frame(spark, "feed_responses", whole_day()), RATIOS.feeds)
+    assert [(row.feed, row.outcome) for row in decoded.where("records IS NULL").collect()] == [("co2", "ok")]
 
 
 def test_loading_a_date_prunes_the_other_partitions(spark, tmp_path):
