@@ -10,7 +10,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import pre_tokenizers
 
-from gridtide.llm.arrays import bounds_of, owners_of, pack_bytes, pack_lists, ranges, unpack_bytes, unpack_lists
+from gridtide.llm.arrays import (
+    bounds_of,
+    owners_of,
+    pack_bytes,
+    pack_lists,
+    pack_struct,
+    ranges,
+    unpack_bytes,
+    unpack_lists,
+)
 from gridtide.llm.bpe_vocabulary import Vocabulary
 from gridtide.llm.texts import code_points, sliced_udf, text_bytes
 
@@ -42,6 +51,15 @@ def decode(ids: Column | str, tokenizer_file: str) -> Column:
     return sliced_udf(_tokenizer(tokenizer_file).decode, "string", F.col(ids) if isinstance(ids, str) else ids)
 
 
+def round_trip(text: Column | str, tokenizer_file: str) -> Column:
+    """A struct of a text's ``packed_ids``, as little-endian 32-bit integers, and the ``decoded`` text of those.
+
+    It equals :func:`encode` followed by :func:`decode`, but takes one Python process per task instead of two.
+    """
+    returns = "packed_ids binary, decoded string"
+    return sliced_udf(_tokenizer(tokenizer_file).round_trip, returns, text_bytes(F.make_valid_utf8(text)))
+
+
 class Tokenizer:
     """Encodes and decodes Arrow arrays."""
 
@@ -70,6 +88,12 @@ class Tokenizer:
         cuts = token_bounds[bounds_of(known)[bounds]].tolist()
         return pa.array([str(data[start:stop], "utf-8", "replace") for start, stop in pairwise(cuts)], pa.string())
 
+    def round_trip(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text as bytes, and what they decode to."""
+        id_lists = self.encode(texts)
+        ids, bounds = unpack_lists(id_lists)
+        return pack_struct(packed_ids=pack_bytes(ids.to_numpy().astype("<u4"), bounds), decoded=self.decode(id_lists))
+
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Tokens, and the start and size of each word among them."""
         tokens, bounds = self.vocabulary.propose(words)

@@ -1,14 +1,11 @@
 """Each operator applied to its whole table with production settings. Long results are reported by digest."""
 
-import hashlib
 from importlib.resources import files
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtide.llm import bpe, recipe
-from gridtide.llm.arrays import pack_bytes, unpack_lists
 from gridtide.llm.exact_dedup import find_copies
 from gridtide.llm.jaccard_join import find_near_duplicates
 from gridtide.llm.language_id import fit_languages, identify_languages
@@ -16,7 +13,6 @@ from gridtide.llm.mixing import mix_sources, word_count
 from gridtide.llm.secret_scan import find_secrets
 from gridtide.llm.substring_dedup import remove_repeated_words
 from gridtide.llm.suffix_dedup import remove_repeated_bytes
-from gridtide.llm.texts import sliced_udf
 from gridtide.llm.url_filter import judge_urls
 from gridtide.sources.inputs import table_path
 
@@ -80,13 +76,13 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, and digests of their ids and of the text that they decode to."""
-    vocabulary = recipe.tokenizer_file(tokenizer_dir)
-    encoded = read_documents(spark, data_dir).select("doc_id", bpe.encode("text", vocabulary).alias("ids"))
+    trip = bpe.round_trip("text", recipe.tokenizer_file(tokenizer_dir))
+    encoded = read_documents(spark, data_dir).select("doc_id", trip.alias("trip"))
     return encoded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        sliced_udf(_id_digests, "string", F.col("ids")).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", vocabulary), 256).alias("decoded_sha256"),
+        F.expr("length(trip.packed_ids) DIV 4").alias("n_tokens"),
+        F.sha2("trip.packed_ids", 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -117,9 +113,3 @@ def _page_outcomes(pages: DataFrame) -> DataFrame:
     visible = pages.select("url", F.regexp_replace(shown, r"\s+", "").alias("visible"))
     size, letters = F.length("visible"), F.length(F.regexp_replace("visible", r"[^\p{L}\p{M}]+", ""))
     return visible.select("url", ((size < _MIN_VISIBLE) | (letters < _MIN_LETTER_SHARE * size)).alias("is_bad"))
-
-
-def _id_digests(id_lists: pa.Array) -> pa.Array:
-    ids, bounds = unpack_lists(id_lists)
-    packed = pack_bytes(ids.to_numpy().astype("<u4"), bounds).to_pylist()
-    return pa.array([hashlib.sha256(each).hexdigest() for each in packed], pa.string())
