@@ -4,7 +4,7 @@ Winnowing gives each window an *anchor*, the least of its k-grams. Consecutive w
 *piece*. Every window lies in exactly one piece, and equal windows lie in pieces with equal anchors.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -29,15 +29,10 @@ class _Pieces(NamedTuple):
 
 @dataclass(frozen=True)
 class Windows:
-    """The windows of ``length`` symbols, bytes or words by ``unit``, and the index that finds their repeats.
-
-    ``repeated_in`` gets the pieces of one shard in corpus order and returns, in ascending order, the positions
-    where repeated windows start. With ``keep_first`` it has to leave out first occurrences.
-    """
+    """The windows of ``length`` symbols, bytes or words by ``unit``. With ``keep_first`` only later ones repeat."""
 
     unit: type[Bytes] | type[Words]
     length: int
-    repeated_in: Callable[[Bytes | Words, int], np.ndarray]
     keep_first: bool
 
     def anchors(self, texts: pa.Array, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -60,19 +55,6 @@ class Windows:
             place = {"key": rows["key"].take(text), "start": in_row, "end": in_row + size}
             yield pa.record_batch(place | {"anchor": anchor.view(np.int64), "text": excerpts(read, start, size)})
 
-    def search(self, shard: pa.Table) -> pa.Table:
-        """The spans (key, start, end) that the repeated windows of a shard's pieces cover."""
-        order = [(name, "ascending") for name in ("id", "start", "version")]
-        shard = shard.sort_by(order, null_placement="at_start")
-        read = self.unit(shard["text"].combine_chunks())
-        starts = self.repeated_in(read, self.length)
-        piece = np.searchsorted(read.bounds, starts, side="right") - 1
-        runs = run_bounds(piece, starts - np.arange(len(starts)))
-        starts, piece = starts[runs[:-1]], piece[runs[:-1]]
-        starts = starts - read.bounds[piece] + shard["start"].to_numpy()[piece]
-        ends = starts + np.diff(runs) + self.length - 1
-        return pa.table({"key": shard["key"].take(piece), "start": starts, "end": ends})
-
     def remove(self, texts: pa.Array, span_lists: pa.Array, *, size: str, kept: str) -> pa.Array:
         """A struct for each text: its ``size``, n_removed, removed_spans, and what is ``kept`` outside them."""
         read = self.unit(texts)

@@ -1,15 +1,10 @@
-"""Dealing the windows of a corpus to shards, so that an index of each shard finds every repeat.
+"""What the searches for repeated windows share: narrowing a corpus down before, and cutting the repeats out after.
 
-Texts are cut into pieces (see :mod:`gridtide.llm.pieces`) and dealt by anchor. That brings equal windows
-together, and no shard has to be compared with another. Three things keep the shards small, and none loses a
-repeat:
-
-* A piece whose anchor occurs nowhere else stays behind.
-* Identical pieces travel once.
-* The pieces of an anchor that would overfill a shard are dealt again by longer k-grams, in the end by
-  whole windows.
+Texts are cut into pieces (see :mod:`gridtide.llm.pieces`). Two things spare the index most of them, and neither
+loses a repeat: a piece whose anchor occurs nowhere else stays behind, and identical pieces travel once.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -18,27 +13,26 @@ from pyspark.sql.types import StructType
 
 from gridtide.llm.pieces import Windows
 from gridtide.llm.rows import free_name, row_key, with_fields
-from gridtide.llm.scratch import Scratch, scratch_space, shuffle_partitions
+from gridtide.llm.scratch import Scratch, scratch_space
 from gridtide.llm.shared_keys import shared_keys
 from gridtide.llm.texts import map_slices, sliced_udf, text_bytes
 from gridtide.workspace import checkpointed
 
-# An anchor is hot once its pieces would fill this many shards.
-_HOT_SHARDS = 4
+# From texts (key, start, text), each at ``start`` in the row ``key``, to the spans (key, start, end) of repeats.
+Search = Callable[[DataFrame, Scratch], DataFrame]
 
 
 def remove_repeats(
-    docs: DataFrame, windows: Windows, shard_bytes: int, id_column: str, text_column: str, *, size: str, kept: str
+    docs: DataFrame, windows: Windows, search: Search, id_column: str, text_column: str, *, size: str, kept: str
 ) -> DataFrame:
     """Add the number of symbols as ``size``, n_removed, removed_spans, and the other symbols as ``kept``."""
     if windows.length < 1:
         raise ValueError("a window holds at least one symbol")
     key, text = row_key(id_column, text_column), text_bytes(text_column)
     texts = docs.select(key.alias("key"), F.lit(0).cast("long").alias("start"), text.alias("text"))
-    grams = sorted({max(windows.length // 3, 1), max(windows.length * 4 // 5, 1), windows.length})
     key_name, spans_name = free_name(docs, "key"), free_name(docs, "spans")
     with scratch_space(docs.sparkSession) as scratch:
-        spans = _covered(texts, windows, grams, shard_bytes, scratch).groupBy(F.col("key").alias(key_name))
+        spans = search(texts, scratch).groupBy(F.col("key").alias(key_name))
         spans = checkpointed(spans.agg(F.collect_set(F.struct("start", "end")).alias(spans_name)))
 
     returns = f"{size} long, n_removed long, removed_spans array<struct<start: long, end: long>>, {kept} binary"
@@ -46,42 +40,25 @@ def remove_repeats(
     return with_fields(docs.join(spans, key == F.col(key_name), "left"), cut).drop(key_name, spans_name)
 
 
-def _covered(texts: DataFrame, windows: Windows, grams: list[int], shard_bytes: int, scratch: Scratch) -> DataFrame:
-    """Spans (key, start, end) that repeated windows cover. Each text lies at ``start`` in the row ``key``."""
-    pieces = scratch.save(_shared_pieces(texts, windows, grams[0], scratch))
+def distinct_pieces(texts: DataFrame, windows: Windows, gram: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The pieces that may hold a repeat, and the spans (key, start, end) that repeat because a whole piece does.
+
+    Each piece (key, start, end, anchor, text) is given at its earliest place, with its number of ``copies``.
+    """
+    pieces = scratch.save(_shared_pieces(texts, windows, gram, scratch))
     earliest = F.min(F.struct("key.id", "start", "key", "end")).alias("first")
     distinct = pieces.groupBy("anchor", "text").agg(earliest, F.count("*").alias("copies"))
     distinct = scratch.save(distinct.select("first.key", "first.start", "first.end", "anchor", "text", "copies"))
-    # The other occurrences of a piece repeat it in full.
     originals = distinct if windows.keep_first else distinct.where("copies = 1")
-    covered = pieces.join(originals, ["start", "key"], "left_anti").select("key", "start", "end")
-
-    loads = distinct.groupBy("anchor").agg(F.sum(F.length("text")).alias("load"))
-    total, largest = loads.agg(F.zeroifnull(F.sum("load")), F.zeroifnull(F.max("load"))).first()
-    if grams[1:] and largest > _HOT_SHARDS * shard_bytes:
-        hot = scratch.save(loads.where(F.col("load") > _HOT_SHARDS * shard_bytes))
-        again = scratch.save(distinct.join(hot, "anchor", "left_semi").select("key", "start", "text"))
-        covered = covered.union(_covered(again, windows, grams[1:], shard_bytes, scratch))
-        distinct = distinct.join(hot, "anchor", "left_anti")
-    return covered.union(_search_shards(distinct, windows, total // shard_bytes + 1))
+    copied = pieces.join(originals, ["start", "key"], "left_anti").select("key", "start", "end")
+    return distinct, scratch.replace(pieces, copied)
 
 
 def _shared_pieces(texts: DataFrame, windows: Windows, gram: int, scratch: Scratch) -> DataFrame:
-    """The pieces (key, start, end, anchor, text) whose anchor occurs more than once."""
+    """The pieces whose anchor occurs more than once."""
     texts = texts.withColumn("owner", F.xxhash64("key", "start"))
     n_bytes = texts.agg(F.zeroifnull(F.sum(F.length("text")))).first()[0]
     shared = shared_keys(texts, partial(windows.anchors, gram=gram), 2 * n_bytes // (windows.length - gram + 2))
     slots = scratch.save(shared.groupBy("owner").agg(F.collect_set("slot").alias("slots")))
-    schema = _keyed(texts, "start long, end long, anchor long, text binary")
+    schema = StructType([texts.schema["key"], *StructType.fromDDL("start long, end long, anchor long, text binary")])
     return map_slices(texts.join(slots.hint("merge"), "owner"), partial(windows.cut, gram=gram), schema)
-
-
-def _search_shards(pieces: DataFrame, windows: Windows, n_shards: int) -> DataFrame:
-    dealt = pieces.select("key", "key.*", "start", "text", F.pmod("anchor", F.lit(n_shards)).alias("shard"))
-    # Indexing costs far more per byte than Spark assumes when it merges small partitions.
-    shards = dealt.repartition(shuffle_partitions(pieces), "shard").groupBy("shard")
-    return shards.applyInArrow(lambda shard: windows.search(shard), _keyed(pieces, "start long, end long"))
-
-
-def _keyed(rows: DataFrame, columns: str) -> StructType:
-    return StructType([rows.schema["key"], *StructType.fromDDL(columns)])

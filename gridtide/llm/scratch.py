@@ -1,8 +1,7 @@
 """Intermediate tables of one operator, kept in the shared folder so that they outlive executors."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
-from itertools import count
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,13 +15,23 @@ class Scratch:
     """A folder of tables that are written once and read by later steps."""
 
     def __init__(self, folder: str):
-        self._paths = (f"{folder}/{number}" for number in count())
+        self._folder = folder
+        self._saved: dict[DataFrame, ExitStack] = {}
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` now and return them as read from their table."""
-        path = next(self._paths)
+        spark, lifetime = rows.sparkSession, ExitStack()
+        path = f"{lifetime.enter_context(files.working_folder(spark, self._folder))}/rows"
         rows.write.parquet(path, compression="zstd")
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        table = spark.read.schema(rows.schema).parquet(path)
+        self._saved[table] = lifetime
+        return table
+
+    def replace(self, old: DataFrame, rows: DataFrame) -> DataFrame:
+        """Save ``rows``, and then drop ``old`` if it is one of these tables."""
+        table = self.save(rows)
+        self._saved.pop(old, ExitStack()).close()
+        return table
 
 
 @contextmanager

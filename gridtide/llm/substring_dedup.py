@@ -1,15 +1,21 @@
 """Removing the later occurrences of long word sequences, with an FM-index per shard."""
 
+from functools import partial
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridtide.llm.arrays import ranges
+from gridtide.llm.arrays import ranges, run_bounds
 from gridtide.llm.fm_index import FmIndex
 from gridtide.llm.pieces import Windows
-from gridtide.llm.repeats import remove_repeats
+from gridtide.llm.repeats import distinct_pieces, remove_repeats
+from gridtide.llm.scratch import Scratch, shuffle_partitions
 from gridtide.llm.texts import Words
 
+# An anchor is hot once its pieces would fill this many shards.
+_HOT_SHARDS = 4
 _SEARCHES_AT_ONCE = 1 << 13
 
 
@@ -25,7 +31,7 @@ def remove_repeated_words(
 
     Earlier means under a smaller id, or under the same id at an earlier word, so the first occurrence
     stays. Words lie between ASCII white space and are compared exactly. The corpus is shuffled into shards
-    of about ``shard_bytes`` such that equal sequences meet (see :mod:`gridtide.llm.repeats`). Each shard
+    of about ``shard_bytes`` such that equal sequences meet (see :mod:`gridtide.llm.pieces`). Each shard
     builds a compressed FM-index, streams its texts through it by backward search, and reports the intervals
     whose matching statistic reaches ``min_words``.
 
@@ -36,11 +42,48 @@ def remove_repeated_words(
     earlier, so all get the same result; different texts that tie are ordered by their hash. An empty table
     gives an empty table.
     """
-    windows = Windows(Words, min_words, _later_starts, keep_first=True)
-    cut = remove_repeats(docs, windows, shard_bytes, id_column, text_column, size="n_words", kept="kept_text")
+    windows = Windows(Words, min_words, keep_first=True)
+    grams = sorted({max(min_words // 3, 1), max(min_words * 4 // 5, 1), min_words})
+    search = partial(_covered, windows=windows, grams=grams, shard_bytes=shard_bytes)
+    cut = remove_repeats(docs, windows, search, id_column, text_column, size="n_words", kept="kept_text")
     return cut.withColumn("kept_text", F.col("kept_text").cast("string"))
 
 
+def _covered(texts: DataFrame, scratch: Scratch, windows: Windows, grams: list[int], shard_bytes: int) -> DataFrame:
+    """Spans (key, start, end) that later sequences cover.
+
+    Pieces are dealt to shards by anchor, so no shard has to be compared with another. Those of an anchor that
+    would overfill one are dealt again by longer ``grams``, in the end by whole sequences.
+    """
+    pieces, covered = distinct_pieces(texts, windows, grams[0], scratch)
+    loads = pieces.groupBy("anchor").agg(F.sum(F.length("text")).alias("load"))
+    total, largest = loads.agg(F.zeroifnull(F.sum("load")), F.zeroifnull(F.max("load"))).first()
+    if grams[1:] and largest > _HOT_SHARDS * shard_bytes:
+        hot = scratch.save(loads.where(F.col("load") > _HOT_SHARDS * shard_bytes))
+        again = scratch.save(pieces.join(hot, "anchor", "left_semi").select("key", "start", "text"))
+        covered = covered.union(_covered(again, scratch, windows, grams[1:], shard_bytes))
+        pieces = pieces.join(hot, "anchor", "left_anti")
+    return covered.union(_search_shards(pieces, windows.length, total // shard_bytes + 1))
+
+
+def _search_shards(pieces: DataFrame, length: int, n_shards: int) -> DataFrame:
+    dealt = pieces.select("key", "key.*", "start", "text", F.pmod("anchor", F.lit(n_shards)).alias("shard"))
+    # Indexing costs far more per byte than Spark assumes when it merges small partitions.
+    shards = dealt.repartition(shuffle_partitions(pieces), "shard").groupBy("shard")
+    return shards.applyInArrow(lambda shard: _intervals(shard, length), pieces.select("key", "start", "end").schema)
+
+
+def _intervals(shard: pa.Table, length: int) -> pa.Table:
+    shard = shard.sort_by([(name, "ascending") for name in ("id", "start", "version")], null_placement="at_start")
+    words = Words(shard["text"].combine_chunks())
+    starts = _later_starts(words, length)
+    piece = np.searchsorted(words.bounds, starts, side="right") - 1
+    runs = run_bounds(piece, starts - np.arange(len(starts)))
+    starts, piece = starts[runs[:-1]], piece[runs[:-1]]
+    starts = starts - words.bounds[piece] + shard["start"].to_numpy()[piece]
+    return pa.table({"key": shard["key"].take(piece), "start": starts, "end": starts + np.diff(runs) + length - 1})
+
+
 def _later_starts(shard: Words, length: int) -> np.ndarray:
     """Where a sequence of ``length`` words starts that has started before."""
     symbols = shard.words.dictionary_encode().indices.to_numpy().astype(np.int64)

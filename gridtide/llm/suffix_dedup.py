@@ -1,17 +1,30 @@
-"""Removing every long byte string that occurs more than once in a corpus, with suffix arrays."""
+"""Removing every long byte string that occurs more than once, by a distributed suffix sort.
+
+The sort is the difference-cover algorithm of Kärkkäinen, Sanders and Burkhardt (2006), with a shuffle over the
+whole cluster for each of its steps, as in the parallel version of Kulla and Sanders (2007).
+"""
+
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridtide.llm.arrays import ranges
+from gridtide.llm.arrays import bounds_of, pack_lists, pack_struct, ranges, run_bounds, unpack_bytes
+from gridtide.llm.difference_cover import Level, Merge, Prefixes, Triples
 from gridtide.llm.pieces import Windows
-from gridtide.llm.repeats import remove_repeats
-from gridtide.llm.suffix_array import suffix_array
+from gridtide.llm.repeats import distinct_pieces, remove_repeats
+from gridtide.llm.rows import splittable
+from gridtide.llm.sample_sort import Order, with_ranks, with_ties
+from gridtide.llm.scratch import Scratch
 from gridtide.llm.texts import Bytes
 
-_COMPARED_BYTES = 1 << 20
+# The recursion ends where suffixes are decided by this many symbols.
+_FEW_SYMBOLS = 7
+# A triple of this many bytes is its own name, since no rank would be shorter.
+_SHORT_NAME = 3
 
 
 def remove_repeated_bytes(
@@ -20,14 +33,14 @@ def remove_repeated_bytes(
     *,
     id_column: str = "doc_id",
     text_column: str = "text",
-    shard_bytes: int = 1 << 18,
+    block_bytes: int = 1 << 19,
 ) -> DataFrame:
     """Remove each byte covered by a string of ``min_bytes`` that also starts anywhere else.
 
     All occurrences go, the first too. They may overlap and lie in one document, but never reach from one
-    document into the next. The suffixes of the corpus are shuffled into shards of about ``shard_bytes``
-    such that those with a common prefix of ``min_bytes`` meet (see :mod:`gridtide.llm.repeats`). Each
-    shard is sorted by the difference-cover algorithm, and neighbours are compared byte by byte.
+    document into the next. Text that provably holds no repeat is left out and copies are reduced to one (see
+    :mod:`gridtide.llm.repeats`). The other suffixes of the corpus are sorted as one array, and those that share
+    ``min_bytes`` with a neighbour are the repeats. A task holds the suffixes of about ``block_bytes`` of text.
 
     Adds ``n_bytes``, ``n_removed``, ``removed_spans`` (maximal, in bytes of UTF-8, end exclusive),
     ``kept_bytes`` and ``kept_text``, in which a character that was cut in two is U+FFFD.
@@ -35,24 +48,70 @@ def remove_repeated_bytes(
     A null, empty or short text loses nothing. Every row is a document, whatever its id, so repeated rows
     repeat each other. An empty table gives an empty table.
     """
-    windows = Windows(Bytes, min_bytes, _repeated_starts, keep_first=False)
-    cut = remove_repeats(docs, windows, shard_bytes, id_column, text_column, size="n_bytes", kept="kept_bytes")
+    windows = Windows(Bytes, min_bytes, keep_first=False)
+    find = partial(_covered, windows=windows, block_bytes=block_bytes)
+    cut = remove_repeats(docs, windows, find, id_column, text_column, size="n_bytes", kept="kept_bytes")
     return cut.withColumn("kept_text", F.make_valid_utf8(F.col("kept_bytes").cast("string")))
 
 
-def _repeated_starts(shard: Bytes, length: int) -> np.ndarray:
-    """The suffixes that share their first ``length`` bytes with a neighbour in the suffix array."""
-    long_enough = np.zeros(len(shard.symbols), bool)
-    long_enough[ranges(shard.bounds[:-1], np.diff(shard.bounds) - length + 1)] = True
-    suffixes = suffix_array(shard.symbols)
-    suffixes = suffixes[long_enough[suffixes]]
-
-    prefixes = sliding_window_view(shard.symbols, length)
-    repeated = np.zeros(len(shard.symbols), bool)
-    step = _COMPARED_BYTES // length
-    for first in range(0, len(suffixes) - 1, step):
-        starts = suffixes[first : first + step + 1]
-        rows = prefixes[starts]
-        equal = (rows[1:] == rows[:-1]).all(axis=1)
-        repeated[starts[:-1][equal]] = repeated[starts[1:][equal]] = True
-    return np.flatnonzero(repeated)
+def _covered(texts: DataFrame, scratch: Scratch, windows: Windows, block_bytes: int) -> DataFrame:
+    """Spans (key, start, end) that repeated strings cover."""
+    pieces, copied = distinct_pieces(texts, windows, max(windows.length // 3, 1), scratch)
+    # A piece with copies is repeated in full. It is sorted only for the sake of others with its anchor.
+    settled = pieces.groupBy("anchor").agg(((F.count("*") == 1) & (F.min("copies") > 1)).alias("settled"))
+    n_blocks = pieces.agg(F.zeroifnull(F.sum(F.col("end") - F.col("start")))).first()[0] // (2 * block_bytes) + 1
+    pieces = pieces.join(splittable(settled.where("settled")), "anchor", "left_anti")
+
+    block = F.pmod(F.xxhash64("key", F.floor(F.col("start") * 8 / block_bytes)), F.lit(n_blocks))
+    pieces = pieces.select(block.alias("block"), "key", "key.*", "start", "text")
+    place = f"struct<key: {pieces.schema['key'].dataType.simpleString()}, start: long, offset: long>"
+    layout = f"block long, places array<{place}>, symbols0 binary, wanted binary"
+    blocks = scratch.save(pieces.groupBy("block").applyInArrow(lambda own: _joined(own, windows.length), layout))
+
+    ranked, order = _order_suffixes(blocks.drop("places"), Level(windows.length), block_bytes // 4, scratch)
+    ties = with_ties(ranked, order, "repeated", block_bytes // 4, drop=ranked.drop("block").columns)
+    placed = scratch.replace(ranked, ties).join(blocks.select("block", "places").hint("merge"), "block")
+    return copied.union(placed.mapInArrow(partial(_spans, length=windows.length), copied.schema))
+
+
+def _order_suffixes(blocks: DataFrame, level: Level, bucket_size: int, scratch: Scratch) -> tuple[DataFrame, Order]:
+    """Sort the sampled triples and recurse on their names. Returns the blocks and the merge that is then left."""
+    if level.depth <= _FEW_SYMBOLS:
+        return blocks, Prefixes(level)
+    triples = Triples(level)
+    reduced = level.reduced(triples.width)
+    if triples.width > _SHORT_NAME:
+        named, width = with_ranks(blocks, triples, reduced.column, bucket_size, drop=[])
+        blocks, reduced = scratch.replace(blocks, named), level.reduced(width)
+    blocks, order = _order_suffixes(blocks, reduced, bucket_size, scratch)
+    ranked, width = with_ranks(blocks, order, "ranks", bucket_size, drop=["ranks", reduced.column])
+    return scratch.replace(blocks, ranked), Merge(level, width)
+
+
+def _joined(pieces: pa.Table, length: int) -> pa.Table:
+    """One block: the text of its pieces without their overlaps, which suffixes are wanted, and where each piece is."""
+    pieces = pieces.sort_by([(name, "ascending") for name in ("id", "version", "start")])
+    data, bounds = unpack_bytes(pieces["text"].combine_chunks())
+    sizes, starts, versions = np.diff(bounds), pieces["start"].to_numpy(), pieces["version"].to_numpy()
+    follows = (versions[1:] == versions[:-1]) & (starts[1:] > starts[:-1])
+    overlaps = np.append(0, np.maximum(starts[:-1] + sizes[:-1] - starts[1:], 0) * follows)
+    text = data[ranges(bounds[:-1] + overlaps, sizes - overlaps)]
+    offsets = bounds_of(sizes - overlaps)[:-1] - overlaps
+    wanted = np.zeros(len(text), bool)
+    wanted[ranges(offsets, sizes - length + 1)] = True
+    places = pack_lists(pack_struct(key=pieces["key"].combine_chunks(), start=starts, offset=offsets), [0, len(pieces)])
+    columns = {"places": places, "symbols0": [text.tobytes()], "wanted": [wanted.tobytes()]}
+    return pa.table({"block": pieces["block"][:1], **columns})
+
+
+def _spans(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """The ``repeated`` suffixes of each block as spans of their documents."""
+    for batch in batches:
+        for repeated, places in zip(batch["repeated"], batch["places"], strict=True):
+            keys, starts, offsets = places.values.flatten()
+            found = np.flatnonzero(np.frombuffer(repeated.as_buffer(), bool))
+            piece = np.searchsorted(offsets.to_numpy(), found, side="right") - 1
+            runs = run_bounds(piece, found - np.arange(len(found)))
+            found, piece = found[runs[:-1]], piece[runs[:-1]]
+            first = found + (starts.to_numpy() - offsets.to_numpy())[piece]
+            yield pa.record_batch({"key": keys.take(piece), "start": first, "end": first + np.diff(runs) + length - 1})

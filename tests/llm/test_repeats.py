@@ -7,7 +7,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from gridtide.llm import repeats
+from gridtide.llm import substring_dedup
 from gridtide.llm.substring_dedup import remove_repeated_words
 from gridtide.llm.suffix_dedup import remove_repeated_bytes
 from tests.llm.corpora import assert_clashes_kept, documents, prose, repetitive_texts, with_clashes
@@ -26,12 +26,12 @@ def windows(symbols, length) -> list:
     return [symbols[start : start + length] for start in range(len(symbols) - length + 1)]
 
 
-@pytest.mark.parametrize(("length", "shard_bytes"), [(200, 1 << 18), (200, 500), (9, 300), (1, 1 << 18)])
-def test_exactly_the_bytes_of_repeated_strings_go(spark, length, shard_bytes):
-    texts = repetitive_texts(seed=length + shard_bytes)
+@pytest.mark.parametrize(("length", "block_bytes"), [(200, 1 << 19), (200, 800), (31, 2000), (9, 800), (1, 1 << 19)])
+def test_exactly_the_bytes_of_repeated_strings_go(spark, length, block_bytes):
+    texts = repetitive_texts(seed=length + block_bytes)
     encoded = [(text or "").encode() for text in texts]
     counts = Counter(window for data in encoded for window in windows(data, length))
-    rows = remove_repeated_bytes(documents(spark, enumerate(texts)), length, shard_bytes=shard_bytes).collect()
+    rows = remove_repeated_bytes(documents(spark, enumerate(texts)), length, block_bytes=block_bytes).collect()
     for row, data in zip(sorted(rows), encoded, strict=True):
         starts = [start for start, window in enumerate(windows(data, length)) if counts[window] > 1]
         spans, kept = outcome(data, starts, length)
@@ -57,16 +57,17 @@ def test_a_passage_in_every_document_overfills_no_shard(spark, monkeypatch):
     rng = random.Random(1)
     passage = prose(rng, 40)
     texts = [" ".join(prose(rng, 40) + passage + prose(rng, 40)) for _ in range(400)]
-    loads, search = [], repeats._search_shards
+    loads, search = [], substring_dedup._search_shards
 
     def measured(pieces, *rest):
         loads.extend(row[1] for row in pieces.groupBy("anchor").agg(F.sum(F.length("text"))).collect())
         return search(pieces, *rest)
 
-    monkeypatch.setattr(repeats, "_search_shards", measured)
-    rows = remove_repeated_bytes(documents(spark, enumerate(texts)), shard_bytes=2000).collect()
+    monkeypatch.setattr(substring_dedup, "_search_shards", measured)
+    rows = sorted(remove_repeated_words(documents(spark, enumerate(texts)), shard_bytes=2000).collect())
     assert max(loads) <= 8000
-    assert min(row.n_removed for row in rows) >= len(" ".join(passage).encode())
+    assert rows[0].n_removed == 0
+    assert min(row.n_removed for row in rows[1:]) == len(passage)
 
 
 def test_repeated_rows_and_null_ids(spark):
