@@ -1,7 +1,7 @@
 """The steps of suffix sorting by the difference cover modulo 3, for a text that is spread over many blocks.
 
 Suffixes are sorted by their first ``depth`` symbols, and those that agree that far get equal ranks. A block
-is a row with its ``symbols0``, the ``wanted`` starts of suffixes, and what the steps so far have added.
+is a row with its ``text``, the ``wanted`` starts of suffixes, and what the steps so far have added.
 No wanted suffix comes within ``depth`` of its block's end, so blocks meet only in the sorts.
 """
 
@@ -9,7 +9,6 @@ from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
 Block = dict[str, np.ndarray]
 
@@ -28,7 +27,7 @@ class Level:
     @property
     def column(self) -> str:
         """Where a block holds these symbols, unless they are just the parent's triples."""
-        return "symbols0" if self.parent is None else f"symbols{self.depth}"
+        return "text" if self.parent is None else f"names{self.depth}"
 
     def reduced(self, width: int) -> "Level":
         """The next level: the names of the triples at 1 modulo 3, and then of those at 2."""
@@ -108,14 +107,14 @@ class Merge:
             places = [_place_in_sample(starts + shift, len(wanted)) for shift in shifts]
             ranks = [_stretches(block["ranks"], self.rank_width, each, 1) for each in places]
             last = _stretches(symbols, width, starts + self.level.depth - self._n_last, self._n_last)
-            found.append((starts, np.hstack([_stretches(symbols, width, starts, 2), *ranks, last])))
+            found.append((starts, _side_by_side([_stretches(symbols, width, starts, 2), *ranks, last])))
         return found
 
     def keys(self, records: np.ndarray, kind: int, other: int) -> np.ndarray:
         """The symbols up to the shift that both kinds have, the rank there, and the last symbols."""
         shift = min(set(_SHIFTS[kind]) & set(_SHIFTS[other]))
         first, *ranks, last = np.hsplit(records, 2 * self.level.width + self.rank_width * np.arange(3))
-        return np.hstack([first[:, : shift * self.level.width], ranks[_SHIFTS[kind].index(shift)], last])
+        return _side_by_side([first[:, : shift * self.level.width], ranks[_SHIFTS[kind].index(shift)], last])
 
     @property
     def _n_last(self) -> int:
@@ -132,6 +131,15 @@ def _place_in_sample(starts: np.ndarray, size: int) -> np.ndarray:
 
 def _stretches(data: np.ndarray, width: int, starts: np.ndarray, count: int) -> np.ndarray:
     """One row of bytes for each start, with the ``count`` symbols from there on."""
-    if not len(starts):
-        return np.empty((0, count * width), np.uint8)
-    return sliding_window_view(data, count * width)[starts * width]
+    size = count * width
+    every = np.ndarray((max((len(data) - size) // width + 1, 0),), f"V{size}", data, strides=(width,))
+    return every[starts].view(np.uint8).reshape(-1, size)
+
+
+def _side_by_side(parts: list[np.ndarray]) -> np.ndarray:
+    """``hstack`` for rows of a few bytes, which it would copy one byte at a time."""
+    parts = [part.view(f"V{part.shape[1]}")[:, 0] for part in parts if part.shape[1]]
+    rows = np.empty(len(parts[0]), [("", part.dtype) for part in parts])
+    for name, part in zip(rows.dtype.names, parts, strict=True):
+        rows[name] = part
+    return rows.view(np.uint8).reshape(-1, rows.itemsize)

@@ -10,18 +10,17 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridtide.llm.arrays import bounds_of, pack_bytes, run_bounds, unpack_bytes
+from gridtide.llm.arrays import pack_bytes, run_bounds, unpack_bytes
 from gridtide.llm.difference_cover import Block
 from gridtide.llm.scratch import shuffle_partitions
 
-# The splitters go to every task.
-MAX_SPLITTERS = 2_000_000
-# Ranks leave room for a bucket of this many times the mean size. Fewer than one in 10^13 is larger.
-_HEADROOM = 32
+# So many records are collected for each bucket, and one of them goes to all tasks. Callers bound the buckets.
+_OVERSAMPLING = 8
+# Ranks leave room for a bucket of this many times the mean size. Fewer than one in 10^15 is larger.
+_HEADROOM = 10
 
 
 class Order(Protocol):
@@ -31,7 +30,7 @@ class Order(Protocol):
     width: int
 
     def records(self, block: Block) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For each kind, the slots where the block wants the answers, and one row of bytes per slot."""
+        """By kind, the slots for the answers and a row of bytes for each. A kind is a slot modulo ``n_kinds``."""
 
     def keys(self, records: np.ndarray, kind: int, other: int) -> np.ndarray:
         """The bytes by which records of ``kind`` compare with those of the ``other``."""
@@ -54,18 +53,15 @@ def with_ties(blocks: DataFrame, order: Order, name: str, bucket_size: int, drop
 
 def _splitters(blocks: DataFrame, order: Order, bucket_size: int) -> np.ndarray:
     """Records of the first kind, drawn at random so that about ``bucket_size`` of all kinds lie between two."""
-    drawn = blocks.mapInArrow(partial(_draw, order, min(order.n_kinds / bucket_size, 1)), "record binary")
-    # Unlike a plain limit, this reads all partitions at once.
-    rows = drawn.orderBy("record").take(MAX_SPLITTERS + 1)
-    if len(rows) > MAX_SPLITTERS:
-        raise ValueError(f"the sort needs more than {MAX_SPLITTERS} buckets; make them larger")
+    rate = _OVERSAMPLING * order.n_kinds / bucket_size
+    rows = blocks.mapInArrow(partial(_draw, order, rate), "record binary").collect()
     records = np.frombuffer(b"".join(row.record for row in rows), np.uint8).reshape(-1, order.width)
-    return records[np.argsort(_strings(order.keys(records, 0, 0)))]
+    return records[np.argsort(_strings(order.keys(records, 0, 0)))[_OVERSAMPLING - 1 :: _OVERSAMPLING]]
 
 
 def _sorted(blocks: DataFrame, buckets: "_Buckets", name: str, drop: list[str]) -> DataFrame:
     n_tasks, kept = shuffle_partitions(blocks), blocks.drop(*drop)
-    packs = blocks.mapInArrow(buckets.deal, "bucket long, salt long, kind long, home long, slots binary, data binary")
+    packs = blocks.mapInArrow(buckets.deal, "bucket long, salt long, home long, slots binary, data binary")
     groups = packs.repartition(n_tasks, "bucket", "salt").groupBy("bucket", "salt")
     answers = groups.applyInArrow(lambda bucket: buckets.answer(bucket), "home long, slots binary, data binary")
     both = kept.groupBy("block").cogroup(answers.groupBy("home"))
@@ -88,29 +84,34 @@ class _Buckets:
 
     def deal(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Pack each block's records by bucket. Those of a hot one are known to be equal, so need not meet."""
+        limits_by_kind = [_strings(self.order.keys(self.splitters, 0, kind)) for kind in range(self.order.n_kinds)]
+        is_hot = np.zeros(len(self.splitters) + 1, bool)
+        is_hot[1:-1] = (self.splitters[1:] == self.splitters[:-1]).all(axis=1)
+
+        def buckets_of(records: np.ndarray, kind: int) -> np.ndarray:
+            keys, limits = _strings(self.order.keys(records, kind, 0)), limits_by_kind[kind]
+            buckets = np.searchsorted(limits, keys, side="right")
+            beyond = np.flatnonzero(is_hot[buckets - 1])
+            buckets[beyond] -= limits[buckets[beyond] - 1] == keys[beyond]
+            return buckets.astype(np.min_scalar_type(len(limits)))
+
         for home, block in _blocks(batches):
-            for kind, (slots, records) in enumerate(self.order.records(block)):
-                keys = _strings(self.order.keys(records, kind, 0))
-                limits = _strings(self.order.keys(self.splitters, 0, kind))
-                buckets = np.searchsorted(limits, keys, side="right")
-                is_hot = np.zeros(len(limits) + 1, bool)
-                is_hot[1:-1] = limits[1:] == limits[:-1]
-                beyond = np.flatnonzero(is_hot[buckets - 1])
-                buckets[beyond] -= limits[buckets[beyond] - 1] == keys[beyond]
-
-                turn = np.argsort(buckets.astype(np.min_scalar_type(len(limits))), kind="stable")
-                bounds = run_bounds(buckets[turn])
-                used = buckets[turn[bounds[:-1]]]
-                address = {"bucket": used, "salt": home * is_hot[used]}
-                address |= {"kind": np.full(len(used), kind), "home": np.full(len(used), home)}
-                packs = {"slots": pack_bytes(slots[turn].astype(np.int32), bounds)}
-                packs["data"] = pack_bytes(records.take(turn, axis=0).ravel(), bounds * self.order.width)
-                yield pa.record_batch(address | packs)
+            kinds = [(*own, buckets_of(own[1], kind)) for kind, own in enumerate(self.order.records(block))]
+            slots, records, buckets = map(np.concatenate, zip(*kinds, strict=True))
+            turn = np.argsort(buckets, kind="stable")
+            bounds = run_bounds(buckets[turn])
+            used = buckets[turn[bounds[:-1]]].astype(np.int64)
+            address = {"bucket": used, "salt": home * is_hot[used], "home": np.full(len(used), home)}
+            data = pack_bytes(records.take(turn, axis=0).ravel(), bounds * self.order.width)
+            yield pa.record_batch(address | {"slots": pack_bytes(slots[turn].astype(np.int32), bounds), "data": data})
 
     def answer(self, packs: pa.Table) -> pa.Table:
         """Sort one bucket, and return each pack with ranks or ties in place of its records."""
-        kinds = [packs.filter(pc.equal(packs["kind"], kind)) for kind in range(self.order.n_kinds)]
-        ranks = self._merged_ranks([_joined(own["data"]).reshape(-1, self.order.width) for own in kinds])
+        slots, bounds = unpack_bytes(packs["slots"].combine_chunks())
+        slots, records = slots.view(np.int32), _joined(packs["data"]).reshape(-1, self.order.width)
+        kinds = [np.flatnonzero(slots % self.order.n_kinds == kind) for kind in range(self.order.n_kinds)]
+        ranks = np.empty(len(slots), np.int64)
+        ranks[np.concatenate(kinds)] = self._merged_ranks([records.take(own, axis=0) for own in kinds])
         bucket = packs["bucket"][0].as_py()
         if self.ties_only:
             around = self.splitters[max(bucket - 1, 0) : bucket + 1]
@@ -119,9 +120,8 @@ class _Buckets:
             answers = (bucket * self.capacity + ranks).astype(">u8")[:, None].view(np.uint8)[:, -self.rank_width :]
         else:
             raise OverflowError("a bucket has outgrown its ranks")
-        packs = pa.concat_tables(kinds)
-        bounds = bounds_of(pc.binary_length(packs["data"]).to_numpy() // self.order.width) * answers.shape[1]
-        return pa.table({"home": packs["home"], "slots": packs["slots"], "data": pack_bytes(answers.ravel(), bounds)})
+        data = pack_bytes(answers.ravel(), bounds // slots.itemsize * answers.shape[1])
+        return pa.table({"home": packs["home"], "slots": packs["slots"], "data": data})
 
     def _merged_ranks(self, kinds: list[np.ndarray]) -> np.ndarray:
         """For each record, how many distinct ones of each kind are smaller: its place once the kinds are merged."""

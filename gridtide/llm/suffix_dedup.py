@@ -16,11 +16,13 @@ from gridtide.llm.arrays import bounds_of, pack_lists, pack_struct, ranges, run_
 from gridtide.llm.difference_cover import Level, Merge, Prefixes, Triples
 from gridtide.llm.pieces import Windows
 from gridtide.llm.repeats import distinct_pieces, remove_repeats
-from gridtide.llm.rows import splittable
 from gridtide.llm.sample_sort import Order, with_ranks, with_ties
 from gridtide.llm.scratch import Scratch
 from gridtide.llm.texts import Bytes
 
+# Each sort has about as many splitters as there are blocks, and they go to every task.
+MAX_BLOCKS = 500_000
+
 # The recursion ends where suffixes are decided by this many symbols.
 _FEW_SYMBOLS = 7
 # A triple of this many bytes is its own name, since no rank would be shorter.
@@ -33,14 +35,14 @@ def remove_repeated_bytes(
     *,
     id_column: str = "doc_id",
     text_column: str = "text",
-    block_bytes: int = 1 << 19,
+    block_size: int = 1 << 18,
 ) -> DataFrame:
     """Remove each byte covered by a string of ``min_bytes`` that also starts anywhere else.
 
     All occurrences go, the first too. They may overlap and lie in one document, but never reach from one
     document into the next. Text that provably holds no repeat is left out and copies are reduced to one (see
     :mod:`gridtide.llm.repeats`). The other suffixes of the corpus are sorted as one array, and those that share
-    ``min_bytes`` with a neighbour are the repeats. A task holds the suffixes of about ``block_bytes`` of text.
+    ``min_bytes`` with a neighbour are the repeats. A task holds about ``block_size`` suffixes at a time.
 
     Adds ``n_bytes``, ``n_removed``, ``removed_spans`` (maximal, in bytes of UTF-8, end exclusive),
     ``kept_bytes`` and ``kept_text``, in which a character that was cut in two is U+FFFD.
@@ -49,32 +51,42 @@ def remove_repeated_bytes(
     repeat each other. An empty table gives an empty table.
     """
     windows = Windows(Bytes, min_bytes, keep_first=False)
-    find = partial(_covered, windows=windows, block_bytes=block_bytes)
+    find = partial(_covered, windows=windows, block_size=block_size)
     cut = remove_repeats(docs, windows, find, id_column, text_column, size="n_bytes", kept="kept_bytes")
     return cut.withColumn("kept_text", F.make_valid_utf8(F.col("kept_bytes").cast("string")))
 
 
-def _covered(texts: DataFrame, scratch: Scratch, windows: Windows, block_bytes: int) -> DataFrame:
+def _covered(texts: DataFrame, scratch: Scratch, windows: Windows, block_size: int) -> DataFrame:
     """Spans (key, start, end) that repeated strings cover."""
-    pieces, copied = distinct_pieces(texts, windows, max(windows.length // 3, 1), scratch)
-    # A piece with copies is repeated in full. It is sorted only for the sake of others with its anchor.
-    settled = pieces.groupBy("anchor").agg(((F.count("*") == 1) & (F.min("copies") > 1)).alias("settled"))
-    n_blocks = pieces.agg(F.zeroifnull(F.sum(F.col("end") - F.col("start")))).first()[0] // (2 * block_bytes) + 1
-    pieces = pieces.join(splittable(settled.where("settled")), "anchor", "left_anti")
-
-    block = F.pmod(F.xxhash64("key", F.floor(F.col("start") * 8 / block_bytes)), F.lit(n_blocks))
-    pieces = pieces.select(block.alias("block"), "key", "key.*", "start", "text")
-    place = f"struct<key: {pieces.schema['key'].dataType.simpleString()}, start: long, offset: long>"
-    layout = f"block long, places array<{place}>, symbols0 binary, wanted binary"
-    blocks = scratch.save(pieces.groupBy("block").applyInArrow(lambda own: _joined(own, windows.length), layout))
-
-    ranked, order = _order_suffixes(blocks.drop("places"), Level(windows.length), block_bytes // 4, scratch)
-    ties = with_ties(ranked, order, "repeated", block_bytes // 4, drop=ranked.drop("block").columns)
+    pieces, copied = distinct_pieces(texts, windows, max(windows.length // 2, 1), scratch)
+    blocks = scratch.replace(pieces, _in_blocks(pieces, windows.length, block_size, scratch))
+    ranked, merge = order_suffixes(blocks.drop("places"), Level(windows.length), block_size, scratch)
+    ties = with_ties(ranked, merge, "repeated", block_size, drop=["text", "wanted", "ranks"])
     placed = scratch.replace(ranked, ties).join(blocks.select("block", "places").hint("merge"), "block")
     return copied.union(placed.mapInArrow(partial(_spans, length=windows.length), copied.schema))
 
 
-def _order_suffixes(blocks: DataFrame, level: Level, bucket_size: int, scratch: Scratch) -> tuple[DataFrame, Order]:
+def _in_blocks(pieces: DataFrame, length: int, block_size: int, scratch: Scratch) -> DataFrame:
+    """The text to be sorted, in blocks of about ``block_size`` suffixes."""
+    # A piece with copies is repeated in full. It is sorted only for the sake of others with its anchor.
+    is_open = (F.count("*") > 1) | (F.min("copies") == 1)
+    # A piece with few suffixes still brings ``length`` bytes of text.
+    load = F.sum(F.col("end") - F.col("start") - length + 1 + length // 8)
+    anchors = pieces.groupBy("anchor").agg(is_open.alias("is_open"), load.alias("load"))
+    anchors = scratch.save(anchors.where("is_open"))
+    n_blocks = anchors.agg(F.zeroifnull(F.sum("load"))).first()[0] // block_size + 1
+    if n_blocks > MAX_BLOCKS:
+        raise ValueError(f"the suffixes fill {n_blocks} blocks, which is more than {MAX_BLOCKS}; raise block_size")
+
+    # Neighbouring pieces overlap, so they go to one block. A long document is spread over several.
+    block = F.pmod(F.xxhash64("key", F.floor(F.col("start") * 4 / block_size)), F.lit(n_blocks))
+    dealt = pieces.join(anchors, "anchor", "left_semi").select(block.alias("block"), "key", "key.*", "start", "text")
+    place = f"struct<key: {pieces.schema['key'].dataType.simpleString()}, start: long, offset: long>"
+    schema = f"block long, places array<{place}>, text binary, wanted binary"
+    return dealt.groupBy("block").applyInArrow(lambda own: _joined(own, length), schema)
+
+
+def order_suffixes(blocks: DataFrame, level: Level, bucket_size: int, scratch: Scratch) -> tuple[DataFrame, Order]:
     """Sort the sampled triples and recurse on their names. Returns the blocks and the merge that is then left."""
     if level.depth <= _FEW_SYMBOLS:
         return blocks, Prefixes(level)
@@ -83,7 +95,7 @@ def _order_suffixes(blocks: DataFrame, level: Level, bucket_size: int, scratch:
     if triples.width > _SHORT_NAME:
         named, width = with_ranks(blocks, triples, reduced.column, bucket_size, drop=[])
         blocks, reduced = scratch.replace(blocks, named), level.reduced(width)
-    blocks, order = _order_suffixes(blocks, reduced, bucket_size, scratch)
+    blocks, order = order_suffixes(blocks, reduced, bucket_size, scratch)
     ranked, width = with_ranks(blocks, order, "ranks", bucket_size, drop=["ranks", reduced.column])
     return scratch.replace(blocks, ranked), Merge(level, width)
 
@@ -100,7 +112,7 @@ def _joined(pieces: pa.Table, length: int) -> pa.Table:
     wanted = np.zeros(len(text), bool)
     wanted[ranges(offsets, sizes - length + 1)] = True
     places = pack_lists(pack_struct(key=pieces["key"].combine_chunks(), start=starts, offset=offsets), [0, len(pieces)])
-    columns = {"places": places, "symbols0": [text.tobytes()], "wanted": [wanted.tobytes()]}
+    columns = {"places": places, "text": [text.tobytes()], "wanted": [wanted.tobytes()]}
     return pa.table({"block": pieces["block"][:1], **columns})
 
 

@@ -26,12 +26,12 @@ def windows(symbols, length) -> list:
     return [symbols[start : start + length] for start in range(len(symbols) - length + 1)]
 
 
-@pytest.mark.parametrize(("length", "block_bytes"), [(200, 1 << 19), (200, 800), (31, 2000), (9, 800), (1, 1 << 19)])
-def test_exactly_the_bytes_of_repeated_strings_go(spark, length, block_bytes):
-    texts = repetitive_texts(seed=length + block_bytes)
+@pytest.mark.parametrize(("length", "block_size"), [(200, 1 << 18), (200, 500), (31, 2000), (9, 800), (1, 1 << 18)])
+def test_exactly_the_bytes_of_repeated_strings_go(spark, length, block_size):
+    texts = repetitive_texts(seed=length + block_size)
     encoded = [(text or "").encode() for text in texts]
     counts = Counter(window for data in encoded for window in windows(data, length))
-    rows = remove_repeated_bytes(documents(spark, enumerate(texts)), length, block_bytes=block_bytes).collect()
+    rows = remove_repeated_bytes(documents(spark, enumerate(texts)), length, block_size=block_size).collect()
     for row, data in zip(sorted(rows), encoded, strict=True):
         starts = [start for start, window in enumerate(windows(data, length)) if counts[window] > 1]
         spans, kept = outcome(data, starts, length)
