@@ -1,7 +1,7 @@
 """Encoding and decoding with a byte-level BPE, with the results of the ``tokenizers`` library."""
 
 import re
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import chain, pairwise
 
 import numpy as np
@@ -51,13 +51,14 @@ def decode(ids: Column | str, tokenizer_file: str) -> Column:
     return sliced_udf(_tokenizer(tokenizer_file).decode, "string", F.col(ids) if isinstance(ids, str) else ids)
 
 
-def round_trip(text: Column | str, tokenizer_file: str) -> Column:
-    """A struct of a text's ``packed_ids``, as little-endian 32-bit integers, and the ``decoded`` text of those.
+def round_trip(text: Column | str, tokenizer_file: str, *, packed: bool = False) -> Column:
+    """A struct of a text's ``ids`` and the text ``decoded`` from them. ``packed`` ids are little-endian uint32.
 
     It equals :func:`encode` followed by :func:`decode`, but takes one Python process per task instead of two.
     """
-    returns = "packed_ids binary, decoded string"
-    return sliced_udf(_tokenizer(tokenizer_file).round_trip, returns, text_bytes(F.make_valid_utf8(text)))
+    returns = f"ids {'binary' if packed else 'array<int>'}, decoded string"
+    both = partial(_tokenizer(tokenizer_file).round_trip, packed=packed)
+    return sliced_udf(both, returns, text_bytes(F.make_valid_utf8(text)))
 
 
 class Tokenizer:
@@ -88,11 +89,12 @@ class Tokenizer:
         cuts = token_bounds[bounds_of(known)[bounds]].tolist()
         return pa.array([str(data[start:stop], "utf-8", "replace") for start, stop in pairwise(cuts)], pa.string())
 
-    def round_trip(self, texts: pa.Array) -> pa.Array:
-        """The ids of each text as bytes, and what they decode to."""
+    def round_trip(self, texts: pa.Array, packed: bool) -> pa.Array:
+        """The ids of each text, and what they decode to."""
         id_lists = self.encode(texts)
         ids, bounds = unpack_lists(id_lists)
-        return pack_struct(packed_ids=pack_bytes(ids.to_numpy().astype("<u4"), bounds), decoded=self.decode(id_lists))
+        given = pack_bytes(ids.to_numpy().astype("<u4"), bounds) if packed else id_lists
+        return pack_struct(ids=given, decoded=self.decode(id_lists))
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Tokens, and the start and size of each word among them."""

@@ -76,12 +76,12 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, and digests of their ids and of the text that they decode to."""
-    trip = bpe.round_trip("text", recipe.tokenizer_file(tokenizer_dir))
+    trip = bpe.round_trip("text", recipe.tokenizer_file(tokenizer_dir), packed=True)
     encoded = read_documents(spark, data_dir).select("doc_id", trip.alias("trip"))
     return encoded.select(
         "doc_id",
-        F.expr("length(trip.packed_ids) DIV 4").alias("n_tokens"),
-        F.sha2("trip.packed_ids", 256).alias("ids_sha256"),
+        F.expr("length(trip.ids) DIV 4").alias("n_tokens"),
+        F.sha2("trip.ids", 256).alias("ids_sha256"),
         F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
 
