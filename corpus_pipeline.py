@@ -55,9 +55,12 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids``, which decode to it again, and add ``n_tokens``. Null has none."""
-    encoded = docs.withColumn("token_ids", bpe.encode("text", recipe.tokenizer_file())).drop("text")
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    """Replace each text by its ``token_ids``, ``n_tokens`` and whether it ``round_trips``. Null counts as empty."""
+    trip = F.col("token_ids")
+    encoded = docs.withColumn("token_ids", bpe.round_trip("text", recipe.tokenizer_file()))
+    is_same = trip["decoded"] == F.coalesce("text", F.lit(""))
+    added = {"token_ids": trip["ids"], "n_tokens": F.size(trip["ids"]).cast("long"), "round_trips": is_same}
+    return encoded.withColumns(added).drop("text")
 
 
 STAGES = [
