@@ -39,6 +39,7 @@ def test_each_stage_does_its_work_on_what_the_last_one_kept(spark, small_dir, tm
     assert n_words[1] >= corpus_pipeline.MIXTURE_SHARE * n_words[0]
     library = tokenizers.Tokenizer.from_file(recipe.tokenizer_file())
     assert [library.decode(doc["token_ids"]) for doc in encoded] == [doc["text"] for doc in mixed]
+    assert all(doc["round_trips"] and doc["n_tokens"] == len(doc["token_ids"]) for doc in encoded)
 
 
 @pytest.mark.parametrize("label", ["en", None])
