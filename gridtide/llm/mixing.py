@@ -102,15 +102,16 @@ def leaf_budgets(leaves: DataFrame, levels: Sequence[Level], total_tokens: int,
     exhausted = F.sum("supply").over(by_scarcity) - F.col("supply")
     open_weight = F.sum("weight").over(siblings.orderBy((F.col("supply") / F.col("weight")).desc(), F.desc("path")))
 
-    budgets = leaves.sparkSession.range(1).select(
-        F.array().cast("array<string>").alias("path"), F.lit(float(total_tokens)).alias("budget")
-    )
+    budgets = None
     for depth, level in enumerate(levels):
         nodes = leaves.groupBy(F.slice("path", 1, depth + 1).alias("path"))
         nodes = nodes.agg((F.sum("tokens") * max_epochs).alias("supply"))
         weight = level.weight_of(F.get("path", depth))
         nodes = nodes.withColumns({"parent": F.slice("path", 1, depth), "weight": weight})
-        nodes = nodes.join(budgets.withColumnRenamed("path", "parent"), "parent")
+        if budgets is None:
+            nodes = nodes.withColumn("budget", F.lit(float(total_tokens)))
+        else:
+            nodes = nodes.join(budgets.withColumnRenamed("path", "parent"), "parent")
         nodes = nodes.withColumn("rate", (F.col("budget") - exhausted) / open_weight)
         due = F.max("rate").over(siblings) * F.col("weight")
         budgets = nodes.select("path", F.least("supply", due).alias("budget"))

@@ -1,6 +1,7 @@
 """The queries on the sample tables, against their SQL or an independent computation."""
 
 import hashlib
+import re
 import struct
 import zlib
 from collections import Counter
@@ -9,9 +10,16 @@ import pytest
 import tokenizers
 
 from gridtide.llm import queries, recipe
-from tests.compare import assert_rows
+from tests.compare import assert_rows, plan_of
 from tests.llm.corpora import sql_rows, stored
 from tests.llm.test_secret_scan import by_regex
+from tests.test_definitions import UNSCALABLE
+
+
+@pytest.fixture(autouse=True)
+def scalable_plans(plans):
+    yield
+    assert not UNSCALABLE.findall("".join(plans))
 
 
 def sha256(data: bytes) -> str:
@@ -35,6 +43,12 @@ def test_a_query_returns_what_its_sql_states(spark, request, query, tables):
     assert_rows(result, rows)
 
 
+@pytest.mark.parametrize("query", [queries.exact_copies, queries.url_verdicts, queries.source_mixture])
+def test_no_python_runs_on_the_executors(spark, small_dir, plans, query):
+    plans.append(plan_of(query(spark, small_dir)))
+    assert not re.findall("Python|Pandas|Arrow", "".join(plans))
+
+
 def test_secret_spans_are_those_of_the_regular_expressions(spark, sample_dir):
     def listed(spans) -> str:
         return ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
