@@ -35,16 +35,23 @@ def slices(values: pa.Array) -> Iterator[slice]:
     return map(slice, cuts[:-1], cuts[1:])
 
 
-def sliced_udf(function: Callable[..., pa.Array], returns: str, *columns: Column) -> Column:
-    """Apply a function of Arrow arrays to ``columns``, in slices sized by the first of them."""
+def sliced_udf(function: Callable[..., pa.Array], returns: str, *columns: Column, streamed: bool = True) -> Column:
+    """Apply a function of Arrow arrays to ``columns``, in slices sized by the first of them.
 
-    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    If ``streamed``, each slice's result is handed back at once, but Spark starts a Python process for each such
+    column of a query. Otherwise the results of a batch are held together, and the columns share one process.
+    """
+
+    def stream(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for part in slices(batch.field(0)):
                 yield function(*batch[part].flatten())
 
+    def gather(batch: pa.Array) -> pa.Array:
+        return pa.concat_arrays(list(stream([batch])))
+
     arguments = F.struct(*[column.alias(f"argument{number}") for number, column in enumerate(columns)])
-    return F.arrow_udf(apply, returns)(arguments)
+    return F.arrow_udf(stream if streamed else gather, returns)(arguments)
 
 
 def map_slices(

@@ -39,7 +39,8 @@ def fingerprint(text: Column | str, gram: int = 16, window: int = 25) -> Column:
         lists = np.searchsorted(owners, np.arange(len(texts) + 1))
         return pack_struct(hashes=pack_lists(hashes.view(np.int64), lists), positions=pack_lists(positions, lists))
 
-    return sliced_udf(select, "hashes array<long>, positions array<int>", text_bytes(F.make_valid_utf8(text)))
+    returns = "hashes array<long>, positions array<int>"
+    return sliced_udf(select, returns, text_bytes(F.make_valid_utf8(text)), streamed=False)
 
 
 def likeness(left: Column, right: Column) -> Column:
