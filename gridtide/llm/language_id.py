@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from gridtide.llm.arrays import pack_struct
 from gridtide.llm.rows import with_fields
-from gridtide.llm.scratch import scratch_space
 from gridtide.llm.texts import sliced_udf, text_bytes, whole_text
+from gridtide.workspace import materialized
 
 UNDETERMINED = "und"
 
@@ -102,19 +102,14 @@ def fit_languages(
     """
     rows = labelled.select(F.col(label_column).cast("string").alias("label"), whole_text(text_column).alias("text"))
     rows = rows.where(F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}")).withColumn("lot", F.xxhash64("text"))
-    turn = F.row_number().over(Window.partitionBy("label").orderBy("lot"))
-    drawn = rows.select("label", "lot").distinct().withColumn("turn", turn).where(F.col("turn") <= texts_per_language)
-
-    with scratch_space(labelled.sparkSession) as scratch:
-        drawn = scratch.save(drawn)
-        languages = tuple(sorted(row.label for row in drawn.where("turn = 1").take(n_landmarks + 1)))
-        if len(languages) > n_landmarks:
-            raise ValueError(f"there are more languages than the {n_landmarks} landmarks")
-        if not languages:
-            return LanguageModel((), Spectrum(np.empty(0, np.int64), max_gram), np.empty((0, 0)))
-        sample = rows.join(F.broadcast(drawn), ["label", "lot"]).dropDuplicates(["label", "lot"])
-        sample = scratch.save(sample.select("label", "turn", text_bytes("text").alias("text")))
-
+    sizes = dict(rows.groupBy("label").agg(F.approx_count_distinct("lot")).take(n_landmarks + 1))
+    languages = tuple(sorted(sizes))
+    if len(languages) > n_landmarks:
+        raise ValueError(f"there are more languages than the {n_landmarks} landmarks")
+    if not languages:
+        return LanguageModel((), Spectrum(np.empty(0, np.int64), max_gram), np.empty((0, 0)))
+
+    with materialized(_sample(rows, sizes, texts_per_language)) as sample:
         gram_sets = _landmark_grams(sample.where(F.col("turn") <= n_landmarks // len(languages)), max_gram)
         spectrum = Spectrum(np.unique(np.concatenate(gram_sets)), max_gram)
         products, targets = _normal_equations(sample, spectrum, gram_sets, languages)
@@ -139,6 +134,15 @@ def _decoded(texts: pa.Array) -> list[str]:
     return [text.decode(errors="replace") for text in texts.to_pylist()]
 
 
+def _sample(rows: DataFrame, sizes: dict[str, int], wanted: int) -> DataFrame:
+    """The ``wanted`` texts of smallest hash of each language, numbered by their ``turn``."""
+    # Hashes are uniform, so about twice that many pass this test, and only those are shuffled and sorted.
+    rates = F.map_from_arrays(F.lit(list(sizes)), F.lit([(2 * wanted + 50) / size for size in sizes.values()]))
+    drawn = rows.where(F.col("lot") / 2.0**64 + 0.5 <= rates[F.col("label")]).dropDuplicates(["label", "lot"])
+    turn = F.row_number().over(Window.partitionBy("label").orderBy("lot"))
+    return drawn.select("label", turn.alias("turn"), text_bytes("text").alias("text")).where(F.col("turn") <= wanted)
+
+
 def _landmark_grams(landmarks: DataFrame, max_gram: int) -> list[np.ndarray]:
     def packed_grams(texts: pa.Array) -> pa.Array:
         return pa.array([grams_of(text, max_gram).astype(np.int32).tobytes() for text in _decoded(texts)], pa.binary())
