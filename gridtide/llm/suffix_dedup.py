@@ -58,29 +58,36 @@ def remove_repeated_bytes(
 
 def _covered(texts: DataFrame, scratch: Scratch, windows: Windows, block_size: int) -> DataFrame:
     """Spans (key, start, end) that repeated strings cover."""
-    pieces, copied = distinct_pieces(texts, windows, max(windows.length // 2, 1), scratch)
-    blocks = scratch.replace(pieces, _in_blocks(pieces, windows.length, block_size, scratch))
-    ranked, merge = order_suffixes(blocks.drop("places"), Level(windows.length), block_size, scratch)
-    ties = with_ties(ranked, merge, "repeated", block_size, drop=["text", "wanted", "ranks"])
-    placed = scratch.replace(ranked, ties).join(blocks.select("block", "places").hint("merge"), "block")
-    return copied.union(placed.mapInArrow(partial(_spans, length=windows.length), copied.schema))
-
-
-def _in_blocks(pieces: DataFrame, length: int, block_size: int, scratch: Scratch) -> DataFrame:
-    """The text to be sorted, in blocks of about ``block_size`` suffixes."""
+    length = windows.length
+    pieces, covered = distinct_pieces(texts, windows, max(length // 2, 1), scratch)
+    anchors = scratch.save(_open_anchors(pieces, length))
+    load = anchors.agg(F.zeroifnull(F.sum("load"))).first()[0]
+    # Suffixes with different anchors are never equal, so a corpus too large for one sort is divided by anchor.
+    n_sorts = load // (block_size * MAX_BLOCKS) + 1
+    for turn in range(n_sorts):
+        own = pieces.join(anchors.where(F.pmod("anchor", F.lit(n_sorts)) == turn), "anchor", "left_semi")
+        blocks = _in_blocks(own, length, load // (block_size * n_sorts) + 1, block_size)
+        blocks = scratch.save(blocks) if turn + 1 < n_sorts else scratch.replace(pieces, blocks)
+        ranked, merge = order_suffixes(blocks.drop("places"), Level(length), block_size, scratch)
+        ties = with_ties(ranked, merge, "repeated", block_size, drop=["text", "wanted", "ranks"])
+        placed = scratch.replace(ranked, ties).join(blocks.select("block", "places").hint("merge"), "block")
+        covered = covered.union(placed.mapInArrow(partial(_spans, length=length), covered.schema))
+    return covered
+
+
+def _open_anchors(pieces: DataFrame, length: int) -> DataFrame:
+    """The anchors whose pieces have to be sorted, and the ``load`` that they put on the blocks."""
     # A piece with copies is repeated in full. It is sorted only for the sake of others with its anchor.
     is_open = (F.count("*") > 1) | (F.min("copies") == 1)
     # A piece with few suffixes still brings ``length`` bytes of text.
     load = F.sum(F.col("end") - F.col("start") - length + 1 + length // 8)
-    anchors = pieces.groupBy("anchor").agg(is_open.alias("is_open"), load.alias("load"))
-    anchors = scratch.save(anchors.where("is_open"))
-    n_blocks = anchors.agg(F.zeroifnull(F.sum("load"))).first()[0] // block_size + 1
-    if n_blocks > MAX_BLOCKS:
-        raise ValueError(f"the suffixes fill {n_blocks} blocks, which is more than {MAX_BLOCKS}; raise block_size")
+    return pieces.groupBy("anchor").agg(is_open.alias("is_open"), load.alias("load")).where("is_open")
+
 
-    # Neighbouring pieces overlap, so they go to one block. A long document is spread over several.
+def _in_blocks(pieces: DataFrame, length: int, n_blocks: int, block_size: int) -> DataFrame:
+    """Neighbouring pieces overlap, so they go to one block. A long document is spread over several."""
     block = F.pmod(F.xxhash64("key", F.floor(F.col("start") * 4 / block_size)), F.lit(n_blocks))
-    dealt = pieces.join(anchors, "anchor", "left_semi").select(block.alias("block"), "key", "key.*", "start", "text")
+    dealt = pieces.select(block.alias("block"), "key", "key.*", "start", "text")
     place = f"struct<key: {pieces.schema['key'].dataType.simpleString()}, start: long, offset: long>"
     schema = f"block long, places array<{place}>, text binary, wanted binary"
     return dealt.groupBy("block").applyInArrow(lambda own: _joined(own, length), schema)

@@ -7,7 +7,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from gridtide.llm import substring_dedup
+from gridtide.llm import substring_dedup, suffix_dedup
 from gridtide.llm.substring_dedup import remove_repeated_words
 from gridtide.llm.suffix_dedup import remove_repeated_bytes
 from tests.llm.corpora import assert_clashes_kept, documents, prose, repetitive_texts, with_clashes
@@ -53,6 +53,15 @@ def test_exactly_the_words_of_later_sequences_go(spark, length, shard_bytes):
         assert row.kept_text == b" ".join(kept).decode()
 
 
+def test_a_corpus_too_large_for_one_sort_gives_the_same(spark, monkeypatch):
+    docs, sorts, in_blocks = documents(spark, enumerate(repetitive_texts(seed=7))), [], suffix_dedup._in_blocks
+    monkeypatch.setattr(suffix_dedup, "_in_blocks", lambda *given: sorts.append(given[2]) or in_blocks(*given))
+    in_one = sorted(remove_repeated_bytes(docs, 20, block_size=2000).collect())
+    monkeypatch.setattr(suffix_dedup, "MAX_BLOCKS", sorts.pop() // 2 + 1)
+    assert sorted(remove_repeated_bytes(docs, 20, block_size=2000).collect()) == in_one
+    assert len(sorts) == 2 and max(sorts) <= suffix_dedup.MAX_BLOCKS
+
+
 def test_a_passage_in_every_document_overfills_no_shard(spark, monkeypatch):
     rng = random.Random(1)
     passage = prose(rng, 40)
