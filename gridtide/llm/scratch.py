@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from gridtide.sources import files
 from gridtide.workspace import shared_folder
 
-_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Spark's batches of 64 MB cost a task several times that, outside the JVM's heap and in Python.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+# A step's shuffle files go when it ends, so an operator needs the disk of its largest step rather than of all.
+_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true", **SMALL_BATCHES}
 
 
 class Scratch:
@@ -38,16 +41,22 @@ class Scratch:
 def scratch_space(spark: SparkSession) -> Iterator[Scratch]:
     """A new scratch folder that goes when the block has succeeded. Checkpoint what is to outlive it.
 
-    Within the block Spark drops a step's shuffle files when the step ends, not at some later garbage
-    collection, so an operator needs the disk of its largest step rather than of all.
+    Within the block the session has two settings that spare disk and memory.
     """
-    before = spark.conf.get(_DROP_SHUFFLES)
-    spark.conf.set(_DROP_SHUFFLES, "true")
+    before = configure(spark, _SETTINGS)
     try:
         with files.working_folder(spark, shared_folder(spark)) as folder:
             yield Scratch(folder)
     finally:
-        spark.conf.set(_DROP_SHUFFLES, before)
+        configure(spark, before)
+
+
+def configure(spark: SparkSession, settings: dict[str, str]) -> dict[str, str]:
+    """Change settings of the session, and return what they were."""
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    return before
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
