@@ -1,6 +1,7 @@
 """From raw documents to token ids: keep known languages, drop copies and near copies, mix, and encode.
 
-Run it with ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``.
+Run it with ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``. The first and last stage pass every text
+to Python as their result is written, and so leave the session set to small Arrow batches.
 """
 
 import argparse
@@ -14,6 +15,7 @@ from gridtide.llm.jaccard_join import drop_near_duplicates
 from gridtide.llm.language_id import fit_languages, identify_languages
 from gridtide.llm.mixing import mix_sources
 from gridtide.llm.queries import read_documents
+from gridtide.llm.scratch import SMALL_BATCHES, configure
 from gridtide.session import get_session
 from gridtide.workspace import new_folder
 
@@ -26,6 +28,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A document without a label gets the predicted one. If none has a label, nothing can be judged and all stay.
     """
+    configure(spark, SMALL_BATCHES)
     model = fit_languages(docs)
     if not model.languages:
         return docs
@@ -56,6 +59,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``token_ids``, ``n_tokens`` and whether it ``round_trips``. Null counts as empty."""
+    configure(spark, SMALL_BATCHES)
     trip = F.col("token_ids")
     encoded = docs.withColumn("token_ids", bpe.round_trip("text", recipe.tokenizer_file()))
     is_same = trip["decoded"] == F.coalesce("text", F.lit(""))
