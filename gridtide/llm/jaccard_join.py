@@ -6,7 +6,8 @@ token. Some segment then finds each partner. The steps are:
 
 1. Copies are reduced to one set, and sets that share too few segments with any other are set aside.
 2. Segments and their one-deletion neighbourhoods are indexed, and the length of every list is counted.
-3. Each set spends its units where the lists are shortest, which steers clear of boilerplate.
+3. Each set spends its units where the lists are shortest, which steers clear of boilerplate. The sets at the
+   core of a large group of near copies pass over each other; see :mod:`gridtide.llm.crowds`.
 4. The index is cut into blocks of similar sets. A set visits the blocks that its lists reach, and its
    candidates are verified there on the shingles themselves.
 5. Each block reports counts of links and a spanning forest, never pairs, and the forests are merged.
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtide.llm.components import smallest_reachable
+from gridtide.llm.crowds import core_links, find_crowds, parts_of
 from gridtide.llm.rows import keep_rows, row_key, smallest_key, splittable, with_fields
 from gridtide.llm.scratch import Scratch, scratch_space, shuffle_partitions
 from gridtide.llm.segments import Bands
@@ -52,7 +54,8 @@ def find_near_duplicates(
     A text that is null or has no words links with nothing. Repeated rows are copies of each other. A null id
     names a component only if it has no other. An empty table gives an empty table.
     """
-    found = _components(docs, Similarity(shingle_words, Bands(percent)), block_bytes, id_column, text_column)
+    similarity = Similarity(shingle_words, Bands(percent))
+    found = _components(docs, similarity, (100 + percent) / 2, block_bytes, id_column, text_column)
     return found.select(
         F.col("key.id").alias(id_column), "n_shingles", F.col("leader.id").alias("component_id"), "n_links"
     )
@@ -67,28 +70,37 @@ def drop_near_duplicates(
     text_column: str = "text",
     block_bytes: int = 1 << 19,
 ) -> DataFrame:
-    """Exactly one row, unchanged, of each component of :func:`find_near_duplicates`: that of the smallest id."""
-    found = _components(docs, Similarity(shingle_words, Bands(percent)), block_bytes, id_column, text_column)
+    """Exactly one row, unchanged, of each component of :func:`find_near_duplicates`: that of the smallest id.
+
+    Links need not be counted here, so two sets that both link to the hub of a large group are never compared.
+    """
+    found = _components(docs, Similarity(shingle_words, Bands(percent)), percent, block_bytes, id_column, text_column)
     return keep_rows(docs, row_key(id_column, text_column), found.where("key = leader"))
 
 
 def _components(
-    docs: DataFrame, similarity: Similarity, block_bytes: int, id_column: str, text_column: str
+    docs: DataFrame, similarity: Similarity, core_percent: float, block_bytes: int, id_column: str, text_column: str
 ) -> DataFrame:
-    """For each row its ``key``, n_shingles, n_links and the key of its component's ``leader``."""
+    """For each row its ``key``, n_shingles, n_links and the key of its component's ``leader``.
+
+    Sets that are ``core_percent`` like one hub count as linked with each other. Components are exact from the
+    threshold up, and n_links from halfway between it and 100.
+    """
     texts = docs.select(row_key(id_column, text_column).alias("key"), text_bytes(text_column).alias("text"))
     returns = "digest binary, n_shingles long, least long, needs array<struct<slot: long, equal: long>>"
     with scratch_space(docs.sparkSession) as scratch:
         rows = with_fields(texts, sliced_udf(similarity.summarise, returns, F.col("text")))
-        rows = scratch.save(rows.withColumn("weight", F.length("text") + _BYTES_PER_SET).drop("text"))
+        rows = scratch.save(rows.withColumn("weight", F.length("text").cast("long") + _BYTES_PER_SET).drop("text"))
         common = [F.max(name).alias(name) for name in ("n_shingles", "least", "needs", "weight")]
         sets = rows.groupBy("digest").agg(smallest_key("key").alias("key"), F.count("*").alias("copies"), *common)
         sets = scratch.save(sets.where("n_shingles > 0").withColumn("node", F.monotonically_increasing_id()))
 
         indexed = _in_blocks(scratch.save(_hopeful(texts, rows, sets, similarity)), texts, block_bytes, scratch)
         entries = _shared_entries(indexed, similarity, scratch)
+        crowds = find_crowds(indexed, entries, similarity, core_percent, block_bytes, scratch)
+        indexed, entries = _set_crowds_apart(indexed, entries, crowds)
         visits = scratch.save(_visits(_allocate(entries), entries))
-        verified = scratch.save(_verify_blocks(indexed, visits, similarity, block_bytes))
+        verified = scratch.save(_verify_blocks(indexed, visits, similarity, block_bytes).union(core_links(crowds)))
 
         roots = smallest_reachable(verified.where("root < node"), scratch)
         links = verified.groupBy("node").agg(F.sum("n_links").alias("n_links"))
@@ -109,25 +121,20 @@ def _hopeful(texts: DataFrame, rows: DataFrame, sets: DataFrame, similarity: Sim
     shared = shared_keys(texts.withColumn("owner", F.xxhash64("key")), similarity.segments, n_segments)
     needs = sets.select("*", F.xxhash64("key").alias("owner"), F.inline("needs"))
     hopeful = needs.join(shared.groupBy("owner", "slot").count(), ["owner", "slot"]).where("count >= equal")
-    return hopeful.select("node", "key", "copies", "least", "weight").distinct()
+    return hopeful.select("node", "key", "copies", "n_shingles", "least", "weight").distinct()
 
 
 def _in_blocks(sets: DataFrame, texts: DataFrame, block_bytes: int, scratch: Scratch) -> DataFrame:
     """Give each set its ``block`` and its text. Sets with the same least token share few blocks."""
     n_cells = 2 * sets.agg(F.zeroifnull(F.sum("weight"))).first()[0] // block_bytes + 1
     sets = sets.withColumn("cell", F.pmod("least", F.lit(n_cells)))
-    sets = sets.join(splittable(_parts(sets, "cell", block_bytes)), "cell")
+    sets = sets.join(splittable(parts_of(sets, "cell", block_bytes)), "cell")
     block = F.col("cell") + n_cells * F.pmod(F.xxhash64("node"), "parts")
-    placed = sets.select(F.to_json("key").alias("row"), "node", "copies", "weight", block.alias("block"))
+    placed = sets.select(F.to_json("key").alias("row"), "node", "copies", "n_shingles", "weight", block.alias("block"))
     chosen = join_summary(texts.select(F.to_json("key").alias("row"), "text"), placed, ["row"], salt=None)
     return scratch.save(chosen.drop("row").distinct())
 
 
-def _parts(rows: DataFrame, group: str, block_bytes: int) -> DataFrame:
-    """Into how many ``parts`` each group has to be cut for its weight."""
-    return rows.groupBy(group).agg(F.least(F.ceil(F.sum("weight") / block_bytes), F.count("*")).alias("parts"))
-
-
 def _shared_entries(indexed: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """The index, less the entries that can match no other. Each has the lengths of its signature's two lists."""
 
@@ -145,10 +152,25 @@ def _shared_entries(indexed: DataFrame, similarity: Similarity, scratch: Scratch
     return scratch.save(both.join(splittable(lengths), "signature"))
 
 
+def _set_crowds_apart(indexed: DataFrame, entries: DataFrame, crowds: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Move the crowds to their own blocks. In the index a core is one ``member`` with a ``span`` of blocks."""
+    own_block = F.col("first_block") + F.pmod(F.xxhash64("node"), "parts")
+    moved = crowds.select("node", "hub", "in_core", "first_block", "parts", own_block.alias("own_block"))
+    block, in_core = F.coalesce("own_block", "block"), F.col("in_core")
+    listed_as = {
+        "member": F.when(in_core, F.bitwise_not("hub")).otherwise(F.col("node")),
+        "block": F.when(in_core, F.col("first_block")).otherwise(block),
+        "span": F.when(in_core, F.col("parts")).otherwise(1),
+    }
+    indexed = join_summary(indexed, moved.select("node", "own_block"), ["node"], "left", salt=None)
+    listed = join_summary(entries, moved, ["node"], "left", salt=None).withColumns(listed_as)
+    return indexed.withColumn("block", block).drop("own_block"), listed.select(*entries.columns, "member", "span")
+
+
 def _allocate(entries: DataFrame) -> DataFrame:
-    """The lists (node, list) that each set looks up, having passed over the costliest units that it can ``spare``."""
+    """The lists (node, member, list) that each set looks up, less the costliest units that it can ``spare``."""
     deleted = F.col("deleted")
-    at_home = entries.where("spare IS NOT NULL").drop("block").repartition("node")
+    at_home = entries.where("spare IS NOT NULL").drop("block", "span").repartition("node")
     segments = at_home.groupBy("node", "segment", "spare").agg(
         F.sum(F.when(~deleted, F.col("n_whole") - 1)).alias("equal"),
         F.sum(F.when(deleted, F.col("n_whole")).otherwise(F.col("n_deleted"))).alias("one_off"),
@@ -159,20 +181,21 @@ def _allocate(entries: DataFrame) -> DataFrame:
     spent = units.where("cost > 0").withColumn("turn", turn).where("turn > spare").select("node", "segment", "unit")
 
     looked_up = at_home.join(spent, ["node", "segment"]).where("IF(unit = 1, NOT deleted, n_deleted > 0)")
-    return looked_up.selectExpr("node", "IF(unit = 2 AND NOT deleted, ~signature, signature) AS list")
+    return looked_up.selectExpr("node", "member", "IF(unit = 2 AND NOT deleted, ~signature, signature) AS list")
 
 
 def _visits(lookups: DataFrame, entries: DataFrame) -> DataFrame:
     """For each set, the blocks that hold another member of its lists, and those ``lists``."""
-    lists = entries.groupBy(F.expr("IF(deleted, ~signature, signature)").alias("list"), "block")
-    lists = lists.agg(F.when(F.count("*") == 1, F.min("node")).alias("only"))
-    reached = lookups.join(lists, "list").where("NOT node <=> only")
-    return reached.groupBy("node", "block").agg(F.collect_list("list").alias("lists"))
+    lists = entries.groupBy(F.expr("IF(deleted, ~signature, signature)").alias("list"), "block", "span")
+    lists = lists.agg(F.when(F.min("member") == F.max("member"), F.min("member")).alias("only"))
+    reached = lookups.join(lists, "list").where("NOT member <=> only")
+    visits = reached.groupBy("node", "block", "span").agg(F.collect_list("list").alias("lists"))
+    return visits.selectExpr("node", "explode(sequence(block, block + span - 1)) AS block", "lists")
 
 
 def _verify_blocks(indexed: DataFrame, visits: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
     """Rows (node, root, n_links) from each block. One with many visitors is repeated for each part of them."""
-    parts = _parts(visits.join(indexed.select("node", "weight"), "node"), "block", 2 * block_bytes)
+    parts = parts_of(visits.join(indexed.select("node", "weight"), "node"), "block", 2 * block_bytes)
     visitors = visits.join(indexed.drop("block"), "node")
     both = join_summary(indexed.unionByName(visitors, allowMissingColumns=True), parts, ["block"], salt="node")
     own_part = F.array(F.pmod(F.xxhash64("node", "block"), "parts"))

@@ -44,6 +44,15 @@ class Similarity:
         own = {name: rows[name].take(owner) for name in ("node", "block")}
         yield pa.record_batch(own | {"segment": segment, "spare": spare, "signature": signature})
 
+    def near_hub(self, crowd: pa.Table, percent: float) -> pa.Table:
+        """The members of a crowd, and whether each is ``in_core``: ``percent`` like the row that ``is_hub``."""
+        is_hub = crowd["is_hub"].to_numpy()
+        sets, hub = Shingles(crowd["text"].combine_chunks(), self.shingle_words).numbered(), is_hub.argmax()
+        hits = np.isin(sets.tokens, sets.tokens[sets.bounds[hub] : sets.bounds[hub + 1]], kind="table")
+        shared = np.add.reduceat(hits, sets.bounds[:-1], dtype=np.int64)
+        in_core = pa.array(100 * shared >= percent * (sets.sizes + sets.sizes[hub] - shared))
+        return crowd.select(["node", "hub", "copies", "weight"]).append_column("in_core", in_core).filter(~is_hub)
+
     def verify(self, block: pa.Table) -> pa.Table:
         """For each set with links in a block: how many documents they reach, and the least node they lead to."""
         is_host = block["lists"].is_null().to_numpy()

@@ -69,18 +69,55 @@ def test_links_survive_when_sets_must_spend_two_units_on_a_segment(spark):
     assert_rows(found, by_all_pairs(texts, 1, 80))
 
 
-def test_boilerplate_sends_no_set_to_the_blocks_of_strangers(spark, monkeypatch):
-    rng = random.Random(5)
-    boilerplate = prose(rng, 60)
-    originals = [boilerplate + prose(rng, 140) for _ in range(150)]
-    texts = [" ".join(words + ending) for words in originals for ending in ([], ["more"])]
-    n_visits, verify = [], jaccard_join._verify_blocks
+@pytest.fixture
+def n_visits(monkeypatch) -> list[int]:
+    """How many times each join of the test sends a set to a block."""
+    counts, verify = [], jaccard_join._verify_blocks
 
     def counted(indexed, visits, *rest):
-        n_visits.append(visits.count())
+        counts.append(visits.count())
         return verify(indexed, visits, *rest)
 
     monkeypatch.setattr(jaccard_join, "_verify_blocks", counted)
+    return counts
+
+
+def near_copies(n_words: int, n_changes: list[int]) -> list[str]:
+    """For each number of changes, one text with so many words replaced by words of its own."""
+    rng, texts = random.Random(n_words), []
+    for copy, count in enumerate(n_changes):
+        changed = rng.sample(range(n_words), count)
+        texts.append(" ".join(f"c{copy}" if place in changed else f"w{place}" for place in range(n_words)))
+    return texts
+
+
+def test_a_tight_crowd_is_counted_without_comparing_its_pairs(spark, n_visits):
+    texts = near_copies(120, [0] + [1] * 2999)
+    found = find_near_duplicates(documents(spark, enumerate(texts)), block_bytes=50_000)
+    assert_rows(found, [(doc, 116, 0, 2999) for doc in range(3000)])
+    assert n_visits == [0]
+
+
+def test_a_crowd_that_links_only_through_its_centre_is_dropped_without_comparing_its_pairs(spark, n_visits):
+    texts = near_copies(120, [2] * 2999 + [0])
+    assert_rows(drop_near_duplicates(documents(spark, enumerate(texts)), block_bytes=50_000).select("doc_id"), [(0,)])
+    assert n_visits == [0]
+
+
+def test_a_crowd_with_copies_and_a_frayed_edge_keeps_every_link(spark):
+    texts = near_copies(150, [0] + [1, 1, 2, 3, 4, 5] * 60)
+    texts += texts[::7]
+    docs, expected = documents(spark, enumerate(texts)), by_all_pairs(texts, 5, 80)
+    assert_rows(find_near_duplicates(docs, block_bytes=20_000), expected)
+    kept = drop_near_duplicates(docs, block_bytes=20_000).select("doc_id")
+    assert_rows(kept, [(doc,) for doc, _, component, _ in expected if doc == component])
+
+
+def test_boilerplate_sends_no_set_to_the_blocks_of_strangers(spark, n_visits):
+    rng = random.Random(5)
+    boilerplate = prose(rng, 60)
+    originals = [boilerplate + prose(rng, 140) for _ in range(150)]
+    texts = [" ".join(words + ending) for words in originals for ending in ([], ["more"])]
     rows = find_near_duplicates(documents(spark, enumerate(texts)), block_bytes=5000).collect()
     assert {row.n_links for row in rows} == {1}
     assert n_visits[0] <= len(texts)
