@@ -1,6 +1,7 @@
 """Keeping work spread over the cluster when one key holds much of the data."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,10 @@ _DEFAULTS = {BROADCAST_BYTES: 64 << 20, GROUP_ROWS: 250_000}
 _SALTED_KEYS = 10_000
 _BYTES_PER_CELL = 16
 
+# Spark buffers the input of a shuffle that has more partitions than this, so shares first grow to several groups.
+_UNBUFFERED_SHARES = 200
+_MOST_GROUPS_PER_SHARE = 16
+
 
 def _setting(rows: DataFrame, name: str) -> int:
     return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
@@ -34,6 +39,30 @@ def split_hot_keys(rows: DataFrame, keys: Sequence[str], *, salt: str) -> tuple[
     hot = _hot_keys(rows, keys)
     if hot.isEmpty():
         return rows, None
+    return _split(rows, hot, keys, salt)
+
+
+def reduce_in_shares(rows: DataFrame, keys: Sequence[str], reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``reduce``, an aggregation that groups by ``keys`` and more, to shares of a bounded number of rows.
+
+    Applied to a scan it would sort or hash each split whole, and a split of well compressed rows holds tens
+    of millions. Here ``rows`` are counted and shuffled first. A hot key is cut into runs of
+    ``spark.gridtide.groupRows``, and only what is left of those takes a second shuffle.
+    """
+    group_rows, cores = _setting(rows, GROUP_ROWS), rows.sparkSession.sparkContext.defaultParallelism
+    sizes = _key_sizes(rows, keys)
+    n_rows, largest = sizes.agg(F.sum("_size"), F.max("_size")).fillna(0).first()
+    n_groups = math.ceil(n_rows / group_rows)
+    n_shares = max(cores, min(n_groups, _UNBUFFERED_SHARES), math.ceil(n_groups / _MOST_GROUPS_PER_SHARE))
+    if largest <= group_rows:
+        return reduce(rows.repartition(n_shares, *keys))
+    runs = rows.withColumn("_run", F.floor(F.monotonically_increasing_id() / group_rows))
+    quiet, hot = _split(runs, sizes.where(F.col("_size") > group_rows), keys, "_run")
+    quiet, hot = quiet.repartition(n_shares, *keys), hot.repartition(n_shares, *keys, "_run")
+    return reduce(quiet.drop("_run")).unionByName(reduce(hot.drop("_run")))
+
+
+def _split(rows: DataFrame, hot: DataFrame, keys: Sequence[str], salt: str) -> tuple[DataFrame, DataFrame]:
     marked = join_summary(rows, hot, keys, "left", salt=salt)
     is_hot = F.col("_size").isNotNull()
     return marked.where(~is_hot).select(*rows.columns), marked.where(is_hot).select(*rows.columns)
@@ -82,9 +111,12 @@ def _salted_join(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def _key_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.count("*").alias("_size"))
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
-    return checkpointed(sizes.where(F.col("_size") > _setting(rows, GROUP_ROWS)))
+    return checkpointed(_key_sizes(rows, keys).where(F.col("_size") > _setting(rows, GROUP_ROWS)))
 
 
 def _size_in_bytes(rows: DataFrame) -> int:

@@ -12,7 +12,7 @@ from gridtide.operators.distribution import join_summary
 from gridtide.sources import files
 from gridtide.sources.inputs import BATCH_BYTES, read_table, spread, stream_table, table_path
 from gridtide.sources.warehouse import Warehouse
-from gridtide.workspace import checkpointed
+from gridtide.workspace import checkpointed, session_setting
 
 # When a row of each table arrived, and its id.
 _ARRIVAL = {
@@ -21,6 +21,8 @@ _ARRIVAL = {
     "emissions_history": ("loaded_at", "row_id"),
 }
 _SAMPLE_ROWS = 300
+# One task reads a whole row group, and a delivery may lie in very few files.
+_ROW_GROUP_BYTES = 4 << 20
 
 
 class StreamJob(ABC):
@@ -74,7 +76,10 @@ class StreamJob(ABC):
             rows = checkpointed(join_summary(rows, unseen, [identifier], "left_semi", salt=None))
         delivery = _share_of_rows(rows, arrived_at, identifier, deliveries)
         numbered = spread(rows, arrived_at).withColumn("delivery", delivery)
-        numbered.write.option("partitionOverwriteMode", "static").parquet(waiting, "overwrite", "delivery")
+        writer = numbered.write.option("partitionOverwriteMode", "static")
+        # Unless a task may keep more files open than there are deliveries, it sorts its whole split by delivery.
+        with session_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(deliveries + 1)):
+            writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(waiting, "overwrite", "delivery")
         deliver()
         return self.result()
 

@@ -10,7 +10,8 @@ from gridtide.feeds import POWER_METRICS
 from gridtide.functions import measures
 from gridtide.functions.fields import is_usable, metric_name, metric_tests
 from gridtide.functions.times import HOUR, floor_time
-from gridtide.operators.cleaning import union_batches, with_date
+from gridtide.operators.cleaning import REGION_DAY, union_batches, with_date
+from gridtide.operators.distribution import reduce_in_shares
 from gridtide.operators.ordering import keep_last
 from gridtide.operators.pivots import WIDE_KEY
 from gridtide.operators.readings import ARRIVAL
@@ -90,7 +91,7 @@ def _power_sources(readings: DataFrame) -> DataFrame:
     reading = F.struct(*_RECENCY, "value")
     sources = [F.when(tests[metric], reading).alias(source) for metric, source in _SOURCES.items()]
     usable = with_date(readings.where(is_usable() & metric_name().isin(*POWER_METRICS)))
-    return spread(usable, "region", "date").select(*WIDE_KEY, *sources)
+    return usable.select(*WIDE_KEY, *sources)
 
 
 def _newest_values(*sources: DataFrame) -> DataFrame:
@@ -134,7 +135,8 @@ class AlertStream(StreamJob):
         self.alerts = warehouse.table(self.name, ALERTS, by_region=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self.values.merge(_newest_values(_power_sources(batch)), _newest_values)
+        newest = reduce_in_shares(_power_sources(batch), REGION_DAY, _newest_values)
+        touched = self.values.merge(newest, _newest_values)
         status = measures.sustainability_status(F.col("renewable_ratio"), F.col("interconnection"))
         details = {
             "import_dependency": measures.import_dependency(),

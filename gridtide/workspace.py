@@ -51,6 +51,20 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting for the actions of a block. Other threads see it too, so no result may depend on it."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
     """Submit independent Spark actions at once, wait for them all, and raise the first failure."""
     with ThreadPoolExecutor() as pool:
