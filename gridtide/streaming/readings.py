@@ -114,7 +114,7 @@ class HourlyStream(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         by_hour = _power_sources(batch).withColumn("time", floor_time(F.col("time"), HOUR))
-        self.table.merge(_newest_values(by_hour), _newest_values)
+        self.table.merge(reduce_in_shares(by_hour, REGION_DAY, _newest_values), _newest_values)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("date", *_SOURCES.values())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridtide.operators.distribution import GROUP_ROWS, reduce_in_shares
 from gridtide.sources.inputs import read_table
-from gridtide.streaming.readings import AlertStream
+from gridtide.streaming.readings import AlertStream, HourlyStream
 from tests.compare import assert_rows
 from tests.samples import at, reading, write_tables
 
@@ -61,3 +61,8 @@ def test_a_replay_keeps_a_file_open_per_delivery_instead_of_sorting(spark, tmp_p
 def test_alerts_sort_no_split(spark, awkward_dir, warehouse, plans):
     AlertStream(warehouse).apply(read_table(spark, awkward_dir, "feed_readings"), 0)
     assert_no_split_is_held(plans)
+
+
+def test_hourly_values_sort_no_split(spark, awkward_dir, warehouse, plans):
+    HourlyStream(warehouse).apply(read_table(spark, awkward_dir, "feed_readings"), 0)
+    assert_no_split_is_held(plans)
