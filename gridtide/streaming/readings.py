@@ -11,7 +11,7 @@ from gridtide.functions import measures
 from gridtide.functions.fields import is_usable, metric_name, metric_tests
 from gridtide.functions.times import HOUR, floor_time
 from gridtide.operators.cleaning import REGION_DAY, union_batches, with_date
-from gridtide.operators.distribution import reduce_in_shares
+from gridtide.operators.distribution import join_summary, reduce_in_shares
 from gridtide.operators.ordering import keep_last
 from gridtide.operators.pivots import WIDE_KEY
 from gridtide.operators.readings import ARRIVAL
@@ -149,6 +149,16 @@ class AlertStream(StreamJob):
         return self.alerts.read().drop("date")
 
 
+def _newest_per_field(readings: DataFrame) -> DataFrame:
+    """Each region's most recent reading per field. Only those at a field's last time are sorted to find it."""
+    keys = ["region", "field"]
+    last_times = readings.groupBy(*keys).agg(F.max("time").alias("last_time"))
+    marked = join_summary(readings, last_times, keys, "left", salt="reading_id")
+    # A reading without a region finds no match, and stays in the running.
+    latest = marked.where(F.col("time") == F.coalesce("last_time", "time")).drop("last_time")
+    return reduce_in_shares(latest, keys, partial(keep_last, keys=keys, order=_RECENCY))
+
+
 class BoardStream(StreamJob):
     """Keeps each region's newest value per field, and how far it lags behind the region's freshest field."""
 
@@ -166,8 +176,7 @@ class BoardStream(StreamJob):
             return newest.withColumn("lag_seconds", lag.cast("long"))
 
         usable = batch.where(is_usable()).select("region", "field", "value", *_RECENCY)
-        newest = keep_last(usable, ["region", "field"], _RECENCY)
-        self.table.merge(self.table.with_bucket(newest), combine)
+        self.table.merge(self.table.with_bucket(_newest_per_field(usable)), combine)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("reading_id", "bucket")

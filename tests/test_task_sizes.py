@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from gridtide.operators.distribution import GROUP_ROWS, reduce_in_shares
 from gridtide.sources.inputs import read_table
-from gridtide.streaming.readings import AlertStream, HourlyStream
+from gridtide.streaming.readings import AlertStream, BoardStream, HourlyStream
 from tests.compare import assert_rows
-from tests.samples import at, reading, write_tables
+from tests.samples import at, frame, reading, write_tables
 
 
 def assert_no_split_is_held(plans: list[str]) -> None:
@@ -66,3 +66,16 @@ def test_alerts_sort_no_split(spark, awkward_dir, warehouse, plans):
 def test_hourly_values_sort_no_split(spark, awkward_dir, warehouse, plans):
     HourlyStream(warehouse).apply(read_table(spark, awkward_dir, "feed_readings"), 0)
     assert_no_split_is_held(plans)
+
+
+def test_the_board_sorts_no_split(spark, awkward_dir, warehouse, plans):
+    BoardStream(warehouse).apply(read_table(spark, awkward_dir, "feed_readings"), 0)
+    assert_no_split_is_held(plans)
+
+
+def test_the_board_keeps_the_newest_reading_without_a_region(spark, warehouse):
+    values = [(1, "00:15"), (2, "00:15"), (3, "00:00")]
+    rows = [reading("A", value, at(clock), "any", region=region) for region in ("N", None) for value, clock in values]
+    job = BoardStream(warehouse)
+    job.apply(frame(spark, "feed_readings", rows), 0)
+    assert_rows(job.result().select("region", "value"), [("N", 2.0), (None, 2.0)])
