@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridtide.feeds import EMISSIONS_FEEDS, RATIO_FEEDS, Feed
 from gridtide.functions.fields import feeds_where, is_usable
 from gridtide.operators.cleaning import REGION_DAY, with_date
-from gridtide.operators.distribution import split_hot_keys, with_range_blocks
+from gridtide.operators.distribution import reduce_in_shares, split_hot_keys, with_range_blocks
 from gridtide.operators.ordering import keep_last
 
 # What a reading is about, whatever feed or request brought it, and the order in which readings arrived.
@@ -21,6 +21,11 @@ _ONLY_BLOCK = -1
 _SKETCH_BITS = 14
 
 
+def without_copies(readings: DataFrame) -> DataFrame:
+    """Each row once, however often it was delivered."""
+    return reduce_in_shares(readings, REGION_DAY, lambda shares: shares.distinct())
+
+
 def day_readiness(readings: DataFrame) -> DataFrame:
     """Per region and request date: which feeds sent no row at all, and which tables can be loaded."""
 

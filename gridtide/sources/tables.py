@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from gridtide.operators.distribution import join_summary
 from gridtide.sources import files
-from gridtide.workspace import materialized
+from gridtide.workspace import checkpointed, materialized
 
 # Partition values are collected, so their number is checked. This is over 270 years of dates.
 MAX_PARTITIONS = 100_000
@@ -132,7 +132,7 @@ class StoredTable:
             self.append(rows)
             return
         origin = [self.partition, *source]
-        sources = rows.select(*origin).distinct()
+        sources = checkpointed(rows.select(*origin).distinct())
         rivals = join_summary(self.read(self.partitions_of(sources)), sources, origin, "left_semi", salt=key)
         self.append(join_summary(rows, rivals.select(*origin, key), [*origin, key], "left_anti", salt=None))
 

@@ -14,9 +14,9 @@ from gridtide.operators.cleaning import REGION_DAY, union_batches, with_date
 from gridtide.operators.distribution import join_summary, reduce_in_shares
 from gridtide.operators.ordering import keep_last
 from gridtide.operators.pivots import WIDE_KEY
-from gridtide.operators.readings import ARRIVAL
+from gridtide.operators.readings import ARRIVAL, without_copies
 from gridtide.schemas import INPUT_TABLES
-from gridtide.sources.inputs import spread
+from gridtide.sources.tables import StoredTable
 from gridtide.sources.warehouse import Warehouse
 from gridtide.streaming.job import StreamJob
 from gridtide.workspace import run_together
@@ -64,13 +64,14 @@ class IntakeStream(StreamJob):
         self.rejected = warehouse.table("rejected_readings", f"{schema}, reason string", order=("reading_id",))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        def add_once(table: StoredTable, readings: DataFrame) -> None:
+            table.append_absent(without_copies(readings), "reading_id", _FETCH)
+
         reason = F.coalesce(*(F.when(F.col(column).isNull(), name) for name, column in self.REASONS.items()))
-        usable = spread(batch.where(is_usable()), "date", "reading_id").distinct()
-        unusable = batch.where(~is_usable()).distinct().withColumn("reason", reason)
         run_together(
             self.warehouse.spark,
-            partial(self.stored.append_absent, usable, "reading_id", _FETCH),
-            partial(self.rejected.append_absent, unusable, "reading_id", _FETCH),
+            partial(add_once, self.stored, batch.where(is_usable())),
+            partial(add_once, self.rejected, batch.where(~is_usable()).withColumn("reason", reason)),
         )
 
     def result(self) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridtide.operators.distribution import GROUP_ROWS, reduce_in_shares
 from gridtide.sources.inputs import read_table
-from gridtide.streaming.readings import AlertStream, BoardStream, HourlyStream
+from gridtide.streaming.readings import AlertStream, BoardStream, HourlyStream, IntakeStream
 from tests.compare import assert_rows
 from tests.samples import at, frame, reading, write_tables
 
@@ -79,3 +79,8 @@ def test_the_board_keeps_the_newest_reading_without_a_region(spark, warehouse):
     job = BoardStream(warehouse)
     job.apply(frame(spark, "feed_readings", rows), 0)
     assert_rows(job.result().select("region", "value"), [("N", 2.0), (None, 2.0)])
+
+
+def test_the_intake_hashes_no_split(spark, awkward_dir, warehouse, plans):
+    IntakeStream(warehouse).apply(read_table(spark, awkward_dir, "feed_readings"), 0)
+    assert_no_split_is_held(plans)
