@@ -11,7 +11,7 @@ from gridtide.feeds import EMISSIONS_FEEDS
 from gridtide.functions.times import wall_clock
 from gridtide.operators import readings
 from gridtide.operators.cleaning import REGION_DAY, union_batches, with_date
-from gridtide.operators.distribution import join_summary
+from gridtide.operators.distribution import join_summary, reduce_in_shares
 from gridtide.operators.pivots import WIDE_KEY, pivot_first, pivot_mean
 from gridtide.schemas import INPUT_TABLES
 from gridtide.sources.inputs import read_catalog, read_table, spread
@@ -30,7 +30,7 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def readings_pivot_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the readings of all feeds into one wide series in which the first value to arrive wins."""
-    return pivot_first(spread(_readings(spark, data_dir), *REGION_DAY), readings.ARRIVAL)
+    return reduce_in_shares(_readings(spark, data_dir), REGION_DAY, partial(pivot_first, order=readings.ARRIVAL))
 
 
 def readings_pivot_mean(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,12 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from gridtide.definitions import sql_definition
 from gridtide.operators.distribution import GROUP_ROWS, reduce_in_shares
+from gridtide.plans.readings import readings_pivot_first
 from gridtide.sources.inputs import read_table
 from gridtide.streaming.readings import AlertStream, BoardStream, HourlyStream, IntakeStream
-from tests.compare import assert_rows
+from tests.compare import assert_matches_sql, assert_rows, plan_of
 from tests.samples import at, frame, reading, write_tables
 
 
@@ -84,3 +86,11 @@ def test_the_board_keeps_the_newest_reading_without_a_region(spark, warehouse):
 def test_the_intake_hashes_no_split(spark, awkward_dir, warehouse, plans):
     IntakeStream(warehouse).apply(read_table(spark, awkward_dir, "feed_readings"), 0)
     assert_no_split_is_held(plans)
+
+
+@pytest.mark.parametrize("group_rows", ["100", "250000"])
+def test_first_values_sort_no_split(spark, awkward_dir, settings, plans, group_rows):
+    settings({GROUP_ROWS: group_rows})
+    wide = readings_pivot_first(spark, awkward_dir)
+    assert_no_split_is_held([*plans, plan_of(wide)])
+    assert assert_matches_sql(wide, sql_definition("readings_pivot_first"), awkward_dir) > 0
