@@ -49,10 +49,11 @@ def day_completeness(spark: SparkSession, data_dir: str, output_dir: str | None
     days = checkpointed(readings.day_readiness(rows))
     skipped = days.where(~F.col("emissions_ready")).select(*REGION_DAY, "missing_feeds")
     # Copies of a reading agree in every column, so only the split that holds them can spread them.
-    known = spread(rows.where(F.col("feed").isin(*EMISSIONS_FEEDS)), *REGION_DAY)
+    known = rows.where(F.col("feed").isin(*EMISSIONS_FEEDS))
     marked = join_summary(known.withColumn("split", F.spark_partition_id()), skipped, REGION_DAY, "left", salt="split")
-    passed = marked.where(F.col("missing_feeds").isNull()).select(*rows.columns).distinct()
-    held = marked.where(F.col("missing_feeds").isNotNull()).select(*REGION_DAY, "reading_id").distinct()
+    is_complete = F.col("missing_feeds").isNull()
+    passed = readings.without_copies(marked.where(is_complete).select(*rows.columns))
+    held = readings.without_copies(marked.where(~is_complete).select(*REGION_DAY, "reading_id"))
 
     table = warehouse.table("complete_readings", INPUT_TABLES["feed_readings"], order=("reading_id",))
     run_together(spark, partial(table.rebuild, passed), partial(warehouse.save, "skipped_days", skipped))

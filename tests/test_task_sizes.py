@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridtide.definitions import sql_definition
 from gridtide.operators.distribution import GROUP_ROWS, reduce_in_shares
-from gridtide.plans.readings import readings_pivot_first
+from gridtide.plans.readings import day_completeness, readings_pivot_first
 from gridtide.sources.inputs import read_table
 from gridtide.streaming.readings import AlertStream, BoardStream, HourlyStream, IntakeStream
 from tests.compare import assert_matches_sql, assert_rows, plan_of
@@ -94,3 +94,11 @@ def test_first_values_sort_no_split(spark, awkward_dir, settings, plans, group_r
     wide = readings_pivot_first(spark, awkward_dir)
     assert_no_split_is_held([*plans, plan_of(wide)])
     assert assert_matches_sql(wide, sql_definition("readings_pivot_first"), awkward_dir) > 0
+
+
+@pytest.mark.parametrize("group_rows", ["100", "250000"])
+def test_completeness_hashes_no_split(spark, awkward_dir, warehouse, settings, plans, group_rows):
+    settings({GROUP_ROWS: group_rows})
+    days = day_completeness(spark, awkward_dir, warehouse.root)
+    assert_no_split_is_held([*plans, plan_of(days)])
+    assert assert_matches_sql(days, sql_definition("day_completeness"), awkward_dir) > 0
