@@ -19,6 +19,7 @@ MAX_CATALOG_FEEDS = 1000
 BATCH_BYTES = 64 << 30
 
 _FEW_SPLITS = 4
+_WAVES = 2
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -55,6 +56,16 @@ def spread(scan: DataFrame, *keys: str) -> DataFrame:
     return scan.repartition(cores, *keys)
 
 
+def spread_evenly(scan: DataFrame, key: str) -> DataFrame:
+    """Share out a scan among all cores by a unique ``key``, for work that costs far more than a shuffle.
+
+    The number of splits says little about that work: they differ in size, and those that begin inside a
+    Parquet row group are empty.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(max(_WAVES * cores, scan.rdd.getNumPartitions()), key)
+
+
 def read_responses(spark: SparkSession, data_dir: str, dates: Collection[date] | None = None) -> DataFrame:
     """The landed responses, of all request dates or of the given ones, spread for parsing."""
     responses = read_table(spark, data_dir, "feed_responses")

@@ -22,7 +22,7 @@ from gridtide.operators.responses import (
     missing_feeds,
 )
 from gridtide.plans.loads import EMISSIONS, RATIOS, DailyLoad, quarantine
-from gridtide.sources.inputs import spread
+from gridtide.sources.inputs import spread_evenly
 from gridtide.sources.warehouse import Warehouse
 from gridtide.streaming.job import StreamJob, not_yet_counted
 from gridtide.workspace import materialized, run_together
@@ -53,7 +53,7 @@ class _LoadStream(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.accepted.finish_stopped_updates()
-        with materialized(decode_responses(spread(batch, "response_id"), self.load.feeds)) as decoded:
+        with materialized(decode_responses(spread_evenly(batch, "response_id"), self.load.feeds)) as decoded:
             usable = decoded.where(is_ok() & F.col("feed").isin(*self.load.feeds)).select(*self.accepted.columns)
             reject = partial(quarantine, decoded, self.warehouse)
             run_together(self.warehouse.spark, reject, partial(self._load, usable))
@@ -112,7 +112,8 @@ class ReadinessStream(StreamJob):
                 missing_feeds(EMISSIONS_FEEDS).alias("waiting_for"),
             )
 
-        self.table.merge(feed_arrivals(judge_responses(spread(batch, "response_id")), EMISSIONS_FEEDS), combine)
+        judged = judge_responses(spread_evenly(batch, "response_id"))
+        self.table.merge(feed_arrivals(judged, EMISSIONS_FEEDS), combine)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("batch_id", *EMISSIONS_FEEDS)

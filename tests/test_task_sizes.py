@@ -11,9 +11,10 @@ from gridtide.definitions import sql_definition
 from gridtide.operators.distribution import GROUP_ROWS, reduce_in_shares
 from gridtide.plans.readings import day_completeness, readings_pivot_first
 from gridtide.sources.inputs import read_table
+from gridtide.streaming import responses as response_streams
 from gridtide.streaming.readings import AlertStream, BoardStream, HourlyStream, IntakeStream
 from tests.compare import assert_matches_sql, assert_rows, plan_of
-from tests.samples import at, frame, reading, write_tables
+from tests.samples import at, frame, reading, whole_day, write_tables
 
 
 def assert_no_split_is_held(plans: list[str]) -> None:
@@ -102,3 +103,19 @@ def test_completeness_hashes_no_split(spark, awkward_dir, warehouse, settings, p
     days = day_completeness(spark, awkward_dir, warehouse.root)
     assert_no_split_is_held([*plans, plan_of(days)])
     assert assert_matches_sql(days, sql_definition("day_completeness"), awkward_dir) > 0
+
+
+def test_a_load_stream_parses_evenly_however_uneven_its_splits(spark, warehouse, monkeypatch):
+    decode, sizes = response_streams.decode_responses, []
+
+    def recorded(responses, feeds):
+        sizes.extend(row["count"] for row in responses.groupBy(F.spark_partition_id()).count().collect())
+        return decode(responses, feeds)
+
+    monkeypatch.setattr(response_streams, "decode_responses", recorded)
+    large = frame(spark, "feed_responses", [each for number in range(49) for each in whole_day(f"R{number}")])
+    small = frame(spark, "feed_responses", whole_day())
+    job = response_streams.RatioStream(warehouse)
+    job.apply(large.coalesce(1).union(small.repartition(4)), 0)
+    assert max(sizes) <= sum(sizes) / spark.sparkContext.defaultParallelism + 10
+    assert job.result().count() == 100
