@@ -34,6 +34,8 @@ class StoredTable:
     Partitions are named by their value as text, such as ``2025-04-09``. With ``by_region`` each is cut into
     buckets of regions, named like ``2025-04-09/bucket=3``, so that changing one region rewrites only those
     that share its bucket. The name of a date then stands for all its buckets.
+
+    ``dependent`` columns never change unless another one does, so an update does not read them to compare.
     """
 
     spark: SparkSession
@@ -42,6 +44,7 @@ class StoredTable:
     order: Sequence[str] = ("region", "time")
     partition: str = "date"
     by_region: bool = False
+    dependent: Sequence[str] = ()
 
     @cached_property
     def columns(self) -> list[str]:
@@ -165,7 +168,7 @@ class StoredTable:
             return
         with files.working_folder(self.spark, f"{self.path}/_staged") as stage:
             rows.select(*self.columns).write.parquet(f"{stage}/rows")
-            changed = self._differing(stored, self._staged(stage))
+            changed = self._differing(stored.drop(*self.dependent), self._staged(stage).drop(*self.dependent))
             if changed:
                 files.write_note(self.spark, f"{stage}/ready", {"partitions": changed})
                 self._apply(stage, changed)

@@ -49,7 +49,9 @@ class _LoadStream(StreamJob):
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
         name = f"{self.name}_responses"
-        self.accepted = warehouse.table(name, ACCEPTED_RESPONSES, order=("region", "feed"), by_region=True)
+        self.accepted = warehouse.table(
+            name, ACCEPTED_RESPONSES, order=("region", "feed"), by_region=True, dependent=("records",)
+        )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.accepted.finish_stopped_updates()

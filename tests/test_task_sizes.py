@@ -11,6 +11,7 @@ from gridtide.definitions import sql_definition
 from gridtide.operators.distribution import GROUP_ROWS, reduce_in_shares
 from gridtide.plans.readings import day_completeness, readings_pivot_first
 from gridtide.sources.inputs import read_table
+from gridtide.sources.tables import StoredTable
 from gridtide.streaming import responses as response_streams
 from gridtide.streaming.readings import AlertStream, BoardStream, HourlyStream, IntakeStream
 from tests.compare import assert_matches_sql, assert_rows, plan_of
@@ -119,3 +120,21 @@ def test_a_load_stream_parses_evenly_however_uneven_its_splits(spark, warehouse,
     job.apply(large.coalesce(1).union(small.repartition(4)), 0)
     assert max(sizes) <= sum(sizes) / spark.sparkContext.defaultParallelism + 10
     assert job.result().count() == 100
+
+
+def test_a_load_stream_sees_a_correction_without_comparing_records(spark, warehouse, monkeypatch):
+    differing, compared = StoredTable._differing, set()
+
+    def recorded(table, old, new):
+        compared.update(old.columns)
+        return differing(table, old, new)
+
+    monkeypatch.setattr(StoredTable, "_differing", recorded)
+    job = response_streams.EmissionsStream(warehouse)
+    for batch_id, wind in enumerate((100, 5)):
+        job.apply(frame(spark, "feed_responses", whole_day(wind=wind)), batch_id)
+    assert "response_id" in compared
+    assert "records" not in compared
+    kept = job.accepted.read().select(F.inline("records")).where("field = 'WIND_ACTUAL'")
+    assert_rows(kept.select("value"), [(5.0,)] * 2)
+    assert_rows(job.result().select("wind"), [(5.0,)] * 2)
