Sort readings_upsert in shares of bounded size

Symptom: readings_upsert held more in each task the larger the table was, which ends in spills to disk.
Evidence: It sorted whole splits, then a fixed number of partitions, and sorted the first table twice more to merge it with nothing; on 8.6 million readings those tasks peaked at 101, 201 and 134 MB.
Fix: Share readings out by region and day before picking the newest, in batches and in the merge, with as many shares as the rows need and hot days cut into runs; write the first table without the empty merge.
Effect: at 1 GB of input CPU 1469 -> 1239 s, shuffle 8.66 -> 3.62 GB, spill 0.59 -> 0.00 GB, read 2.09 -> 2.29 GB, longest task 30 -> 14 s, peak JVM execution memory of a task 805 -> 604 MB; at 6 GB of input CPU 6495 -> 5490 s, shuffle 54.48 -> 21.92 GB, spill 5.17 -> 0.00 GB, read 14.54 -> 20.52 GB, longest task 28 -> 21 s, peak JVM execution memory of a task 906 -> 638 MB; with hot keys, at 1 GB of input CPU 1368 -> 1281 s, shuffle 7.36 -> 3.35 GB, spill 0.68 -> 0.00 GB, read 1.98 -> 3.56 GB, longest task 30 -> 10 s, peak JVM execution memory of a task 839 -> 537 MB.

@@ -1,6 +1,7 @@
 """Checks and upkeep of the long table of decoded readings."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -131,7 +132,7 @@ def _arrival_blocks(readings: DataFrame) -> DataFrame:
 
 def newest_readings(readings: DataFrame) -> DataFrame:
     """The last usable reading to arrive for each point, so that a gap never erases a value."""
-    return keep_last(readings.where(is_usable()).select(*POINT, "value", *ARRIVAL), POINT, ARRIVAL)
+    return _last_arrivals(readings.where(is_usable()).select(*POINT, "value", *ARRIVAL))
 
 
 def merge_readings(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -144,7 +145,7 @@ def merge_readings(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         incoming.withColumn("_stored", F.lit(False)), allowMissingColumns=True
     )
     first = F.coalesce(F.max(F.when(F.col("_stored"), F.col("first_value"))), F.max("first_value"))
-    winners = keep_last(both, POINT, ARRIVAL, _first=first).withColumn("first_value", F.col("_first"))
+    winners = _last_arrivals(both, _first=first).withColumn("first_value", F.col("_first"))
     change = (
         F.when(F.col("first_value").isNull(), "inserted")
         .when(F.col("first_value") != F.col("value"), "updated")
@@ -153,6 +154,12 @@ def merge_readings(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return winners.withColumn("change", change).select(*stored.columns)
 
 
+def _last_arrivals(readings: DataFrame, **totals: Column) -> DataFrame:
+    """Each point's last row to arrive, beside any ``totals``. A task sorts a share of region-days, not a split."""
+    last = partial(keep_last, keys=[*POINT, "date"], order=ARRIVAL, **totals)
+    return reduce_in_shares(with_date(readings), REGION_DAY, last).select(*readings.columns, *totals)
+
+
 def estimate_coverage(readings: DataFrame, days: int = 30) -> DataFrame:
     """Per feed and request date, estimate the distinct regions and points, also over the trailing days.
 

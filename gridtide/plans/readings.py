@@ -104,7 +104,11 @@ def readings_upsert(
     is_late = F.col("fetched_at") >= wall_clock(late_from)
     early = with_date(readings.newest_readings(rows.where(~is_late)))
     early = early.withColumns({"change": F.lit("unchanged"), "first_value": F.col("value")})
-    # On a rerun what is stored is merged into the early readings, so that it is judged against new ones too.
-    table.merge(early, lambda stored, first: readings.merge_readings(first, stored))
+    table.finish_stopped_updates()
+    if table.stored_partitions():
+        # On a rerun what is stored is merged into the early readings, so that it is judged against new ones too.
+        table.merge(early, lambda stored, first: readings.merge_readings(first, stored))
+    else:
+        table.overwrite(early)
     upsert_readings(table, rows.where(is_late))
     return table.read().drop("first_value", "date")

@@ -2,6 +2,7 @@
 
 import itertools
 import re
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -9,21 +10,21 @@ from pyspark.sql import functions as F
 
 from gridtide.definitions import sql_definition
 from gridtide.operators.distribution import GROUP_ROWS, reduce_in_shares
-from gridtide.plans.readings import day_completeness, readings_pivot_first
+from gridtide.plans.readings import day_completeness, readings_pivot_first, readings_upsert
 from gridtide.sources.inputs import read_table
 from gridtide.sources.tables import StoredTable
 from gridtide.streaming import responses as response_streams
 from gridtide.streaming.readings import AlertStream, BoardStream, HourlyStream, IntakeStream
 from tests.compare import assert_matches_sql, assert_rows, plan_of
-from tests.samples import at, frame, reading, whole_day, write_tables
+from tests.samples import DAY, at, frame, reading, whole_day, write_tables
 
 
-def assert_no_split_is_held(plans: list[str]) -> None:
+def assert_no_split_is_held(plans: list[str], table: str = "feed_readings.parquet") -> None:
     """Between a scan of the readings and its first shuffle, nothing sorts them or groups them by id."""
     steps = []
     for lines in map(str.splitlines, plans):
         for index, line in enumerate(lines):
-            if "FileScan" in line and "feed_readings.parquet" in line:
+            if "FileScan" in line and table in line:
                 steps += itertools.takewhile(lambda step: "Exchange" not in step, lines[index::-1])
     assert steps
     assert [step for step in steps if re.search(r"Sort |Aggregate\(keys=\[[^]]*reading_id", step)] == []
@@ -106,6 +107,34 @@ def test_completeness_hashes_no_split(spark, awkward_dir, warehouse, settings, p
     assert assert_matches_sql(days, sql_definition("day_completeness"), awkward_dir) > 0
 
 
+@pytest.mark.parametrize("group_rows", ["100", "250000"])
+def test_an_upsert_sorts_no_split_of_the_readings(spark, awkward_dir, settings, plans, group_rows):
+    settings({GROUP_ROWS: group_rows})
+    merged = readings_upsert(spark, awkward_dir)
+    assert_no_split_is_held(plans)
+    assert assert_matches_sql(merged, sql_definition("readings_upsert"), awkward_dir) > 0
+
+
+def test_an_upsert_reduces_its_first_table_once_and_sorts_no_split_of_it(spark, tmp_path, plans):
+    rows = [reading("A", day, at("00:00"), "any", fetched_at=datetime(2025, 4, day)) for day in (7, 8)]
+    readings_upsert(spark, write_tables(tmp_path, feed_readings=rows))
+    assert plans[0].count("partial_max_by") == 1
+    assert_no_split_is_held(plans, "current_readings/date=")
+
+
+@pytest.mark.parametrize("group_rows", ["2", "250000"])
+def test_an_upsert_of_nulls_copies_and_other_request_dates(spark, tmp_path, settings, group_rows):
+    settings({GROUP_ROWS: group_rows})
+    noon, before = at("12:00"), datetime(2025, 4, 1)
+    rows = [reading("A", 1, noon, "any", region=region, fetched_at=before) for region in ("N", "S", None)]
+    rows += [reading("A", 2, noon, "other", region=region, date=DAY + timedelta(days=1)) for region in ("N", None)]
+    rows += [reading(*gap, "any", region="S") for gap in [(None, 3, noon), ("A", None, noon), ("A", 3, None)]]
+    rows += [reading("A", 4, noon, "any", region="S", fetched_at=None), reading("B", 5, noon, "any", region="S")]
+    merged = readings_upsert(spark, write_tables(tmp_path, feed_readings=rows * 3))
+    expected = [("N", 2.0, "updated"), (None, 2.0, "updated"), ("S", 1.0, "unchanged"), ("S", 5.0, "inserted")]
+    assert_rows(merged.select("region", "value", "change"), expected)
+
+
 def test_a_load_stream_parses_evenly_however_uneven_its_splits(spark, warehouse, monkeypatch):
     decode, sizes = response_streams.decode_responses, []
 
