@@ -1,6 +1,7 @@
 """A distributed sample sort that tells each block of a text the ranks of its records among those of all blocks.
 
 Records are a few bytes each and too many for a row apiece, so they cross the shuffles packed by bucket.
+Their slots do not travel with them: answers keep their order, so a block need only know the bucket of each slot.
 """
 
 from collections.abc import Iterator
@@ -21,6 +22,8 @@ from gridtide.llm.scratch import shuffle_partitions
 _OVERSAMPLING = 8
 # Ranks leave room for a bucket of this many times the mean size. Fewer than one in 10^15 is larger.
 _HEADROOM = 10
+# A block's route reaches it as if it were the answer of a bucket before the first.
+_ROUTE = -1
 
 
 class Order(Protocol):
@@ -30,25 +33,28 @@ class Order(Protocol):
     width: int
 
     def records(self, block: Block) -> list[tuple[np.ndarray, np.ndarray]]:
-        """By kind, the slots for the answers and a row of bytes for each. A kind is a slot modulo ``n_kinds``."""
+        """By kind, the answers' rising slots and a row of bytes for each. A kind is a slot modulo ``n_kinds``."""
 
     def keys(self, records: np.ndarray, kind: int, other: int) -> np.ndarray:
         """The bytes by which records of ``kind`` compare with those of the ``other``."""
 
 
-def with_ranks(blocks: DataFrame, order: Order, name: str, bucket_size: int, drop: list[str]) -> tuple[DataFrame, int]:
+def with_ranks(
+    blocks: DataFrame, order: Order, name: str, bucket_size: int, drop: list[str], onto: DataFrame | None = None
+) -> tuple[DataFrame, int]:
     """Put the column ``name`` in place of those to ``drop``: a big-endian rank in each slot. Also its width.
 
-    Ranks order as their records do, and are equal exactly if those are.
+    Ranks order as their records do, and are equal exactly if those are. They can be put ``onto`` another table
+    of the same blocks.
     """
     buckets = _Buckets(order, _splitters(blocks, order, bucket_size), bucket_size * _HEADROOM, ties_only=False)
-    return _sorted(blocks, buckets, name, drop), buckets.rank_width
+    return _sorted(blocks, buckets, name, (blocks if onto is None else onto).drop(*drop)), buckets.rank_width
 
 
 def with_ties(blocks: DataFrame, order: Order, name: str, bucket_size: int, drop: list[str]) -> DataFrame:
     """As :func:`with_ranks`, but each slot has one byte: whether its record equals a neighbour in the order."""
     buckets = _Buckets(order, _splitters(blocks, order, bucket_size), bucket_size * _HEADROOM, ties_only=True)
-    return _sorted(blocks, buckets, name, drop)
+    return _sorted(blocks, buckets, name, blocks.drop(*drop))
 
 
 def _splitters(blocks: DataFrame, order: Order, bucket_size: int) -> np.ndarray:
@@ -59,14 +65,15 @@ def _splitters(blocks: DataFrame, order: Order, bucket_size: int) -> np.ndarray:
     return records[np.argsort(_strings(order.keys(records, 0, 0)))[_OVERSAMPLING - 1 :: _OVERSAMPLING]]
 
 
-def _sorted(blocks: DataFrame, buckets: "_Buckets", name: str, drop: list[str]) -> DataFrame:
-    n_tasks, kept = shuffle_partitions(blocks), blocks.drop(*drop)
-    packs = blocks.mapInArrow(buckets.deal, "bucket long, salt long, home long, slots binary, data binary")
-    groups = packs.repartition(n_tasks, "bucket", "salt").groupBy("bucket", "salt")
-    answers = groups.applyInArrow(lambda bucket: buckets.answer(bucket), "home long, slots binary, data binary")
-    both = kept.groupBy("block").cogroup(answers.groupBy("home"))
+def _sorted(blocks: DataFrame, buckets: "_Buckets", name: str, kept: DataFrame) -> DataFrame:
+    packs = blocks.mapInArrow(buckets.deal, "bucket long, salt long, home long, kinds binary, data binary")
+    groups = packs.repartition(shuffle_partitions(blocks), "bucket", "salt").groupBy("bucket", "salt")
+    answers = groups.applyInArrow(lambda bucket: buckets.answer(bucket), "home long, bucket long, data binary")
+    routes = blocks.mapInArrow(buckets.routes, answers.schema)
+    both = kept.groupBy("block").cogroup(routes.union(answers).groupBy("home"))
     schema = kept.withColumn(name, F.lit(None).cast("binary")).schema
-    return both.applyInArrow(lambda block, own: _filled(block, own, name), schema)
+    fill = partial(_filled, name=name, n_kinds=buckets.order.n_kinds, route_type=buckets.route_type)
+    return both.applyInArrow(lambda block, own: fill(block, own), schema)
 
 
 @dataclass(frozen=True)
@@ -82,35 +89,35 @@ class _Buckets:
     def rank_width(self) -> int:
         return -(-((len(self.splitters) + 1) * self.capacity).bit_length() // 8)
 
+    @property
+    def route_type(self) -> np.dtype:
+        return np.min_scalar_type(len(self.splitters) + 1)
+
     def deal(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Pack each block's records by bucket. Those of a hot one are known to be equal, so need not meet."""
-        limits_by_kind = [_strings(self.order.keys(self.splitters, 0, kind)) for kind in range(self.order.n_kinds)]
-        is_hot = np.zeros(len(self.splitters) + 1, bool)
-        is_hot[1:-1] = (self.splitters[1:] == self.splitters[:-1]).all(axis=1)
-
-        def buckets_of(records: np.ndarray, kind: int) -> np.ndarray:
-            keys, limits = _strings(self.order.keys(records, kind, 0)), limits_by_kind[kind]
-            buckets = np.searchsorted(limits, keys, side="right")
-            beyond = np.flatnonzero(is_hot[buckets - 1])
-            buckets[beyond] -= limits[buckets[beyond] - 1] == keys[beyond]
-            return buckets.astype(np.min_scalar_type(len(limits)))
-
-        for home, block in _blocks(batches):
-            kinds = [(*own, buckets_of(own[1], kind)) for kind, own in enumerate(self.order.records(block))]
-            slots, records, buckets = map(np.concatenate, zip(*kinds, strict=True))
+        is_hot = self._is_hot()
+        for home, slots, records, buckets in self._assigned(batches):
             turn = np.argsort(buckets, kind="stable")
             bounds = run_bounds(buckets[turn])
             used = buckets[turn[bounds[:-1]]].astype(np.int64)
             address = {"bucket": used, "salt": home * is_hot[used], "home": np.full(len(used), home)}
+            kinds = pack_bytes((slots % self.order.n_kinds).astype(np.uint8)[turn], bounds)
             data = pack_bytes(records.take(turn, axis=0).ravel(), bounds * self.order.width)
-            yield pa.record_batch(address | {"slots": pack_bytes(slots[turn].astype(np.int32), bounds), "data": data})
+            yield pa.record_batch(address | {"kinds": kinds, "data": data})
+
+    def routes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For each block, the bucket that answers each slot, counted from 1. A slot without a record has 0."""
+        for home, slots, _, buckets in self._assigned(batches):
+            route = np.zeros(slots.max() + 1, self.route_type)
+            route[slots] = buckets + 1
+            yield pa.record_batch({"home": [home], "bucket": [_ROUTE], "data": [route.tobytes()]})
 
     def answer(self, packs: pa.Table) -> pa.Table:
         """Sort one bucket, and return each pack with ranks or ties in place of its records."""
-        slots, bounds = unpack_bytes(packs["slots"].combine_chunks())
-        slots, records = slots.view(np.int32), _joined(packs["data"]).reshape(-1, self.order.width)
-        kinds = [np.flatnonzero(slots % self.order.n_kinds == kind) for kind in range(self.order.n_kinds)]
-        ranks = np.empty(len(slots), np.int64)
+        kind_of, bounds = unpack_bytes(packs["kinds"].combine_chunks())
+        records = _joined(packs["data"]).reshape(-1, self.order.width)
+        kinds = [np.flatnonzero(kind_of == kind) for kind in range(self.order.n_kinds)]
+        ranks = np.empty(len(records), np.int64)
         ranks[np.concatenate(kinds)] = self._merged_ranks([records.take(own, axis=0) for own in kinds])
         bucket = packs["bucket"][0].as_py()
         if self.ties_only:
@@ -120,8 +127,29 @@ class _Buckets:
             answers = (bucket * self.capacity + ranks).astype(">u8")[:, None].view(np.uint8)[:, -self.rank_width :]
         else:
             raise OverflowError("a bucket has outgrown its ranks")
-        data = pack_bytes(answers.ravel(), bounds // slots.itemsize * answers.shape[1])
-        return pa.table({"home": packs["home"], "slots": packs["slots"], "data": data})
+        data = pack_bytes(answers.ravel(), bounds * answers.shape[1])
+        return pa.table({"home": packs["home"], "bucket": packs["bucket"], "data": data})
+
+    def _is_hot(self) -> np.ndarray:
+        is_hot = np.zeros(len(self.splitters) + 1, bool)
+        is_hot[1:-1] = (self.splitters[1:] == self.splitters[:-1]).all(axis=1)
+        return is_hot
+
+    def _assigned(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """Each block's number, and its slots, records and their buckets, kind after kind."""
+        limits_by_kind = [_strings(self.order.keys(self.splitters, 0, kind)) for kind in range(self.order.n_kinds)]
+        is_hot = self._is_hot()
+
+        def buckets_of(records: np.ndarray, kind: int) -> np.ndarray:
+            keys, limits = _strings(self.order.keys(records, kind, 0)), limits_by_kind[kind]
+            buckets = np.searchsorted(limits, keys, side="right")
+            beyond = np.flatnonzero(is_hot[buckets - 1])
+            buckets[beyond] -= limits[buckets[beyond] - 1] == keys[beyond]
+            return buckets.astype(self.route_type)
+
+        for home, block in _blocks(batches):
+            kinds = [(*own, buckets_of(own[1], kind)) for kind, own in enumerate(self.order.records(block))]
+            yield home, *map(np.concatenate, zip(*kinds, strict=True))
 
     def _merged_ranks(self, kinds: list[np.ndarray]) -> np.ndarray:
         """For each record, how many distinct ones of each kind are smaller: its place once the kinds are merged."""
@@ -144,10 +172,14 @@ def _draw(order: Order, rate: float, batches: Iterator[pa.RecordBatch]) -> Itera
         yield pa.record_batch({"record": pack_bytes(chosen.ravel(), np.arange(len(chosen) + 1) * order.width)})
 
 
-def _filled(block: pa.Table, answers: pa.Table, name: str) -> pa.Table:
-    slots, data = _joined(answers["slots"]).view(np.int32), _joined(answers["data"])
+def _filled(block: pa.Table, answers: pa.Table, name: str, n_kinds: int, route_type: np.dtype) -> pa.Table:
+    """Put the answers into the slots in the order in which those were dealt: by bucket, kind and slot."""
+    parts = answers.sort_by("bucket")["data"]
+    route, data = _joined(parts[:1]).view(route_type), _joined(parts[1:])
+    slots = np.concatenate([kind + n_kinds * np.flatnonzero(route[kind::n_kinds]) for kind in range(n_kinds)])
+    slots = slots[np.argsort(route[slots], kind="stable")]
     kind = np.dtype((np.void, len(data) // len(slots)))
-    column = np.zeros(slots.max() + 1, kind)
+    column = np.zeros(len(route), kind)
     column[slots] = data.view(kind)
     return block.append_column(name, pa.array([column.tobytes()]))
 

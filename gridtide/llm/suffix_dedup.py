@@ -17,7 +17,7 @@ from gridtide.llm.difference_cover import Level, Merge, Prefixes, Triples
 from gridtide.llm.pieces import Windows
 from gridtide.llm.repeats import distinct_pieces, remove_repeats
 from gridtide.llm.sample_sort import Order, with_ranks, with_ties
-from gridtide.llm.scratch import Scratch
+from gridtide.llm.scratch import Scratch, scratch_space
 from gridtide.llm.texts import Bytes
 
 # Each sort has about as many splitters as there are blocks, and they go to every task.
@@ -94,17 +94,21 @@ def _in_blocks(pieces: DataFrame, length: int, n_blocks: int, block_size: int) -
 
 
 def order_suffixes(blocks: DataFrame, level: Level, bucket_size: int, scratch: Scratch) -> tuple[DataFrame, Order]:
-    """Sort the sampled triples and recurse on their names. Returns the blocks and the merge that is then left."""
+    """Sort the sampled triples and recurse on their names. Returns the blocks and the merge that is then left.
+
+    Only the names go into the recursion. This level's symbols wait in ``blocks`` for the ranks that come of it.
+    """
     if level.depth <= _FEW_SYMBOLS:
         return blocks, Prefixes(level)
     triples = Triples(level)
-    reduced = level.reduced(triples.width)
-    if triples.width > _SHORT_NAME:
-        named, width = with_ranks(blocks, triples, reduced.column, bucket_size, drop=[])
-        blocks, reduced = scratch.replace(blocks, named), level.reduced(width)
-    blocks, order = order_suffixes(blocks, reduced, bucket_size, scratch)
-    ranked, width = with_ranks(blocks, order, "ranks", bucket_size, drop=["ranks", reduced.column])
-    return scratch.replace(blocks, ranked), Merge(level, width)
+    names, reduced = blocks, level.reduced(triples.width)
+    with scratch_space(blocks.sparkSession) as deeper:
+        if triples.width > _SHORT_NAME:
+            named, width = with_ranks(blocks, triples, reduced.column, bucket_size, drop=["text", level.column])
+            names, reduced = deeper.save(named), level.reduced(width)
+        names, order = order_suffixes(names, reduced, bucket_size, deeper)
+        ranked, width = with_ranks(names, order, "ranks", bucket_size, drop=[], onto=blocks)
+        return scratch.save(ranked), Merge(level, width)
 
 
 def _joined(pieces: pa.Table, length: int) -> pa.Table:

@@ -1,6 +1,7 @@
 """The suffix sort across blocks, against sorting the prefixes themselves."""
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -44,3 +45,30 @@ def test_a_record_that_is_half_of_all_stays_spread_over_its_blocks(spark):
     _, groups = np.unique([(pack["bucket"], pack["salt"]) for pack in packs], axis=0, return_inverse=True)
     sizes = np.bincount(groups, [len(pack["data"]) // order.width for pack in packs])
     assert (sizes.sum(), sizes.max() < 1500) == (100 * 597, True)
+
+
+def test_a_sort_carries_neither_slots_nor_the_symbols_of_two_levels(spark, plans):
+    with scratch_space(spark) as scratch:
+        order_suffixes(blocks_of(spark, [random.Random(1).randbytes(300)], 200), Level(200), 1000, scratch)
+    assert [plan for plan in plans if "slots#" in plan] == []
+    filled = [re.search(r"FlatMapCoGroupsInArrow .*\[(.*)\]", plan)[1] for plan in plans]
+    symbols = [re.findall(r"(text|names\d+)#", columns) for columns in filled]
+    assert symbols == [["names21"], ["names6"], ["names21"], ["text"], ["text"]]
+
+
+@pytest.mark.parametrize("n_buckets", [1, 255, 256, 257])
+def test_answers_find_their_slots_among_unwanted_ones_and_many_buckets(spark, monkeypatch, n_buckets):
+    splitters = (np.arange(1, n_buckets) * 200).astype(">u2").view(np.uint8).reshape(-1, 2)
+    monkeypatch.setattr(sample_sort, "_splitters", lambda *_: splitters)
+    rng = random.Random(n_buckets)
+    rows = [(block, rng.randbytes(900), bytes(rng.choices([0, 1], k=899)) + b"\0") for block in range(3)]
+    blocks = spark.createDataFrame(rows, "block long, text binary, wanted binary")
+    ranked, width = sample_sort.with_ranks(blocks, Prefixes(Level(2)), "sorted", 1000, drop=[])
+    ranks = {
+        (row.text[start : start + 2], row.sorted[start * width : (start + 1) * width])
+        for row in ranked.collect()
+        for start in np.flatnonzero(list(row.wanted))
+    }
+    prefixes, ordered = zip(*sorted(ranks), strict=True)
+    assert len(set(prefixes)) == len(prefixes)
+    assert list(ordered) == sorted(set(ordered))
